@@ -1,0 +1,195 @@
+"""A random forest and boosted trees from Spark ML, sized by chronological validation.
+
+Spark's trees see a coordinate only through the bin that it falls in. Binning first and merging equal
+rows into weighted cells therefore costs one pass over the modelling table, after which the hundreds of
+passes that training takes run over cells whose number no longer grows with the feed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from statistics import fmean
+from typing import Any, Protocol
+
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stopgrid.concurrency import together
+from stopgrid.forecasting.modelling_table import FEATURES, KEY, SEED, TARGET, ModellingTable
+from stopgrid.forecasting.timeline import Split
+from stopgrid.functions.timetable import COORDINATE_STATUSES, PERIOD_NAMES
+from stopgrid.sources.scratch import checkpoint, materialize
+
+COORDINATE_BINS = 128
+CELLS_PER_TASK = 50_000
+
+_COORDINATES = ("stop_lat", "stop_lon")
+_CATEGORIES = {"time_period": PERIOD_NAMES, "coordinate_status": list(COORDINATE_STATUSES)}
+_CODES = [f"{name}_code" for name in FEATURES]
+
+
+class Learner(Protocol):
+    """A kind of ensemble whose first trees are a model of their own, so one fit validates every size."""
+
+    name: str
+    sizes: tuple[int, ...]
+
+    def fit(self, cells: DataFrame, size: int) -> Any:
+        """Learn ``label`` from ``features`` under ``weight``."""
+
+    def errors(self, model: Any, cells: DataFrame) -> list[float]:
+        """The weighted mean absolute error at each of ``sizes``, for a model of the largest size."""
+
+    def predict(self, model: Any, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Grown in groves, one for each step from a size to the next.
+
+    A leaf holds at least ``min_leaf_share`` of the rows, which bounds the size of the model.
+    """
+
+    name: str = "random_forest"
+    sizes: tuple[int, ...] = (40, 60)
+    max_depth: int = 18
+    min_leaf_share: float = 0.001
+
+    def fit(self, cells: DataFrame, size: int) -> list[RandomForestRegressionModel]:
+        steps = [larger - smaller for smaller, larger in pairwise((0, *self.sizes)) if larger <= size]
+        return [self._grove(number, trees).fit(cells) for number, trees in enumerate(steps)]
+
+    def errors(self, model: list[RandomForestRegressionModel], cells: DataFrame) -> list[float]:
+        misses = [F.abs(self._vote(count) - F.col("label")) for count in range(1, len(model) + 1)]
+        means = (F.sum(miss * F.col("weight")) / F.sum("weight") for miss in misses)
+        return list(self._with_votes(model, cells).agg(*means).first())
+
+    def predict(self, model: list[RandomForestRegressionModel], rows: DataFrame) -> DataFrame:
+        return self._with_votes(model, rows).withColumn("prediction", self._vote(len(model)))
+
+    def _grove(self, number: int, trees: int) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            weightCol="weight",
+            predictionCol=f"grove_{number}",
+            numTrees=trees,
+            maxDepth=self.max_depth,
+            maxBins=COORDINATE_BINS,
+            minWeightFractionPerNode=self.min_leaf_share,
+            featureSubsetStrategy="all",
+            seed=SEED + number,
+        )
+
+    def _vote(self, groves: int) -> Column:
+        steps = pairwise((0, *self.sizes[:groves]))
+        total = sum(F.col(f"grove_{number}") * (larger - smaller) for number, (smaller, larger) in enumerate(steps))
+        return total / self.sizes[groves - 1]
+
+    @staticmethod
+    def _with_votes(model: list[RandomForestRegressionModel], rows: DataFrame) -> DataFrame:
+        for grove in model:
+            rows = grove.transform(rows)
+        return rows
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Gradient boosting under squared loss."""
+
+    name: str = "boosted_trees"
+    sizes: tuple[int, ...] = (80, 120)
+    max_depth: int = 4
+
+    def fit(self, cells: DataFrame, size: int) -> GBTRegressionModel:
+        return GBTRegressor(
+            weightCol="weight", maxIter=size, maxDepth=self.max_depth, maxBins=COORDINATE_BINS, seed=SEED
+        ).fit(cells)
+
+    def errors(self, model: GBTRegressionModel, cells: DataFrame) -> list[float]:
+        after_each_tree = model.evaluateEachIteration(cells, "absolute")
+        return [after_each_tree[size - 1] for size in self.sizes]
+
+    def predict(self, model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
+        return model.transform(rows)
+
+
+@dataclass(frozen=True)
+class Tuned:
+    """The chosen number of ``trees``, the error of every size on every fold, and the ``forecast`` of the test rows."""
+
+    name: str
+    trees: int
+    fold_errors: dict[int, list[float]]
+    forecast: DataFrame
+
+
+def tune(table: ModellingTable, learners: Sequence[Learner]) -> list[Tuned]:
+    """Give each learner the size with the lowest mean fold error, and fit it to the whole train side."""
+    folds, holdout = table.timeline.folds, table.timeline.holdout
+    encoded = _encode(table.rows, table.rows.where(folds[0].learns))
+    cells = materialize(
+        encoded.where(holdout.learns)
+        .groupBy("service_date", *_CODES, F.col(TARGET).alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
+    spark = cells.sparkSession
+    *fold_cells, all_cells = together(spark, [partial(_training_cells, cells, split) for split in (*folds, holdout)])
+
+    def validate(learner: Learner, fold: Split, training: DataFrame) -> list[float]:
+        return learner.errors(learner.fit(training, learner.sizes[-1]), _assemble(cells.where(fold.scores)))
+
+    def run(learner: Learner) -> Tuned:
+        # The largest size usually wins, so its final fit starts alongside the folds.
+        largest = learner.sizes[-1]
+        validations = [partial(validate, learner, *each) for each in zip(folds, fold_cells)]
+        model, *errors = together(spark, [partial(learner.fit, all_cells, largest), *validations])
+        fold_errors = dict(zip(learner.sizes, map(list, zip(*errors))))
+        size = min(learner.sizes, key=lambda each: fmean(fold_errors[each]))
+        if size != largest:
+            model = learner.fit(all_cells, size)
+        forecast = learner.predict(model, _assemble(encoded.where(holdout.scores))).select(
+            *KEY, TARGET, F.greatest("prediction", F.lit(0.0)).alias("prediction"), F.lit(size).alias("trees")
+        )
+        return Tuned(learner.name, size, fold_errors, forecast)
+
+    return together(spark, [partial(run, learner) for learner in learners])
+
+
+def laid_out(cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spread cells over tasks in an order that depends on their values alone, so that a seed repeats a fit."""
+    cells = checkpoint(cells)
+    return cells.repartition(cells.count() // CELLS_PER_TASK + 1, *key).sortWithinPartitions(*key)
+
+
+def _encode(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add a small whole number for each feature. The bins are quantiles of the ``known`` rows' coordinates."""
+    shares = ", ".join(str(step / COORDINATE_BINS) for step in range(1, COORDINATE_BINS))
+    # At a resolution of a hundred metres the globe has few enough different coordinates for exact quantiles.
+    quantiles = known.selectExpr(*(f"percentile(floor({name} * 1000), array({shares}))" for name in _COORDINATES))
+    edges = [[-float("inf"), *sorted({edge / 1000 for edge in each}), float("inf")] for each in quantiles.first()]
+    binner = Bucketizer(splitsArray=edges, inputCols=_COORDINATES, outputCols=[f"{name}_code" for name in _COORDINATES])
+    # Code 0 stands for any category that is not listed.
+    codes = {f"{name}_code": F.array_position(F.lit(values), F.col(name)) for name, values in _CATEGORIES.items()}
+    codes |= {f"{name}_code": F.col(name) for name in ("day_of_week", "month")}
+    return binner.transform(rows).withColumns(codes)
+
+
+def _assemble(rows: DataFrame) -> DataFrame:
+    """Add the ``features`` vector, marked so that the trees treat categories as unordered and bins as ordered."""
+    kinds = dict.fromkeys(_CODES, {"type": "numeric"})
+    kinds |= {f"{name}_code": {"type": "nominal", "num_vals": len(values) + 1} for name, values in _CATEGORIES.items()}
+    for name, kind in kinds.items():
+        rows = rows.withMetadata(name, {"ml_attr": kind})
+    return VectorAssembler(inputCols=_CODES, outputCol="features").transform(rows)
+
+
+def _training_cells(cells: DataFrame, split: Split) -> DataFrame:
+    """Under squared loss, rows with equal features may be replaced by their mean and their number."""
+    mean = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+    merged = cells.where(split.learns).groupBy(*_CODES).agg(mean.alias("label"), F.sum("weight").alias("weight"))
+    return checkpoint(_assemble(laid_out(merged, _CODES)).select("features", "label", "weight"))
