@@ -1,7 +1,8 @@
-"""Reading the text of a feed. The parsers take stripped text and give null for whatever they cannot read.
+"""Reading the text of a feed. The parsers ignore padding and give null for whatever they cannot read.
 
 These functions take and return Spark SQL, for ``selectExpr`` or ``F.expr``. A plan applies them to some
-sixty columns, and SQL reaches the JVM in one call where the same ``Column`` takes dozens.
+sixty columns, and SQL reaches the JVM in one call where the same ``Column`` takes dozens. Give the parsers
+raw columns: Spark copies a column's expression into every filter on it, and would strip again each time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN"
 TIME = r"[0-9]{1,4}:[0-5]?[0-9]:[0-5]?[0-9]"
 YEAR = r"(?:19|[2-9][0-9])[0-9]{2}"
 DATE = YEAR + r"[0-9]{4}"
+_PAD = r"[ \t\r\n]*+"
 
 
 def stripped(value: str) -> str:
@@ -38,6 +40,10 @@ def matches(text: str, pattern: str) -> str:
     return rf"rlike({text}, r'\A(?:{pattern})\z')"
 
 
+def _reads_as(text: str, pattern: str) -> str:
+    return matches(text, f"{_PAD}(?:{pattern}){_PAD}")
+
+
 def only_if(condition: str, value: str) -> str:
     return f"if({condition}, {value}, NULL)"
 
@@ -49,12 +55,12 @@ def within(value: str, lowest: float, highest: float) -> str:
 
 def integer(text: str) -> str:
     """An optional sign and up to nine digits: ``01`` is 1, ``3.0`` is null."""
-    return only_if(matches(text, INTEGER), f"try_cast({text} AS int)")
+    return only_if(_reads_as(text, INTEGER), f"try_cast({text} AS int)")
 
 
 def number(text: str) -> str:
     """A decimal number with a point, or ``NaN``. A decimal comma gives null."""
-    return only_if(matches(text, NUMBER), f"try_cast({text} AS double)")
+    return only_if(_reads_as(text, NUMBER), f"try_cast({text} AS double)")
 
 
 def latitude(text: str) -> str:
@@ -70,10 +76,16 @@ def seconds(text: str) -> str:
     hour = f"try_cast(substring_index({text}, ':', 1) AS int)"
     minute = f"try_cast(substring_index(substring_index({text}, ':', 2), ':', -1) AS int)"
     second = f"try_cast(substring_index({text}, ':', -1) AS int)"
-    return only_if(matches(text, TIME), f"{hour} * 3600 + {minute} * 60 + {second}")
+    return only_if(_reads_as(text, TIME), f"{hour} * 3600 + {minute} * 60 + {second}")
+
+
+def leading_hour(text: str) -> str:
+    """The integer before a time's first colon, whatever follows it."""
+    pattern = f"{_PAD}{INTEGER}(?:(?s::.*+)|{_PAD})"
+    return only_if(matches(text, pattern), f"try_cast(substring_index({text}, ':', 1) AS int)")
 
 
 def calendar_date(text: str) -> str:
     """``YYYYMMDD`` as a date, if it names a real day from 1900 on."""
-    iso = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return only_if(matches(text, DATE), f"try_cast({iso} AS date)")
+    iso = f"overlay(overlay(btrim({text}, {PADDING!r}), '-', 7, 0), '-', 5, 0)"
+    return only_if(_reads_as(text, DATE), f"try_cast({iso} AS date)")

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopgrid.functions.text import strip_columns
 from stopgrid.operators import cleaning, rules, supply
 from stopgrid.settings import CLEANING_REGION, Region
 from stopgrid.sources import schemas, weather
@@ -48,7 +47,7 @@ class FeedModel:
 
     @cached_property
     def agency_lines(self) -> DataFrame:
-        return rules.AGENCY.screen(strip_columns(self.feed[schemas.AGENCY]))
+        return rules.AGENCY.screen(self.feed[schemas.AGENCY])
 
     @cached_property
     def agency(self) -> DataFrame:
@@ -56,7 +55,7 @@ class FeedModel:
 
     @cached_property
     def route_lines(self) -> DataFrame:
-        return rules.ROUTE.screen(strip_columns(self.feed[schemas.ROUTES]), agency_id=self.agency.select("agency_id"))
+        return rules.ROUTE.screen(self.feed[schemas.ROUTES], agency_id=self.agency.select("agency_id"))
 
     @cached_property
     def route(self) -> DataFrame:
@@ -64,7 +63,7 @@ class FeedModel:
 
     @cached_property
     def stop_lines(self) -> DataFrame:
-        return rules.STOP.screen(self.clean_stops)
+        return rules.STOP.screen(cleaning.with_coordinate_status(self.feed[schemas.STOPS], self.region))
 
     @cached_property
     def stop(self) -> DataFrame:
@@ -76,7 +75,7 @@ class FeedModel:
 
     @cached_property
     def service_date_lines(self) -> DataFrame:
-        return rules.SERVICE_DATE.screen(strip_columns(self.feed[schemas.CALENDAR_DATES]))
+        return rules.SERVICE_DATE.screen(self.feed[schemas.CALENDAR_DATES])
 
     @cached_property
     def service_date(self) -> DataFrame:
@@ -88,7 +87,7 @@ class FeedModel:
 
     @cached_property
     def trip_lines(self) -> DataFrame:
-        lines = strip_columns(self.feed[schemas.TRIPS])
+        lines = self.feed[schemas.TRIPS]
         return rules.TRIP.screen(lines, route_id=self.route.select("route_id"), service_id=self.service)
 
     @cached_property
@@ -97,7 +96,7 @@ class FeedModel:
 
     @cached_property
     def transfer_lines(self) -> DataFrame:
-        lines, stop_ids = strip_columns(self.feed[schemas.TRANSFERS]), self.stop.select("stop_id")
+        lines, stop_ids = self.feed[schemas.TRANSFERS], self.stop.select("stop_id")
         return rules.TRANSFER.screen(lines, from_stop_id=stop_ids, to_stop_id=stop_ids)
 
     @cached_property

@@ -32,7 +32,6 @@ CLEAN_STOP_TIME_COLUMNS = (
     "pickup_type",
     "drop_off_type",
 )
-_CHECKED_COLUMNS = ("trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time")
 
 
 def distinct_ids(lines: DataFrame, column: str) -> DataFrame:
@@ -40,16 +39,21 @@ def distinct_ids(lines: DataFrame, column: str) -> DataFrame:
     return lines.selectExpr(f"{stripped(column)} AS {column}").where(f"{column} IS NOT NULL").distinct()
 
 
-def clean_stops(stops: DataFrame, region: Region = CLEANING_REGION) -> DataFrame:
-    """Strip every stop line and say where its coordinates lie. Stops of long-distance lines are outside."""
+def with_coordinate_status(stops: DataFrame, region: Region = CLEANING_REGION) -> DataFrame:
+    """Say where the coordinates of each raw stop line lie. Stops of long-distance lines are outside."""
     latitude, longitude = F.expr(number("stop_lat")), F.expr(number("stop_lon"))
     status = (
         F.when(latitude.isNull() | longitude.isNull(), INVALID_COORDINATE)
         .when(region.holds(latitude, longitude), WITHIN_REGION)
         .otherwise(OUTSIDE_REGION)
     )
-    lines = strip_columns(stops, "stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "wheelchair_boarding")
-    return lines.withColumn("coordinate_status", status)
+    return stops.withColumn("coordinate_status", status)
+
+
+def clean_stops(stops: DataFrame, region: Region = CLEANING_REGION) -> DataFrame:
+    """Every stop line, stripped, with its ``coordinate_status``."""
+    kept = ("stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "wheelchair_boarding", "coordinate_status")
+    return strip_columns(with_coordinate_status(stops, region), *kept)
 
 
 def first_trip_lines(trips: DataFrame) -> DataFrame:
@@ -80,13 +84,14 @@ def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
     hot = has_hot_key(lines, ["trip_id"])
 
     lines = lookup(lines, stops.withColumn("stop_exists", F.lit(True)), "stop_id", "left")
-    lines = lines.withColumn("fault", _fault_of_line())
+    lines = with_key_hash(lines, "trip_id").withColumn("fault", _fault_of_line())
+    trip = [KEY_HASH, "trip_id"]
     sound_sequence = F.when(F.col("fault").isNull(), F.col("stop_sequence"))
-    lines = with_preceding(lines, "reached", F.max, sound_sequence, keys=["trip_id"], order=["line_no"], hot=hot)
+    lines = with_preceding(lines, "reached", F.max, sound_sequence, keys=trip, order=["line_no"], hot=hot)
 
-    # Without a hot trip, a plain join shares the shuffle of the window above.
-    trips = trips.withColumn("trip_exists", F.lit(True))
-    lines = lookup(lines, trips, "trip_id", "left") if hot else lines.join(trips, "trip_id", "left")
+    # Without a hot trip, this join shares the shuffle and the sort of the window above.
+    trips = with_key_hash(trips, "trip_id").withColumn("trip_exists", F.lit(True))
+    lines = lines.join(trips, trip, "left").drop(KEY_HASH)
     reached = F.greatest("reached", "last_sequence") if "last_sequence" in trips.columns else F.col("reached")
     reason = F.coalesce(
         F.when(F.col("trip_exists").isNull(), MISSING_REFERENCE),
@@ -120,17 +125,14 @@ def trip_coverage(trip_ids: DataFrame, screened: DataFrame) -> DataFrame:
 
 
 def _parsed(stop_times: DataFrame) -> DataFrame:
-    texts = stop_times.selectExpr(
+    return stop_times.selectExpr(
         "line_no",
-        f"struct({', '.join(_CHECKED_COLUMNS)}) AS raw",
-        *(f"{stripped(name)} AS {name}" for name in (*_CHECKED_COLUMNS, "pickup_type", "drop_off_type")),
+        "struct(trip_id, stop_id, stop_sequence, arrival_time, departure_time) AS raw",
+        *(f"{stripped(name)} AS {name}" for name in ("trip_id", "stop_id", "pickup_type", "drop_off_type")),
+        f"{integer('stop_sequence')} AS stop_sequence",
+        f"{seconds('arrival_time')} AS arrival_seconds",
+        f"{seconds('departure_time')} AS departure_seconds",
     )
-    parsed = {
-        "stop_sequence": F.expr(integer("stop_sequence")),
-        "arrival_seconds": F.expr(seconds("arrival_time")),
-        "departure_seconds": F.expr(seconds("departure_time")),
-    }
-    return texts.withColumns(parsed).drop("arrival_time", "departure_time")
 
 
 def _fault_of_line() -> Column:

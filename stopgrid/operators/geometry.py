@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
-from stopgrid.functions.text import integer, latitude, longitude, strip_columns
+from stopgrid.functions.text import integer, latitude, longitude, stripped
 from stopgrid.operators.keyed import first_per_key, lookup
 from stopgrid.operators.service_days import running_days
 
@@ -29,9 +29,9 @@ def shape_lengths(shapes: DataFrame, stretch_points: int = STRETCH_POINTS) -> Da
     A shape is measured in stretches of consecutive sequence numbers, whose ends are then linked, so a
     very long shape is shared among tasks.
     """
-    lines = strip_columns(shapes).selectExpr(
+    lines = shapes.selectExpr(
         "line_no",
-        "shape_id",
+        f"{stripped('shape_id')} AS shape_id",
         f"{integer('shape_pt_sequence')} AS sequence",
         f"radians({latitude('shape_pt_lat')}) AS lat",
         f"radians({longitude('shape_pt_lon')}) AS lon",

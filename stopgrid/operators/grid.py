@@ -15,7 +15,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.functions.text import integer, stripped
+from stopgrid.functions.text import integer
 from stopgrid.functions.timetable import PERIOD_NAMES, allowed
 from stopgrid.operators.keyed import lookup
 from stopgrid.operators.reshape import side_by_side
@@ -41,19 +41,26 @@ def supply_series(by_service: DataFrame, active: DataFrame, stops: DataFrame, st
     ]
     runs = active.where(study.window.holds("service_date")).groupBy("service_id").agg(*map(F.expr, words))
 
-    by_period = ", ".join(f"'{name}', sum(if(time_period = '{name}', departures, 0))" for name in PERIOD_NAMES)
-    served = by_service.groupBy("service_id", "stop_id").agg(F.expr(f"map({by_period}) AS by_period"))
-    regional = stops.where(study.region.holds(F.col("stop_lat"), F.col("stop_lon"))).select("stop_id")
-    served = lookup(lookup(served, runs, "service_id"), regional, "stop_id")
-
     days = (f"sum(departures * getbit(runs_{day // _WORD_BITS}, {day % _WORD_BITS}))" for day in range(day_count))
-    return (
-        served.selectExpr("*", "explode(by_period) AS (time_period, departures)")
+    served_periods = (
+        lookup(by_service, runs, "service_id")
         .groupBy("stop_id", "time_period")
         .agg(F.expr(f"array({', '.join(days)}) AS series"))
+        .groupBy("stop_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(time_period, series))) AS by_period"))
+    )
+    return (
+        served_periods.join(regional(stops, study).select("stop_id"), "stop_id")
+        .withColumn("time_period", F.explode(F.lit(PERIOD_NAMES)))
+        .withColumn("series", F.expr(f"coalesce(by_period[time_period], array_repeat(0L, {day_count}))"))
+        .drop("by_period")
     )
 
 
+def regional(stops: DataFrame, study: Study) -> DataFrame:
+    return stops.where(study.region.holds(F.col("stop_lat"), F.col("stop_lon")))
+
+
 def by_day(series: DataFrame, days: Iterable[Day]) -> DataFrame:
     """Repeat each series row for the given days, with that day's ``departures`` and the fields of ``Day``."""
     calendar = F.from_json(F.lit(json.dumps([asdict(day) for day in days], default=str)), f"array<{_DAY_TYPE}>")
@@ -91,7 +98,7 @@ def perimeter(
     """One row that accounts for what the study leaves out: calls, stops and empty slots."""
     calls = stop_times.agg(
         F.count("*").alias("total_calls"),
-        F.count_if(~allowed(F.expr(integer(stripped("pickup_type"))))).alias("no_pickup_calls"),
+        F.count_if(~allowed(F.expr(integer("pickup_type")))).alias("no_pickup_calls"),
     )
     outside = ~study.region.holds(F.col("stop_lat"), F.col("stop_lon"))
     served = stops.join(by_service.select("stop_id").distinct(), "stop_id").agg(

@@ -87,7 +87,7 @@ def _search(network: DayNetwork, origin: str, start: int, *, board: Column, alig
 
         calls = lookup(network.calls, frontier, "stop_id", "left").withColumn("boards", F.when(F.col("can_board"), board))
         boarded = calls.where("cost IS NOT NULL AND boards IS NOT NULL").select("trip_id").distinct()
-        calls = lookup(calls, boarded, "trip_id")
+        calls = lookup(calls, boarded, "trip_id", "left_semi")
         calls = with_preceding(calls, "aboard", F.min, F.col("boards"), keys=["trip_id"], order=["stop_sequence"], hot=hot)
         ridden = calls.where("can_alight").select("stop_id", alight.alias("offer")).where("offer IS NOT NULL")
         walked = lookup(network.walks, frontier, "stop_id").select(F.col("to_stop_id").alias("stop_id"), walk.alias("offer"))

@@ -15,6 +15,8 @@ HOT_KEY_SETTING = "stopgrid.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 100
 
+KEY_HASH = "_key_hash"
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
@@ -36,8 +38,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     the same key would silently rule that out. Joining on the key's hash as well gives the join shuffles
     of its own, and lets it sort by a number rather than by ids that share a long prefix.
     """
-    rows, table = (side.selectExpr("*", f"xxhash64({key}) AS _key_hash") for side in (rows, table))
-    return rows.join(table, ["_key_hash", key], how).drop("_key_hash")
+    return with_key_hash(rows, key).join(with_key_hash(table, key), [KEY_HASH, key], how).drop(KEY_HASH)
+
+
+def with_key_hash(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({key}) AS {KEY_HASH}")
 
 
 def mark_known(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:

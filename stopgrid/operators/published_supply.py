@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
-from stopgrid.functions.text import calendar_date, integer, number, strip_columns, stripped
+from stopgrid.functions.text import calendar_date, integer, leading_hour, number, stripped
 from stopgrid.functions.timetable import SERVICE_RUNS, allowed, period_of_hour
 from stopgrid.operators.cleaning import first_trip_lines
 from stopgrid.operators.keyed import first_per_key, lookup
@@ -23,13 +23,15 @@ FULL_DAY_SHARE = 0.25
 
 def service_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """Boardable lines per service, stop and period. A trip has the service of its first line."""
-    lines = strip_columns(stop_times, "trip_id", "stop_id", "departure_time", "pickup_type").select(
-        "trip_id", "stop_id", _hour("departure_time").alias("hour"), F.expr(integer("pickup_type")).alias("pickup")
+    lines = stop_times.where(allowed(F.expr(integer("pickup_type")))).selectExpr(
+        f"{stripped('trip_id')} AS trip_id",
+        f"{stripped('stop_id')} AS stop_id",
+        f"{leading_hour('departure_time')} AS hour",
     )
-    lines = lines.where(F.col("stop_id").isNotNull() & (F.col("hour") >= 0) & allowed(F.col("pickup")))
     services = first_trip_lines(trips).select("trip_id", "service_id").where("service_id IS NOT NULL")
+    # Stop times compress so well that, left to its estimates, Spark may broadcast them rather than the trips.
     return (
-        lookup(lines, services, "trip_id")
+        lookup(lines.where("stop_id IS NOT NULL AND hour >= 0"), services.hint("merge"), "trip_id")
         .groupBy("service_id", "stop_id", period_of_hour(F.col("hour")).alias("time_period"))
         .agg(F.count("*").alias("departures"))
     )
@@ -37,19 +39,23 @@ def service_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFram
 
 def lines_without_hour(stop_times: DataFrame) -> DataFrame:
     """The raw lines that cannot be placed in a period."""
-    return stop_times.where(F.coalesce(_hour(stripped("departure_time")) < 0, F.lit(True)))
+    return stop_times.where(f"({leading_hour('departure_time')} >= 0) IS NOT TRUE")
 
 
 def active_days(calendar_dates: DataFrame) -> DataFrame:
     """The distinct ``service_id`` and ``service_date`` pairs that any raw line declares as running."""
-    runs = strip_columns(calendar_dates).where(f"{integer('exception_type')} = {SERVICE_RUNS}")
-    return runs.selectExpr("service_id", f"{calendar_date('date')} AS service_date").dropna().distinct()
+    runs = calendar_dates.where(f"{integer('exception_type')} = {SERVICE_RUNS}")
+    pairs = runs.selectExpr(f"{stripped('service_id')} AS service_id", f"{calendar_date('date')} AS service_date")
+    return pairs.dropna().distinct()
 
 
 def published_stops(stops: DataFrame) -> DataFrame:
     """Each stop id as its first raw line describes it. Unreadable coordinates are null."""
-    lines = strip_columns(stops, "stop_id", "stop_name", "stop_lat", "stop_lon", "parent_station")
-    lines = lines.withColumns({name: F.expr(number(name)) for name in ("stop_lat", "stop_lon")})
+    lines = stops.selectExpr(
+        "line_no",
+        *(f"{stripped(name)} AS {name}" for name in ("stop_id", "stop_name", "parent_station")),
+        *(f"{number(name)} AS {name}" for name in ("stop_lat", "stop_lon")),
+    )
     return first_per_key(lines.where("stop_id IS NOT NULL"), ["stop_id"])
 
 
@@ -91,7 +97,3 @@ def feed_horizon(daily: DataFrame, window: DateRange) -> DataFrame:
         whole_median(window.holds("service_date") & (F.weekday(day) < 5)).alias("median_weekday"),
         whole_median(F.year(day) == next_year).alias(f"median_{next_year}"),
     )
-
-
-def _hour(time: str) -> Column:
-    return F.expr(integer(f"substring_index({time}, ':', 1)"))

@@ -8,32 +8,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.functions.text import calendar_date, integer, latitude, longitude, only_if, seconds
+from stopgrid.functions.text import calendar_date, integer, latitude, longitude, only_if, seconds, stripped
 from stopgrid.operators.keyed import first_per_key, mark_known
 
-# From the SQL of stripped text to the SQL of its typed value, which is null where the text is not allowed.
+# From the SQL of a raw column to the SQL of its typed value, which is null where the text is not allowed.
 Domain = Callable[[str], str]
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column, with the values that it allows and whether it may be blank."""
+    """A column, with the values that it allows and whether it may be blank. A ``cleaned`` one is no longer raw."""
 
     name: str
     domain: Domain | None = None
     required: bool = False
+    cleaned: bool = False
+
+    @property
+    def given(self) -> str:
+        return self.name if self.cleaned else stripped(self.name)
 
     @property
     def value(self) -> str:
-        return self.domain(self.name) if self.domain else self.name
+        return self.domain(self.name) if self.domain else self.given
 
     def violations(self) -> dict[str, str]:
         """For each rule on this column, the SQL condition under which a line breaks it."""
         broken = {}
         if self.required:
-            broken["not_null"] = f"{self.name} IS NULL"
+            broken["not_null"] = f"{self.given} IS NULL"
         if self.domain:
-            broken["domain"] = f"{self.name} IS NOT NULL AND {self.value} IS NULL"
+            broken["domain"] = f"{self.value} IS NULL AND {self.given} IS NOT NULL"
         return broken
 
 
@@ -46,7 +51,7 @@ class Rules:
     foreign_keys: tuple[str, ...] = ()
 
     def screen(self, lines: DataFrame, **parent_ids: DataFrame) -> DataFrame:
-        """Add ``reject_reason`` to stripped lines: the first broken rule as ``rule:column``, or null.
+        """Add ``reject_reason`` to lines: the first broken rule as ``rule:column``, or null.
 
         ``parent_ids`` gives the valid ids for each foreign key, except those that ``mark_known`` has
         already been applied to.
@@ -95,6 +100,10 @@ def _optional(*names: str) -> tuple[Field, ...]:
     return tuple(map(Field, names))
 
 
+def _cleaned(*names: str) -> tuple[Field, ...]:
+    return tuple(Field(name, cleaned=True) for name in names)
+
+
 AGENCY = Rules(
     (
         Field("agency_id", required=True),
@@ -127,7 +136,7 @@ STOP = Rules(
         Field("stop_lon", longitude, required=True),
         Field("location_type", codes(0, 1, 2, 3, 4)),
         Field("wheelchair_boarding", codes(0, 1, 2)),
-        Field("coordinate_status"),
+        Field("coordinate_status", cleaned=True),
     ),
     key=("stop_id",),
 )
@@ -181,9 +190,9 @@ RAW_STOP_TIME = Rules(
 # What is left to check after cleaning, which has parsed times and sequences and made the key unique.
 STOP_TIME = Rules(
     (
-        Field("trip_id"),
-        Field("stop_sequence", lambda sequence: only_if(f"{sequence} > 0", sequence)),
-        *_optional("stop_id", "arrival_seconds", "departure_seconds"),
+        Field("trip_id", cleaned=True),
+        Field("stop_sequence", lambda sequence: only_if(f"{sequence} > 0", sequence), cleaned=True),
+        *_cleaned("stop_id", "arrival_seconds", "departure_seconds"),
         *_CALL_CODES,
     ),
     key=("trip_id", "stop_sequence"),

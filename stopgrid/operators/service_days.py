@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from stopgrid.functions.timetable import SERVICE_RUNS
 from stopgrid.operators.keyed import lookup
 
-# Longer blocks mean fewer rows; shorter ones mean fewer possible patterns for a hot key to hold.
-BLOCK_DAYS = 21
+# Nine weeks: as many as fit the bits of one number.
+BLOCK_DAYS = 63
 
 
 def running_days(service_date: DataFrame) -> DataFrame:
@@ -28,17 +28,17 @@ def with_day_patterns(rows: DataFrame, running: DataFrame) -> DataFrame:
     """Repeat each row for every ``block`` in which its service runs, with the ``pattern`` of its days there."""
     offset = f"pmod(unix_date(service_date), {BLOCK_DAYS})"
     patterns = running.groupBy("service_id", F.expr(f"date_sub(service_date, {offset}) AS block")).agg(
-        F.expr(f"bit_or(shiftleft(1, {offset})) AS pattern")
+        F.expr(f"bit_or(shiftleft(1L, {offset})) AS pattern")
     )
     return lookup(rows, patterns, "service_id")
 
 
 def expand_days(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every ``service_date`` of its ``block`` and ``pattern``."""
+    """Repeat each row for every ``service_date`` of its ``block`` and ``pattern``; ``day`` is that date's bit."""
     return (
         rows.selectExpr("*", f"explode(sequence(0, {BLOCK_DAYS - 1})) AS day")
         .where("getbit(pattern, day) = 1")
-        .selectExpr("* EXCEPT (pattern, day)", "date_add(block, day) AS service_date")
+        .selectExpr("*", "date_add(block, day) AS service_date")
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stopgrid.errors import NotEnoughData
 from stopgrid.functions.measures import share
 from stopgrid.functions.timetable import MORNING_PEAK, network_of
-from stopgrid.operators.grid import total_over
-from stopgrid.operators.keyed import mark_known, with_position
+from stopgrid.operators.grid import regional
+from stopgrid.operators.keyed import lookup, mark_known, with_position
 from stopgrid.settings import Day, Study
 
 # Departures per day at which service classes 2, 3 and 4 begin. Class 1 is under-served.
@@ -29,18 +29,23 @@ def service_class(departures_per_day: Column) -> Column:
     return sum(((departures_per_day >= each).cast("int") for each in CLASS_THRESHOLDS), F.lit(UNDER_SERVED))
 
 
-def stop_service_levels(series: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
-    """Departures per day and in the morning peak for each stop of the grid, with its service class."""
-    days = measured_days(study)
+def stop_service_levels(by_service: DataFrame, active: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
+    """Departures per day and in the morning peak, and the service class, of each stop that the grid holds.
+
+    A service's departures are weighted by the number of measured days on which it runs, so no row per
+    date is made. A stop that is served only on other days of the window gets zeros.
+    """
+    days = [day.service_date for day in measured_days(study)]
+    in_window = active.where(study.window.holds("service_date"))
+    weights = in_window.groupBy("service_id").agg(F.count_if(F.col("service_date").isin(days)).alias("days"))
+    departures = F.col("departures") * F.col("days")
+    in_peak = F.when(F.col("time_period") == MORNING_PEAK, departures).otherwise(0)
     per_day = (
-        series.withColumn("departures", total_over(days))
+        lookup(by_service, weights, "service_id")
         .groupBy("stop_id")
-        .agg(
-            (F.sum("departures") / len(days)).alias("departures_per_day"),
-            (F.sum(F.when(F.col("time_period") == MORNING_PEAK, F.col("departures"))) / len(days)).alias("peak"),
-        )
+        .agg((F.sum(departures) / len(days)).alias("departures_per_day"), (F.sum(in_peak) / len(days)).alias("peak"))
     )
-    return per_day.join(stops, "stop_id").select(
+    return per_day.join(regional(stops, study), "stop_id").select(
         "stop_id",
         "stop_name",
         network_of("stop_id").alias("network"),

@@ -44,7 +44,8 @@ def route_day_supply(calls: DataFrame, service_date: DataFrame, route: DataFrame
         _route_work(calls), running_days(service_date), ["route_id"], measures, {"served_stop_count": "stop_id"}
     )
     names = route.select("route_id", F.coalesce("route_short_name", "route_long_name").alias("route_name"))
-    return supply.join(names, "route_id").select("service_date", "route_id", "route_name", *measures, "served_stop_count")
+    named = supply.join(names, "route_id", "left")
+    return named.select("service_date", "route_id", "route_name", *measures, "served_stop_count")
 
 
 def supply_by_mode(calls: DataFrame, service_date: DataFrame, route: DataFrame, stop: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def supply_by_mode(calls: DataFrame, service_date: DataFrame, route: DataFrame,
     )
     keys = ["agency_id", "route_type"]
     sums = dict.fromkeys(("planned_departures", "trip_count", "accessible_departures"), "sum")
-    supply = per_date(work, running_days(service_date), keys, sums, {"route_count": "route_id", "stop_count": "stop_id"})
+    distinct = {"route_count": "route_id", "stop_count": "stop_id"}
+    supply = per_date(work, running_days(service_date), keys, sums, distinct)
     return supply.select(
         "service_date", *keys, "planned_departures", "route_count", "trip_count", "stop_count", "accessible_departures"
     )
@@ -95,34 +97,32 @@ def approx_daily_coverage(calls: DataFrame, service_date: DataFrame) -> DataFram
 def stop_service_gaps(calls: DataFrame, service_date: DataFrame) -> DataFrame:
     """The span of service and the longest wait between departure times at each stop on each date.
 
-    Simultaneous departures merge before the times are sorted, so the clock, and not the traffic, bounds
-    what a task holds of the busiest stop.
+    Simultaneous departures merge before a stop's times are listed, so the clock, and not the traffic,
+    bounds the list of the busiest stop. One sorted list serves all dates of a block.
     """
-    times = with_day_patterns(boardable(calls), running_days(service_date))
-    times = times.groupBy("stop_id", "block", "departure_seconds").agg(F.bit_or("pattern").alias("pattern"))
-    stop_day = ("service_date", "stop_id", "block")
-    time = F.col("departure_seconds")
-    gap = F.lead(time).over(Window.partitionBy(*stop_day).orderBy(time)) - time
-    # One number that orders gaps by length and then by earliest start, so that a plain max picks both.
-    ranked_gap = F.shiftleft(gap.cast("bigint") + 1, 32) - 1 - time
-    days = (
-        expand_days(times.repartition("stop_id", "block"))
-        .withColumn("ranked_gap", ranked_gap)
-        .groupBy(*stop_day)
+    timetables = (
+        with_day_patterns(boardable(calls), running_days(service_date))
+        .groupBy("stop_id", "block", "departure_seconds")
+        .agg(F.bit_or("pattern").alias("pattern"))
+        .groupBy("stop_id", "block")
         .agg(
-            F.count("*").alias("departure_times"),
-            (F.max(time) - F.min(time)).alias("span_seconds"),
-            F.max("ranked_gap").alias("longest"),
+            F.sort_array(F.collect_list(F.struct("departure_seconds", "pattern"))).alias("timetable"),
+            F.bit_or("pattern").alias("pattern"),
         )
     )
-    return days.selectExpr(
-        "service_date",
-        "stop_id",
-        "departure_times",
-        "span_seconds",
-        "int(shiftright(longest, 32)) AS longest_gap_seconds",
-        "int(~longest & 4294967295) AS gap_start_seconds",
-        "try_divide(span_seconds, departure_times - 1) AS mean_gap_seconds",
+    return (
+        expand_days(timetables)
+        .selectExpr("*", "filter(timetable, entry -> getbit(entry.pattern, day) = 1).departure_seconds AS times")
+        .selectExpr("*", "transform(slice(times, 2, size(times)), (later, i) -> later - times[i]) AS gaps")
+        .selectExpr(
+            "service_date",
+            "stop_id",
+            "bigint(size(times)) AS departure_times",
+            "element_at(times, -1) - times[0] AS span_seconds",
+            "array_max(gaps) AS longest_gap_seconds",
+            "element_at(times, int(array_position(gaps, array_max(gaps)))) AS gap_start_seconds",
+        )
+        .withColumn("mean_gap_seconds", F.try_divide("span_seconds", F.col("departure_times") - 1))
     )
 
 
@@ -180,7 +180,7 @@ def _stop_supply(calls: DataFrame, service_date: DataFrame, keys: list[str], lab
     span = {"first_departure_seconds": "min", "last_departure_seconds": "max"}
     measures = {"planned_departures": "sum", **span}
     supply = per_date(by_service, running_days(service_date), keys, measures, {"route_count": "route_id"})
-    return supply.join(labels, "stop_id").select(
+    return supply.join(labels, "stop_id", "left").select(
         "service_date", *keys, *labels.columns[1:], "planned_departures", "route_count", *span
     )
 

@@ -76,7 +76,7 @@ def network_supply_breaks(series: DataFrame, study: Study) -> DataFrame:
 def approx_supply_quantiles(series: DataFrame, study: Study) -> DataFrame:
     """Estimated quantiles of a stop's departures on a day, zeros included, by network and day type."""
     stop_days = (
-        by_day(series.repartition("stop_id"), study.days())
+        by_day(series, study.days())
         .groupBy("stop_id", "day_index", "day_type")
         .agg(F.sum("departures").alias("departures"))
     )

@@ -25,7 +25,7 @@ day_calls AS (
     WHERE exception_type = 1 AND service_date = '2025-05-13'),
 moves AS MATERIALIZED (
     SELECT a.stop_id AS here, b.stop_id AS there, 1 AS vehicles, a.departure_seconds AS leaves,
-           b.arrival_seconds AS arrives, NULL AS walk
+           b.arrival_seconds AS arrives, NULL::INTEGER AS walk
     FROM day_calls a JOIN day_calls b ON a.trip_id = b.trip_id AND a.stop_sequence < b.stop_sequence
     WHERE a.pickup_type IS DISTINCT FROM 1 AND b.drop_off_type IS DISTINCT FROM 1
     UNION ALL

@@ -13,6 +13,11 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here grow a lot after a shuffle, so small shuffle partitions are still worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One query generates more classes than the default cache of 100 holds, and queries share most of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopgrid.concurrency import together
 from stopgrid.forecasting import calendar_baselines, comparison, poisson
 from stopgrid.operators import grid, published_supply, service_levels, supply_patterns
 from stopgrid.settings import DEFAULT_STUDY, Study
@@ -28,6 +29,11 @@ class StudyTables:
     def open(cls, spark: SparkSession, source: str, study: Study = DEFAULT_STUDY, shared: bool = False) -> StudyTables:
         return cls(Feed(spark, source), study, shared)
 
+    def prepare(self) -> None:
+        """Check the feed and store the shared tables, so that several threads can go on from them."""
+        self.feed.require(*STUDY_FILES)
+        together(self.by_service.sparkSession, [lambda: self.series, lambda: self.levels])
+
     def _share(self, rows: DataFrame) -> DataFrame:
         return materialize(rows) if self._shared else rows
 
@@ -65,7 +71,8 @@ class StudyTables:
 
     @cached_property
     def levels(self) -> DataFrame:
-        return self._share(service_levels.stop_service_levels(self.series, self.stops, self.study))
+        levels = service_levels.stop_service_levels(self.by_service, self.active_days, self.stops, self.study)
+        return self._share(levels)
 
     @cached_property
     def networks(self) -> DataFrame:

@@ -84,7 +84,7 @@ class Warehouse:
     def calls(self) -> DataFrame:
         """``stop_time`` with the route, service and wheelchair access of its trip."""
         trips = self["trip"].select("trip_id", "route_id", "service_id", "wheelchair_accessible")
-        return lookup(self["stop_time"], trips, "trip_id")
+        return lookup(self["stop_time"], trips.hint("merge"), "trip_id")
 
     def compute_view(self, name: str, calls: DataFrame, service_date: DataFrame) -> DataFrame:
         operator, labels = VIEWS[name]
