@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopgrid.operators import cleaning, rules, supply
 from stopgrid.settings import CLEANING_REGION, Region
@@ -32,18 +31,16 @@ class FeedModel:
         return cleaning.clean_stops(self.feed[schemas.STOPS], self.region)
 
     @cached_property
-    def raw_stop_ids(self) -> DataFrame:
-        return cleaning.distinct_ids(self.feed[schemas.STOPS], "stop_id")
+    def stop_ids(self) -> DataFrame:
+        return rules.STOP.ids(self.stop_lines)
 
     @cached_property
-    def usable_trips(self) -> DataFrame:
-        route_ids = cleaning.distinct_ids(self.feed[schemas.ROUTES], "route_id")
-        shape_ids = cleaning.distinct_ids(self.feed[schemas.SHAPES], "shape_id")
-        return cleaning.usable_trips(self.feed[schemas.TRIPS], route_ids, self.service, shape_ids)
+    def trip_index(self) -> DataFrame:
+        return cleaning.trip_index(self.trip_lines)
 
     @cached_property
     def screened_stop_times(self) -> DataFrame:
-        return cleaning.screen_stop_times(self.feed[schemas.STOP_TIMES], self.usable_trips, self.raw_stop_ids)
+        return cleaning.screen_stop_times(self.feed[schemas.STOP_TIMES], self.trip_index, self.stop_ids)
 
     @cached_property
     def agency_lines(self) -> DataFrame:
@@ -87,8 +84,12 @@ class FeedModel:
 
     @cached_property
     def trip_lines(self) -> DataFrame:
-        lines = self.feed[schemas.TRIPS]
-        return rules.TRIP.screen(lines, route_id=self.route.select("route_id"), service_id=self.service)
+        return rules.TRIP.screen(
+            self.feed[schemas.TRIPS],
+            route_id=rules.ROUTE.ids(self.route_lines),
+            service_id=self.service,
+            shape_id=cleaning.distinct_ids(self.feed[schemas.SHAPES], "shape_id"),
+        )
 
     @cached_property
     def trip(self) -> DataFrame:
@@ -96,8 +97,7 @@ class FeedModel:
 
     @cached_property
     def transfer_lines(self) -> DataFrame:
-        lines, stop_ids = self.feed[schemas.TRANSFERS], self.stop.select("stop_id")
-        return rules.TRANSFER.screen(lines, from_stop_id=stop_ids, to_stop_id=stop_ids)
+        return rules.TRANSFER.screen(self.feed[schemas.TRANSFERS], from_stop_id=self.stop_ids, to_stop_id=self.stop_ids)
 
     @cached_property
     def transfer(self) -> DataFrame:
@@ -105,23 +105,9 @@ class FeedModel:
 
     @cached_property
     def stop_time_lines(self) -> DataFrame:
-        """Cleaning and loading in one pass over the largest table.
-
-        What the model knows about a trip or stop is put beside what cleaning needs to know, so that the
-        stop times are joined once to trips and once to stops.
-        """
-        loaded_trips = self.trip.select(
-            "trip_id",
-            F.lit(True).alias("trip_id_known"),
-            F.struct("route_id", "service_id", "wheelchair_accessible").alias("loaded_trip"),
-        )
-        loaded_stops = self.stop.select("stop_id", F.lit(True).alias("stop_id_known"))
-        screened = cleaning.screen_stop_times(
-            self.feed[schemas.STOP_TIMES],
-            self.usable_trips.join(loaded_trips, "trip_id", "left"),
-            self.raw_stop_ids.join(loaded_stops, "stop_id", "left"),
-        )
-        return rules.STOP_TIME.screen(screened.where(F.col("reject_reason").isNull()))
+        """Cleaning has already met each line's trip and stop, so loading needs no join of its own."""
+        accepted = self.screened_stop_times.where("reject_reason IS NULL")
+        return rules.STOP_TIME.screen(accepted.selectExpr("*", "loaded_trip IS NOT NULL AS trip_id_known"))
 
     @cached_property
     def stop_time(self) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
-from stopgrid.functions.text import integer, number, seconds, strip_columns, stripped
+from stopgrid.functions.text import integer, number, only_if, seconds, strip_columns, stripped
 from stopgrid.functions.timetable import INVALID_COORDINATE, OUTSIDE_REGION, WITHIN_REGION
-from stopgrid.operators.keyed import first_per_key, has_hot_key, lookup, mark_known, with_preceding
+from stopgrid.operators.keyed import KEY_HASH, has_hot_key, lookup, mark_known, with_key_hash, with_preceding
 from stopgrid.settings import CLEANING_REGION, Region
 
 # Why a stop time is rejected. The first that holds is reported.
@@ -22,9 +22,9 @@ MISSING_REFERENCE, INVALID_TIME_OR_SEQUENCE, ARRIVAL_AFTER_DEPARTURE, NON_INCREA
 CLEAN_STOP_TIME_COLUMNS = (
     "line_no",
     "trip_id",
-    "service_id",
-    "route_id",
-    "shape_id",
+    "usable_trip.service_id",
+    "usable_trip.route_id",
+    "usable_trip.shape_id",
     "stop_id",
     "stop_sequence",
     "arrival_seconds",
@@ -56,25 +56,38 @@ def clean_stops(stops: DataFrame, region: Region = CLEANING_REGION) -> DataFrame
     return strip_columns(with_coordinate_status(stops, region), *kept)
 
 
-def first_trip_lines(trips: DataFrame) -> DataFrame:
-    """The service, route and shape of each trip id, as its first line gives them."""
-    lines = strip_columns(trips, "trip_id", "service_id", "route_id", "shape_id")
-    return first_per_key(lines.where(F.col("trip_id").isNotNull()), ["trip_id"])
+def trip_index(trip_lines: DataFrame) -> DataFrame:
+    """What stop times need to know of each trip, worked out once per trip rather than once per stop time.
 
-
-def usable_trips(trips: DataFrame, route_ids: DataFrame, service_ids: DataFrame, shape_ids: DataFrame) -> DataFrame:
-    """Trips whose route, service and optional shape exist. Checked once per trip, not once per stop time."""
-    usable = lookup(first_trip_lines(trips), route_ids, "route_id", "left_semi")
-    usable = lookup(usable, service_ids, "service_id", "left_semi")
-    usable = mark_known(usable, "shape_id", shape_ids)
-    return usable.where(F.col("shape_id").isNull() | F.col("shape_id_known")).drop("shape_id_known")
+    ``trip_lines`` are screened trips with their route, service and shape looked up. Cleaning goes by a
+    trip's first line: ``usable_trip`` holds its references, or is null if the feed lacks one of them. The
+    model goes by its first sound line, ``loaded_trip``.
+    """
+    resolves = "route_id_known IS NOT NULL AND service_id_known AND (shape_id IS NULL OR shape_id_known)"
+    usable = only_if(resolves, "struct(service_id, route_id, shape_id)")
+    loaded = "struct(service_id, route_id, try_cast(wheelchair_accessible AS int) AS wheelchair_accessible)"
+    lines = trip_lines.selectExpr(
+        f"{stripped('trip_id')} AS trip_id",
+        "line_no",
+        f"{only_if('reject_reason IS NULL', 'line_no')} AS sound_line_no",
+        f"{usable} AS usable_trip",
+        f"{loaded} AS loaded_trip",
+    )
+    return (
+        with_key_hash(lines, "trip_id")
+        .groupBy(KEY_HASH, "trip_id")
+        .agg(
+            F.min_by("usable_trip", "line_no").alias("usable_trip"),
+            F.min_by("loaded_trip", "sound_line_no").alias("loaded_trip"),
+        )
+    )
 
 
-def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stop_ids: DataFrame) -> DataFrame:
     """Give every raw stop time its parsed values, its ``raw`` ones and a ``reject_reason``, null if it is fine.
 
-    ``trips`` has one row per usable trip and ``stops`` one per stop id; their other columns are carried
-    along. If ``trips`` has a ``last_sequence`` column, a trip's lines continue from that sequence.
+    ``trips`` is the ``trip_index``, whose columns are carried along. If it has a ``last_sequence`` column,
+    a trip's lines continue from that sequence.
 
     A line must pass its trip's last accepted sequence. That needs no line-by-line state: a line that is
     refused for its sequence never raises the maximum, so the last accepted sequence is simply the highest
@@ -83,22 +96,20 @@ def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stops: DataFrame)
     lines = _parsed(stop_times)
     hot = has_hot_key(lines, ["trip_id"])
 
-    lines = lookup(lines, stops.withColumn("stop_exists", F.lit(True)), "stop_id", "left")
-    lines = with_key_hash(lines, "trip_id").withColumn("fault", _fault_of_line())
+    lines = with_key_hash(mark_known(lines, "stop_id", stop_ids), "trip_id").withColumn("fault", _fault_of_line())
     trip = [KEY_HASH, "trip_id"]
     sound_sequence = F.when(F.col("fault").isNull(), F.col("stop_sequence"))
     lines = with_preceding(lines, "reached", F.max, sound_sequence, keys=trip, order=["line_no"], hot=hot)
 
-    # Without a hot trip, this join shares the shuffle and the sort of the window above.
-    trips = with_key_hash(trips, "trip_id").withColumn("trip_exists", F.lit(True))
-    lines = lines.join(trips, trip, "left").drop(KEY_HASH)
+    # Without a hot trip, the join shares the shuffles and sorts of the window and of the index.
+    lines = lookup(lines.drop(KEY_HASH), trips.drop(KEY_HASH), "trip_id", "left") if hot else lines.join(trips, trip, "left")
     reached = F.greatest("reached", "last_sequence") if "last_sequence" in trips.columns else F.col("reached")
     reason = F.coalesce(
-        F.when(F.col("trip_exists").isNull(), MISSING_REFERENCE),
+        F.when(F.col("usable_trip").isNull(), MISSING_REFERENCE),
         F.col("fault"),
         F.when(F.col("stop_sequence") <= reached, NON_INCREASING_SEQUENCE),
     )
-    return lines.withColumn("reject_reason", reason).drop("stop_exists", "trip_exists", "fault", "reached")
+    return lines.withColumn("reject_reason", reason).drop(KEY_HASH, "fault", "reached")
 
 
 def accepted_stop_times(screened: DataFrame) -> DataFrame:
@@ -139,7 +150,7 @@ def _fault_of_line() -> Column:
     """What is wrong with a line whatever its trip and the lines around it."""
     arrival, departure = F.col("arrival_seconds"), F.col("departure_seconds")
     return (
-        F.when(F.col("stop_exists").isNull(), MISSING_REFERENCE)
+        F.when(F.col("stop_id_known").isNull(), MISSING_REFERENCE)
         .when(arrival.isNull() | departure.isNull() | F.col("stop_sequence").isNull(), INVALID_TIME_OR_SEQUENCE)
         .when(arrival > departure, ARRIVAL_AFTER_DEPARTURE)
     )

@@ -46,8 +46,12 @@ def with_key_hash(rows: DataFrame, key: str) -> DataFrame:
 
 
 def mark_known(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """Add ``<key>_known``: true if the key is among the distinct ``ids``, a single column, and else null."""
-    return lookup(rows, ids.toDF(key).selectExpr(key, f"true AS {key}_known"), key, "left")
+    """Add ``<key>_known``, which is null unless the key is among the distinct ``ids``.
+
+    For those it is true, or the value of the flag that ``ids`` may have as a second column.
+    """
+    flagged = ids if len(ids.columns) == 2 else ids.selectExpr("*", "true")
+    return lookup(rows, flagged.toDF(key, f"{key}_known"), key, "left")
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

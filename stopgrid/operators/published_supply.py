@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
-from stopgrid.functions.text import calendar_date, integer, leading_hour, number, stripped
+from stopgrid.functions.text import calendar_date, integer, leading_hour, number, strip_columns, stripped
 from stopgrid.functions.timetable import SERVICE_RUNS, allowed, period_of_hour
-from stopgrid.operators.cleaning import first_trip_lines
 from stopgrid.operators.keyed import first_per_key, lookup
 from stopgrid.operators.service_days import daily_total
 from stopgrid.settings import DateRange
@@ -28,7 +27,7 @@ def service_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFram
         f"{stripped('stop_id')} AS stop_id",
         f"{leading_hour('departure_time')} AS hour",
     )
-    services = first_trip_lines(trips).select("trip_id", "service_id").where("service_id IS NOT NULL")
+    services = first_per_key(strip_columns(trips, "trip_id", "service_id"), ["trip_id"]).where("service_id IS NOT NULL")
     # Stop times compress so well that, left to its estimates, Spark may broadcast them rather than the trips.
     return (
         lookup(lines.where("stop_id IS NOT NULL AND hour >= 0"), services.hint("merge"), "trip_id")

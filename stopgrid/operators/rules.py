@@ -53,16 +53,23 @@ class Rules:
     def screen(self, lines: DataFrame, **parent_ids: DataFrame) -> DataFrame:
         """Add ``reject_reason`` to lines: the first broken rule as ``rule:column``, or null.
 
-        ``parent_ids`` gives the valid ids for each foreign key, except those that ``mark_known`` has
-        already been applied to.
+        ``parent_ids`` gives, for each reference that ``mark_known`` has not been applied to yet, the ids
+        to look it up in. Such a column comes back stripped.
         """
+        lines = lines.withColumns({name: F.expr(stripped(name)) for name in parent_ids})
         for name, ids in parent_ids.items():
             lines = mark_known(lines, name, ids)
         checks = {f"{rule}:{each.name}": broken for each in self.fields for rule, broken in each.violations().items()}
-        checks |= {f"foreign_key:{name}": f"{name}_known IS NULL" for name in self.foreign_keys}
+        checks |= {f"foreign_key:{name}": f"{name}_known IS NOT TRUE" for name in self.foreign_keys}
         cases = " ".join(f"WHEN {broken} THEN '{reason}'" for reason, broken in checks.items())
         return lines.withColumn("reject_reason", F.expr(f"CASE {cases} END"))
 
+    def ids(self, screened: DataFrame) -> DataFrame:
+        """Every id that a line of the table has, and whether one of its lines is ``loaded``."""
+        (key,) = self.key
+        named = screened.groupBy(F.expr(stripped(key)).alias(key))
+        return named.agg(F.expr("bool_or(reject_reason IS NULL) AS loaded"))
+
     def typed(self, screened: DataFrame, *carried: str) -> DataFrame:
         """The lines that break no rule, with typed values. Keys may still repeat."""
         sound = screened.where("reject_reason IS NULL")
@@ -85,7 +92,9 @@ class Rules:
 
 
 def codes(*allowed: int) -> Domain:
-    return lambda text: only_if(f"{integer(text)} IN ({', '.join(map(str, allowed))})", f"try_cast({text} AS int)")
+    """A few integers. Nearly all values are spelt plainly, which is quicker to see than that they are integers."""
+    plain, numbers = tuple(map(str, allowed)), allowed
+    return lambda text: only_if(f"{text} IN {plain} OR {integer(text)} IN {numbers}", f"try_cast({text} AS int)")
 
 
 def at_least(lowest: int) -> Domain:

@@ -30,7 +30,7 @@ def clean_arriving_stop_times(
     """
     tables = stop_time_tables(output)
     usable_trips, stops = together(
-        output.spark, [partial(materialize, model.usable_trips), partial(materialize, model.raw_stop_ids)]
+        output.spark, [partial(materialize, model.trip_index), partial(materialize, model.stop_ids)]
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
