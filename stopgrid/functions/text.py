@@ -1,8 +1,7 @@
 """Reading the text of a feed. The parsers ignore padding and give null for whatever they cannot read.
 
 These functions take and return Spark SQL, for ``selectExpr`` or ``F.expr``. A plan applies them to some
-sixty columns, and SQL reaches the JVM in one call where the same ``Column`` takes dozens. Give the parsers
-raw columns: Spark copies a column's expression into every filter on it, and would strip again each time.
+sixty columns, and SQL reaches the JVM in one call where the same ``Column`` takes dozens.
 """
 
 from __future__ import annotations
@@ -31,6 +30,21 @@ def strip_columns(lines: DataFrame, *names: str) -> DataFrame:
     return lines.selectExpr("line_no", *(f"{stripped(name)} AS {name}" for name in names))
 
 
+def parsed(lines: DataFrame, *kept: str, **values: str) -> DataFrame:
+    """The ``kept`` columns and the named ``values``, each of which is worked out once per line.
+
+    Spark copies the expression of an ordinary column into every filter and null check on it. It does not
+    do that for the columns of a generator.
+    """
+    fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    return lines.selectExpr(*kept, f"inline(array(struct({fields})))")
+
+
+def readable(lines: DataFrame, *kept: str, **values: str) -> DataFrame:
+    """``parsed``, for the lines on which none of the values is null."""
+    return parsed(lines, *kept, **values).dropna(subset=list(values))
+
+
 def without_byte_order_mark(text: str) -> str:
     return f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
 

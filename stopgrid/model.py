@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stopgrid.operators import cleaning, rules, supply
+from stopgrid.operators.keyed import hot_keys
 from stopgrid.settings import CLEANING_REGION, Region
 from stopgrid.sources import schemas, weather
 from stopgrid.sources.feed import Feed
@@ -38,9 +39,14 @@ class FeedModel:
     def trip_index(self) -> DataFrame:
         return cleaning.trip_index(self.trip_lines)
 
+    @cached_property
+    def hot_ids(self) -> dict[str, list[str | None]]:
+        return hot_keys(self.feed[schemas.STOP_TIMES], "trip_id", "stop_id")
+
     @cached_property
     def screened_stop_times(self) -> DataFrame:
-        return cleaning.screen_stop_times(self.feed[schemas.STOP_TIMES], self.trip_index, self.stop_ids)
+        hot = bool(self.hot_ids["trip_id"])
+        return cleaning.screen_stop_times(self.feed[schemas.STOP_TIMES], self.trip_index, self.stop_ids, hot)
 
     @cached_property
     def agency_lines(self) -> DataFrame:
@@ -115,8 +121,8 @@ class FeedModel:
 
     @cached_property
     def calls(self) -> DataFrame:
-        """``stop_time`` with the route, service and wheelchair access of its trip."""
-        return rules.STOP_TIME.typed(self.stop_time_lines, "loaded_trip.*")
+        """``stop_time`` as the supply operators take it."""
+        return supply.mark_hubs(rules.STOP_TIME.typed(self.stop_time_lines, "loaded_trip.*"), self.hot_ids["stop_id"])
 
     @cached_property
     def weather_lines(self) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import integer, number, only_if, seconds, strip_columns, stripped
 from stopgrid.functions.timetable import INVALID_COORDINATE, OUTSIDE_REGION, WITHIN_REGION
-from stopgrid.operators.keyed import KEY_HASH, has_hot_key, lookup, mark_known, with_key_hash, with_preceding
+from stopgrid.operators.keyed import KEY_HASH, lookup, mark_known, with_key_hash, with_preceding
 from stopgrid.settings import CLEANING_REGION, Region
+from stopgrid.sources.scratch import materialize
 
 # Why a stop time is rejected. The first that holds is reported.
 MISSING_REFERENCE, INVALID_TIME_OR_SEQUENCE, ARRIVAL_AFTER_DEPARTURE, NON_INCREASING_SEQUENCE = REJECT_REASONS = (
@@ -19,20 +20,6 @@ MISSING_REFERENCE, INVALID_TIME_OR_SEQUENCE, ARRIVAL_AFTER_DEPARTURE, NON_INCREA
     "non_increasing_sequence",
 )
 
-CLEAN_STOP_TIME_COLUMNS = (
-    "line_no",
-    "trip_id",
-    "usable_trip.service_id",
-    "usable_trip.route_id",
-    "usable_trip.shape_id",
-    "stop_id",
-    "stop_sequence",
-    "arrival_seconds",
-    "departure_seconds",
-    "pickup_type",
-    "drop_off_type",
-)
-
 
 def distinct_ids(lines: DataFrame, column: str) -> DataFrame:
     """The non-blank stripped values of a raw column, once each."""
@@ -83,26 +70,27 @@ def trip_index(trip_lines: DataFrame) -> DataFrame:
     )
 
 
-def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stop_ids: DataFrame) -> DataFrame:
+def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stop_ids: DataFrame, hot: bool) -> DataFrame:
     """Give every raw stop time its parsed values, its ``raw`` ones and a ``reject_reason``, null if it is fine.
 
     ``trips`` is the ``trip_index``, whose columns are carried along. If it has a ``last_sequence`` column,
-    a trip's lines continue from that sequence.
+    a trip's lines continue from that sequence. ``hot`` says whether the lines have a hot trip id.
 
     A line must pass its trip's last accepted sequence. That needs no line-by-line state: a line that is
     refused for its sequence never raises the maximum, so the last accepted sequence is simply the highest
     one among the earlier lines that pass the other checks.
     """
-    lines = _parsed(stop_times)
-    hot = has_hot_key(lines, ["trip_id"])
-
-    lines = with_key_hash(mark_known(lines, "stop_id", stop_ids), "trip_id").withColumn("fault", _fault_of_line())
+    lines = mark_known(_parsed(stop_times), "stop_id", stop_ids)
+    lines = with_key_hash(lines, "trip_id").withColumn("fault", _fault_of_line())
     trip = [KEY_HASH, "trip_id"]
     sound_sequence = F.when(F.col("fault").isNull(), F.col("stop_sequence"))
     lines = with_preceding(lines, "reached", F.max, sound_sequence, keys=trip, order=["line_no"], hot=hot)
 
-    # Without a hot trip, the join shares the shuffles and sorts of the window and of the index.
-    lines = lookup(lines.drop(KEY_HASH), trips.drop(KEY_HASH), "trip_id", "left") if hot else lines.join(trips, trip, "left")
+    if hot:
+        lines = lookup(lines.drop(KEY_HASH), materialize(trips.drop(KEY_HASH)), "trip_id", "left")
+    else:
+        # This join shares the shuffles and sorts of the window and of the index.
+        lines = lines.join(trips.hint("merge"), trip, "left")
     reached = F.greatest("reached", "last_sequence") if "last_sequence" in trips.columns else F.col("reached")
     reason = F.coalesce(
         F.when(F.col("usable_trip").isNull(), MISSING_REFERENCE),
@@ -113,7 +101,17 @@ def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stop_ids: DataFra
 
 
 def accepted_stop_times(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("reject_reason").isNull()).select(*CLEAN_STOP_TIME_COLUMNS)
+    """The accepted lines with their trip's references. The two codes stay unchecked text."""
+    return screened.where("reject_reason IS NULL").selectExpr(
+        "line_no",
+        "trip_id",
+        "usable_trip.*",
+        "stop_id",
+        "stop_sequence",
+        "arrival_seconds",
+        "departure_seconds",
+        *(f"{stripped(name)} AS {name}" for name in ("pickup_type", "drop_off_type")),
+    )
 
 
 def rejected_stop_times(screened: DataFrame) -> DataFrame:
@@ -139,10 +137,14 @@ def _parsed(stop_times: DataFrame) -> DataFrame:
     return stop_times.selectExpr(
         "line_no",
         "struct(trip_id, stop_id, stop_sequence, arrival_time, departure_time) AS raw",
-        *(f"{stripped(name)} AS {name}" for name in ("trip_id", "stop_id", "pickup_type", "drop_off_type")),
+        f"{stripped('trip_id')} AS trip_id",
+        f"{stripped('stop_id')} AS stop_id",
         f"{integer('stop_sequence')} AS stop_sequence",
         f"{seconds('arrival_time')} AS arrival_seconds",
-        f"{seconds('departure_time')} AS departure_seconds",
+        # Most calls give the same time twice, and times are the dearest values to read.
+        f"if(departure_time = arrival_time, arrival_seconds, {seconds('departure_time')}) AS departure_seconds",
+        "pickup_type",
+        "drop_off_type",
     )
 
 

@@ -8,53 +8,42 @@ forecasts need no further join or shuffle, and rows per date are made only where
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
-from dataclasses import asdict
+from dataclasses import astuple, fields
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.functions.text import integer
-from stopgrid.functions.timetable import PERIOD_NAMES, allowed
+from stopgrid.errors import NotEnoughData
+from stopgrid.functions.timetable import PERIOD_NAMES, network_of
 from stopgrid.operators.keyed import lookup
+from stopgrid.operators.published_supply import forbids_boarding
 from stopgrid.operators.reshape import side_by_side
+from stopgrid.operators.service_days import with_day_patterns
 from stopgrid.settings import Day, Study
 
 GRID_KEY = ("stop_id", "service_date", "time_period")
 CALENDAR_COLUMNS = ("day_of_week", "is_holiday", "is_bridge", "is_vacation", "day_type")
 
-_DAY_TYPE = (
-    "struct<day_index: int, service_date: date, day_of_week: int, is_holiday: boolean, is_bridge: boolean, "
-    "is_vacation: boolean, day_type: string>"
-)
-_WORD_BITS = 64
+# Days that one aggregation sums side by side. With many more, its generated code becomes several times slower.
+_BLOCK_DAYS = 28
 
 
 def supply_series(by_service: DataFrame, active: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
     """Seven series, one per period, for each regional stop with a departure in the window."""
-    day_count = len(study.window)
-    index = f"datediff(service_date, DATE '{study.window.first}')"
-    words = [
-        f"bit_or(if({index} div {_WORD_BITS} = {word}, shiftleft(1L, {index} % {_WORD_BITS}), 0L)) AS runs_{word}"
-        for word in range((day_count - 1) // _WORD_BITS + 1)
-    ]
-    runs = active.where(study.window.holds("service_date")).groupBy("service_id").agg(*map(F.expr, words))
-
-    days = (f"sum(departures * getbit(runs_{day // _WORD_BITS}, {day % _WORD_BITS}))" for day in range(day_count))
-    served_periods = (
-        lookup(by_service, runs, "service_id")
-        .groupBy("stop_id", "time_period")
-        .agg(F.expr(f"array({', '.join(days)}) AS series"))
-        .groupBy("stop_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(time_period, series))) AS by_period"))
-    )
-    return (
-        served_periods.join(regional(stops, study).select("stop_id"), "stop_id")
-        .withColumn("time_period", F.explode(F.lit(PERIOD_NAMES)))
-        .withColumn("series", F.expr(f"coalesce(by_period[time_period], array_repeat(0L, {day_count}))"))
-        .drop("by_period")
+    served = _blocks(by_service, active, study, "stop_id")
+    return _series(served.join(regional(stops, study).select("stop_id"), "stop_id"), study)
+
+
+def network_series(by_service: DataFrame, active: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
+    """``supply_series`` added up by ``network``, without making those of the single stops."""
+    by_network = (
+        lookup(by_service, regional(stops, study).select("stop_id"), "stop_id", "left_semi")
+        .groupBy("service_id", network_of("stop_id").alias("network"), "time_period")
+        .agg(F.sum("departures").alias("departures"))
     )
+    return _series(_blocks(by_network, active, study, "network"), study)
 
 
 def regional(stops: DataFrame, study: Study) -> DataFrame:
@@ -63,8 +52,11 @@ def regional(stops: DataFrame, study: Study) -> DataFrame:
 
 def by_day(series: DataFrame, days: Iterable[Day]) -> DataFrame:
     """Repeat each series row for the given days, with that day's ``departures`` and the fields of ``Day``."""
-    calendar = F.from_json(F.lit(json.dumps([asdict(day) for day in days], default=str)), f"array<{_DAY_TYPE}>")
-    return series.select("*", F.inline(calendar)).selectExpr("* EXCEPT (series)", "series[day_index] AS departures")
+    calendar = ", ".join(f"struct({', '.join(map(_literal, astuple(day)))})" for day in days)
+    if not calendar:
+        raise NotEnoughData("the study window holds none of the days that this table is measured on")
+    dated = series.selectExpr("*", f"inline(array({calendar})) AS ({', '.join(each.name for each in fields(Day))})")
+    return dated.selectExpr("* EXCEPT (series)", "series[day_index] AS departures")
 
 
 def total_over(days: Iterable[Day]) -> Column:
@@ -98,7 +90,7 @@ def perimeter(
     """One row that accounts for what the study leaves out: calls, stops and empty slots."""
     calls = stop_times.agg(
         F.count("*").alias("total_calls"),
-        F.count_if(~allowed(F.expr(integer("pickup_type")))).alias("no_pickup_calls"),
+        F.count_if(forbids_boarding()).alias("no_pickup_calls"),
     )
     outside = ~study.region.holds(F.col("stop_lat"), F.col("stop_lon"))
     served = stops.join(by_service.select("stop_id").distinct(), "stop_id").agg(
@@ -108,3 +100,32 @@ def perimeter(
         F.count_if(F.col("stop_lat") == 0).alias("zero_latitude_stops"),
     )
     return side_by_side(calls, served, empty_slots(series, study.days()))
+
+
+def _blocks(by_service: DataFrame, active: DataFrame, study: Study, key: str) -> DataFrame:
+    """For each key, ``blocks``: a map from period and block of days to the departures on each of those days.
+
+    Services are summed up first, so that only one entry per period and block is collected for a key.
+    """
+    running = active.where(study.window.holds("service_date"))
+    days = ", ".join(f"sum(departures * getbit(pattern, {day}))" for day in range(_BLOCK_DAYS))
+    return (
+        with_day_patterns(by_service, running, _BLOCK_DAYS, study.window.first)
+        .groupBy(key, "time_period", "block")
+        .agg(F.expr(f"array({days}) AS days"))
+        .groupBy(key)
+        .agg(F.expr("map_from_entries(collect_list(struct(time_period || block, days))) AS blocks"))
+    )
+
+
+def _series(blocks: DataFrame, study: Study) -> DataFrame:
+    """Put the blocks of each period end to end, with zeros for those that are missing."""
+    starts = [day.service_date for day in study.days()[::_BLOCK_DAYS]]
+    parts = (f"coalesce(blocks[time_period || '{start}'], array_repeat(0L, {_BLOCK_DAYS}))" for start in starts)
+    periods = blocks.selectExpr("*", f"explode(array{tuple(PERIOD_NAMES)}) AS time_period")
+    whole = f"slice(concat({', '.join(parts)}), 1, {len(study.window)})"
+    return periods.selectExpr("* EXCEPT (blocks)", f"{whole} AS series")
+
+
+def _literal(value: object) -> str:
+    return f"DATE '{value}'" if isinstance(value, date) else repr(value)

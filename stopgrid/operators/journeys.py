@@ -1,6 +1,6 @@
 """What can be reached from one stop on one date, with any number of changes.
 
-Both searches keep the best cost found for each stop and, in each pass, go one ride or one transfer
+Both searches keep the best cost found for each stop and, in each pass, go one ride and one transfer
 further from the stops that have just improved. A ride is a running minimum along a trip's calls, so pairs
 of calls are never formed. A search ends when no stop improves.
 """
@@ -13,12 +13,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.timetable import allowed
 from stopgrid.operators.interchanges import possible_transfers
 from stopgrid.operators.keyed import has_hot_key, lookup, union_all, with_preceding
 from stopgrid.operators.service_days import running_days
-from stopgrid.sources.scratch import materialize
+from stopgrid.sources.scratch import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,9 @@ class DayNetwork:
     walks: DataFrame
 
     @classmethod
-    def on(cls, day: date, calls: DataFrame, service_date: DataFrame, stop: DataFrame, transfer: DataFrame) -> DayNetwork:
+    def on(
+        cls, day: date, calls: DataFrame, service_date: DataFrame, stop: DataFrame, transfer: DataFrame
+    ) -> DayNetwork:
         services = running_days(service_date).where(F.col("service_date") == day)
         calls = lookup(calls, services, "service_id", "left_semi").select(
             "trip_id",
@@ -41,10 +42,10 @@ class DayNetwork:
             allowed(F.col("pickup_type")).alias("can_board"),
             allowed(F.col("drop_off_type")).alias("can_alight"),
         )
-        walks = possible_transfers(transfer).select(
-            F.col("from_stop_id").alias("stop_id"), "to_stop_id", zero_if_null("min_transfer_time").alias("walk_seconds")
+        walks = possible_transfers(transfer).selectExpr(
+            "from_stop_id AS stop_id", "to_stop_id", "coalesce(min_transfer_time, 0) AS walk_seconds"
         )
-        return cls(stop, materialize(calls), materialize(walks))
+        return cls(*materialize_all(stop.select("stop_id"), calls, walks))
 
 
 def fewest_rides(network: DayNetwork, origin: str) -> DataFrame:
@@ -75,24 +76,33 @@ def _search(network: DayNetwork, origin: str, start: int, *, board: Column, alig
     turns the lowest such value of the earlier calls, ``aboard``, into a cost. ``walk`` is the cost after
     a transfer.
     """
-    hot = has_hot_key(network.calls, ["trip_id"])
+    hot = has_hot_key(network.calls, "trip_id")
+    stays = network.stop.selectExpr("stop_id", "stop_id AS to_stop_id", "0 AS walk_seconds")
+    stays_and_walks = stays.unionByName(network.walks)
     best = network.stop.where(F.col("stop_id") == origin).select(
         "stop_id", F.lit(start).cast("bigint").alias("cost"), F.lit(True).alias("improved")
     )
+
+    def ride_from(frontier: DataFrame) -> DataFrame:
+        boards = F.when(F.col("can_board"), board)
+        calls = lookup(network.calls, frontier, "stop_id", "left")
+        boarded = calls.where("cost IS NOT NULL").where(boards.isNotNull()).select("trip_id").distinct()
+        calls = lookup(calls, boarded, "trip_id", "left_semi")
+        calls = with_preceding(calls, "aboard", F.min, boards, keys=["trip_id"], order=["stop_sequence"], hot=hot)
+        return calls.where("can_alight").select("stop_id", alight.alias("cost")).where("cost IS NOT NULL")
+
+    def stay_or_walk(reached: DataFrame) -> DataFrame:
+        lowest = reached.groupBy("stop_id").agg(F.min("cost").alias("cost"))
+        moves = lookup(stays_and_walks, lowest, "stop_id")
+        return moves.select(F.col("to_stop_id").alias("stop_id"), walk.alias("offer"))
+
     while True:
         best = materialize(best)
         frontier = best.where("improved").drop("improved")
         if frontier.isEmpty():
             return best.drop("improved")
-
-        calls = lookup(network.calls, frontier, "stop_id", "left").withColumn("boards", F.when(F.col("can_board"), board))
-        boarded = calls.where("cost IS NOT NULL AND boards IS NOT NULL").select("trip_id").distinct()
-        calls = lookup(calls, boarded, "trip_id", "left_semi")
-        calls = with_preceding(calls, "aboard", F.min, F.col("boards"), keys=["trip_id"], order=["stop_sequence"], hot=hot)
-        ridden = calls.where("can_alight").select("stop_id", alight.alias("offer")).where("offer IS NOT NULL")
-        walked = lookup(network.walks, frontier, "stop_id").select(F.col("to_stop_id").alias("stop_id"), walk.alias("offer"))
         best = (
-            union_all([best, ridden, walked])
+            union_all([best, stay_or_walk(frontier.unionByName(ride_from(frontier)))])
             .groupBy("stop_id")
             .agg(F.min("cost").alias("known"), F.min("offer").alias("offer"))
             .selectExpr("stop_id", "least(known, offer) AS cost", "known IS NULL OR offer < known AS improved")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stopgrid.functions.text import stripped
 from stopgrid.sources.scratch import materialize
 
 # A key with fewer rows than this is never worth spreading over several tasks.
@@ -54,19 +55,29 @@ def mark_known(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return lookup(rows, flagged.toDF(key, f"{key}_known"), key, "left")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Estimate whether one key has more rows than a task should hold.
+def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str | None]]:
+    """For each text column, the stripped values with more rows than a task should hold.
 
-    The estimate comes from a thin sample of the keys. It only chooses between two exact plans.
+    The estimate comes from a thin sample and only ever chooses between exact plans. A hot value has more
+    than an even share of a shuffle, so a column has fewer of them than a shuffle has partitions.
     """
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows, partitions = _hot_rows(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    if total is None:
-        return False
-    return largest > max(hot_rows * fraction, total / int(settings.get("spark.sql.shuffle.partitions")))
+    # The constant in place 0 counts the whole sample.
+    values = ", ".join(["''", *map(stripped, columns)])
+    sample = rows.select(*columns).sample(fraction, seed=0).selectExpr(f"posexplode(array({values})) AS (place, value)")
+    sizes = sample.groupBy("place", "value").count()
+    largest = sizes.orderBy(F.desc("count"), "place").limit(partitions * len(columns) + 1).collect()
+
+    hot: dict[str, list[str | None]] = {name: [] for name in columns}
+    for place, value, count in largest[1:]:
+        if count > max(hot_rows * fraction, largest[0]["count"] / partitions):
+            hot[columns[place - 1]].append(value)
+    return hot
+
+
+def has_hot_key(rows: DataFrame, column: str) -> bool:
+    return bool(hot_keys(rows, column)[column])
 
 
 def with_preceding(
@@ -105,7 +116,8 @@ def with_preceding(
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, the place from 1 in a unique order, for any number of rows."""
     rows = materialize(rows)
-    counted = with_preceding(rows, "position", F.sum, F.lit(1), keys=[], order=order, hot=has_hot_key(rows, []))
+    many = rows.count() > _hot_rows(rows)
+    counted = with_preceding(rows, "position", F.sum, F.lit(1), keys=[], order=order, hot=many)
     return counted.withColumn("position", F.coalesce("position", F.lit(0)) + 1)
 
 
@@ -115,5 +127,9 @@ def leading_rows(rows: DataFrame, order: Sequence[Column | str], count: int) ->
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

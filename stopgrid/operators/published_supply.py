@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
-from stopgrid.functions.text import calendar_date, integer, leading_hour, number, strip_columns, stripped
-from stopgrid.functions.timetable import SERVICE_RUNS, allowed, period_of_hour
+from stopgrid.functions.text import calendar_date, integer, leading_hour, number, readable, strip_columns, stripped
+from stopgrid.functions.timetable import CALL_FORBIDDEN, SERVICE_RUNS, period_of_hour
 from stopgrid.operators.keyed import first_per_key, lookup
 from stopgrid.operators.service_days import daily_total
 from stopgrid.settings import DateRange
@@ -20,22 +20,35 @@ from stopgrid.settings import DateRange
 FULL_DAY_SHARE = 0.25
 
 
-def service_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
-    """Boardable lines per service, stop and period. A trip has the service of its first line."""
-    lines = stop_times.where(allowed(F.expr(integer("pickup_type")))).selectExpr(
-        f"{stripped('trip_id')} AS trip_id",
-        f"{stripped('stop_id')} AS stop_id",
-        f"{leading_hour('departure_time')} AS hour",
-    )
-    services = first_per_key(strip_columns(trips, "trip_id", "service_id"), ["trip_id"]).where("service_id IS NOT NULL")
+def boardings(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each boardable line as one of the ``departures`` of a service, stop and period.
+
+    A trip has the service of its first line.
+    """
+    lines = _boardable_lines(stop_times)
     # Stop times compress so well that, left to its estimates, Spark may broadcast them rather than the trips.
-    return (
-        lookup(lines.where("stop_id IS NOT NULL AND hour >= 0"), services.hint("merge"), "trip_id")
-        .groupBy("service_id", "stop_id", period_of_hour(F.col("hour")).alias("time_period"))
-        .agg(F.count("*").alias("departures"))
+    return lookup(lines, _trip_services(trips).hint("merge"), "trip_id").select(
+        "service_id", "stop_id", period_of_hour(F.col("hour")).alias("time_period"), F.lit(1).alias("departures")
     )
 
 
+def service_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """``boardings`` added up."""
+    slots = boardings(stop_times, trips).groupBy("service_id", "stop_id", "time_period")
+    return slots.agg(F.count("*").alias("departures"))
+
+
+def trip_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """``boardings`` added up by trip, before any shuffle, for totals that need neither stop nor period."""
+    counts = _boardable_lines(stop_times).groupBy("trip_id").agg(F.count("*").alias("departures"))
+    return counts.join(_trip_services(trips).hint("merge"), "trip_id")
+
+
+def forbids_boarding() -> Column:
+    """Whether a raw stop time's pickup code says so. A blank or unreadable code does not."""
+    return F.expr(f"(pickup_type != '0' AND {integer('pickup_type')} = {CALL_FORBIDDEN}) IS TRUE")
+
+
 def lines_without_hour(stop_times: DataFrame) -> DataFrame:
     """The raw lines that cannot be placed in a period."""
     return stop_times.where(f"({leading_hour('departure_time')} >= 0) IS NOT TRUE")
@@ -43,9 +56,8 @@ def lines_without_hour(stop_times: DataFrame) -> DataFrame:
 
 def active_days(calendar_dates: DataFrame) -> DataFrame:
     """The distinct ``service_id`` and ``service_date`` pairs that any raw line declares as running."""
-    runs = calendar_dates.where(f"{integer('exception_type')} = {SERVICE_RUNS}")
-    pairs = runs.selectExpr(f"{stripped('service_id')} AS service_id", f"{calendar_date('date')} AS service_date")
-    return pairs.dropna().distinct()
+    runs = calendar_dates.where(f"exception_type = '{SERVICE_RUNS}' OR {integer('exception_type')} = {SERVICE_RUNS}")
+    return readable(runs, service_id=stripped("service_id"), service_date=calendar_date("date")).distinct()
 
 
 def published_stops(stops: DataFrame) -> DataFrame:
@@ -96,3 +108,16 @@ def feed_horizon(daily: DataFrame, window: DateRange) -> DataFrame:
         whole_median(window.holds("service_date") & (F.weekday(day) < 5)).alias("median_weekday"),
         whole_median(F.year(day) == next_year).alias(f"median_{next_year}"),
     )
+
+
+def _boardable_lines(stop_times: DataFrame) -> DataFrame:
+    return readable(
+        stop_times.where(~forbids_boarding()),
+        trip_id=stripped("trip_id"),
+        stop_id=stripped("stop_id"),
+        hour=leading_hour("departure_time"),
+    ).where("hour >= 0")
+
+
+def _trip_services(trips: DataFrame) -> DataFrame:
+    return first_per_key(strip_columns(trips, "trip_id", "service_id"), ["trip_id"]).where("service_id IS NOT NULL")

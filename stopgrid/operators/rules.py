@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.functions.text import calendar_date, integer, latitude, longitude, only_if, seconds, stripped
+from stopgrid.functions.text import calendar_date, integer, latitude, longitude, only_if, parsed, seconds, stripped
 from stopgrid.operators.keyed import first_per_key, mark_known
 
 # From the SQL of a raw column to the SQL of its typed value, which is null where the text is not allowed.
@@ -24,6 +24,10 @@ class Field:
     required: bool = False
     cleaned: bool = False
 
+    @property
+    def is_checked(self) -> bool:
+        return self.required or self.domain is not None
+
     @property
     def given(self) -> str:
         return self.name if self.cleaned else stripped(self.name)
@@ -32,13 +36,13 @@ class Field:
     def value(self) -> str:
         return self.domain(self.name) if self.domain else self.given
 
-    def violations(self) -> dict[str, str]:
-        """For each rule on this column, the SQL condition under which a line breaks it."""
+    def violations(self, value: str) -> dict[str, str]:
+        """For each rule on this column, the SQL condition under which a line with that typed value breaks it."""
         broken = {}
         if self.required:
-            broken["not_null"] = f"{self.given} IS NULL"
+            broken["not_null"] = f"{value} IS NULL AND {self.given} IS NULL" if self.domain else f"{value} IS NULL"
         if self.domain:
-            broken["domain"] = f"{self.value} IS NULL AND {self.given} IS NOT NULL"
+            broken["domain"] = f"{value} IS NULL AND {self.given} IS NOT NULL"
         return broken
 
 
@@ -50,39 +54,54 @@ class Rules:
     key: tuple[str, ...]
     foreign_keys: tuple[str, ...] = ()
 
+    @property
+    def names(self) -> list[str]:
+        return [each.name for each in self.fields]
+
     def screen(self, lines: DataFrame, **parent_ids: DataFrame) -> DataFrame:
-        """Add ``reject_reason`` to lines: the first broken rule as ``rule:column``, or null.
+        """Type the fields of lines and add ``reject_reason``: the first broken rule as ``rule:column``, or null.
 
-        ``parent_ids`` gives, for each reference that ``mark_known`` has not been applied to yet, the ids
-        to look it up in. Such a column comes back stripped.
+        The struct ``as_given`` keeps the original values. ``parent_ids`` has the ids in which to look up each
+        reference that ``mark_known`` has not been applied to yet.
         """
-        lines = lines.withColumns({name: F.expr(stripped(name)) for name in parent_ids})
+        others = [name for name in lines.columns if name not in (*self.names, "reject_reason")]
+        reasons = {f"{rule}:{name}": broken for (name, rule), broken in self._violations().items()}
+        lines = self._with_checked_values(lines).selectExpr(
+            *others,
+            *(f"{f'_{each.name}' if each.is_checked else each.value} AS {each.name}" for each in self.fields),
+            f"struct({', '.join(self.names)}) AS as_given",
+            f"{_first_that_holds(reasons)} AS reject_reason",
+        )
         for name, ids in parent_ids.items():
             lines = mark_known(lines, name, ids)
-        checks = {f"{rule}:{each.name}": broken for each in self.fields for rule, broken in each.violations().items()}
-        checks |= {f"foreign_key:{name}": f"{name}_known IS NOT TRUE" for name in self.foreign_keys}
-        cases = " ".join(f"WHEN {broken} THEN '{reason}'" for reason, broken in checks.items())
-        return lines.withColumn("reject_reason", F.expr(f"CASE {cases} END"))
+        if unknown := {f"foreign_key:{name}": f"{name}_known IS NOT TRUE" for name in self.foreign_keys}:
+            lines = lines.withColumn("reject_reason", F.expr(f"coalesce(reject_reason, {_first_that_holds(unknown)})"))
+        return lines
+
+    def count_violations(self, lines: DataFrame) -> DataFrame:
+        """For each ``column_name`` and ``rule`` on it, the number of lines that break it, all in one pass."""
+        counts = ", ".join(
+            f"struct('{name}' AS column_name, '{rule}' AS rule, count_if({broken}) AS violations)"
+            for (name, rule), broken in self._violations().items()
+        )
+        return self._with_checked_values(lines).selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
 
     def ids(self, screened: DataFrame) -> DataFrame:
         """Every id that a line of the table has, and whether one of its lines is ``loaded``."""
-        (key,) = self.key
-        named = screened.groupBy(F.expr(stripped(key)).alias(key))
-        return named.agg(F.expr("bool_or(reject_reason IS NULL) AS loaded"))
+        return screened.groupBy(*self.key).agg(F.expr("bool_or(reject_reason IS NULL) AS loaded"))
 
     def typed(self, screened: DataFrame, *carried: str) -> DataFrame:
-        """The lines that break no rule, with typed values. Keys may still repeat."""
-        sound = screened.where("reject_reason IS NULL")
-        return sound.selectExpr(*(f"{field.value} AS {field.name}" for field in self.fields), *carried)
+        """The lines that break no rule. Keys may still repeat."""
+        return screened.where("reject_reason IS NULL").selectExpr(*self.names, *carried)
 
     def loaded(self, screened: DataFrame) -> DataFrame:
         """One typed row per key: the first line that breaks no rule."""
         return first_per_key(self.typed(screened, "line_no"), self.key)
 
     def broken(self, screened: DataFrame) -> DataFrame:
-        """The lines that break a rule, with the reason and their values as JSON."""
-        record = f"to_json(struct({', '.join(field.name for field in self.fields)})) AS record"
-        return screened.where("reject_reason IS NOT NULL").selectExpr("line_no", "reject_reason", record)
+        """The lines that break a rule, with the reason and their original values as JSON."""
+        rejected = screened.where("reject_reason IS NOT NULL")
+        return rejected.selectExpr("line_no", "reject_reason", "to_json(as_given) AS record")
 
     def dropped(self, screened: DataFrame) -> DataFrame:
         """Every line that is not loaded: the broken ones, and the sound ones that repeat a key."""
@@ -90,19 +109,34 @@ class Rules:
         others = screened.join(firsts, "line_no", "left_anti")
         return self.broken(others.fillna({"reject_reason": "duplicate_key"}))
 
+    def _with_checked_values(self, lines: DataFrame) -> DataFrame:
+        return parsed(lines, "*", **{f"_{each.name}": each.value for each in self.fields if each.is_checked})
+
+    def _violations(self) -> dict[tuple[str, str], str]:
+        return {
+            (each.name, rule): broken
+            for each in self.fields
+            for rule, broken in each.violations(f"_{each.name}").items()
+        }
+
 
 def codes(*allowed: int) -> Domain:
     """A few integers. Nearly all values are spelt plainly, which is quicker to see than that they are integers."""
-    plain, numbers = tuple(map(str, allowed)), allowed
-    return lambda text: only_if(f"{text} IN {plain} OR {integer(text)} IN {numbers}", f"try_cast({text} AS int)")
+    plain = tuple(map(str, allowed))
+    return lambda text: only_if(f"{text} IN {plain} OR {integer(text)} IN {allowed}", f"try_cast({text} AS int)")
 
 
 def at_least(lowest: int) -> Domain:
     return lambda text: only_if(f"{integer(text)} >= {lowest}", f"try_cast({text} AS int)")
 
 
+def _first_that_holds(conditions: dict[str, str]) -> str:
+    return f"CASE {' '.join(f'WHEN {condition} THEN {label!r}' for label, condition in conditions.items())} END"
+
+
 def _departure_time(text: str) -> str:
-    return only_if(f"{seconds(text)} >= coalesce({seconds('arrival_time')}, 0)", seconds(text))
+    in_order = f"{text} = arrival_time OR {seconds(text)} >= coalesce({seconds('arrival_time')}, 0)"
+    return only_if(in_order, seconds(text))
 
 
 def _optional(*names: str) -> tuple[Field, ...]:

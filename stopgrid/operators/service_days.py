@@ -8,6 +8,7 @@ as bit patterns, one per block of days, and are expanded only after the last shu
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,14 @@ def running_days(service_date: DataFrame) -> DataFrame:
     return service_date.where(F.col("exception_type") == SERVICE_RUNS).select("service_id", "service_date")
 
 
-def with_day_patterns(rows: DataFrame, running: DataFrame) -> DataFrame:
-    """Repeat each row for every ``block`` in which its service runs, with the ``pattern`` of its days there."""
-    offset = f"pmod(unix_date(service_date), {BLOCK_DAYS})"
+def with_day_patterns(
+    rows: DataFrame, running: DataFrame, block_days: int = BLOCK_DAYS, origin: date = date(1970, 1, 1)
+) -> DataFrame:
+    """Repeat each row for every ``block`` in which its service runs, with the ``pattern`` of its days there.
+
+    A block is named by its first date, and one of them starts at ``origin``.
+    """
+    offset = f"pmod(datediff(service_date, DATE '{origin}'), {block_days})"
     patterns = running.groupBy("service_id", F.expr(f"date_sub(service_date, {offset}) AS block")).agg(
         F.expr(f"bit_or(shiftleft(1L, {offset})) AS pattern")
     )
@@ -48,17 +54,19 @@ def per_date(
     keys: Sequence[str],
     measures: Mapping[str, str],
     distinct: Mapping[str, str],
+    hot: str | None = None,
 ) -> DataFrame:
     """Aggregate rows that belong to a ``service_id`` by ``service_date`` and ``keys``.
 
     ``measures`` maps a column to ``sum``, ``min`` or ``max``. ``distinct`` maps the name of a result to
-    the column whose different non-null values it counts, exactly.
+    the column whose different non-null values it counts, exactly. Such a count becomes a sum: a value is
+    present on the union of its services' days, so it adds 1 under that pattern.
 
-    A distinct count becomes a sum: a value is present on the union of its services' days, so it adds 1
-    under that pattern. Rows with equal patterns are then merged, which leaves even the hottest key with
-    one row per pattern. The result is partitioned by the first key, ready for a join on it.
+    Where the result is larger than the input, ``hot`` names a flag on the rows whose first key is hot. The
+    dates are then expanded in the partition of that key, and the result is never shuffled. Hot keys are
+    broken into single days beforehand, which merge in every task, so they arrive as one row per date.
     """
-    group = [*keys, "block"]
+    group = [*keys, "block", *([hot] if hot else [])]
     counted = list(distinct.values())
     dated = with_day_patterns(rows, running).selectExpr("*", "pattern AS own_pattern")
     parts = dated.groupingSets([[*group, each] for each in ("own_pattern", *counted)], *group, "own_pattern", *counted)
@@ -69,7 +77,10 @@ def per_date(
         *(f"if({column} IS NULL, 0, 1) AS {name}" for name, column in distinct.items()),
     )
     totals = _aggregates({**measures, **dict.fromkeys(distinct, "sum")})
-    merged = parts.groupBy(*group, "pattern").agg(*totals).repartition(keys[0])
+    merged = (_single_days_where(hot, parts) if hot else parts).groupBy(*keys, "block", "pattern").agg(*totals)
+    if hot:
+        # In key order, the groups that the next rows fall into are still in the processor's cache.
+        merged = merged.repartition(keys[0]).sortWithinPartitions(F.xxhash64(*keys))
     return expand_days(merged).groupBy("service_date", *keys).agg(*totals)
 
 
@@ -79,5 +90,11 @@ def daily_total(rows: DataFrame, running: DataFrame, column: str) -> DataFrame:
     return running.join(by_service, "service_id").groupBy("service_date").agg(F.sum(column).alias(column))
 
 
+def _single_days_where(flag: str, rows: DataFrame) -> DataFrame:
+    each_day = ", ".join(f"{1 << day}L" for day in range(BLOCK_DAYS))
+    masked = rows.selectExpr("*", f"explode(if({flag}, array({each_day}), array(-1L))) AS mask")
+    return masked.withColumn("pattern", F.expr("pattern & mask")).where("pattern != 0")
+
+
 def _aggregates(functions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{function}({name}) AS {name}") for name, function in functions.items()]

@@ -1,12 +1,14 @@
 """Planned departures of the loaded model by stop, route, period and mode.
 
 A departure is a call at which passengers may board, once for each date on which its service runs.
-Times past midnight stay on their service date. ``calls`` are stop times with their trip's ``route_id``
-and ``service_id``. Dates and periods without a departure have no row.
+Times past midnight stay on their service date. ``calls`` are stop times with their trip's ``route_id``,
+``service_id`` and ``wheelchair_accessible``, after ``mark_hubs``. Slots without a departure have no row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ REPORT_LENGTH = 20
 SKETCH_BITS = 14
 
 
+def mark_hubs(calls: DataFrame, hubs: Sequence[str | None]) -> DataFrame:
+    """Add ``at_hub``: whether the call is at one of the stops whose work has to be shared among tasks."""
+    return calls.withColumn("at_hub", F.col("stop_id").isin(*hubs) if hubs else F.lit(False))
+
+
 def boardable(calls: DataFrame) -> DataFrame:
     return calls.where(allowed(F.col("pickup_type")))
 
@@ -170,7 +177,7 @@ def supply_with_weather(observations: DataFrame, calls: DataFrame, service_date:
 def _stop_supply(calls: DataFrame, service_date: DataFrame, keys: list[str], labels: DataFrame) -> DataFrame:
     by_service = (
         boardable(calls)
-        .groupBy("service_id", "route_id", *keys)
+        .groupBy("service_id", "route_id", "at_hub", *keys)
         .agg(
             F.count("*").alias("planned_departures"),
             F.min("departure_seconds").alias("first_departure_seconds"),
@@ -179,7 +186,7 @@ def _stop_supply(calls: DataFrame, service_date: DataFrame, keys: list[str], lab
     )
     span = {"first_departure_seconds": "min", "last_departure_seconds": "max"}
     measures = {"planned_departures": "sum", **span}
-    supply = per_date(by_service, running_days(service_date), keys, measures, {"route_count": "route_id"})
+    supply = per_date(by_service, running_days(service_date), keys, measures, {"route_count": "route_id"}, "at_hub")
     return supply.join(labels, "stop_id", "left").select(
         "service_date", *keys, *labels.columns[1:], "planned_departures", "route_count", *span
     )

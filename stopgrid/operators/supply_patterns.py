@@ -46,11 +46,11 @@ def supply_profile(series: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def network_supply_breaks(series: DataFrame, study: Study) -> DataFrame:
+def network_supply_breaks(network_series: DataFrame, study: Study) -> DataFrame:
     """Each network's departures per normal working day, week by week. A jump reveals a new timetable."""
     working = [day for day in study.days() if day.is_normal_working_day]
     weeks = (
-        by_day(series.withColumn("network", network_of("stop_id")), working)
+        by_day(network_series, working)
         .groupBy("network", F.date_sub("service_date", "day_of_week").alias("week_start"))
         .agg(
             F.sum("departures").alias("departures"),

@@ -14,7 +14,7 @@ from stopgrid.operators.catalogue import Page
 from stopgrid.operators.keyed import union_all
 from stopgrid.settings import MAIN_INTERCHANGE, TYPICAL_WORKING_DAY
 from stopgrid.sources.feed import Feed
-from stopgrid.sources.scratch import materialize
+from stopgrid.sources.scratch import materialize, materialize_all
 
 # A batch of requests: for each name, the keyword arguments of the operator that answers it.
 Requests = Mapping[str, Mapping[str, Any]]
@@ -35,10 +35,9 @@ STOP_SEARCHES: Requests = {
 def stop_day_lookup(spark: SparkSession, source: str, requests: Requests = STOP_DAY_REQUESTS) -> DataFrame:
     """Pages of daily stop supply by date, by stop or by both, named in ``request``."""
     model = FeedModel.open(spark, source)
-    calls = materialize(model.calls.select("service_id", "route_id", "stop_id", "departure_seconds", "pickup_type"))
-    return _answers(
-        {name: catalogue.stop_days(calls, model.service_date, model.stop, **each) for name, each in requests.items()}
-    )
+    calls = model.calls.select("service_id", "route_id", "stop_id", "at_hub", "departure_seconds", "pickup_type")
+    tables = materialize_all(calls, model.service_date, model.stop)
+    return _answers({name: catalogue.stop_days(*tables, **each) for name, each in requests.items()})
 
 
 def search_stops(spark: SparkSession, source: str, requests: Requests = STOP_SEARCHES) -> DataFrame:

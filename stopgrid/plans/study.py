@@ -41,7 +41,7 @@ def supply_profile(spark: SparkSession, source: str, study: Study = DEFAULT_STUD
 
 def network_supply_breaks(spark: SparkSession, source: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each network's working-day supply by week, marking changes of more than a tenth."""
-    return supply_patterns.network_supply_breaks(StudyTables.open(spark, source, study).series, study)
+    return supply_patterns.network_supply_breaks(StudyTables.open(spark, source, study).network_series, study)
 
 
 def approx_supply_quantiles(spark: SparkSession, source: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopgrid.concurrency import together
 from stopgrid.errors import StopgridError
 from stopgrid.sources.storage import Location
 
@@ -45,6 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return new_folder(rows.sparkSession, "table").write_table(rows)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent tables at the same time."""
+    return together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iterative computation with a reliable checkpoint."""
     shared_folder(rows.sparkSession)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopgrid.concurrency import together
 from stopgrid.model import FeedModel
 from stopgrid.operators import cleaning
-from stopgrid.sources.scratch import materialize
+from stopgrid.operators.keyed import has_hot_key
+from stopgrid.sources.scratch import materialize, materialize_all
 from stopgrid.sources.storage import Location
 from stopgrid.streaming.batches import BatchTables, start
 
@@ -29,18 +27,16 @@ def clean_arriving_stop_times(
     lines of a trip through one task. It never expires, since a trip may go on any number of batches later.
     """
     tables = stop_time_tables(output)
-    usable_trips, stops = together(
-        output.spark, [partial(materialize, model.trip_index), partial(materialize, model.stop_ids)]
-    )
+    all_trips, stops = materialize_all(model.trip_index.drop("loaded_trip"), model.stop_ids)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if tables.has(batch_id):
             return
-        trips = usable_trips.join(cleaning.distinct_ids(batch, "trip_id"), "trip_id", "left_semi")
+        trips = all_trips.join(cleaning.distinct_ids(batch, "trip_id"), "trip_id", "left_semi")
         if tables.batches():
             reached = tables.read(LAST_SEQUENCES).groupBy("trip_id").agg(F.max("last_sequence").alias("last_sequence"))
             trips = trips.join(reached, "trip_id", "left")
-        screened = materialize(cleaning.screen_stop_times(batch, trips, stops))
+        screened = materialize(cleaning.screen_stop_times(batch, trips, stops, has_hot_key(batch, "trip_id")))
         accepted, rejected = cleaning.accepted_stop_times(screened), cleaning.rejected_stop_times(screened)
         last_sequences = accepted.groupBy("trip_id").agg(F.max("stop_sequence").alias("last_sequence"))
         tables.append(batch_id, {ACCEPTED: accepted, QUARANTINE: rejected, LAST_SEQUENCES: last_sequences})

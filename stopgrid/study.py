@@ -49,9 +49,21 @@ class StudyTables:
     def by_service(self) -> DataFrame:
         return self._share(published_supply.service_stop_departures(self.feed[STOP_TIMES], self.feed[TRIPS]))
 
+    @cached_property
+    def boardings(self) -> DataFrame:
+        """The same departures as ``by_service``. Unless that is stored, a coarser sum does better without it."""
+        return self.by_service if self._shared else published_supply.boardings(self.feed[STOP_TIMES], self.feed[TRIPS])
+
+    @cached_property
+    def service_totals(self) -> DataFrame:
+        """The cheapest rows at hand that add up to the departures of each service."""
+        if self._shared:
+            return self.by_service
+        return published_supply.trip_departures(self.feed[STOP_TIMES], self.feed[TRIPS])
+
     @cached_property
     def daily(self) -> DataFrame:
-        return published_supply.daily_departures(self.by_service, self.active_days, self.study.window)
+        return published_supply.daily_departures(self.service_totals, self.active_days, self.study.window)
 
     @cached_property
     def horizon(self) -> DataFrame:
@@ -61,17 +73,21 @@ class StudyTables:
     def series(self) -> DataFrame:
         return self._share(grid.supply_series(self.by_service, self.active_days, self.stops, self.study))
 
+    @cached_property
+    def network_series(self) -> DataFrame:
+        return grid.network_series(self.boardings, self.active_days, self.stops, self.study)
+
     @cached_property
     def perimeter(self) -> DataFrame:
         return grid.perimeter(self.feed[STOP_TIMES], self.by_service, self.stops, self.series, self.study)
 
     @cached_property
     def profile(self) -> DataFrame:
-        return supply_patterns.supply_profile(self.series, self.study)
+        return supply_patterns.supply_profile(self.series if self._shared else self.network_series, self.study)
 
     @cached_property
     def levels(self) -> DataFrame:
-        levels = service_levels.stop_service_levels(self.by_service, self.active_days, self.stops, self.study)
+        levels = service_levels.stop_service_levels(self.boardings, self.active_days, self.stops, self.study)
         return self._share(levels)
 
     @cached_property

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stopgrid.concurrency import together
 from stopgrid.model import FeedModel
 from stopgrid.operators import supply
-from stopgrid.operators.keyed import lookup, union_all
+from stopgrid.operators.keyed import hot_keys, lookup, union_all
 from stopgrid.sources.storage import Location
 
 TABLES = (
@@ -80,11 +80,13 @@ class Warehouse:
         with self.folder(name).publish() as version:
             return (version / ROWS).write_table(rows)
 
-    @property
+    @cached_property
     def calls(self) -> DataFrame:
-        """``stop_time`` with the route, service and wheelchair access of its trip."""
+        """``stop_time`` as the supply operators take it."""
+        stop_time = self["stop_time"]
         trips = self["trip"].select("trip_id", "route_id", "service_id", "wheelchair_accessible")
-        return lookup(self["stop_time"], trips.hint("merge"), "trip_id")
+        hubs = hot_keys(stop_time, "stop_id")["stop_id"]
+        return supply.mark_hubs(lookup(stop_time, trips.hint("merge"), "trip_id"), hubs)
 
     def compute_view(self, name: str, calls: DataFrame, service_date: DataFrame) -> DataFrame:
         operator, labels = VIEWS[name]
