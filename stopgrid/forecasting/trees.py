@@ -7,6 +7,7 @@ passes that training takes run over cells whose number no longer grows with the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,8 +26,11 @@ from stopgrid.forecasting.timeline import Split
 from stopgrid.functions.timetable import COORDINATE_STATUSES, PERIOD_NAMES
 from stopgrid.sources.scratch import checkpoint, materialize
 
-COORDINATE_BINS = 128
-CELLS_PER_TASK = 50_000
+COORDINATE_BINS = 32
+CELLS_PER_TASK = 25_000
+
+# At about ten metres a step, the globe has few enough different coordinates for exact quantiles.
+_STEPS_PER_DEGREE = 10_000
 
 _COORDINATES = ("stop_lat", "stop_lon")
 _CATEGORIES = {"time_period": PERIOD_NAMES, "coordinate_status": list(COORDINATE_STATUSES)}
@@ -53,7 +57,7 @@ class Learner(Protocol):
 class RandomForest:
     """Grown in groves, one for each step from a size to the next.
 
-    A leaf holds at least ``min_leaf_share`` of the rows, which bounds the size of the model.
+    A leaf holds at least ``min_leaf_share`` of the cells, which bounds the size of the model.
     """
 
     name: str = "random_forest"
@@ -63,7 +67,9 @@ class RandomForest:
 
     def fit(self, cells: DataFrame, size: int) -> list[RandomForestRegressionModel]:
         steps = [larger - smaller for smaller, larger in pairwise((0, *self.sizes)) if larger <= size]
-        return [self._grove(number, trees).fit(cells) for number, trees in enumerate(steps)]
+        leaf_cells = math.ceil(cells.count() * self.min_leaf_share)
+        groves = [self._grove(number, trees, leaf_cells) for number, trees in enumerate(steps)]
+        return together(cells.sparkSession, [partial(grove.fit, cells) for grove in groves])
 
     def errors(self, model: list[RandomForestRegressionModel], cells: DataFrame) -> list[float]:
         misses = [F.abs(self._vote(count) - F.col("label")) for count in range(1, len(model) + 1)]
@@ -73,14 +79,14 @@ class RandomForest:
     def predict(self, model: list[RandomForestRegressionModel], rows: DataFrame) -> DataFrame:
         return self._with_votes(model, rows).withColumn("prediction", self._vote(len(model)))
 
-    def _grove(self, number: int, trees: int) -> RandomForestRegressor:
+    def _grove(self, number: int, trees: int, leaf_cells: int) -> RandomForestRegressor:
         return RandomForestRegressor(
             weightCol="weight",
             predictionCol=f"grove_{number}",
             numTrees=trees,
             maxDepth=self.max_depth,
             maxBins=COORDINATE_BINS,
-            minWeightFractionPerNode=self.min_leaf_share,
+            minInstancesPerNode=leaf_cells,
             featureSubsetStrategy="all",
             seed=SEED + number,
         )
@@ -167,11 +173,11 @@ def laid_out(cells: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _encode(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Add a small whole number for each feature. The bins are quantiles of the ``known`` rows' coordinates."""
+    """Add a small whole number for each feature. A coordinate's bins share the ``known`` rows' departures equally."""
     shares = ", ".join(str(step / COORDINATE_BINS) for step in range(1, COORDINATE_BINS))
-    # At a resolution of a hundred metres the globe has few enough different coordinates for exact quantiles.
-    quantiles = known.selectExpr(*(f"percentile(floor({name} * 1000), array({shares}))" for name in _COORDINATES))
-    edges = [[-float("inf"), *sorted({edge / 1000 for edge in each}), float("inf")] for each in quantiles.first()]
+    steps = (f"percentile(floor({name} * {_STEPS_PER_DEGREE}), array({shares}), departures)" for name in _COORDINATES)
+    places = known.groupBy(*_COORDINATES).agg(F.sum(TARGET).alias("departures"))
+    edges = [_bin_edges(quantiles) for quantiles in places.selectExpr(*steps).first()]
     binner = Bucketizer(splitsArray=edges, inputCols=_COORDINATES, outputCols=[f"{name}_code" for name in _COORDINATES])
     # Code 0 stands for any category that is not listed.
     codes = {f"{name}_code": F.array_position(F.lit(values), F.col(name)) for name, values in _CATEGORIES.items()}
@@ -179,6 +185,12 @@ def _encode(rows: DataFrame, known: DataFrame) -> DataFrame:
     return binner.transform(rows).withColumns(codes)
 
 
+def _bin_edges(quantiles: Sequence[float]) -> list[float]:
+    """A quantile repeats at an interchange that outweighs a whole bin, and which then gets a bin to itself."""
+    steps = {*quantiles, *(step + 1 for step, following in pairwise(quantiles) if step == following)}
+    return [-math.inf, *(step / _STEPS_PER_DEGREE for step in sorted(steps)), math.inf]
+
+
 def _assemble(rows: DataFrame) -> DataFrame:
     """Add the ``features`` vector, marked so that the trees treat categories as unordered and bins as ordered."""
     kinds = dict.fromkeys(_CODES, {"type": "numeric"})
