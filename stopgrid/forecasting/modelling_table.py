@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stopgrid.forecasting.timeline import TEST, TRAIN, TRAIN_SHARE, Timeline
 from stopgrid.functions.measures import translated
+from stopgrid.model import FeedModel
+from stopgrid.operators.supply import stop_period_supply
 from stopgrid.settings import DateRange
 from stopgrid.sources.scratch import materialize
 
@@ -42,6 +44,12 @@ class ModellingTable:
         timeline = Timeline.of(rows, train_share)
         return cls(rows.withColumn("side", F.when(timeline.holdout.learns, TRAIN).otherwise(TEST)), timeline)
 
+    @classmethod
+    def from_feed(cls, model: FeedModel, dates: DateRange, train_share: float = TRAIN_SHARE) -> ModellingTable:
+        """``build`` without a stored model. Only the wanted dates are expanded."""
+        supply = stop_period_supply(model.calls, model.service_date.where(dates.holds("service_date")), model.stop)
+        return cls.build(supply, model.stop, dates, train_share)
+
     @property
     def test_rows(self) -> DataFrame:
         return self.rows.where(self.timeline.holdout.scores)

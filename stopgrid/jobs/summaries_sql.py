@@ -185,6 +185,20 @@ DESCRIPTIVE_HEADLINES = statement(
     FROM levels""",
 )
 
+STOP_EXPORT = statement(
+    STUDY,
+    select="""
+    SELECT stop_id, stop_name AS nom_arret, network AS reseau,
+           replace(regexp_replace(stop_lat::DECIMAL(15, 12)::VARCHAR, '\\B0+$', ''), '.', ',') AS latitude,
+           replace(regexp_replace(stop_lon::DECIMAL(15, 12)::VARCHAR, '\\B0+$', ''), '.', ',') AS longitude,
+           replace(printf('%.1f', departures_per_day), '.', ',') AS departs_jour,
+           replace(printf('%.1f', morning_peak_per_day), '.', ',') AS departs_pointe_matin,
+           ['1 · Très faible (< 5)', '2 · Faible (5-19)', '3 · Moyenne (20-49)', '4 · Forte (50 et +)'][service_class]
+               AS classe_desserte,
+           if(no_morning_peak, 'Oui', 'Non') AS sans_depart_pointe_matin
+    FROM levels""",
+)
+
 DELIVERED_ROW_COUNTS = statement(
     STUDY,
     WEATHER,

@@ -8,26 +8,16 @@ from pyspark.sql import functions as F
 from stopgrid.forecasting import historical, timeline
 from stopgrid.forecasting import modelling_table as modelling
 from stopgrid.model import FeedModel
-from stopgrid.operators.supply import stop_period_supply
 from stopgrid.settings import DEFAULT_STUDY, DateRange
 
 COMPLETE_WEEKS = DEFAULT_STUDY.window
 
 
-def modelling_table(
-    spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS, train_share: float = timeline.TRAIN_SHARE
-) -> modelling.ModellingTable:
-    """Build the table from a raw feed, expanding only the wanted dates. Fails on fewer than ten of them."""
-    model = FeedModel.open(spark, source)
-    supply = stop_period_supply(model.calls, model.service_date.where(dates.holds("service_date")), model.stop)
-    return modelling.ModellingTable.build(supply, model.stop, dates, train_share)
-
-
 def forecast_features(
     spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS, train_share: float = timeline.TRAIN_SHARE
 ) -> DataFrame:
     """Departures per stop, date and period with six features that are known in advance, split by date."""
-    return modelling_table(spark, source, dates, train_share).rows
+    return _table(spark, source, dates, train_share).rows
 
 
 def evenly_spaced_dates(spark: SparkSession, source: str, keep: int = timeline.THINNED_TRAIN_DATES) -> DataFrame:
@@ -42,26 +32,32 @@ def evenly_spaced_dates(spark: SparkSession, source: str, keep: int = timeline.T
 
 def sample_by_date(spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS) -> DataFrame:
     """A repeatable sample of the modelling table in which every date of a side has the same quota."""
-    sample = modelling.sample_by_date(modelling_table(spark, source, dates))
+    sample = modelling.sample_by_date(_table(spark, source, dates))
     return sample.select(*modelling.KEY, "side", modelling.TARGET)
 
 
 def expanding_folds(spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS) -> DataFrame:
     """The dates and sizes of the three validation folds."""
-    return modelling.fold_layout(modelling_table(spark, source, dates))
+    return modelling.fold_layout(_table(spark, source, dates))
 
 
 def historical_baseline(spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS) -> DataFrame:
     """Each test row with its prediction from historical means."""
-    table = modelling_table(spark, source, dates)
+    table = _table(spark, source, dates)
     return historical.predict(table.rows, [table.timeline.holdout]).drop("evaluation")
 
 
 def baseline_cross_validation(spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS) -> DataFrame:
     """The historical baseline's errors on each fold, on their average, and on the holdout."""
-    return historical.cross_validation(modelling_table(spark, source, dates))
+    return historical.cross_validation(_table(spark, source, dates))
 
 
 def holdout_target_summary(spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS) -> DataFrame:
     """The distribution of the departures in the test rows."""
-    return modelling.holdout_target_summary(modelling_table(spark, source, dates))
+    return modelling.holdout_target_summary(_table(spark, source, dates))
+
+
+def _table(
+    spark: SparkSession, source: str, dates: DateRange, train_share: float = timeline.TRAIN_SHARE
+) -> modelling.ModellingTable:
+    return modelling.ModellingTable.from_feed(FeedModel.open(spark, source), dates, train_share)

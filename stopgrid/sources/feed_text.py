@@ -8,7 +8,7 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopgrid.errors import FeedError
@@ -22,7 +22,8 @@ class Layout(NamedTuple):
     """What the CSV reader has to be told about a file."""
 
     header: tuple[str, ...]
-    has_quoted_line_breaks: bool
+    ends_in_crlf: bool
+    has_line_breaks_in_cells: bool
 
 
 def read_feed_text(location: Location, file: FeedFile) -> DataFrame:
@@ -37,13 +38,26 @@ def read_feed_text(location: Location, file: FeedFile) -> DataFrame:
     parts = []
     for layout, paths in paths_by_layout.items():
         file.check_header(layout.header)
-        reader = location.spark.read.schema(text_schema(layout.header)).options(**CSV_DIALECT)
-        records = reader.csv(paths, multiLine=layout.has_quoted_line_breaks)
         absent = {name: F.lit(None).cast("string") for name in file.columns if name not in layout.header}
-        parts.append(_with_place(records).withColumns(absent))
+        parts.append(_records(location.spark, paths, layout).withColumns(absent))
     return _numbered(materialize(reduce(DataFrame.unionByName, parts))).select("line_no", *file.columns)
 
 
+def _records(spark: SparkSession, paths: list[str], layout: Layout) -> DataFrame:
+    reader = spark.read.schema(text_schema(layout.header)).options(**CSV_DIALECT)
+    if not layout.has_line_breaks_in_cells:
+        return _with_place(reader.csv(paths))
+
+    # Told that records end in CRLF, the reader would also turn a CRLF inside a cell into LF.
+    records = reader.csv(paths, multiLine=True, lineSep="\n")
+    if not layout.ends_in_crlf:
+        return _with_place(records)
+    first, *others = layout.header
+    empty_line = F.col(first).eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
+    without_cr = F.nullif(F.regexp_replace(layout.header[-1], r"\r\z", ""), F.lit(""))
+    return _with_place(records.where(~empty_line)).withColumn(layout.header[-1], without_cr)
+
+
 def _with_place(scan: DataFrame) -> DataFrame:
     """Tag rows with their file, their split of it, and a number that rises by one along the split."""
     return scan.select(
@@ -55,23 +69,24 @@ def _with_place(scan: DataFrame) -> DataFrame:
 
 
 def _paths_by_layout(location: Location) -> dict[Layout, list[str]]:
-    """Find each file's header, and whether any of its lines ends inside quotes.
+    """Find each file's header, and whether any of its cells holds a line break.
 
     Only such files have to be read from their start by one task; all others are split among tasks.
     One row per file is collected, as many as Spark's own file listing holds.
     """
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    breaks_in_cell = (quotes % 2 == 1) | F.rtrim(line, F.lit("\r")).contains("\r")
     files = (
-        _with_place(location.spark.read.text(location.path))
-        .where(F.trim(line) != "")
+        _with_place(location.spark.read.text(location.path, lineSep="\n"))
+        .where(F.btrim(line, F.lit(PADDING)) != "")
         .groupBy("path")
-        .agg(F.min_by(line, F.struct("split", "tick")).alias("header"), F.bool_or(quotes % 2 == 1).alias("breaks"))
+        .agg(F.min_by(line, F.struct("split", "tick")).alias("header"), F.bool_or(breaks_in_cell).alias("breaks"))
     )
     paths = defaultdict(list)
     for path, header, breaks in files.collect():
-        names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
-        paths[Layout(tuple(name.strip(PADDING) for name in names), breaks)].append(unquote(path))
+        names = tuple(name.strip(PADDING) for name in next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)])))
+        paths[Layout(names, header.endswith("\r"), breaks)].append(unquote(path))
     return paths
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from stopgrid.sources.storage import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_materialized: list[Location] = []
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -44,7 +47,9 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once for several readers, each of which can still prune columns and push filters."""
-    return new_folder(rows.sparkSession, "table").write_table(rows)
+    folder = new_folder(rows.sparkSession, "table")
+    _materialized.append(folder)
+    return folder.write_table(rows)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -52,6 +57,18 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
+@contextmanager
+def intermediates_removed() -> Iterator[None]:
+    """Remove the tables that this process materializes during the block, once nothing needs them any more."""
+    earlier = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > earlier:
+            file_system, path = _materialized.pop().hadoop()
+            file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iterative computation with a reliable checkpoint."""
     shared_folder(rows.sparkSession)

@@ -52,27 +52,28 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.path.rpartition("/")[0])
 
-    def _hadoop(self) -> tuple[Any, Any]:
+    def hadoop(self) -> tuple[Any, Any]:
+        """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop()
         return file_system.exists(path)
 
     def stamp(self) -> list[int]:
         """Total size and time of the last change, which tell that something was replaced."""
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop()
         return [file_system.getContentSummary(path).getLength(), file_system.getFileStatus(path).getModificationTime()]
 
     def glob(self, pattern: str) -> list[Location]:
-        file_system, path = (self / pattern)._hadoop()
+        file_system, path = (self / pattern).hadoop()
         paths = sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
         return [Location(self.spark, each) for each in paths]
 
     def write_json(self, document: Any) -> None:
         """Write a small report as one new file. Dates become ISO text."""
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop()
         stream = file_system.create(path, False)
         try:
             stream.write(_json_bytes(document))
@@ -83,7 +84,7 @@ class Location:
         return json.loads(self._read_bytes())
 
     def _read_bytes(self) -> bytes:
-        file_system, path = self._hadoop()
+        file_system, path = self.hadoop()
         stream = file_system.open(path)
         try:
             return stream.readAllBytes()
