@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from stopgrid.forecasting.timeline import TEST, TRAIN, TRAIN_SHARE, Timeline
 from stopgrid.functions.measures import translated
-from stopgrid.model import FeedModel
-from stopgrid.operators.supply import stop_period_supply
-from stopgrid.settings import DateRange
 from stopgrid.sources.scratch import materialize
 
 KEY = ("service_date", "stop_id", "time_period")
@@ -33,29 +30,24 @@ class ModellingTable:
     timeline: Timeline
 
     @classmethod
-    def build(
-        cls, supply: DataFrame, stop: DataFrame, dates: DateRange, train_share: float = TRAIN_SHARE
-    ) -> ModellingTable:
-        """Take the supply per stop and period on ``dates``, which should be dates on which the feed is complete."""
-        places = stop.select("stop_id", "stop_lat", "stop_lon")
-        located = supply.where(dates.holds("service_date")).join(places, "stop_id")
-        dated = located.withColumns({"day_of_week": F.weekday("service_date"), "month": F.month("service_date")})
+    def build(cls, departures: DataFrame, train_share: float = TRAIN_SHARE) -> ModellingTable:
+        """Take departures per stop, date and period, with the stop's place, on dates when the feed is complete."""
+        dated = departures.withColumns({"day_of_week": F.weekday("service_date"), "month": F.month("service_date")})
         rows = materialize(dated.select(*KEY, *(name for name in FEATURES if name not in KEY), TARGET))
         timeline = Timeline.of(rows, train_share)
         return cls(rows.withColumn("side", F.when(timeline.holdout.learns, TRAIN).otherwise(TEST)), timeline)
 
-    @classmethod
-    def from_feed(cls, model: FeedModel, dates: DateRange, train_share: float = TRAIN_SHARE) -> ModellingTable:
-        """``build`` without a stored model. Only the wanted dates are expanded."""
-        supply = stop_period_supply(model.calls, model.service_date.where(dates.holds("service_date")), model.stop)
-        return cls.build(supply, model.stop, dates, train_share)
-
     @property
     def test_rows(self) -> DataFrame:
         return self.rows.where(self.timeline.holdout.scores)
 
 
-def fold_layout(table: ModellingTable) -> DataFrame:
+def target_counts(departures: DataFrame) -> DataFrame:
+    """The ``row_count`` of each date and target value, stored: all that the two descriptions below need."""
+    return materialize(departures.groupBy("service_date", TARGET).agg(F.count("*").alias("row_count")))
+
+
+def fold_layout(counts: DataFrame, timeline: Timeline) -> DataFrame:
     """The date bounds and row counts of each validation fold."""
     folds = [
         F.struct(
@@ -63,19 +55,19 @@ def fold_layout(table: ModellingTable) -> DataFrame:
             F.lit(fold.last_learned).alias("train_date_max"),
             F.lit(fold.scored.first).alias("validation_date_min"),
             F.lit(fold.scored.last).alias("validation_date_max"),
-            F.count_if(fold.learns).alias("train_rows"),
-            F.count_if(fold.scores).alias("validation_rows"),
+            F.sum(F.when(fold.learns, F.col("row_count"))).alias("train_rows"),
+            F.sum(F.when(fold.scores, F.col("row_count"))).alias("validation_rows"),
         )
-        for number, fold in enumerate(table.timeline.folds, start=1)
+        for number, fold in enumerate(timeline.folds, start=1)
     ]
-    return table.rows.agg(F.array(*folds).alias("folds")).select(F.inline("folds"))
+    return counts.agg(F.array(*folds).alias("folds")).select(F.inline("folds"))
 
 
-def holdout_target_summary(table: ModellingTable) -> DataFrame:
+def holdout_target_summary(counts: DataFrame, timeline: Timeline) -> DataFrame:
     """The histogram of the test target. A holdout with hardly any different values cannot tell models apart."""
     everything = Window.partitionBy()
     target, rows = F.col(TARGET), F.col("row_count")
-    histogram = table.test_rows.groupBy(TARGET).agg(F.count("*").alias("row_count"))
+    histogram = counts.where(timeline.holdout.scores).groupBy(TARGET).agg(F.sum(rows).alias("row_count"))
     return histogram.withColumns(
         {
             "target_min": F.min(target).over(everything),

@@ -8,24 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopgrid.operators import cleaning, rules, supply
 from stopgrid.operators.keyed import hot_keys
-from stopgrid.settings import CLEANING_REGION, Region
+from stopgrid.settings import CLEANING_REGION, DateRange, Region
 from stopgrid.sources import schemas, weather
 from stopgrid.sources.feed import Feed
+from stopgrid.sources.scratch import materialize
 
 
 class FeedModel:
     """Each table is a plan over the raw feed, so a query pays only for the tables and columns it uses.
 
-    The ``*_lines`` properties are the lines behind a table, each with its ``reject_reason``.
+    The ``*_lines`` properties are the lines behind a table, each with its ``reject_reason``. With ``shared``,
+    the stop times are screened once and stored, for a job that makes several tables of them.
     """
 
-    def __init__(self, feed: Feed, region: Region = CLEANING_REGION) -> None:
+    def __init__(self, feed: Feed, region: Region = CLEANING_REGION, shared: bool = False) -> None:
         self.feed = feed
         self.region = region
+        self._shared = shared
 
     @classmethod
-    def open(cls, spark: SparkSession, source: str) -> FeedModel:
-        return cls(Feed(spark, source))
+    def open(cls, spark: SparkSession, source: str, shared: bool = False) -> FeedModel:
+        return cls(Feed(spark, source), shared=shared)
+
+    def _share(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if self._shared else rows
 
     @cached_property
     def clean_stops(self) -> DataFrame:
@@ -45,8 +51,8 @@ class FeedModel:
 
     @cached_property
     def screened_stop_times(self) -> DataFrame:
-        hot = bool(self.hot_ids["trip_id"])
-        return cleaning.screen_stop_times(self.feed[schemas.STOP_TIMES], self.trip_index, self.stop_ids, hot)
+        lines, hot = self.feed[schemas.STOP_TIMES], bool(self.hot_ids["trip_id"])
+        return self._share(cleaning.screen_stop_times(lines, self.trip_index, self.stop_ids, hot))
 
     @cached_property
     def agency_lines(self) -> DataFrame:
@@ -143,3 +149,8 @@ class FeedModel:
     @cached_property
     def stop_period_supply(self) -> DataFrame:
         return supply.stop_period_supply(self.calls, self.service_date, self.stop)
+
+    def stop_period_departures(self, dates: DateRange | None = None) -> DataFrame:
+        """The departures of ``stop_period_supply`` with the whole ``stop`` row, on all dates or on the given ones."""
+        calendar = self.service_date.where(dates.holds("service_date")) if dates else self.service_date
+        return supply.stop_period_departures(self.calls, calendar, self.stop)

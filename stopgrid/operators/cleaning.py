@@ -71,7 +71,7 @@ def trip_index(trip_lines: DataFrame) -> DataFrame:
 
 
 def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stop_ids: DataFrame, hot: bool) -> DataFrame:
-    """Give every raw stop time its parsed values, its ``raw`` ones and a ``reject_reason``, null if it is fine.
+    """Give every stop time its parsed values and, if it is refused, a ``reject_reason`` and its ``raw`` values.
 
     ``trips`` is the ``trip_index``, whose columns are carried along. If it has a ``last_sequence`` column,
     a trip's lines continue from that sequence. ``hot`` says whether the lines have a hot trip id.
@@ -97,7 +97,8 @@ def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stop_ids: DataFra
         F.col("fault"),
         F.when(F.col("stop_sequence") <= reached, NON_INCREASING_SEQUENCE),
     )
-    return lines.withColumn("reject_reason", reason).drop(KEY_HASH, "fault", "reached")
+    screened = lines.withColumn("reject_reason", reason).drop(KEY_HASH, "fault", "reached")
+    return screened.withColumn("raw", F.expr(only_if("reject_reason IS NOT NULL", "raw")))
 
 
 def accepted_stop_times(screened: DataFrame) -> DataFrame:

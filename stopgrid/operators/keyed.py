@@ -55,13 +55,18 @@ def mark_known(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return lookup(rows, flagged.toDF(key, f"{key}_known"), key, "left")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Adaptive execution would merge partitions by their present size."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
 def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str | None]]:
     """For each text column, the stripped values with more rows than a task should hold.
 
     The estimate comes from a thin sample and only ever chooses between exact plans. A hot value has more
     than an even share of a shuffle, so a column has fewer of them than a shuffle has partitions.
     """
-    hot_rows, partitions = _hot_rows(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows, partitions = _hot_rows(rows), _shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows)
     # The constant in place 0 counts the whole sample.
     values = ", ".join(["''", *map(stripped, columns)])
@@ -127,6 +132,12 @@ def leading_rows(rows: DataFrame, order: Sequence[Column | str], count: int) ->
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    before_merging = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_merging or settings.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 

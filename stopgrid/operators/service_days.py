@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgrid.functions.timetable import SERVICE_RUNS
-from stopgrid.operators.keyed import lookup
+from stopgrid.operators.keyed import lookup, spread
 
 # Nine weeks: as many as fit the bits of one number.
 BLOCK_DAYS = 63
@@ -59,28 +59,20 @@ def per_date(
     """Aggregate rows that belong to a ``service_id`` by ``service_date`` and ``keys``.
 
     ``measures`` maps a column to ``sum``, ``min`` or ``max``. ``distinct`` maps the name of a result to
-    the column whose different non-null values it counts, exactly. Such a count becomes a sum: a value is
-    present on the union of its services' days, so it adds 1 under that pattern.
+    the column whose different non-null values it counts, exactly.
 
     Where the result is larger than the input, ``hot`` names a flag on the rows whose first key is hot. The
     dates are then expanded in the partition of that key, and the result is never shuffled. Hot keys are
     broken into single days beforehand, which merge in every task, so they arrive as one row per date.
     """
-    group = [*keys, "block", *([hot] if hot else [])]
-    counted = list(distinct.values())
-    dated = with_day_patterns(rows, running).selectExpr("*", "pattern AS own_pattern")
-    parts = dated.groupingSets([[*group, each] for each in ("own_pattern", *counted)], *group, "own_pattern", *counted)
-    parts = parts.agg(*_aggregates({"pattern": "bit_or", **measures})).selectExpr(
-        *group,
-        "pattern",
-        *(f"if(own_pattern IS NULL, NULL, {name}) AS {name}" for name in measures),
-        *(f"if({column} IS NULL, 0, 1) AS {name}" for name, column in distinct.items()),
-    )
+    parts = with_day_patterns(rows, running)
+    if distinct:
+        parts = _with_presences(parts, [*keys, "block", *([hot] if hot else [])], measures, distinct)
     totals = _aggregates({**measures, **dict.fromkeys(distinct, "sum")})
     merged = (_single_days_where(hot, parts) if hot else parts).groupBy(*keys, "block", "pattern").agg(*totals)
     if hot:
         # In key order, the groups that the next rows fall into are still in the processor's cache.
-        merged = merged.repartition(keys[0]).sortWithinPartitions(F.xxhash64(*keys))
+        merged = spread(merged, keys[0]).sortWithinPartitions(F.xxhash64(*keys))
     return expand_days(merged).groupBy("service_date", *keys).agg(*totals)
 
 
@@ -90,6 +82,21 @@ def daily_total(rows: DataFrame, running: DataFrame, column: str) -> DataFrame:
     return running.join(by_service, "service_id").groupBy("service_date").agg(F.sum(column).alias(column))
 
 
+def _with_presences(
+    dated: DataFrame, group: Sequence[str], measures: Mapping[str, str], distinct: Mapping[str, str]
+) -> DataFrame:
+    """Turn distinct counts into sums: a value adds 1 under the union of the patterns of its rows."""
+    kinds = ("own_pattern", *distinct.values())
+    dated = dated.selectExpr("*", "pattern AS own_pattern")
+    parts = dated.groupingSets([[*group, each] for each in kinds], *group, *kinds)
+    return parts.agg(*_aggregates({"pattern": "bit_or", **measures})).selectExpr(
+        *group,
+        "pattern",
+        *(f"if(own_pattern IS NULL, NULL, {name}) AS {name}" for name in measures),
+        *(f"if({column} IS NULL, 0, 1) AS {name}" for name, column in distinct.items()),
+    )
+
+
 def _single_days_where(flag: str, rows: DataFrame) -> DataFrame:
     each_day = ", ".join(f"{1 << day}L" for day in range(BLOCK_DAYS))
     masked = rows.selectExpr("*", f"explode(if({flag}, array({each_day}), array(-1L))) AS mask")

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.timetable import WHEELCHAIR_YES, allowed, period_of_seconds
-from stopgrid.operators.keyed import leading_rows, lookup
+from stopgrid.operators.keyed import leading_rows, lookup, spread
 from stopgrid.operators.service_days import daily_total, expand_days, per_date, running_days, with_day_patterns
 
 REPORT_LENGTH = 20
@@ -22,6 +22,9 @@ REPORT_LENGTH = 20
 # Sketches of 2^14 buckets have a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+# Two days, so that nearly every stop needs only one stretch of departure times.
+STRETCH_SECONDS = 48 * 3600
+
 
 def mark_hubs(calls: DataFrame, hubs: Sequence[str | None]) -> DataFrame:
     """Add ``at_hub``: whether the call is at one of the stops whose work has to be shared among tasks."""
@@ -44,6 +47,15 @@ def stop_period_supply(calls: DataFrame, service_date: DataFrame, stop: DataFram
     return _stop_supply(calls, service_date, ["stop_id", "time_period"], labels)
 
 
+def stop_period_departures(calls: DataFrame, service_date: DataFrame, stop: DataFrame) -> DataFrame:
+    """The departures of ``stop_period_supply`` with the columns of ``stop``. Leaving routes out halves the work."""
+    period = period_of_seconds(F.col("departure_seconds")).alias("time_period")
+    slots = boardable(calls).groupBy("service_id", "at_hub", "stop_id", period)
+    by_service = slots.agg(F.count("*").alias("planned_departures"))
+    keys, measures = ["stop_id", "time_period"], {"planned_departures": "sum"}
+    return per_date(by_service, running_days(service_date), keys, measures, {}, "at_hub").join(stop, "stop_id", "left")
+
+
 def route_day_supply(calls: DataFrame, service_date: DataFrame, route: DataFrame) -> DataFrame:
     """Departures, trips and served stops of each route and date."""
     measures = {"planned_departures": "sum", "trip_count": "sum"}
@@ -104,33 +116,21 @@ def approx_daily_coverage(calls: DataFrame, service_date: DataFrame) -> DataFram
 def stop_service_gaps(calls: DataFrame, service_date: DataFrame) -> DataFrame:
     """The span of service and the longest wait between departure times at each stop on each date.
 
-    Simultaneous departures merge before a stop's times are listed, so the clock, and not the traffic,
-    bounds the list of the busiest stop. One sorted list serves all dates of a block.
+    Simultaneous departures merge first, and times are listed in stretches of ``STRETCH_SECONDS``, so even the
+    busiest stop's list is no longer than that. One sorted list serves all dates of a block.
     """
+    stretch = F.floor(F.col("departure_seconds") / STRETCH_SECONDS).alias("stretch")
+    times = with_day_patterns(boardable(calls), running_days(service_date))
+    times = times.groupBy("stop_id", "block", "departure_seconds").agg(F.bit_or("pattern").alias("pattern"))
     timetables = (
-        with_day_patterns(boardable(calls), running_days(service_date))
-        .groupBy("stop_id", "block", "departure_seconds")
-        .agg(F.bit_or("pattern").alias("pattern"))
-        .groupBy("stop_id", "block")
+        spread(times, "stop_id", "block")
+        .groupBy("stop_id", "block", stretch)
         .agg(
             F.sort_array(F.collect_list(F.struct("departure_seconds", "pattern"))).alias("timetable"),
             F.bit_or("pattern").alias("pattern"),
         )
     )
-    return (
-        expand_days(timetables)
-        .selectExpr("*", "filter(timetable, entry -> getbit(entry.pattern, day) = 1).departure_seconds AS times")
-        .selectExpr("*", "transform(slice(times, 2, size(times)), (later, i) -> later - times[i]) AS gaps")
-        .selectExpr(
-            "service_date",
-            "stop_id",
-            "bigint(size(times)) AS departure_times",
-            "element_at(times, -1) - times[0] AS span_seconds",
-            "array_max(gaps) AS longest_gap_seconds",
-            "element_at(times, int(array_position(gaps, array_max(gaps)))) AS gap_start_seconds",
-        )
-        .withColumn("mean_gap_seconds", F.try_divide("span_seconds", F.col("departure_times") - 1))
-    )
+    return _longest_gaps(expand_days(timetables))
 
 
 def least_served_stop_days(stop_days: DataFrame, count: int = REPORT_LENGTH) -> DataFrame:
@@ -192,6 +192,43 @@ def _stop_supply(calls: DataFrame, service_date: DataFrame, keys: list[str], lab
     )
 
 
+def _longest_gaps(stretches: DataFrame) -> DataFrame:
+    """Measure each stretch of a stop's timetable on one date, and link the stretches of that date."""
+    stop_day = ("stop_id", "block", "service_date")
+    measured = (
+        stretches.selectExpr("*", "filter(timetable, each -> getbit(each.pattern, day) = 1).departure_seconds AS times")
+        .selectExpr("*", "transform(slice(times, 2, size(times)), (later, i) -> later - times[i]) AS gaps")
+        .selectExpr(
+            *stop_day,
+            "size(times) AS count",
+            "times[0] AS first",
+            "element_at(times, -1) AS last",
+            "array_max(gaps) AS gap",
+            "element_at(times, int(array_position(gaps, array_max(gaps)))) AS start",
+        )
+        .withColumn("last_before", F.lag("last").over(Window.partitionBy(*stop_day).orderBy("first")))
+    )
+    link_is_longest = "first - last_before >= coalesce(gap, 0)"
+    # Longer gaps rank higher, and of equal ones the earlier.
+    rank = "shiftleft(bigint(gap), 32) - start"
+    return (
+        measured.selectExpr(
+            "* EXCEPT (gap, start)",
+            "greatest(gap, first - last_before) AS gap",
+            f"if({link_is_longest}, last_before, start) AS start",
+        )
+        .groupBy(*stop_day)
+        .agg(
+            F.expr("sum(count) AS departure_times"),
+            F.expr("max(last) - min(first) AS span_seconds"),
+            F.expr("max(gap) AS longest_gap_seconds"),
+            F.expr(f"max_by(start, {rank}) AS gap_start_seconds"),
+            F.expr("try_divide(max(last) - min(first), sum(count) - 1) AS mean_gap_seconds"),
+        )
+        .selectExpr("service_date", "* EXCEPT (block, service_date)")
+    )
+
+
 def _route_work(calls: DataFrame) -> DataFrame:
     """Per service and route: a row of departures for each stop, and one row without a stop that counts trips.
 

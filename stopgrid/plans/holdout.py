@@ -24,7 +24,8 @@ def evenly_spaced_dates(spark: SparkSession, source: str, keep: int = timeline.T
     """The whole calendar thinned to evenly spaced training dates and all test dates, with their supply."""
     days = (
         FeedModel.open(spark, source)
-        .stop_period_supply.groupBy("service_date")
+        .stop_period_departures()
+        .groupBy("service_date")
         .agg(F.count("*").alias("observation_count"), F.sum("planned_departures").alias("planned_departures"))
     )
     return timeline.evenly_spaced_dates(days, keep)
@@ -38,7 +39,8 @@ def sample_by_date(spark: SparkSession, source: str, dates: DateRange = COMPLETE
 
 def expanding_folds(spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS) -> DataFrame:
     """The dates and sizes of the three validation folds."""
-    return modelling.fold_layout(_table(spark, source, dates))
+    counts = modelling.target_counts(FeedModel.open(spark, source).stop_period_departures(dates))
+    return modelling.fold_layout(counts, timeline.Timeline.of(counts))
 
 
 def historical_baseline(spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS) -> DataFrame:
@@ -54,10 +56,11 @@ def baseline_cross_validation(spark: SparkSession, source: str, dates: DateRange
 
 def holdout_target_summary(spark: SparkSession, source: str, dates: DateRange = COMPLETE_WEEKS) -> DataFrame:
     """The distribution of the departures in the test rows."""
-    return modelling.holdout_target_summary(_table(spark, source, dates))
+    counts = modelling.target_counts(FeedModel.open(spark, source).stop_period_departures(dates))
+    return modelling.holdout_target_summary(counts, timeline.Timeline.of(counts))
 
 
 def _table(
     spark: SparkSession, source: str, dates: DateRange, train_share: float = timeline.TRAIN_SHARE
 ) -> modelling.ModellingTable:
-    return modelling.ModellingTable.from_feed(FeedModel.open(spark, source), dates, train_share)
+    return modelling.ModellingTable.build(FeedModel.open(spark, source).stop_period_departures(dates), train_share)

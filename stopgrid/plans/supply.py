@@ -38,7 +38,7 @@ def busiest_route_days(spark: SparkSession, source: str, count: int = supply.REP
 
 def lowest_average_offer(spark: SparkSession, source: str, count: int = supply.REPORT_LENGTH) -> DataFrame:
     """The stops and periods with the lowest mean departures on the dates on which they have any."""
-    return exploration.lowest_average_offer(stop_period_supply(spark, source), count)
+    return exploration.lowest_average_offer(FeedModel.open(spark, source).stop_period_departures(), count)
 
 
 def route_departure_counts(spark: SparkSession, source: str) -> DataFrame:

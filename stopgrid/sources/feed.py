@@ -80,7 +80,10 @@ class Feed:
         """A table of whole files, or the files below a folder. A feed may come without either."""
         table, folder = self.folder / table_name, self.folder / folder_name
         if table.exists():
-            return self.spark.read.schema(RECEIVED_FILE_SCHEMA).parquet(table.path)
+            files = self.spark.read.schema(RECEIVED_FILE_SCHEMA).parquet(table.path)
+            # Text compresses so well that a table too small to be split can still be a lot to parse.
+            cores = self.spark.sparkContext.defaultParallelism
+            return files.repartition(cores, "file_id") if len(files.inputFiles()) < cores else files
         if not folder.exists():
             return self.spark.createDataFrame([], RECEIVED_FILE_SCHEMA)
         name = F.substring_index("path", f"/{folder_name}/", -1)

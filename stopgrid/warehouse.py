@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -51,13 +51,10 @@ class Warehouse:
         """The latest complete load in an output folder. Raises ``NotPublished`` if there is none."""
         return cls((output / FOLDER).latest())
 
-    @classmethod
-    def extract(cls, model: FeedModel, output: Location, names: Iterable[str]) -> Warehouse:
-        """Store only the named tables and views, for a job that runs on its own in a new folder."""
-        with (output / FOLDER).publish() as load:
-            warehouse = cls(load)
-            together(load.spark, [partial(warehouse.store, name, getattr(model, name)) for name in names])
-        return warehouse
+    def fill(self, model: FeedModel, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Store the named tables and views of a model, and return the stored rows of each."""
+        writes = [partial(self.store, name, getattr(model, name)) for name in names]
+        return dict(zip(names, together(self.spark, writes)))
 
     def __contains__(self, name: str) -> bool:
         return bool(self.versions(name))

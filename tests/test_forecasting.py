@@ -63,7 +63,7 @@ def town(spark, test_factor: int = 1) -> ModellingTable:
     schema = f"service_date date, stop_id string, time_period string, coordinate_status string, {TARGET} bigint"
     places = [(str(stop), 47 + stop / 100, -1 - stop % 2 / 100) for stop in range(31)]
     stops = frame(spark, "stop_id string, stop_lat double, stop_lon double", places)
-    return ModellingTable.build(frame(spark, schema, rows), stops, DEFAULT_STUDY.window)
+    return ModellingTable.build(frame(spark, schema, rows).join(stops, "stop_id"))
 
 
 @pytest.fixture(scope="module")
