@@ -15,6 +15,7 @@ from itertools import pairwise
 from statistics import fmean
 from typing import Any, Protocol
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -24,10 +25,11 @@ from stopgrid.concurrency import together
 from stopgrid.forecasting.modelling_table import FEATURES, KEY, SEED, TARGET, ModellingTable
 from stopgrid.forecasting.timeline import Split
 from stopgrid.functions.timetable import COORDINATE_STATUSES, PERIOD_NAMES
+from stopgrid.operators.keyed import spread
 from stopgrid.sources.scratch import checkpoint, materialize
 
 COORDINATE_BINS = 32
-CELLS_PER_TASK = 25_000
+CELLS_PER_TASK = 50_000
 
 # At about ten metres a step, the globe has few enough different coordinates for exact quantiles.
 _STEPS_PER_DEGREE = 10_000
@@ -55,7 +57,7 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Grown in groves, one for each step from a size to the next.
+    """Grown as groves of equal size, side by side, so that each of ``sizes`` is a whole number of groves.
 
     A leaf holds at least ``min_leaf_share`` of the cells, which bounds the size of the model.
     """
@@ -65,42 +67,34 @@ class RandomForest:
     max_depth: int = 18
     min_leaf_share: float = 0.001
 
-    def fit(self, cells: DataFrame, size: int) -> list[RandomForestRegressionModel]:
-        steps = [larger - smaller for smaller, larger in pairwise((0, *self.sizes)) if larger <= size]
-        leaf_cells = math.ceil(cells.count() * self.min_leaf_share)
-        groves = [self._grove(number, trees, leaf_cells) for number, trees in enumerate(steps)]
-        return together(cells.sparkSession, [partial(grove.fit, cells) for grove in groves])
-
-    def errors(self, model: list[RandomForestRegressionModel], cells: DataFrame) -> list[float]:
-        misses = [F.abs(self._vote(count) - F.col("label")) for count in range(1, len(model) + 1)]
-        means = (F.sum(miss * F.col("weight")) / F.sum("weight") for miss in misses)
-        return list(self._with_votes(model, cells).agg(*means).first())
-
-    def predict(self, model: list[RandomForestRegressionModel], rows: DataFrame) -> DataFrame:
-        return self._with_votes(model, rows).withColumn("prediction", self._vote(len(model)))
+    @property
+    def grove_size(self) -> int:
+        return math.gcd(*self.sizes)
 
-    def _grove(self, number: int, trees: int, leaf_cells: int) -> RandomForestRegressor:
-        return RandomForestRegressor(
+    def fit(self, cells: DataFrame, size: int) -> list[RandomForestRegressionModel]:
+        grove = partial(
+            RandomForestRegressor,
             weightCol="weight",
-            predictionCol=f"grove_{number}",
-            numTrees=trees,
+            numTrees=self.grove_size,
             maxDepth=self.max_depth,
             maxBins=COORDINATE_BINS,
-            minInstancesPerNode=leaf_cells,
+            minInstancesPerNode=math.ceil(cells.count() * self.min_leaf_share),
             featureSubsetStrategy="all",
-            seed=SEED + number,
         )
+        groves = (grove(predictionCol=f"vote_{each}", seed=SEED + each) for each in range(size // self.grove_size))
+        return together(cells.sparkSession, [partial(each.fit, cells) for each in groves])
 
-    def _vote(self, groves: int) -> Column:
-        steps = pairwise((0, *self.sizes[:groves]))
-        total = sum(F.col(f"grove_{number}") * (larger - smaller) for number, (smaller, larger) in enumerate(steps))
-        return total / self.sizes[groves - 1]
+    def errors(self, model: list[RandomForestRegressionModel], cells: DataFrame) -> list[float]:
+        misses = [F.abs(self._mean_vote(model[: size // self.grove_size]) - F.col("label")) for size in self.sizes]
+        means = (F.sum(miss * F.col("weight")) / F.sum("weight") for miss in misses)
+        return list(PipelineModel(model).transform(cells).agg(*means).first())
+
+    def predict(self, model: list[RandomForestRegressionModel], rows: DataFrame) -> DataFrame:
+        return PipelineModel(model).transform(rows).withColumn("prediction", self._mean_vote(model))
 
     @staticmethod
-    def _with_votes(model: list[RandomForestRegressionModel], rows: DataFrame) -> DataFrame:
-        for grove in model:
-            rows = grove.transform(rows)
-        return rows
+    def _mean_vote(groves: list[RandomForestRegressionModel]) -> Column:
+        return sum(F.col(grove.getPredictionCol()) for grove in groves) / len(groves)
 
 
 @dataclass(frozen=True)
@@ -143,7 +137,8 @@ def tune(table: ModellingTable, learners: Sequence[Learner]) -> list[Tuned]:
         .groupBy("service_date", *_CODES, F.col(TARGET).alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    spark = cells.sparkSession
+    spark, test_rows = cells.sparkSession, encoded.where(holdout.scores)
+    test_cells = spread(test_rows.select(*_CODES).distinct(), *_CODES)
     *fold_cells, all_cells = together(spark, [partial(_training_cells, cells, split) for split in (*folds, holdout)])
 
     def validate(learner: Learner, fold: Split, training: DataFrame) -> list[float]:
@@ -158,7 +153,9 @@ def tune(table: ModellingTable, learners: Sequence[Learner]) -> list[Tuned]:
         size = min(learner.sizes, key=lambda each: fmean(fold_errors[each]))
         if size != largest:
             model = learner.fit(all_cells, size)
-        forecast = learner.predict(model, _assemble(encoded.where(holdout.scores))).select(
+        # One row per cell.
+        predicted = F.broadcast(learner.predict(model, _assemble(test_cells)).select(*_CODES, "prediction"))
+        forecast = test_rows.join(predicted, _CODES).select(
             *KEY, TARGET, F.greatest("prediction", F.lit(0.0)).alias("prediction"), F.lit(size).alias("trees")
         )
         return Tuned(learner.name, size, fold_errors, forecast)

@@ -51,7 +51,7 @@ class FeedModel:
 
     @cached_property
     def screened_stop_times(self) -> DataFrame:
-        lines, hot = self.feed[schemas.STOP_TIMES], bool(self.hot_ids["trip_id"])
+        lines, hot = self.feed[schemas.STOP_TIMES], self.hot_ids["trip_id"]
         return self._share(cleaning.screen_stop_times(lines, self.trip_index, self.stop_ids, hot))
 
     @cached_property

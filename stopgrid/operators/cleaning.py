@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import integer, number, only_if, seconds, strip_columns, stripped
 from stopgrid.functions.timetable import INVALID_COORDINATE, OUTSIDE_REGION, WITHIN_REGION
-from stopgrid.operators.keyed import KEY_HASH, lookup, mark_known, with_key_hash, with_preceding
+from stopgrid.operators.keyed import KEY_HASH, earlier_rows, hot_key_rows, is_among, mark_known, with_key_hash
 from stopgrid.settings import CLEANING_REGION, Region
-from stopgrid.sources.scratch import materialize
 
 # Why a stop time is rejected. The first that holds is reported.
 MISSING_REFERENCE, INVALID_TIME_OR_SEQUENCE, ARRIVAL_AFTER_DEPARTURE, NON_INCREASING_SEQUENCE = REJECT_REASONS = (
@@ -20,6 +21,8 @@ MISSING_REFERENCE, INVALID_TIME_OR_SEQUENCE, ARRIVAL_AFTER_DEPARTURE, NON_INCREA
     "non_increasing_sequence",
 )
 
+_HIGHEST_SOUND_SEQUENCE = "max(if(fault IS NULL, stop_sequence, NULL))"
+
 
 def distinct_ids(lines: DataFrame, column: str) -> DataFrame:
     """The non-blank stripped values of a raw column, once each."""
@@ -66,38 +69,38 @@ def trip_index(trip_lines: DataFrame) -> DataFrame:
         .agg(
             F.min_by("usable_trip", "line_no").alias("usable_trip"),
             F.min_by("loaded_trip", "sound_line_no").alias("loaded_trip"),
+            F.expr("int(NULL) AS last_sequence"),
         )
     )
 
 
-def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stop_ids: DataFrame, hot: bool) -> DataFrame:
+def screen_stop_times(
+    stop_times: DataFrame, trips: DataFrame, stop_ids: DataFrame, hot_trips: Sequence[str | None]
+) -> DataFrame:
     """Give every stop time its parsed values and, if it is refused, a ``reject_reason`` and its ``raw`` values.
 
-    ``trips`` is the ``trip_index``, whose columns are carried along. If it has a ``last_sequence`` column,
-    a trip's lines continue from that sequence. ``hot`` says whether the lines have a hot trip id.
+    ``trips`` is the ``trip_index``, whose columns are carried along. A trip's lines continue from its
+    ``last_sequence``, if that is not null. ``hot_trips`` are the trip ids that ``hot_keys`` finds in the lines.
 
     A line must pass its trip's last accepted sequence. That needs no line-by-line state: a line that is
     refused for its sequence never raises the maximum, so the last accepted sequence is simply the highest
     one among the earlier lines that pass the other checks.
     """
-    lines = mark_known(_parsed(stop_times), "stop_id", stop_ids)
-    lines = with_key_hash(lines, "trip_id").withColumn("fault", _fault_of_line())
+    lines = with_key_hash(mark_known(_parsed(stop_times), "stop_id", stop_ids), "trip_id")
+    lines = lines.withColumn("fault", _fault_of_line())
+    if hot_trips:
+        lines, trips = _cut_into_pieces(lines, trips, hot_trips)
+
+    # The window, the join and the index all share one shuffle and one sort.
     trip = [KEY_HASH, "trip_id"]
-    sound_sequence = F.when(F.col("fault").isNull(), F.col("stop_sequence"))
-    lines = with_preceding(lines, "reached", F.max, sound_sequence, keys=trip, order=["line_no"], hot=hot)
-
-    if hot:
-        lines = lookup(lines.drop(KEY_HASH), materialize(trips.drop(KEY_HASH)), "trip_id", "left")
-    else:
-        # This join shares the shuffles and sorts of the window and of the index.
-        lines = lines.join(trips.hint("merge"), trip, "left")
-    reached = F.greatest("reached", "last_sequence") if "last_sequence" in trips.columns else F.col("reached")
+    lines = lines.withColumn("reached", F.expr(_HIGHEST_SOUND_SEQUENCE).over(earlier_rows(trip, ["line_no"])))
+    lines = lines.join(trips.hint("merge"), trip, "left")
     reason = F.coalesce(
         F.when(F.col("usable_trip").isNull(), MISSING_REFERENCE),
         F.col("fault"),
-        F.when(F.col("stop_sequence") <= reached, NON_INCREASING_SEQUENCE),
+        F.when(F.col("stop_sequence") <= F.greatest("reached", "last_sequence"), NON_INCREASING_SEQUENCE),
     )
-    screened = lines.withColumn("reject_reason", reason).drop(KEY_HASH, "fault", "reached")
+    screened = lines.withColumn("reject_reason", reason).drop(KEY_HASH, "fault", "reached", "last_sequence")
     return screened.withColumn("raw", F.expr(only_if("reject_reason IS NOT NULL", "raw")))
 
 
@@ -149,6 +152,23 @@ def _parsed(stop_times: DataFrame) -> DataFrame:
     )
 
 
+def _cut_into_pieces(lines: DataFrame, trips: DataFrame, hot: Sequence[str | None]) -> tuple[DataFrame, DataFrame]:
+    """Make each range of a hot trip's line numbers a trip of its own, which continues from the earlier ones."""
+    is_hot = is_among("trip_id", hot)
+    salt = F.when(is_hot, F.expr(f"line_no div {hot_key_rows(lines)}")).otherwise(0)
+    ranges = lines.where(is_hot).groupBy("trip_id", salt.alias("salt"))
+    highest = ranges.agg(F.expr(f"{_HIGHEST_SOUND_SEQUENCE} AS own"))
+    pieces = highest.select("trip_id", "salt", F.max("own").over(earlier_rows(["trip_id"], ["salt"])).alias("before"))
+    continued = {
+        KEY_HASH: F.col(KEY_HASH).bitwiseXOR(zero_if_null("salt")),
+        "last_sequence": F.greatest("last_sequence", "before"),
+    }
+    return (
+        lines.withColumn(KEY_HASH, F.col(KEY_HASH).bitwiseXOR(salt)),
+        trips.join(pieces, "trip_id", "left").withColumns(continued).drop("salt", "before"),
+    )
+
+
 def _fault_of_line() -> Column:
     """What is wrong with a line whatever its trip and the lines around it."""
     arrival, departure = F.col("arrival_seconds"), F.col("departure_seconds")

@@ -12,7 +12,7 @@ from stopgrid.functions.text import stripped
 from stopgrid.sources.scratch import materialize
 
 # A key with fewer rows than this is never worth spreading over several tasks.
-HOT_KEY_SETTING = "stopgrid.hotKeyRows"
+HOT_KEY_SETTING = "spark.stopgrid.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 100
 
@@ -60,13 +60,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str | None]]:
     """For each text column, the stripped values with more rows than a task should hold.
 
     The estimate comes from a thin sample and only ever chooses between exact plans. A hot value has more
     than an even share of a shuffle, so a column has fewer of them than a shuffle has partitions.
     """
-    hot_rows, partitions = _hot_rows(rows), _shuffle_partitions(rows)
+    hot_rows, partitions = hot_key_rows(rows), _shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows)
     # The constant in place 0 counts the whole sample.
     values = ", ".join(["''", *map(stripped, columns)])
@@ -85,6 +89,16 @@ def has_hot_key(rows: DataFrame, column: str) -> bool:
     return bool(hot_keys(rows, column)[column])
 
 
+def is_among(column: str, values: Sequence[str | None]) -> Column:
+    """Like ``isin``, but never null: null is a value like any other."""
+    value = F.col(column)
+    return F.when(value.isNull(), None in values).otherwise(value.isin([each for each in values if each is not None]))
+
+
+def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_preceding(
     rows: DataFrame,
     name: str,
@@ -102,7 +116,7 @@ def with_preceding(
     whole key. ``order`` must be unique within a key.
     """
     if not hot:
-        return rows.withColumn(name, combine(value).over(_earlier_rows(keys, order)))
+        return rows.withColumn(name, combine(value).over(earlier_rows(keys, order)))
 
     sliced = rows.withColumn(name, value).repartitionByRange(*keys, *order)
     sliced = materialize(sliced.withColumn("_slice", F.spark_partition_id()))
@@ -110,10 +124,10 @@ def with_preceding(
     seeds = (
         sliced.groupBy(*keys, "_slice")
         .agg(combined.alias(name))
-        .withColumns({name: combined.over(_earlier_rows(keys, ["_slice"])), "_seed": F.lit(True)})
+        .withColumns({name: combined.over(earlier_rows(keys, ["_slice"])), "_seed": F.lit(True)})
         .where(F.col(name).isNotNull())
     )
-    within_slice = _earlier_rows([*keys, "_slice"], [F.asc_nulls_last("_seed"), *order])
+    within_slice = earlier_rows([*keys, "_slice"], [F.asc_nulls_last("_seed"), *order])
     seeded = union_all([sliced, seeds]).withColumn(name, combined.over(within_slice))
     return seeded.where(F.col("_seed").isNull()).drop("_slice", "_seed")
 
@@ -121,7 +135,7 @@ def with_preceding(
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, the place from 1 in a unique order, for any number of rows."""
     rows = materialize(rows)
-    many = rows.count() > _hot_rows(rows)
+    many = rows.count() > hot_key_rows(rows)
     counted = with_preceding(rows, "position", F.sum, F.lit(1), keys=[], order=order, hot=many)
     return counted.withColumn("position", F.coalesce("position", F.lit(0)) + 1)
 
@@ -136,11 +150,3 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     before_merging = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(before_merging or settings.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.timetable import WHEELCHAIR_YES, allowed, period_of_seconds
-from stopgrid.operators.keyed import leading_rows, lookup, spread
+from stopgrid.operators.keyed import is_among, leading_rows, lookup, spread
 from stopgrid.operators.service_days import daily_total, expand_days, per_date, running_days, with_day_patterns
 
 REPORT_LENGTH = 20
@@ -28,7 +28,7 @@ STRETCH_SECONDS = 48 * 3600
 
 def mark_hubs(calls: DataFrame, hubs: Sequence[str | None]) -> DataFrame:
     """Add ``at_hub``: whether the call is at one of the stops whose work has to be shared among tasks."""
-    return calls.withColumn("at_hub", F.col("stop_id").isin(*hubs) if hubs else F.lit(False))
+    return calls.withColumn("at_hub", is_among("stop_id", hubs))
 
 
 def boardable(calls: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopgrid.model import FeedModel
 from stopgrid.operators import cleaning
-from stopgrid.operators.keyed import has_hot_key
+from stopgrid.operators.keyed import hot_keys
 from stopgrid.sources.scratch import materialize, materialize_all
 from stopgrid.sources.storage import Location
 from stopgrid.streaming.batches import BatchTables, start
@@ -35,8 +35,9 @@ def clean_arriving_stop_times(
         trips = all_trips.join(cleaning.distinct_ids(batch, "trip_id"), "trip_id", "left_semi")
         if tables.batches():
             reached = tables.read(LAST_SEQUENCES).groupBy("trip_id").agg(F.max("last_sequence").alias("last_sequence"))
-            trips = trips.join(reached, "trip_id", "left")
-        screened = materialize(cleaning.screen_stop_times(batch, trips, stops, has_hot_key(batch, "trip_id")))
+            trips = trips.drop("last_sequence").join(reached, "trip_id", "left")
+        hot_trips = hot_keys(batch, "trip_id")["trip_id"]
+        screened = materialize(cleaning.screen_stop_times(batch, trips, stops, hot_trips))
         accepted, rejected = cleaning.accepted_stop_times(screened), cleaning.rejected_stop_times(screened)
         last_sequences = accepted.groupBy("trip_id").agg(F.max("stop_sequence").alias("last_sequence"))
         tables.append(batch_id, {ACCEPTED: accepted, QUARANTINE: rejected, LAST_SEQUENCES: last_sequences})
