@@ -13,6 +13,16 @@ from stopgrid.sources import schemas, weather
 from stopgrid.sources.feed import Feed
 from stopgrid.sources.scratch import materialize
 
+# The tables that are loaded straight from one feed file, with that file and the table's rules.
+FILE_TABLES = {
+    "agency": (schemas.AGENCY, rules.AGENCY),
+    "route": (schemas.ROUTES, rules.ROUTE),
+    "stop": (schemas.STOPS, rules.STOP),
+    "service_date": (schemas.CALENDAR_DATES, rules.SERVICE_DATE),
+    "trip": (schemas.TRIPS, rules.TRIP),
+    "transfer": (schemas.TRANSFERS, rules.TRANSFER),
+}
+
 
 class FeedModel:
     """Each table is a plan over the raw feed, so a query pays only for the tables and columns it uses.
@@ -138,6 +148,14 @@ class FeedModel:
     def weather_observation(self) -> DataFrame:
         return weather.latest_observations(self.weather_lines)
 
+    @cached_property
+    def dropped_lines(self) -> dict[str, DataFrame]:
+        """For each table, the lines that are not loaded into it, with the reason."""
+        dropped = {name: table.dropped(getattr(self, f"{name}_lines")) for name, (_, table) in FILE_TABLES.items()}
+        dropped["stop_time"] = rules.STOP_TIME.broken(self.stop_time_lines)
+        dropped["weather_observation"] = weather.rejected_lines(self.weather_lines)
+        return dropped
+
     @cached_property
     def stop_day_supply(self) -> DataFrame:
         return supply.stop_day_supply(self.calls, self.service_date, self.stop)

@@ -11,6 +11,7 @@ from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import integer, number, only_if, seconds, strip_columns, stripped
 from stopgrid.functions.timetable import INVALID_COORDINATE, OUTSIDE_REGION, WITHIN_REGION
 from stopgrid.operators.keyed import KEY_HASH, earlier_rows, hot_key_rows, is_among, mark_known, with_key_hash
+from stopgrid.operators.supply import TRIP_COLUMNS
 from stopgrid.settings import CLEANING_REGION, Region
 
 # Why a stop time is rejected. The first that holds is reported.
@@ -55,13 +56,12 @@ def trip_index(trip_lines: DataFrame) -> DataFrame:
     """
     resolves = "route_id_known IS NOT NULL AND service_id_known AND (shape_id IS NULL OR shape_id_known)"
     usable = only_if(resolves, "struct(service_id, route_id, shape_id)")
-    loaded = "struct(service_id, route_id, try_cast(wheelchair_accessible AS int) AS wheelchair_accessible)"
     lines = trip_lines.selectExpr(
         f"{stripped('trip_id')} AS trip_id",
         "line_no",
         f"{only_if('reject_reason IS NULL', 'line_no')} AS sound_line_no",
         f"{usable} AS usable_trip",
-        f"{loaded} AS loaded_trip",
+        f"struct({', '.join(TRIP_COLUMNS)}) AS loaded_trip",
     )
     return (
         with_key_hash(lines, "trip_id")

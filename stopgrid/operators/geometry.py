@@ -1,13 +1,13 @@
-"""Lengths of shapes, and the distance that routes are planned to run."""
+"""Lengths of shapes, the distance that routes are planned to run, and hops that no vehicle could make."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopgrid.functions.measures import zero_if_null
+from stopgrid.functions.measures import translated, zero_if_null
 from stopgrid.functions.text import integer, latitude, longitude, stripped
-from stopgrid.operators.keyed import first_per_key, lookup
+from stopgrid.operators.keyed import first_per_key, lookup, with_preceding
 from stopgrid.operators.service_days import running_days
 
 EARTH_RADIUS_KM = 6371.0
@@ -15,6 +15,11 @@ EARTH_RADIUS_KM = 6371.0
 # Sequence numbers per stretch: the most points of one shape that are sorted together.
 STRETCH_POINTS = 16_384
 
+# The highest believable speed between two stops by route type: tram, rail, bus and ferry.
+TOP_SPEED_KMH = {0: 100, 2: 350, 3: 150, 4: 80}
+# Timetables are often given in whole minutes, so a hop may take this much longer than it says.
+TIME_TOLERANCE_SECONDS = 60
+
 
 def great_circle_km(start: Column, end: Column) -> Column:
     """The haversine distance between two structs of ``lat`` and ``lon`` in radians; null if either is null."""
@@ -65,6 +70,38 @@ def route_vehicle_km(trip: DataFrame, service_date: DataFrame, lengths: DataFram
     return lookup(by_service, running_days(service_date), "service_id").groupBy("service_date", "route_id").agg(*totals)
 
 
+def implausible_hops(calls: DataFrame, stop: DataFrame, route: DataFrame, hot: bool) -> DataFrame:
+    """The calls that a vehicle cannot reach from the trip's previous one, with the ``problem``.
+
+    Either it arrives before it has left (``time_travel``), or the straight line is too long for its mode
+    (``too_fast``), which points to a misplaced stop. ``hot`` says whether there is a hot trip.
+    """
+    places = stop.selectExpr("stop_id", "struct(radians(stop_lat) AS lat, radians(stop_lon) AS lon) AS place")
+    times = ("arrival_seconds", "departure_seconds")
+    call = F.struct("stop_sequence", "stop_id", "departure_seconds", "place")
+    located = lookup(calls.select("trip_id", "route_id", "stop_sequence", "stop_id", *times), places, "stop_id")
+    hops = with_preceding(located, "previous", F.max, call, keys=["trip_id"], order=["stop_sequence"], hot=hot).select(
+        "route_id",
+        "trip_id",
+        "stop_sequence",
+        F.col("previous.stop_id").alias("from_stop_id"),
+        F.col("stop_id").alias("to_stop_id"),
+        F.expr("arrival_seconds - previous.departure_seconds AS hop_seconds"),
+        great_circle_km(F.col("previous.place"), F.col("place")).alias("hop_km"),
+    )
+
+    def problem(top_speed: Column | int) -> Column:
+        reach_km = (F.col("hop_seconds") + TIME_TOLERANCE_SECONDS) / 3600 * top_speed
+        return F.when(F.col("hop_seconds") < 0, "time_travel").when(F.col("hop_km") > reach_km, "too_fast")
+
+    # Only the few hops that would be too fast for the slowest mode need their route looked up.
+    doubtful = hops.where(problem(min(TOP_SPEED_KMH.values())).isNotNull())
+    judged = lookup(doubtful, route.select("route_id", "route_type"), "route_id").withColumn(
+        "problem", problem(translated(F.col("route_type"), TOP_SPEED_KMH))
+    )
+    return judged.where("problem IS NOT NULL").drop("route_type")
+
+
 def _linked(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Join the ordered pieces of each key, end to start, into one longer piece."""
     link = great_circle_km(F.col("previous_end"), F.col("start"))

@@ -53,7 +53,7 @@ def per_date(
     running: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, str],
-    distinct: Mapping[str, str],
+    distinct: Mapping[str, str] | None = None,
     hot: str | None = None,
 ) -> DataFrame:
     """Aggregate rows that belong to a ``service_id`` by ``service_date`` and ``keys``.
@@ -68,7 +68,7 @@ def per_date(
     parts = with_day_patterns(rows, running)
     if distinct:
         parts = _with_presences(parts, [*keys, "block", *([hot] if hot else [])], measures, distinct)
-    totals = _aggregates({**measures, **dict.fromkeys(distinct, "sum")})
+    totals = _aggregates({**measures, **dict.fromkeys(distinct or (), "sum")})
     merged = (_single_days_where(hot, parts) if hot else parts).groupBy(*keys, "block", "pattern").agg(*totals)
     if hot:
         # In key order, the groups that the next rows fall into are still in the processor's cache.

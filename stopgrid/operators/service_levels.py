@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ UNDER_SERVED = 1
 
 SECTORS_PER_DEGREE = 8
 
+# The side of a square of streets, and the length of a degree of latitude.
+WALK_METRES = 400
+METRES_PER_DEGREE = 111_195
+
 
 def measured_days(study: Study) -> list[Day]:
     if days := [day for day in study.days(study.recent) if day.is_normal_working_day]:
@@ -127,6 +133,38 @@ def territory_coverage(levels: DataFrame, study: Study, sectors_per_degree: int
     )
 
 
+def walkable_supply(levels: DataFrame, study: Study, walk_metres: int = WALK_METRES) -> DataFrame:
+    """The stops within a walk of each stop, and the supply at the best of them.
+
+    A poorly served stop only matters if it is ``isolated``: no stop nearby is better than class 1. Nearby are
+    the stops in the same square of the map or in one of the eight around it. Squares are summed up first, so
+    no pairs of stops are formed.
+    """
+    squares_per_degree = METRES_PER_DEGREE / walk_metres
+    narrowing = math.cos(math.radians((study.region.south + study.region.north) / 2))
+    placed = levels.selectExpr(
+        "*",
+        f"struct(floor(stop_lat * {squares_per_degree}D) AS y, "
+        f"floor(stop_lon * {squares_per_degree * narrowing}D) AS x) AS square",
+    )
+    steps = (-1, 0, 1)
+    around = ", ".join(f"struct(square.y + {north} AS y, square.x + {east} AS x)" for north in steps for east in steps)
+    nearby = (
+        placed.groupBy("square")
+        .agg(F.count("*").alias("stops"), F.max("departures_per_day").alias("best"))
+        .withColumn("square", F.expr(f"explode(array({around}))"))
+        .groupBy("square")
+        .agg(F.sum("stops").alias("nearby_stop_count"), F.max("best").alias("best_nearby_per_day"))
+    )
+    return lookup(placed, nearby, "square").select(
+        "stop_id",
+        "departures_per_day",
+        "nearby_stop_count",
+        "best_nearby_per_day",
+        (service_class(F.col("best_nearby_per_day")) == UNDER_SERVED).alias("isolated"),
+    )
+
+
 def _exact_total(per_day: str, study: Study) -> Column:
     """Add daily means as whole departures: fifty doubles of 0.1 would stay below a class limit of 5."""
     day_count = len(measured_days(study))

@@ -1,8 +1,8 @@
 """Planned departures of the loaded model by stop, route, period and mode.
 
 A departure is a call at which passengers may board, once for each date on which its service runs.
-Times past midnight stay on their service date. ``calls`` are stop times with their trip's ``route_id``,
-``service_id`` and ``wheelchair_accessible``, after ``mark_hubs``. Slots without a departure have no row.
+Times past midnight stay on their service date. ``calls`` are stop times with the ``TRIP_COLUMNS``
+of their trip, after ``mark_hubs``. Dates and periods without a departure have no row.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from stopgrid.functions.timetable import WHEELCHAIR_YES, allowed, period_of_seco
 from stopgrid.operators.keyed import is_among, leading_rows, lookup, spread
 from stopgrid.operators.service_days import daily_total, expand_days, per_date, running_days, with_day_patterns
 
+TRIP_COLUMNS = ("route_id", "service_id", "direction_id", "wheelchair_accessible")
 REPORT_LENGTH = 20
 
 # Sketches of 2^14 buckets have a standard error of 0.8 percent.
@@ -53,7 +54,7 @@ def stop_period_departures(calls: DataFrame, service_date: DataFrame, stop: Data
     slots = boardable(calls).groupBy("service_id", "at_hub", "stop_id", period)
     by_service = slots.agg(F.count("*").alias("planned_departures"))
     keys, measures = ["stop_id", "time_period"], {"planned_departures": "sum"}
-    return per_date(by_service, running_days(service_date), keys, measures, {}, "at_hub").join(stop, "stop_id", "left")
+    return per_date(by_service, running_days(service_date), keys, measures, hot="at_hub").join(stop, "stop_id", "left")
 
 
 def route_day_supply(calls: DataFrame, service_date: DataFrame, route: DataFrame) -> DataFrame:
@@ -186,7 +187,7 @@ def _stop_supply(calls: DataFrame, service_date: DataFrame, keys: list[str], lab
     )
     span = {"first_departure_seconds": "min", "last_departure_seconds": "max"}
     measures = {"planned_departures": "sum", **span}
-    supply = per_date(by_service, running_days(service_date), keys, measures, {"route_count": "route_id"}, "at_hub")
+    supply = per_date(by_service, running_days(service_date), keys, measures, {"route_count": "route_id"}, hot="at_hub")
     return supply.join(labels, "stop_id", "left").select(
         "service_date", *keys, *labels.columns[1:], "planned_departures", "route_count", *span
     )

@@ -102,6 +102,68 @@ TRIP_COVERAGE = statement(
     FROM first_trips LEFT JOIN screened_stop_times s USING (trip_id) GROUP BY trip_id""",
 )
 
+# For each loaded table: its raw file, its key, its columns in the order of checking, and its references.
+_LOADS = {
+    "agency": ("agency", "agency_id", "agency_id agency_name agency_timezone", {}),
+    "route": ("routes", "route_id", "route_id agency_id route_long_name route_type", {"agency_id": "agency"}),
+    "stop": ("stops", "stop_id", "stop_id stop_name stop_lat stop_lon location_type wheelchair_boarding", {}),
+    "service_date": ("calendar_dates", "service_id, date", "service_id date exception_type", {}),
+    "trip": (
+        "trips",
+        "trip_id",
+        "trip_id route_id service_id direction_id wheelchair_accessible bikes_allowed",
+        {"route_id": "route", "service_id": "service"},
+    ),
+    "transfer": (
+        "transfers",
+        f"from_stop_id, to_stop_id, {integer('transfer_type')}",
+        "from_stop_id to_stop_id transfer_type min_transfer_time",
+        {"from_stop_id": "stop", "to_stop_id": "stop"},
+    ),
+    "stop_time": (
+        "stop_times",
+        "line_no",
+        "stop_sequence pickup_type drop_off_type",
+        {"trip_id": "trip", "stop_id": "stop"},
+    ),
+}
+
+
+def _dropped(name: str, file: str, key: str, columns: str, references: dict[str, str]) -> str:
+    cases = [
+        f"WHEN {broken} THEN '{rule}:{column}'"
+        for column in columns.split()
+        for table, checked, rule, broken in _RULES
+        if (table, checked) == (file, column)
+    ]
+    cases += [
+        f"WHEN {column} NOT IN (SELECT {parent}_id FROM model_{parent}) THEN 'foreign_key:{column}'"
+        for column, parent in references.items()
+    ]
+    lines = "stop_times SEMI JOIN clean_stop_times USING (line_no)" if file == "stop_times" else file
+    return f"""
+    SELECT '{name}' AS table_name, line_no, coalesce(fault, 'duplicate_key') AS reject_reason
+    FROM (SELECT *, CASE {" ".join(cases)} END AS fault FROM {lines})
+    QUALIFY fault IS NOT NULL OR row_number() OVER (PARTITION BY fault, {key} ORDER BY line_no) > 1"""
+
+
+DROPPED_LINES = statement(MODEL, select=" UNION ALL ".join(_dropped(name, *load) for name, load in _LOADS.items()))
+
+IMPLAUSIBLE_HOPS = statement(
+    MODEL,
+    select="""
+    SELECT * EXCLUDE (route_type), if(hop_seconds < 0, 'time_travel', 'too_fast') AS problem
+    FROM (SELECT route_id, route_type, trip_id, stop_sequence, lag(stop_id) OVER along AS from_stop_id,
+                 stop_id AS to_stop_id, arrival_seconds - lag(departure_seconds) OVER along AS hop_seconds,
+                 2 * 6371 * asin(sqrt(pow(sin(radians(stop_lat - lag(stop_lat) OVER along) / 2), 2)
+                     + cos(radians(stop_lat)) * cos(radians(lag(stop_lat) OVER along))
+                     * pow(sin(radians(stop_lon - lag(stop_lon) OVER along) / 2), 2))) AS hop_km
+          FROM model_stop_time JOIN model_stop USING (stop_id) JOIN model_trip USING (trip_id)
+          JOIN model_route USING (route_id) WINDOW along AS (PARTITION BY trip_id ORDER BY stop_sequence))
+    WHERE hop_seconds < 0 OR hop_km * 3600 / (hop_seconds + 60)
+        > CASE route_type WHEN 0 THEN 100 WHEN 2 THEN 350 WHEN 3 THEN 150 ELSE 80 END""",
+)
+
 FEED_FILE_MANIFEST = statement(
     DELIVERIES,
     select="""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopgrid.operators import grid, published_supply, service_levels, supply_patterns
 from stopgrid.settings import DEFAULT_STUDY, Study
+from stopgrid.sources.scratch import materialize
 from stopgrid.study import StudyTables
 
 
@@ -73,3 +74,8 @@ def station_service_levels(spark: SparkSession, source: str, study: Study = DEFA
 def territory_coverage(spark: SparkSession, source: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Service levels by map sector of an eighth of a degree."""
     return service_levels.territory_coverage(stop_service_levels(spark, source, study), study)
+
+
+def walkable_supply(spark: SparkSession, source: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each stop with the best supply within a walk of it, to tell isolated stops from minor ones beside a hub."""
+    return service_levels.walkable_supply(materialize(stop_service_levels(spark, source, study)), study)

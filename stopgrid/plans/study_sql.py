@@ -92,3 +92,16 @@ TERRITORY_COVERAGE = statement(
            max(service_class) = 1 AS under_served
     FROM levels l GROUP BY 1, 2""",
 )
+
+WALKABLE_SUPPLY = statement(
+    STUDY,
+    """
+    placed AS (
+        SELECT *, floor(stop_lat * 111195 / 400) AS y, floor(stop_lon * 111195 / 400 * cos(radians(47.425))) AS x
+        FROM levels)""",
+    select="""
+    SELECT a.stop_id, a.departures_per_day, count(*) AS nearby_stop_count,
+           max(b.departures_per_day) AS best_nearby_per_day, max(b.service_class) = 1 AS isolated
+    FROM placed a JOIN placed b ON b.y BETWEEN a.y - 1 AND a.y + 1 AND b.x BETWEEN a.x - 1 AND a.x + 1
+    GROUP BY ALL""",
+)

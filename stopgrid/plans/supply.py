@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stopgrid.model import FeedModel
-from stopgrid.operators import exploration, geometry, supply
+from stopgrid.operators import exploration, geometry, supply, trips
 from stopgrid.sources.schemas import SHAPES
 from stopgrid.sources.scratch import materialize
 from stopgrid.study import StudyTables
@@ -85,3 +85,15 @@ def route_vehicle_km(spark: SparkSession, source: str) -> DataFrame:
     """The distance that each route is planned to run on each date, measured along its shapes."""
     model = FeedModel.open(spark, source)
     return geometry.route_vehicle_km(model.trip, model.service_date, geometry.shape_lengths(model.feed[SHAPES]))
+
+
+def route_headways(spark: SparkSession, source: str) -> DataFrame:
+    """Trips, their mean interval and their mean length for each date, route, direction and period."""
+    model = FeedModel.open(spark, source)
+    return trips.route_headways(trips.trip_spans(model.calls), model.service_date)
+
+
+def peak_vehicles(spark: SparkSession, source: str) -> DataFrame:
+    """The most vehicles that each operator and mode has under way at once on each date."""
+    model = FeedModel.open(spark, source)
+    return trips.peak_vehicles(trips.trip_spans(model.calls), model.service_date, model.route)

@@ -1,7 +1,7 @@
 """The supply queries in DuckDB SQL, on one row per single departure."""
 
 from stopgrid.model_sql import MODEL
-from stopgrid.sources.feed_sql import WEATHER, first_line_per, integer, number, statement
+from stopgrid.sources.feed_sql import WEATHER, first_line_per, integer, number, period, statement
 from stopgrid.study_sql import STUDY
 
 STOP_DAY_SUPPLY = statement(MODEL, select="SELECT * FROM stop_day_supply")
@@ -120,3 +120,33 @@ ROUTE_VEHICLE_KM = statement(
     FROM model_trip JOIN model_service_date USING (service_id) LEFT JOIN lengths USING (shape_id)
     WHERE exception_type = 1 GROUP BY ALL""",
 )
+
+_RUNS = """
+runs AS (
+    SELECT * FROM (SELECT trip_id, min(departure_seconds) AS leaves, max(arrival_seconds) AS arrives
+                   FROM model_stop_time GROUP BY trip_id)
+    JOIN model_trip USING (trip_id) JOIN model_route USING (route_id) JOIN model_service_date USING (service_id)
+    WHERE arrives > leaves AND exception_type = 1)"""
+
+ROUTE_HEADWAYS = statement(
+    MODEL,
+    _RUNS,
+    select=f"""
+    SELECT service_date, route_id, direction_id, time_period, count(*) AS trip_count,
+           avg(wait) AS mean_headway_seconds, avg(arrives - leaves) AS mean_trip_seconds
+    FROM (SELECT *, leaves - lag(leaves) OVER (PARTITION BY service_date, route_id, direction_id, time_period
+                                               ORDER BY leaves) AS wait
+          FROM (SELECT *, {period("leaves / 3600")} AS time_period FROM runs))
+    GROUP BY ALL""",
+)
+
+PEAK_VEHICLES = statement(
+    MODEL,
+    _RUNS,
+    select="""
+    SELECT service_date, agency_id, route_type, count(*) AS vehicles, peak_minute
+    FROM (SELECT *, unnest(generate_series(leaves // 60, arrives // 60)) AS peak_minute FROM runs)
+    GROUP BY service_date, agency_id, route_type, peak_minute
+    QUALIFY row_number() OVER (PARTITION BY service_date, agency_id, route_type
+                               ORDER BY vehicles DESC, peak_minute) = 1""",
+)

@@ -81,7 +81,7 @@ class Warehouse:
     def calls(self) -> DataFrame:
         """``stop_time`` as the supply operators take it."""
         stop_time = self["stop_time"]
-        trips = self["trip"].select("trip_id", "route_id", "service_id", "wheelchair_accessible")
+        trips = self["trip"].select("trip_id", *supply.TRIP_COLUMNS)
         hubs = hot_keys(stop_time, "stop_id")["stop_id"]
         return supply.mark_hubs(lookup(stop_time, trips.hint("merge"), "trip_id"), hubs)
 

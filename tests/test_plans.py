@@ -34,6 +34,8 @@ STATEMENTS = {
     quality.clean_stops: quality_sql.CLEAN_STOPS,
     quality.clean_stop_times: quality_sql.CLEAN_STOP_TIMES,
     quality.trip_coverage: quality_sql.TRIP_COVERAGE,
+    quality.dropped_lines: quality_sql.DROPPED_LINES,
+    quality.implausible_hops: quality_sql.IMPLAUSIBLE_HOPS,
     quality.feed_file_manifest: quality_sql.FEED_FILE_MANIFEST,
     quality.weather_file_profile: quality_sql.WEATHER_FILE_PROFILE,
     model.agency: model_sql.AGENCY,
@@ -56,6 +58,8 @@ STATEMENTS = {
     supply.supply_reconciliation: supply_sql.SUPPLY_RECONCILIATION,
     supply.supply_with_weather: supply_sql.SUPPLY_WITH_WEATHER,
     supply.route_vehicle_km: supply_sql.ROUTE_VEHICLE_KM,
+    supply.route_headways: supply_sql.ROUTE_HEADWAYS,
+    supply.peak_vehicles: supply_sql.PEAK_VEHICLES,
     catalogue.stop_day_lookup: catalogue_sql.STOP_DAY_LOOKUP,
     catalogue.search_stops: catalogue_sql.SEARCH_STOPS,
     catalogue.route_catalogue_page: catalogue_sql.ROUTE_CATALOGUE_PAGE,
@@ -80,6 +84,7 @@ STATEMENTS = {
     study.service_kpi_slices: study_sql.SERVICE_KPI_SLICES,
     study.station_service_levels: study_sql.STATION_SERVICE_LEVELS,
     study.territory_coverage: study_sql.TERRITORY_COVERAGE,
+    study.walkable_supply: study_sql.WALKABLE_SUPPLY,
     forecast.recent_profiles: forecast_sql.RECENT_PROFILES,
     forecast.bridge_day_ratios: forecast_sql.BRIDGE_DAY_RATIOS,
     forecast.calendar_forecasts: forecast_sql.CALENDAR_FORECASTS,
@@ -107,6 +112,7 @@ def test_query_matches_sql(spark, medium_feed, query):
     "query",
     [
         quality.clean_stop_times,
+        quality.implausible_hops,
         supply.stop_period_supply,
         supply.route_day_supply,
         supply.stop_service_gaps,
