@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the actions concurrently under the caller's job group and return their results in order."""
+    """Run the actions concurrently in the caller's job group and context, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -18,8 +18,9 @@ from stopgrid.forecasting.modelling_table import SEED
 from stopgrid.forecasting.profiles import FEATURES, feature_rows, rolling_training_set
 from stopgrid.forecasting.trees import laid_out
 from stopgrid.operators.grid import GRID_KEY
+from stopgrid.operators.keyed import lookup, spread
 from stopgrid.settings import Study
-from stopgrid.sources.scratch import checkpoint
+from stopgrid.sources.scratch import checkpoint, materialize
 
 METHOD = "poisson_boosting"
 
@@ -35,8 +36,8 @@ class PoissonBooster:
 
     max_trees: int = 300
     max_depth: int = 5
-    learning_rate: float = 0.5
-    min_gain: float = 0.02
+    learning_rate: float = 0.8
+    min_gain: float = 0.05
 
     def fit(self, rows: DataFrame) -> list[DecisionTreeRegressionModel]:
         """Learn ``departures`` from ``FEATURES``.
@@ -61,11 +62,13 @@ class PoissonBooster:
         return trees
 
     def predict(self, trees: list[DecisionTreeRegressionModel], rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, the expected count."""
-        rows = _start(rows)
+        """Add ``prediction``, the expected count. The trees see each combination of features once."""
+        cells = _start(spread(rows.select(*FEATURES).distinct(), *FEATURES))
         for tree in trees:
-            rows = self._apply(tree, rows)
-        return rows.drop("features")
+            cells = self._apply(tree, cells)
+        cell = F.struct(*FEATURES).alias("cell")
+        predicted = materialize(cells.select(cell, "prediction"))
+        return lookup(rows.select("*", cell), predicted, "cell", "left").drop("cell")
 
     def _apply(self, tree: DecisionTreeRegressionModel, rows: DataFrame) -> DataFrame:
         factor = F.least(F.greatest("factor", F.lit(1 / LARGEST_FACTOR)), F.lit(LARGEST_FACTOR))

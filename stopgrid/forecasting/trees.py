@@ -153,7 +153,7 @@ def tune(table: ModellingTable, learners: Sequence[Learner]) -> list[Tuned]:
         size = min(learner.sizes, key=lambda each: fmean(fold_errors[each]))
         if size != largest:
             model = learner.fit(all_cells, size)
-        # One row per cell.
+        # One row per combination of codes, of which there are under three million.
         predicted = F.broadcast(learner.predict(model, _assemble(test_cells)).select(*_CODES, "prediction"))
         forecast = test_rows.join(predicted, _CODES).select(
             *KEY, TARGET, F.greatest("prediction", F.lit(0.0)).alias("prediction"), F.lit(size).alias("trees")

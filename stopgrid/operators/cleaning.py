@@ -57,7 +57,7 @@ def trip_index(trip_lines: DataFrame) -> DataFrame:
     resolves = "route_id_known IS NOT NULL AND service_id_known AND (shape_id IS NULL OR shape_id_known)"
     usable = only_if(resolves, "struct(service_id, route_id, shape_id)")
     lines = trip_lines.selectExpr(
-        f"{stripped('trip_id')} AS trip_id",
+        "trip_id",
         "line_no",
         f"{only_if('reject_reason IS NULL', 'line_no')} AS sound_line_no",
         f"{usable} AS usable_trip",

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from stopgrid.sources.storage import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
-_materialized: list[Location] = []
+_removable: ContextVar[list[Location]] = ContextVar("removable")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -48,7 +49,7 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once for several readers, each of which can still prune columns and push filters."""
     folder = new_folder(rows.sparkSession, "table")
-    _materialized.append(folder)
+    _removable.get([]).append(folder)
     return folder.write_table(rows)
 
 
@@ -59,13 +60,15 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def intermediates_removed() -> Iterator[None]:
-    """Remove the tables that this process materializes during the block, once nothing needs them any more."""
-    earlier = len(_materialized)
+    """At the end of the block, remove the tables that it has materialized. Plans over them must not outlive it."""
+    made: list[Location] = []
+    outer = _removable.set(made)
     try:
         yield
     finally:
-        while len(_materialized) > earlier:
-            file_system, path = _materialized.pop().hadoop()
+        _removable.reset(outer)
+        for table in made:
+            file_system, path = table.hadoop()
             file_system.delete(path, True)
 
 

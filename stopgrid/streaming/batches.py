@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stopgrid.errors import NotPublished
+from stopgrid.sources.scratch import intermediates_removed
 from stopgrid.sources.storage import PUBLISHED, Location
 
 
@@ -32,9 +33,14 @@ def start(
 
     Spark records its progress below ``folder``, and after a stop hands over the unfinished batch again.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with intermediates_removed():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", (folder / "progress").path)
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    return writer.trigger(**trigger).foreachBatch(handle_and_tidy).start()
 
 
 @dataclass(frozen=True)
