@@ -85,6 +85,11 @@ def longitude(text: str) -> str:
     return within(number(text), -180, 180)
 
 
+def clock_time(text: str) -> str:
+    """The text itself if ``seconds`` can read it."""
+    return only_if(_reads_as(text, TIME), text)
+
+
 def seconds(text: str) -> str:
     """``H:M:S`` as seconds after the service date's midnight. Hours may pass 24."""
     hour = f"try_cast(substring_index({text}, ':', 1) AS int)"

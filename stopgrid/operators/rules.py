@@ -8,7 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.functions.text import calendar_date, integer, latitude, longitude, only_if, parsed, seconds, stripped
+from stopgrid.functions.text import (
+    calendar_date,
+    clock_time,
+    integer,
+    latitude,
+    longitude,
+    only_if,
+    parsed,
+    seconds,
+    stripped,
+)
 from stopgrid.operators.keyed import first_per_key, mark_known
 
 # From the SQL of a raw column to the SQL of its typed value, which is null where the text is not allowed.
@@ -136,7 +146,7 @@ def _first_that_holds(conditions: dict[str, str]) -> str:
 
 def _departure_time(text: str) -> str:
     in_order = f"{text} = arrival_time OR {seconds(text)} >= coalesce({seconds('arrival_time')}, 0)"
-    return only_if(in_order, seconds(text))
+    return only_if(in_order, clock_time(text))
 
 
 def _optional(*names: str) -> tuple[Field, ...]:
@@ -224,7 +234,7 @@ RAW_STOP_TIME = Rules(
         Field("trip_id", required=True),
         Field("stop_sequence", at_least(1), required=True),
         Field("stop_id", required=True),
-        Field("arrival_time", seconds, required=True),
+        Field("arrival_time", clock_time, required=True),
         Field("departure_time", _departure_time, required=True),
         *_CALL_CODES,
     ),

@@ -39,10 +39,10 @@ def with_day_patterns(
     return lookup(rows, patterns, "service_id")
 
 
-def expand_days(rows: DataFrame) -> DataFrame:
+def expand_days(rows: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
     """Repeat each row for every ``service_date`` of its ``block`` and ``pattern``; ``day`` is that date's bit."""
     return (
-        rows.selectExpr("*", f"explode(sequence(0, {BLOCK_DAYS - 1})) AS day")
+        rows.selectExpr("*", f"explode(sequence(0, {block_days - 1})) AS day")
         .where("getbit(pattern, day) = 1")
         .selectExpr("*", "date_add(block, day) AS service_date")
     )
@@ -68,12 +68,11 @@ def per_date(
     parts = with_day_patterns(rows, running)
     if distinct:
         parts = _with_presences(parts, [*keys, "block", *([hot] if hot else [])], measures, distinct)
-    totals = _aggregates({**measures, **dict.fromkeys(distinct or (), "sum")})
-    merged = (_single_days_where(hot, parts) if hot else parts).groupBy(*keys, "block", "pattern").agg(*totals)
+    totals = {**measures, **dict.fromkeys(distinct or (), "sum")}
     if hot:
-        # In key order, the groups that the next rows fall into are still in the processor's cache.
-        merged = spread(merged, keys[0]).sortWithinPartitions(F.xxhash64(*keys))
-    return expand_days(merged).groupBy("service_date", *keys).agg(*totals)
+        parts = _single_days_where(hot, parts)
+    merged = parts.groupBy(*keys, "block", "pattern").agg(*_aggregates(totals))
+    return _by_date(spread(merged, keys[0]) if hot else merged, keys, totals)
 
 
 def daily_total(rows: DataFrame, running: DataFrame, column: str) -> DataFrame:
@@ -82,6 +81,23 @@ def daily_total(rows: DataFrame, running: DataFrame, column: str) -> DataFrame:
     return running.join(by_service, "service_id").groupBy("service_date").agg(F.sum(column).alias(column))
 
 
+def _by_date(rows: DataFrame, keys: Sequence[str], functions: Mapping[str, str]) -> DataFrame:
+    """Aggregate the days of each week side by side, which takes far fewer lookups than a group per date."""
+
+    def each_day(name: str) -> Column:
+        days = (f"{functions[name]}(if(pattern & {1 << day} != 0, {name}, NULL))" for day in range(7))
+        return F.expr(f"array({', '.join(days)}) AS {name}")
+
+    weeks = (
+        rows.selectExpr("*", f"explode(sequence(0, {BLOCK_DAYS - 1}, 7)) AS day")
+        .selectExpr(*keys, *functions, "date_add(block, day) AS block", "shiftright(pattern, day) & 127 AS pattern")
+        .where("pattern != 0")
+        .groupBy(*keys, "block")
+        .agg(*map(each_day, functions), F.expr("bit_or(pattern) AS pattern"))
+    )
+    return expand_days(weeks, 7).selectExpr("service_date", *keys, *(f"{name}[day] AS {name}" for name in functions))
+
+
 def _with_presences(
     dated: DataFrame, group: Sequence[str], measures: Mapping[str, str], distinct: Mapping[str, str]
 ) -> DataFrame:
