@@ -27,14 +27,18 @@ def clean_arriving_stop_times(
     lines of a trip through one task. It never expires, since a trip may go on any number of batches later.
     """
     tables = stop_time_tables(output)
-    all_trips, stops = materialize_all(model.trip_index.drop("loaded_trip"), model.stop_ids)
+    all_trips, all_stops = materialize_all(model.trip_index.drop("loaded_trip"), model.stop_ids)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if tables.has(batch_id):
             return
-        trips = all_trips.join(cleaning.distinct_ids(batch, "trip_id"), "trip_id", "left_semi")
+        # Stored, the ids of a small batch are known to be few, so the large tables are filtered but not shuffled.
+        trip_ids, stop_ids = materialize_all(*(cleaning.distinct_ids(batch, name) for name in ("trip_id", "stop_id")))
+        trips = all_trips.join(trip_ids, "trip_id", "left_semi")
+        stops = all_stops.join(stop_ids, "stop_id", "left_semi")
         if tables.batches():
-            reached = tables.read(LAST_SEQUENCES).groupBy("trip_id").agg(F.max("last_sequence").alias("last_sequence"))
+            history = tables.read(LAST_SEQUENCES).join(trip_ids, "trip_id", "left_semi")
+            reached = history.groupBy("trip_id").agg(F.max("last_sequence").alias("last_sequence"))
             trips = trips.drop("last_sequence").join(reached, "trip_id", "left")
         hot_trips = hot_keys(batch, "trip_id")["trip_id"]
         screened = materialize(cleaning.screen_stop_times(batch, trips, stops, hot_trips))
