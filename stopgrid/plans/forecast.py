@@ -53,5 +53,5 @@ def forecast_by_day(spark: SparkSession, source: str, study: Study = DEFAULT_STU
 
 def forecast_error_by_segment(spark: SparkSession, source: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The best calendar forecast's error by network and service class."""
-    tables = StudyTables.open(spark, source, study)
+    tables = StudyTables.open(spark, source, study, shared=True)
     return comparison.error_by_segment(tables.baselines, tables.levels)

@@ -32,7 +32,7 @@ def supply_grid(spark: SparkSession, source: str, study: Study = DEFAULT_STUDY)
 
 def study_perimeter(spark: SparkSession, source: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """What the study includes and leaves out: calls without boarding, stops outside the region, empty slots."""
-    return StudyTables.open(spark, source, study).perimeter
+    return StudyTables.open(spark, source, study, shared=True).perimeter
 
 
 def supply_profile(spark: SparkSession, source: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -22,9 +23,21 @@ DEFAULTS = {
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
+    """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``.
+
+    A single machine gets one shuffle partition per core, unless told otherwise.
+    """
     builder = SparkSession.builder.appName("stopgrid").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if is_single_machine(context) and not context.getConf().contains(_PARTITIONS):
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
+
+
+def is_single_machine(context: SparkContext) -> bool:
+    return context.master.partition("[")[0] == "local"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopgrid.concurrency import together
 from stopgrid.errors import StopgridError
+from stopgrid.session import is_single_machine
 from stopgrid.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> Location:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not is_single_machine(context):
                 raise StopgridError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stopgrid-"))
     return Location(spark, context.getCheckpointDir())

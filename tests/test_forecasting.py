@@ -14,15 +14,14 @@ from stopgrid.forecasting import comparison, historical, timeline
 from stopgrid.forecasting.calendar_baselines import BASELINES
 from stopgrid.forecasting.modelling_table import FEATURES, KEY, TARGET, ModellingTable, sample_by_date
 from stopgrid.forecasting.poisson import poisson_forecast
-from stopgrid.forecasting.trees import BoostedTrees, RandomForest, tune
+from stopgrid.forecasting.trees import tune
 from stopgrid.functions.timetable import PERIOD_NAMES
 from stopgrid.operators.grid import GRID_KEY
 from stopgrid.plans import forecast, forecast_sql, holdout, holdout_sql
 from stopgrid.settings import DEFAULT_STUDY
-from tests.support import assert_matches_sql, frame, pairs, run_sql, tuples
+from tests.support import SMALL_LEARNERS, assert_matches_sql, frame, pairs, run_sql, tuples
 
 START = date(2025, 4, 7)
-SMALL_LEARNERS = (RandomForest(sizes=(4, 6)), BoostedTrees(sizes=(2, 12)))
 
 
 def dates(spark, count: int):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from stopgrid.model import FeedModel
 from stopgrid.operators import cleaning, integrity, rules
 from stopgrid.sources.schemas import AGENCY, CALENDAR_DATES, ROUTES, SHAPES, STOP_TIMES, STOPS, TRANSFERS, TRIPS
-from tests.support import lines, pairs, tuples
+from tests.support import lines, pairs, settings, tuples
 
 CALL = "trip_id stop_id stop_sequence arrival_time departure_time pickup_type"
 SOUND_FEED = {
@@ -81,6 +82,14 @@ def test_sequence_check_equals_reading_the_file_line_by_line(spark, either_plan)
     assert tuples(cleaning.accepted_stop_times(screened), "line_no") == expected
 
 
+def test_a_hot_trip_is_shared_among_tasks(spark, small_keys_are_hot):
+    calls = [("t", "A", str(sequence), "8:00:00", "8:00:00") for sequence in range(400)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        screened = model_with(spark, stop_times=(CALL, calls)).screened_stop_times
+        tasks = Counter(screened.selectExpr("spark_partition_id()", "reject_reason").collect())
+    assert max(tasks.values()) < len(calls) / 3
+
+
 def test_cleaning_goes_by_the_first_trip_line_and_loading_by_the_first_sound_one(spark):
     trips = [
         ("corrected", "cable", "week", None),

@@ -6,10 +6,11 @@ import csv
 import io
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from stopgrid.errors import FeedError, NotPublished
+from stopgrid.errors import FeedError, NotPublished, StopgridError
 from stopgrid.functions.text import BYTE_ORDER_MARK, PADDING
 from stopgrid.sources import deliveries, scratch, weather
 from stopgrid.sources.feed import Feed
@@ -183,6 +184,12 @@ def test_unfinished_work_is_resumed_only_on_the_same_inputs(output):
     assert versions[0] == versions[1] != versions[2]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(StopgridError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     outer = scratch.materialize(spark.range(3))
     with scratch.intermediates_removed():
