@@ -19,6 +19,13 @@ from stopgrid.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+    "parquet.enable.dictionary": "false",
+}
+
 _choosing_folder = threading.Lock()
 _removable: ContextVar[list[Location]] = ContextVar("removable")
 
@@ -47,11 +54,14 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
     return Location(spark, output) if output else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once for several readers, each of which can still prune columns and push filters."""
+def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
+    """Compute the rows once for several readers, each of which can still prune columns and push filters.
+
+    ``large_rows`` is for rows of megabytes, of which a writer or reader must never hold thousands.
+    """
     folder = new_folder(rows.sparkSession, "table")
     _removable.get([]).append(folder)
-    return folder.write_table(rows)
+    return folder.write_table(rows, _SMALL_ROW_GROUPS if large_rows else None)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -73,10 +73,13 @@ class Location:
 
     def write_json(self, document: Any) -> None:
         """Write a small report as one new file. Dates become ISO text."""
+        self.write_bytes(_json_bytes(document))
+
+    def write_bytes(self, content: bytes) -> None:
         file_system, path = self.hadoop()
         stream = file_system.create(path, False)
         try:
-            stream.write(_json_bytes(document))
+            stream.write(content)
         finally:
             stream.close()
 
@@ -100,9 +103,9 @@ class Location:
         reader = self.spark.read.schema(text_schema(columns)).options(**CSV_DIALECT)
         return reader.csv(self.path, sep=separator, multiLine=True)
 
-    def write_table(self, rows: DataFrame) -> DataFrame:
+    def write_table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Write Parquet and return the stored rows, which no longer depend on how they were computed."""
-        rows.write.parquet(self.path)
+        rows.write.options(**options or {}).parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
