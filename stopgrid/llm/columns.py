@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # A table of a few numbers per row takes some tens of megabytes at this size.
 BROADCAST_ROWS_SETTING = "spark.stopgrid.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -43,6 +42,21 @@ def windows(words: Column, width: int, reduce: Callable[[Column], Column]) -> Co
     return F.when(F.size(words) >= width, reduced).otherwise(F.array())
 
 
+def window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each of the ``windows``. Words are hashed once, and each further pass doubles the span."""
+
+    def widened(hashes: Column, span: int) -> Column:
+        step = min(span, width - span)
+        count = F.greatest(F.size(hashes) - step, F.lit(0))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, 1 + step, count)
+        return F.zip_with(*halves, lambda first, second: first.bitwiseXOR(F.shiftleft(second, span)))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for doubling in range((width - 1).bit_length()):
+        hashes = let(hashes, partial(widened, span=1 << doubling))
+    return hashes
+
+
 def spaced(words: Column) -> Column:
     return F.array_join(words, " ")
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.llm.columns import WORD, let, spaced, text_or_empty, windows
+from stopgrid.llm.columns import let, spaced, text_or_empty, window_hashes, windows
 from stopgrid.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from stopgrid.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.02 * n_words"),
     Rule("letters", bad="n_non_letters > 0.12 * word_chars", good="n_non_letters < 0.08 * word_chars"),
     Rule("capitals", bad="n_capitals > 0.3 * word_chars", good="n_capitals < 0.1 * word_chars"),
-    Rule("plain_words", bad="n_plain_words < 0.7 * n_words", good="n_plain_words > 0.85 * n_words"),
+    Rule("odd_words", bad="n_odd_words > 0.3 * n_words", good="n_odd_words < 0.15 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 12 * n_words", good="word_chars <= 9 * n_words"),
     Rule("sentences", bad="n_words > 60 * (n_sentences + 1)", good="n_words < 35 * n_sentences"),
     Rule("vocabulary", bad="n_distinct_words < 2.5 * sqrt(n_words)", good="n_distinct_words > 4 * sqrt(n_words)"),
@@ -96,11 +96,13 @@ def text_signals(docs: DataFrame) -> DataFrame:
         n_symbols=matches("[#*$%&|<>]"),
         n_non_letters=matches(r"[^\p{L}\s\p{M}]"),
         n_capitals=matches(r"\p{Lu}"),
-        n_plain_words=matches(r"(?<!\S)[\p{L}\p{M}'’-]++[.,;:!?]?(?!\S)"),
+        # Words with anything but letters in them, other than one closing punctuation mark.
+        n_odd_words=matches(r"[^\p{L}\s\p{M}'’-](?:\S++|(?<![.,;:!?]))"),
         n_sentences=matches(r"[.!?](?<=\p{L}.)(?=\s++\p{L}|\s*+\z)"),
     )
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    groups = F.struct(let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words), let(filled_lines, of_lines), of_characters)
+    all_words = F.array_remove(F.split(text, r"\s++"), "")
+    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    groups = F.struct(let(all_words, of_words), let(filled_lines, of_lines), of_characters)
     # Behind a generator, each group is computed once however many of its fields are read.
     counted = docs.select(F.col("doc_id").cast("long"), F.inline(F.array(groups)).alias("words", "lines", "characters"))
     return counted.select("doc_id", "words.*", "lines.*", "characters.*")
@@ -112,7 +114,7 @@ def _counts(**counts: Column) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more. Hashes rule out most texts; the rest are exact."""
-    hashes = windows(words, REPEAT_WINDOW, F.xxhash64)
+    hashes = window_hashes(words, REPEAT_WINDOW)
     all_differ = let(hashes, lambda each: F.size(F.array_distinct(each)) == F.size(each))
     placed = F.transform(
         windows(words, REPEAT_WINDOW, spaced), lambda text, start: F.struct(text.alias("text"), start.alias("start"))
