@@ -6,7 +6,7 @@ class StopgridError(Exception):
 
 
 class FeedError(StopgridError):
-    """A feed lacks a file or a column, or has a column that no schema declares."""
+    """A feed lacks a file or a column, has a malformed record, or is not the feed that a job expects."""
 
 
 class NotEnoughData(StopgridError):

@@ -7,13 +7,28 @@ long a cell or a file is.
 
 from __future__ import annotations
 
-from stopgrid.functions.text import without_byte_order_mark
+from stopgrid.functions.text import matches, without_byte_order_mark
 
 # A quote is special only at the start of a cell, and one that never closes is read as plain text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 
+# Read strictly, a quoted cell ends with its closing quote.
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_STRICT_CELL = rf'(?:{_OPEN_CELL}"|(?!")[^,]*+)'
+
+
+def is_whole_record(line: str) -> str:
+    """Whether every quoted cell of a line is closed, and closed at its end."""
+    pattern = rf"{_STRICT_CELL}(?:,{_STRICT_CELL})*+\r?"
+    return f"""(NOT contains({line}, '"') OR {matches(line, pattern)})"""
+
+
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line is well formed but for a last quoted cell that goes on."""
+    return matches(line, f"(?:{_STRICT_CELL},)*+{_OPEN_CELL}")
+
 
 def records(content: str) -> str:
     """The records of a file as an array of text, header first. Empty lines are no records."""

@@ -24,7 +24,7 @@ def stage_feed_job(spark: SparkSession, source: str, output: str | None = None)
 
 def stage_feed(feed: Feed, output: Location) -> Feed:
     """Write the tables, with the feed's weather files if it has any. The result is a feed like any other."""
-    feed.require(*FEED_FILES)
+    feed.require(*FEED_FILES, strict=True)
     tables = {f"{file.table_name}.parquet": feed[file] for file in FEED_FILES}
     if not feed.weather_files.isEmpty():
         tables["weather_files.parquet"] = feed.weather_files

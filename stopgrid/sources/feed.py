@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,87 @@ from pyspark.sql import functions as F
 
 from stopgrid.concurrency import together
 from stopgrid.errors import FeedError
-from stopgrid.sources.feed_text import read_feed_text
-from stopgrid.sources.schemas import RECEIVED_FILE_SCHEMA, STOP_REQUEST_SCHEMA, FeedFile
+from stopgrid.sources.feed_text import FeedText
+from stopgrid.sources.schemas import FEED_FILES, RECEIVED_FILE_SCHEMA, STOP_REQUEST_SCHEMA, FeedFile, text_schema
 from stopgrid.sources.storage import Location
 
+# A folder may hold a later edition of some of its tables under this prefix, as in ``next_stops.parquet``.
+NEXT_EDITION = "next"
+
+
+class FeedTable:
+    """A feed file that is stored as Parquet, read like a ``FeedText``."""
+
+    def __init__(self, location: Location) -> None:
+        self._location = location
+
+    @property
+    def headers(self) -> list[tuple[str, ...]]:
+        stored = self._location.read_table().columns
+        if "line_no" not in stored:
+            raise FeedError(f"{self._location.name}: missing column line_no")
+        return [tuple(name for name in stored if name != "line_no")]
+
+    def read(self, columns: Mapping[str, str]) -> DataFrame:
+        reader = self._location.spark.read.schema(f"line_no bigint, {text_schema(list(columns))}")
+        return reader.parquet(self._location.path).toDF("line_no", *columns.values())
+
 
 class Feed:
     """Raw lines by feed file: ``feed[STOPS]`` reads ``gtfs_stops.parquet`` or else ``stops.txt``.
 
-    Either way the lines have a unique ``line_no`` that gives their order, and text in all other columns.
+    Either way the lines have a unique ``line_no`` that gives their order, and the declared columns as text.
+    Absent ones are null and unknown ones are ignored. The tables of an ``edition`` take the place of those
+    files, and ``only`` narrows files to some of their columns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        edition: str | None = None,
+        only: Mapping[FeedFile, Sequence[str]] | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._edition = edition
+        self._only = only or {}
+        self._sources: dict[FeedFile, FeedTable | FeedText] = {}
         self._opened: dict[FeedFile, DataFrame] = {}
 
+    @classmethod
+    def editions(
+        cls, spark: SparkSession, first: str, later: str | None, only: Mapping[FeedFile, Sequence[str]] | None = None
+    ) -> tuple[Feed, Feed]:
+        """Two editions of a feed: those in two folders, or the first and the next one in a single folder."""
+        return cls(spark, first, None, only), cls(spark, later or first, None if later else NEXT_EDITION, only)
+
     def __getitem__(self, file: FeedFile) -> DataFrame:
         if file not in self._opened:
-            self._opened[file] = self._open(file)
+            self._opened[file] = self._source(file).read({name: name for name in self._only.get(file, file.columns)})
         return self._opened[file]
 
-    def require(self, *files: FeedFile) -> Feed:
-        """Raise ``FeedError`` now, before any output is written, if one of the files does not fit its schema."""
-        together(self.spark, [partial(self._require, file) for file in files])
+    def as_published(self, file: FeedFile) -> tuple[DataFrame, list[str]]:
+        """The lines with just the columns that the file has, and their names there. Unknown ones get safe names."""
+        header = list(dict.fromkeys(name for names in self._source(file).headers for name in names))
+        columns = {name: name if name in file.columns else f"unknown_{place}" for place, name in enumerate(header)}
+        return self._source(file).read(columns), header
+
+    def require(self, *files: FeedFile, strict: bool = False) -> Feed:
+        """Raise ``FeedError`` now, before any output is written, if one of the files does not fit its schema.
+
+        Only ``strict`` refuses unknown columns, for jobs that store the feed and would silently lose them.
+        """
+        together(self.spark, [partial(self._require, file, strict) for file in files])
         return self
 
+    def timetable_fingerprint(self) -> dict[str, list[int]]:
+        """Changes whenever a timetable file is replaced. It is empty for a folder that has none."""
+        return {found.name: found.stamp() for found in map(self._find, FEED_FILES) if found}
+
     def fingerprint(self) -> dict[str, list[int]]:
         """Changes whenever a timetable or weather input is replaced."""
-        return {each.name: each.stamp() for each in self.folder.glob("{gtfs_*,*.txt,weather*}")}
+        return self.timetable_fingerprint() | {each.name: each.stamp() for each in self.folder.glob("weather*")}
 
     @property
     def deliveries(self) -> DataFrame:
@@ -57,23 +110,22 @@ class Feed:
             raise FeedError(f"{self.folder.path} has no {log.name}")
         return self.spark.read.schema(STOP_REQUEST_SCHEMA).parquet(log.path)
 
-    def _table(self, file: FeedFile) -> Location:
-        return self.folder / f"{file.table_name}.parquet"
-
-    def _open(self, file: FeedFile) -> DataFrame:
-        table, text = self._table(file), self.folder / file.file_name
-        if table.exists():
-            return self.spark.read.schema(file.schema).parquet(table.path)
-        if text.exists():
-            return read_feed_text(text, file)
-        raise FeedError(f"{self.folder.path} has neither {table.name} nor {text.name}")
-
-    def _require(self, file: FeedFile) -> DataFrame:
-        if self._table(file).exists():
-            stored = self._table(file).read_table().columns
-            if "line_no" not in stored:
-                raise FeedError(f"{file.name}: missing column line_no")
-            file.check_header([name for name in stored if name != "line_no"])
+    def _find(self, file: FeedFile) -> Location | None:
+        replacing = [f"{self._edition}_{file.name}.parquet"] if self._edition else []
+        candidates = (self.folder / name for name in (*replacing, f"{file.table_name}.parquet", file.file_name))
+        return next((each for each in candidates if each.exists()), None)
+
+    def _source(self, file: FeedFile) -> FeedTable | FeedText:
+        if file not in self._sources:
+            found = self._find(file)
+            if found is None:
+                raise FeedError(f"{self.folder.path} has neither {file.table_name}.parquet nor {file.file_name}")
+            self._sources[file] = _checked_text(found, file) if found.name == file.file_name else FeedTable(found)
+        return self._sources[file]
+
+    def _require(self, file: FeedFile, strict: bool) -> DataFrame:
+        for header in self._source(file).headers:
+            file.check_header(header, strict)
         return self[file]
 
     def _received_files(self, table_name: str, folder_name: str) -> DataFrame:
@@ -93,3 +145,10 @@ class Feed:
             F.col("modificationTime").alias("received_at"),
             F.col("content").cast("string"),
         )
+
+
+def _checked_text(location: Location, file: FeedFile) -> FeedText:
+    text = FeedText(location)
+    for header in text.headers:
+        file.check_header(header, strict=False)
+    return text

@@ -1,102 +1,135 @@
-"""Reading a feed's text files into tables that keep every value and the order of the records."""
+"""Reading a feed's text files into tables that keep every value and the order of the records.
+
+Files are always split among tasks. Nothing is repaired by guessing: a record with broken quoting, or with more
+or fewer cells than its header, stops the reading with its file and number.
+"""
 
 from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopgrid.errors import FeedError
-from stopgrid.functions.text import BYTE_ORDER_MARK, PADDING
-from stopgrid.sources.schemas import FeedFile, text_schema
+from stopgrid.functions.csv_text import cells, ends_inside_quotes, is_whole_record, unquoted
+from stopgrid.functions.text import BYTE_ORDER_MARK, PADDING, parsed
+from stopgrid.operators.keyed import hot_key_rows, union_all, with_preceding
 from stopgrid.sources.scratch import materialize
-from stopgrid.sources.storage import CSV_DIALECT, Location
+from stopgrid.sources.storage import Location
+
+_IS_FILLED = f"btrim(value, {PADDING!r}) != ''"
+_WITHOUT_CR = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
 
 
 class Layout(NamedTuple):
-    """What the CSV reader has to be told about a file."""
+    """A file's header, and whether each of its lines is a whole record."""
 
     header: tuple[str, ...]
-    ends_in_crlf: bool
-    has_line_breaks_in_cells: bool
+    is_line_by_line: bool
 
 
-def read_feed_text(location: Location, file: FeedFile) -> DataFrame:
-    """Read one CSV file, or a folder of parts in name order, with ``line_no`` counting records from 1.
+class FeedText:
+    """One CSV file, or a folder of parts in name order. Each part is bound by its own header."""
 
-    Each part is bound by its own header. Optional columns that it lacks are null, and so are empty
-    cells. Raises ``FeedError`` for a header that does not fit ``file``.
-    """
-    paths_by_layout = _paths_by_layout(location)
-    if not paths_by_layout:
-        raise FeedError(f"{location.path} has no header")
-    parts = []
-    for layout, paths in paths_by_layout.items():
-        file.check_header(layout.header)
-        absent = {name: F.lit(None).cast("string") for name in file.columns if name not in layout.header}
-        parts.append(_records(location.spark, paths, layout).withColumns(absent))
-    return _numbered(materialize(reduce(DataFrame.unionByName, parts))).select("line_no", *file.columns)
-
-
-def _records(spark: SparkSession, paths: list[str], layout: Layout) -> DataFrame:
-    reader = spark.read.schema(text_schema(layout.header)).options(**CSV_DIALECT)
-    if not layout.has_line_breaks_in_cells:
-        return _with_place(reader.csv(paths))
-
-    # Told that records end in CRLF, the reader would also turn a CRLF inside a cell into LF.
-    records = reader.csv(paths, multiLine=True, lineSep="\n")
-    if not layout.ends_in_crlf:
-        return _with_place(records)
-    first, *others = layout.header
-    empty_line = F.col(first).eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
-    without_cr = F.nullif(F.regexp_replace(layout.header[-1], r"\r\z", ""), F.lit(""))
-    return _with_place(records.where(~empty_line)).withColumn(layout.header[-1], without_cr)
-
-
-def _with_place(scan: DataFrame) -> DataFrame:
-    """Tag rows with their file, their split of it, and a number that rises by one along the split."""
-    return scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("tick"),
-    )
+    def __init__(self, location: Location) -> None:
+        self._spark = location.spark
+        self._paths = _paths_by_layout(location)
+        if not self._paths:
+            raise FeedError(f"{location.path} has no header")
 
+    @property
+    def headers(self) -> list[tuple[str, ...]]:
+        return [layout.header for layout in self._paths]
 
-def _paths_by_layout(location: Location) -> dict[Layout, list[str]]:
-    """Find each file's header, and whether any of its cells holds a line break.
+    def read(self, columns: Mapping[str, str]) -> DataFrame:
+        """``line_no``, which counts records from 1, and for each header name in ``columns`` the column it maps to.
 
-    Only such files have to be read from their start by one task; all others are split among tasks.
-    One row per file is collected, as many as Spark's own file listing holds.
-    """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    breaks_in_cell = (quotes % 2 == 1) | F.rtrim(line, F.lit("\r")).contains("\r")
-    files = (
-        _with_place(location.spark.read.text(location.path, lineSep="\n"))
-        .where(F.btrim(line, F.lit(PADDING)) != "")
-        .groupBy("path")
-        .agg(F.min_by(line, F.struct("split", "tick")).alias("header"), F.bool_or(breaks_in_cell).alias("breaks"))
-    )
+        Only these are copied. Cells that are empty, or that a part does not have, are null.
+        """
+        parts = (_cells(self._records(layout), layout.header, columns) for layout in self._paths)
+        records = _numbered(materialize(union_all(parts)))
+        _fail_at_first(records.where("fault IS NOT NULL"))
+        return records.where("record_no > 0").select("line_no", *columns.values())
+
+    def _records(self, layout: Layout) -> DataFrame:
+        if layout.is_line_by_line:
+            return _lines(self._spark, self._paths[layout], _IS_FILLED)
+        return _joined(materialize(_lines(self._spark, self._paths[layout], "true")))
+
+
+def _lines(spark: SparkSession, paths: list[str], wanted: str) -> DataFrame:
+    """Lines with their file, their split of it, and a number that rises by one along the split."""
+    place = "_metadata.file_path AS path", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS tick"
+    return spark.read.text(paths, lineSep="\n").where(wanted).selectExpr("value", *place)
+
+
+def _paths_by_layout(location: Location) -> dict[Layout, list[str]]:
+    """One row per file is collected, as many as Spark's own file listing holds."""
+    files = _lines(location.spark, [location.path], _IS_FILLED).groupBy("path")
+    files = files.agg(F.expr("min_by(value, struct(split, tick))"), F.expr(f"bool_and({is_whole_record('value')})"))
     paths = defaultdict(list)
-    for path, header, breaks in files.collect():
-        names = tuple(name.strip(PADDING) for name in next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)])))
-        paths[Layout(names, header.endswith("\r"), breaks)].append(unquote(path))
+    for path, header, is_line_by_line in sorted(files.collect()):
+        names = next(csv.reader(header.removeprefix(BYTE_ORDER_MARK).splitlines()), [])
+        paths[Layout(tuple(name.strip(PADDING) for name in names), is_line_by_line)].append(unquote(path))
     return paths
 
 
+def _joined(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted cell runs across, without reading a file from its start.
+
+    A line either keeps the state of being inside quotes, flips it, or sets it whatever it was. So the state
+    before a line follows from the last line that set it and the number of flips since.
+    """
+    earlier = partial(with_preceding, keys=["path"], order=["split", "tick"], hot=lines.count() > hot_key_rows(lines))
+    continued = """'"' || value"""
+    lines = parsed(lines, "*", opens=ends_inside_quotes("value"), stays_open=ends_inside_quotes(continued))
+    lines = earlier(lines, "flips", F.sum, F.expr("int(opens AND NOT stays_open)")).fillna({"flips": 0})
+    setting = F.expr("if(opens = stays_open, struct(split, tick, int(opens) + flips AS state), NULL)")
+    lines = earlier(lines, "last_set", F.max, setting)
+    lines = lines.selectExpr("*", "(coalesce(last_set.state, 0) + flips) % 2 = 1 AS inside")
+    lines = lines.where(f"inside OR {_IS_FILLED}").selectExpr("*", "NOT if(inside, stays_open, opens) AS ends")
+    lines = earlier(lines, "record_no", F.sum, F.expr("int(ends)")).fillna({"record_no": 0})
+    closes = is_whole_record(f"if(inside, {continued}, value)")
+    lines = materialize(lines.selectExpr("value", "path", "split", "tick", "record_no", f"{closes} AS closes"))
+
+    # An unclosed quote is reported before the rest of its file is gathered into one record.
+    records = lines.groupBy("path", "record_no")
+    unclosed = records.agg(F.bool_or("closes").alias("closed")).where("NOT closed")
+    _fail_at_first(unclosed.withColumn("fault", F.lit("a quoted cell is not closed at the end of a cell")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "tick", "value")))["value"], "\n")
+    return records.agg(text.alias("value")).selectExpr("value", "path", "0L AS split", "record_no AS tick")
+
+
+def _cells(records: DataFrame, header: tuple[str, ...], columns: Mapping[str, str]) -> DataFrame:
+    def cell(name: str) -> Column:
+        value = unquoted(f"get(cells, {header.index(name)})") if name in header else "string(NULL)"
+        return F.expr(f"nullif({value}, '')")
+
+    split = parsed(parsed(records, "path", "split", "tick", record=_WITHOUT_CR), "*", cells=cells("record"))
+    fault = f"if(size(cells) = {len(header)}, NULL, size(cells) || ' cells under a header of {len(header)}')"
+    values = (cell(name).alias(column) for name, column in columns.items())
+    return split.select("path", "split", "tick", F.expr(fault).alias("fault"), *values)
+
+
 def _numbered(records: DataFrame) -> DataFrame:
-    """Number the records without sorting them: only the splits, one row each, are put in order."""
-    earlier_splits = Window.orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
-    records_before = F.coalesce(F.sum("records").over(earlier_splits), F.lit(0))
-    shifts = (
-        records.groupBy("path", "split")
-        .agg(F.count("*").alias("records"), F.min("tick").alias("first_tick"))
-        .select("path", "split", (records_before + 1 - F.col("first_tick")).alias("shift"))
-    )
-    return records.join(shifts, ["path", "split"]).withColumn("line_no", F.col("tick") + F.col("shift"))
+    """Add ``record_no`` within a part, 0 for its header, and ``line_no``. Only the splits, a row each, are sorted."""
+    splits = records.groupBy("path", "split").agg(F.count("*").alias("records"), F.min("tick").alias("first_tick"))
+
+    def shift(within: Window) -> Column:
+        return F.sum("records").over(within.orderBy("path", "split")) - F.col("records") - F.col("first_tick")
+
+    earlier_headers = F.dense_rank().over(Window.orderBy("path")) - 1
+    shifts = {"in_part": shift(Window.partitionBy("path")), "in_all": shift(Window.partitionBy()) - earlier_headers}
+    placed = records.join(splits.withColumns(shifts), ["path", "split"])
+    return placed.selectExpr("*", "tick + in_part AS record_no", "tick + in_all AS line_no")
+
+
+def _fail_at_first(faulty: DataFrame) -> None:
+    if first := faulty.select("path", "record_no", "fault").orderBy("path", "record_no").first():
+        raise FeedError(f"{unquote(first.path)}, record {first.record_no}: {first.fault}")

@@ -29,11 +29,11 @@ class FeedFile:
     def schema(self) -> str:
         return "line_no bigint, " + text_schema(self.columns)
 
-    def check_header(self, names: Sequence[str]) -> None:
-        """Raise ``FeedError`` unless every name is known and unique and none that is required is absent."""
+    def check_header(self, names: Sequence[str], strict: bool) -> None:
+        """Raise ``FeedError`` if a required name is absent, a name repeats or, if ``strict``, one is unknown."""
         problems = {
             "missing": [name for name in self.required if name not in names],
-            "unknown": [name for name in names if name not in self.columns],
+            "unknown": [name for name in names if strict and name not in self.columns],
             "repeated": sorted({name for name in names if names.count(name) > 1}),
         }
         if found := [f"{kind} column {', '.join(columns)}" for kind, columns in problems.items() if columns]:
@@ -41,7 +41,7 @@ class FeedFile:
 
 
 def text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in names)
+    return ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
 
 
 def _feed_file(name: str, columns: str, required: str, key: str) -> FeedFile:

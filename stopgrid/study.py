@@ -14,7 +14,13 @@ from stopgrid.sources.feed import Feed
 from stopgrid.sources.schemas import CALENDAR_DATES, STOP_TIMES, STOPS, TRIPS
 from stopgrid.sources.scratch import materialize
 
-STUDY_FILES = (STOP_TIMES, TRIPS, CALENDAR_DATES, STOPS)
+# All that the study reads of a feed.
+STUDY_COLUMNS = {
+    STOP_TIMES: ("trip_id", "departure_time", "stop_id", "pickup_type"),
+    TRIPS: ("route_id", "service_id", "trip_id"),
+    CALENDAR_DATES: CALENDAR_DATES.columns,
+    STOPS: ("stop_id", "stop_name", "stop_lat", "stop_lon", "parent_station"),
+}
 
 
 class StudyTables:
@@ -27,11 +33,11 @@ class StudyTables:
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, study: Study = DEFAULT_STUDY, shared: bool = False) -> StudyTables:
-        return cls(Feed(spark, source), study, shared)
+        return cls(Feed(spark, source, only=STUDY_COLUMNS), study, shared)
 
     def prepare(self) -> None:
         """Check the feed and store the shared tables, so that several threads can go on from them."""
-        self.feed.require(*STUDY_FILES)
+        self.feed.require(*STUDY_COLUMNS)
         together(self.by_service.sparkSession, [lambda: self.series, lambda: self.levels])
 
     def _share(self, rows: DataFrame) -> DataFrame:

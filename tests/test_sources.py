@@ -12,6 +12,7 @@ import pytest
 
 from stopgrid.errors import FeedError, NotPublished, StopgridError
 from stopgrid.functions.text import BYTE_ORDER_MARK, PADDING
+from stopgrid.operators.profiling import profile_lines
 from stopgrid.sources import deliveries, scratch, weather
 from stopgrid.sources.feed import Feed
 from stopgrid.sources.schemas import CALENDAR_DATES, STOPS
@@ -71,9 +72,54 @@ def test_a_feed_file_that_does_not_fit_its_schema_is_refused(spark, tmp_path, co
     if content is not None:
         (tmp_path / "calendar_dates.txt").write_text(content)
     with pytest.raises(FeedError, match=message):
+        Feed(spark, str(tmp_path)).require(CALENDAR_DATES, strict=True)
+
+
+@pytest.mark.parametrize(
+    ("fourth", "later", "message"),
+    [
+        ('s,"Gare,1', "s,d,1", "record 4: a quoted cell is not closed"),
+        ('s,"Gare,1', 's,"d",1', "record 4: a quoted cell is not closed"),
+        ('s,"Gare" nord,1', "s,d,1", "record 4: a quoted cell is not closed"),
+        ("s,Gare,nord,1", "s,d,1", "record 4: 4 cells under a header of 3"),
+        ("s,Gare", "s,d,1", "record 4: 2 cells under a header of 3"),
+        ('s,"two\nlines",1', "s,d", "record 5: 2 cells under a header of 3"),
+    ],
+)
+def test_a_malformed_record_fails_with_its_file_and_number(spark, tmp_path, fourth, later, message):
+    (tmp_path / "calendar_dates.txt").write_text("\n".join([HEADER, "s,d,1", "", "s,d,1", "s,d,1", fourth, *[later] * 99]))
+    with pytest.raises(FeedError, match=f"calendar_dates.txt, {message}"):
         Feed(spark, str(tmp_path)).require(CALENDAR_DATES)
 
 
+def test_a_quote_inside_a_cell_is_text_and_its_file_is_still_split_among_tasks(spark, tmp_path):
+    (tmp_path / "calendar_dates.txt").write_text("\n".join([HEADER, *(f'{each},Quai 5" nord,1' for each in range(999))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        read = Feed(spark, str(tmp_path))[CALENDAR_DATES]
+    assert len(read.inputFiles()) >= 5
+    assert tuples(read) == [(each + 1, str(each), 'Quai 5" nord', "1") for each in range(999)]
+
+
+def test_cells_may_run_across_lines_and_across_splits(spark, tmp_path, small_keys_are_hot):
+    records = awkward_records(400, [*AWKWARD_CELLS, '\n",\n\n"', ",\n" * 900])
+    (tmp_path / "calendar_dates.txt").write_bytes(calendar_csv(records).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        read = tuples(Feed(spark, str(tmp_path))[CALENDAR_DATES])
+    assert read == [(number, *(cell or None for cell in record)) for number, record in enumerate(records, start=1)]
+
+
+def test_unknown_columns_are_ignored_but_profiled_and_only_wanted_columns_are_copied(spark, tmp_path):
+    (tmp_path / "stops.txt").write_text("stop_id,quay.`no`,stop_name,stop_lat,stop_lon\n7, ,Gare,47,-1\n")
+    feed = Feed(spark, str(tmp_path), only={STOPS: ["stop_id"]}).require(STOPS)
+    assert tuples(feed[STOPS]) == [(1, "7")]
+    assert "stop_name" not in spark.read.parquet(*feed[STOPS].inputFiles()).columns
+    assert pairs(profile_lines("stops", *feed.as_published(STOPS)), "metric", "value") == {
+        "rows": "1",
+        "columns": "stop_id,quay.`no`,stop_name,stop_lat,stop_lon",
+        "blank:quay.`no`": "1",
+    }
+
+
 def test_delivered_values_do_not_depend_on_column_order_quoting_or_line_ends(spark):
     records = awkward_records(100)
     contents = [
