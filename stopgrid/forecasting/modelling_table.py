@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stopgrid.forecasting.timeline import TEST, TRAIN, TRAIN_SHARE, Timeline
 from stopgrid.functions.measures import translated
+from stopgrid.functions.timetable import COORDINATE_STATUSES, PERIOD_NAMES
 from stopgrid.sources.scratch import materialize
 
 KEY = ("service_date", "stop_id", "time_period")
@@ -16,6 +17,8 @@ TARGET = "planned_departures"
 
 # All of these are known in advance. Route counts and departure times would give the target away.
 FEATURES = ("stop_lat", "stop_lon", "coordinate_status", "time_period", "day_of_week", "month")
+COORDINATES = ("stop_lat", "stop_lon")
+CATEGORIES = {"time_period": PERIOD_NAMES, "coordinate_status": list(COORDINATE_STATUSES)}
 
 SEED = 42
 TRAIN_SAMPLE_ROWS = 10_000

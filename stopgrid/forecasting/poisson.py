@@ -7,16 +7,20 @@ on the Poisson loss does, and its leaves hold total actual over total expected,
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopgrid.concurrency import together
+from stopgrid.forecasting.boosting import laid_out
 from stopgrid.forecasting.modelling_table import SEED
 from stopgrid.forecasting.profiles import FEATURES, feature_rows, rolling_training_set
-from stopgrid.forecasting.trees import laid_out
 from stopgrid.operators.grid import GRID_KEY
 from stopgrid.operators.keyed import lookup, spread
 from stopgrid.settings import Study
@@ -32,34 +36,40 @@ LARGEST_FACTOR = 20.0
 
 @dataclass(frozen=True)
 class PoissonBooster:
-    """Adds trees until one of them removes less than ``min_gain`` of the remaining deviance."""
+    """Takes the number of trees that does best on the last ``validation_days`` of the training dates.
+
+    The search ends once ``patience`` further trees have brought no improvement there.
+    """
 
     max_trees: int = 300
     max_depth: int = 5
     learning_rate: float = 0.8
-    min_gain: float = 0.05
+    validation_days: int = 7
+    patience: int = 2
 
     def fit(self, rows: DataFrame) -> list[DecisionTreeRegressionModel]:
         """Learn ``departures`` from ``FEATURES``.
 
-        The loss depends on rows with equal features only through their number and their total, so the
-        rows are read once and the trees are grown on these merged cells.
+        The loss depends on rows with equal features only through their number and their total, so the trees
+        are grown on these merged cells. Two models grow side by side: a trial one, which does not learn from
+        the validation days and is scored on them, and the final one, which learns from every row.
         """
-        merged = rows.groupBy(*FEATURES).agg(F.count("*").alias("rows"), F.avg("departures").alias("actual"))
-        cells = checkpoint(_start(laid_out(merged, FEATURES)).select("features", "rows", "actual", "prediction"))
-        learner = DecisionTreeRegressor(weightCol="weight", predictionCol="factor", maxDepth=self.max_depth, seed=SEED)
-        expected = F.col("prediction")
-        shortfall = {"label": F.col("actual") / expected, "weight": F.col("rows") * expected}
+        last_day = rows.agg(F.max("service_date")).first()[0]
+        if last_day is None:
+            return []
+        validates = (F.col("service_date") > last_day - timedelta(days=self.validation_days)).alias("validates")
+        merged = rows.groupBy(*FEATURES, validates).agg(F.count("*").alias("rows"), F.avg("departures").alias("actual"))
+        trial = final = checkpoint(_start(laid_out(merged, [*FEATURES, "validates"])).drop(*FEATURES))
 
         trees: list[DecisionTreeRegressionModel] = []
-        deviance = _deviance(cells)
-        while deviance and len(trees) < self.max_trees:
-            trees.append(learner.fit(cells.withColumns(shortfall)))
-            cells = checkpoint(self._apply(trees[-1], cells))
-            before, deviance = deviance, _deviance(cells)
-            if deviance > before * (1 - self.min_gain):
-                break
-        return trees
+        best_count, best_deviance = 0, math.inf
+        while len(trees) < min(self.max_trees, best_count + self.patience):
+            rounds = partial(self._boost, trial, ~F.col("validates")), partial(self._boost, final, F.lit(True))
+            (_, trial), (tree, final) = together(rows.sparkSession, rounds)
+            trees.append(tree)
+            if (deviance := _deviance(trial.where("validates"))) < best_deviance:
+                best_count, best_deviance = len(trees), deviance
+        return trees[:best_count]
 
     def predict(self, trees: list[DecisionTreeRegressionModel], rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the expected count. The trees see each combination of features once."""
@@ -70,6 +80,14 @@ class PoissonBooster:
         predicted = materialize(cells.select(cell, "prediction"))
         return lookup(rows.select("*", cell), predicted, "cell", "left").drop("cell")
 
+    def _boost(self, cells: DataFrame, learns: Column) -> tuple[DecisionTreeRegressionModel, DataFrame]:
+        """One more tree, and all cells with its factors applied."""
+        learner = DecisionTreeRegressor(weightCol="weight", predictionCol="factor", maxDepth=self.max_depth, seed=SEED)
+        expected = F.col("prediction")
+        shortfall = {"label": F.col("actual") / expected, "weight": F.col("rows") * expected}
+        tree = learner.fit(cells.where(learns).withColumns(shortfall))
+        return tree, checkpoint(self._apply(tree, cells))
+
     def _apply(self, tree: DecisionTreeRegressionModel, rows: DataFrame) -> DataFrame:
         factor = F.least(F.greatest("factor", F.lit(1 / LARGEST_FACTOR)), F.lit(LARGEST_FACTOR))
         scaled = F.col("prediction") * factor**self.learning_rate

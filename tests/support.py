@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stopgrid.forecasting.trees import BoostedTrees, RandomForest
+from stopgrid.forecasting.boosting import BoostedTrees
+from stopgrid.forecasting.forest import RandomForest
 from stopgrid.sources.schemas import RECEIVED_FILE_SCHEMA, FeedFile
 
-SMALL_LEARNERS = (RandomForest(sizes=(4, 6)), BoostedTrees(sizes=(2, 12)))
+SMALL_LEARNERS = (RandomForest(sizes=(4, 6), district_places=8), BoostedTrees(sizes=(2, 12), pilot_trees=2))
 
 
 def sample_feed(scale: str) -> str:

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date, timedelta
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from stopgrid.forecasting import comparison, historical, timeline
 from stopgrid.forecasting.calendar_baselines import BASELINES
 from stopgrid.forecasting.modelling_table import FEATURES, KEY, TARGET, ModellingTable, sample_by_date
 from stopgrid.forecasting.poisson import poisson_forecast
-from stopgrid.forecasting.trees import tune
+from stopgrid.forecasting.subtree import grow_and_predict
+from stopgrid.forecasting.tuning import tune
 from stopgrid.functions.timetable import PERIOD_NAMES
 from stopgrid.operators.grid import GRID_KEY
 from stopgrid.plans import forecast, forecast_sql, holdout, holdout_sql
@@ -119,6 +121,14 @@ def test_trees_never_see_the_test_targets(spark, tuned):
         assert predictions[0] == pytest.approx(predictions[1])
 
 
+def test_a_subtree_splits_categories_as_sets_and_grows_until_its_leaves_are_pure():
+    category, number = np.array([0, 1, 2, 3, 0, 1]), np.array([0, 0, 0, 0, 1, 1])
+    codes, labels, weights = np.array([category, number]), np.array([1, 9, 1, 9, 4, 77]), np.array([1, 1, 1, 1, 1, 0])
+    assert grow_and_predict(codes, [True, False], labels, weights, 0).tolist() == [4.8] * 6
+    assert grow_and_predict(codes, [True, False], labels, weights, 1).tolist() == [2, 9, 2, 9, 2, 9]
+    assert grow_and_predict(codes, [True, False], labels, weights, 18).tolist() == [1, 9, 1, 9, 4, 9]
+
+
 def series_with_halved_bridge_days(spark, test_factor: int = 1):
     def departures(level: int, day) -> int:
         share = 2 if day.is_bridge else {"ouvre": 4, "samedi": 2, "dimanche_ferie": 1}[day.day_type]
