@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stopgrid.llm.batches import map_batches, pack, run_bounds, ship_library, sliced, unpack
+from stopgrid.llm.batches import map_batches, pack, run_bounds, sliced, unpack
 from stopgrid.llm.words import scale_to
+from stopgrid.shipping import ship_library
 from stopgrid.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.stopgrid.broadcastBytes"
