@@ -63,7 +63,7 @@ class ToxicityClassifier:
 
 
 def fit_scaled(
-    features: np.ndarray, bounds: np.ndarray, ratios: np.ndarray, labels: np.ndarray, penalty: float = 10.0
+    features: np.ndarray, bounds: np.ndarray, ratios: np.ndarray, labels: np.ndarray, penalty: float = 1.0
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression in which each feature that a row has takes its ratio as value."""
     weights, bias, lengths = np.zeros(len(ratios)), np.zeros(1), np.diff(bounds)
