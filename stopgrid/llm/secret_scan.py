@@ -45,10 +45,10 @@ KNOWN_FORMATS = (
 
 # Parts of names that make their value sensitive, and the schemes of an authorization header.
 _SENSITIVE = "auth|cookie|credential|key|pass|private|pwd|salt|secret|session|signature|token"
-_SCHEMES = "basic|bearer"
+_SCHEME = r"\b(?:basic|bearer) +"
 _AFTER_NAME = rf"""(?:{_SENSITIVE})[\w.-]{{0,40}}["'\]]{{0,2}}(?:[ \t]*(?::=|=>|[:=])[ \t]*["']?|[(,]? ?["'])"""
 _IN_ADDRESS = r"://[\w.%-]{1,64}:"
-CANDIDATE = Format("novel", rf"(?i:{_AFTER_NAME}|\b(?:{_SCHEMES}) +|{_IN_ADDRESS}){_VALUE}", 16)
+CANDIDATE = Format("novel", rf"(?i:{_AFTER_NAME}(?:{_SCHEME})?|{_SCHEME}|{_IN_ADDRESS}){_VALUE}", 16)
 
 # Words that names and placeholders in code are commonly made of.
 COMMON_IDENTIFIERS = """
@@ -62,13 +62,14 @@ COMMON_IDENTIFIERS = """
     timeout token update user username validate value variable version your
 """.split()
 
+MIN_NOVELTY = 0.88
 CONTEXT_CHARS = 512
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _NAME_PART = r"[A-Z]?[a-z]{3,23}|[A-Z]{4,24}"
 _SEPARATORS = b"_.-/"
 
 
-def scan_for_secrets(docs: DataFrame, min_novelty: float = 0.75, dictionary_words: int = 4096) -> DataFrame:
+def scan_for_secrets(docs: DataFrame, min_novelty: float = MIN_NOVELTY, dictionary_words: int = 4096) -> DataFrame:
     """Each row's ``doc_id``, ``text`` and ``spans``: the ``kind``, ``start`` and ``end`` of its secrets.
 
     Positions count code points from 0, the end excluded. Spans are ordered by start, then by kind as in
@@ -111,7 +112,11 @@ class NoveltyMeter:
 
     def __init__(self, identifiers: Sequence[str]) -> None:
         dictionary = zstandard.ZstdCompressionDict(" ".join(identifiers).encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+        # Unlike the optimal parser, the lazy one takes every short match, which is what tells names apart.
+        parameters = zstandard.ZstdCompressionParameters.from_level(
+            19, source_size=2 * CONTEXT_CHARS, dict_size=len(dictionary), strategy=zstandard.STRATEGY_LAZY2, min_match=4
+        )
+        self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
     def novelty(self, value: str, context: str) -> float:
         """The bytes that ``value`` adds to its compressed context, as a share of those that it adds backwards.
@@ -120,10 +125,14 @@ class NoveltyMeter:
         alphabet. Case and separators are dropped, since they differ between spellings of the same name.
         """
         known, new = _folded(context), _folded(value)
-        alone, forwards, backwards = (len(self._compressor.compress(known + each)) for each in (b"", new, new[::-1]))
+        alone, forwards, backwards = (self._size(known + each) for each in (b"", new, new[::-1]))
         # A value that is cheap in both directions, like a row of x, is measured against four bits a character.
         return (forwards - alone) / max(backwards - alone, len(value) / 2)
 
+    def _size(self, content: bytes) -> int:
+        # Without a tail that surely shrinks, short content would be stored as it is. Its length fixes the header's.
+        return len(self._compressor.compress(content + bytes(256)))
+
 
 def _folded(text: str) -> bytes:
     return text.encode().lower().translate(None, _SEPARATORS)
