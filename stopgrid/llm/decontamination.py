@@ -83,8 +83,8 @@ class ContainmentSearch:
         docs = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
         index = materialize(self._index(items))
         candidates = materialize(self._candidates(docs, index).join(index.drop("sketch"), "item"))
-        weight = candidates.agg(F.sum(F.size("shingles"))).first()[0] or 0
-        pairs = docs.join(broadcast_if_small(candidates, rows=weight // 4), "text_hash")
+        shingle_count = candidates.agg(F.sum(F.size("shingles"))).first()[0] or 0
+        pairs = docs.join(broadcast_if_small(candidates, rows=shingle_count), "text_hash")
 
         held = let(_words(), lambda words: windows(words, self.width, spaced))
         shared = F.size(F.array_intersect(held, "shingles")).cast("long")
