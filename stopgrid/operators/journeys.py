@@ -1,8 +1,8 @@
 """What can be reached from one stop on one date, with any number of changes.
 
-Both searches keep the best cost found for each stop and, in each pass, go one ride and one transfer
-further from the stops that have just improved. A ride is a running minimum along a trip's calls, so pairs
-of calls are never formed. A search ends when no stop improves.
+Both searches keep the best cost found for each stop. A pass takes one ride from the stops that have just
+improved, and then follows transfers as far as they lead, without looking at the calls again. A ride is a
+running minimum along a trip's calls, so pairs of calls are never formed. A search ends when no stop improves.
 """
 
 from __future__ import annotations
@@ -77,33 +77,35 @@ def _search(network: DayNetwork, origin: str, start: int, *, board: Column, alig
     a transfer.
     """
     hot = has_hot_key(network.calls, "trip_id")
-    stays = network.stop.selectExpr("stop_id", "stop_id AS to_stop_id", "0 AS walk_seconds")
-    stays_and_walks = stays.unionByName(network.walks)
-    best = network.stop.where(F.col("stop_id") == origin).select(
-        "stop_id", F.lit(start).cast("bigint").alias("cost"), F.lit(True).alias("improved")
-    )
 
     def ride_from(frontier: DataFrame) -> DataFrame:
-        boards = F.when(F.col("can_board"), board)
-        calls = lookup(network.calls, frontier, "stop_id", "left")
-        boarded = calls.where("cost IS NOT NULL").where(boards.isNotNull()).select("trip_id").distinct()
-        calls = lookup(calls, boarded, "trip_id", "left_semi")
-        calls = with_preceding(calls, "aboard", F.min, boards, keys=["trip_id"], order=["stop_sequence"], hot=hot)
-        return calls.where("can_alight").select("stop_id", alight.alias("cost")).where("cost IS NOT NULL")
-
-    def stay_or_walk(reached: DataFrame) -> DataFrame:
-        lowest = reached.groupBy("stop_id").agg(F.min("cost").alias("cost"))
-        moves = lookup(stays_and_walks, lowest, "stop_id")
+        boarded = lookup(network.calls.where("can_board"), frontier, "stop_id").withColumn("boards", board)
+        boarded = boarded.where("boards IS NOT NULL").select("trip_id", "stop_sequence", "boards")
+        later = lookup(network.calls.where("can_alight"), boarded.select("trip_id").distinct(), "trip_id", "left_semi")
+        # At one call, alighting comes before boarding.
+        order = ["stop_sequence", F.col("boards").isNotNull()]
+        calls = union_all([later, boarded])
+        calls = with_preceding(calls, "aboard", F.min, F.col("boards"), keys=["trip_id"], order=order, hot=hot)
+        return calls.where("can_alight").select("stop_id", alight.alias("offer")).where("offer IS NOT NULL")
+
+    def walk_from(frontier: DataFrame) -> DataFrame:
+        moves = lookup(network.walks, frontier, "stop_id")
         return moves.select(F.col("to_stop_id").alias("stop_id"), walk.alias("offer"))
 
+    offers = network.stop.where(F.col("stop_id") == origin).withColumn("offer", F.lit(start).cast("bigint"))
+    best = offers.toDF("stop_id", "cost").limit(0)
     while True:
-        best = materialize(best)
-        frontier = best.where("improved").drop("improved")
-        if frontier.isEmpty():
-            return best.drop("improved")
-        best = (
-            union_all([best, stay_or_walk(frontier.unionByName(ride_from(frontier)))])
-            .groupBy("stop_id")
-            .agg(F.min("cost").alias("known"), F.min("offer").alias("offer"))
-            .selectExpr("stop_id", "least(known, offer) AS cost", "known IS NULL OR offer < known AS improved")
-        )
+        reached = _improved(best.limit(0), offers, best)
+        if reached.isEmpty():
+            return best
+        while not (fresh := reached.where("fresh")).isEmpty():
+            reached = _improved(reached, walk_from(fresh), best)
+        best = materialize(union_all([best, reached]).groupBy("stop_id").agg(F.min("cost").alias("cost")))
+        offers = ride_from(reached)
+
+
+def _improved(reached: DataFrame, offers: DataFrame, best: DataFrame) -> DataFrame:
+    """The stops ``reached`` in this pass, with the offers that beat both them and ``best``; those are ``fresh``."""
+    lowest = union_all([reached, offers]).groupBy("stop_id").agg(F.min("cost").alias("known"), F.min("offer").alias("offer"))
+    better = lowest.join(best, "stop_id", "left").where("cost IS NULL OR least(known, offer) < cost")
+    return materialize(better.selectExpr("stop_id", "least(known, offer) AS cost", "known IS NULL OR offer < known AS fresh"))

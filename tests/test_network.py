@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from datetime import date
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -91,6 +92,17 @@ def test_earliest_arrivals(network, either_plan):
     assert pairs(journeys.earliest_arrivals(network, ORIGIN, 300), "stop_id", "arrival_seconds") == expected
 
 
+def test_a_long_chain_of_transfers_takes_one_pass_over_the_calls(spark, network, monkeypatch):
+    chain = [f"w{number}" for number in range(31)]
+    walks = frame(spark, "stop_id string, to_stop_id string, walk_seconds int", [(*pair, 10) for pair in pairwise(chain)])
+    on_foot = journeys.DayNetwork(frame(spark, "stop_id string", zip(chain)), network.calls, walks)
+    passes = Mock(wraps=journeys.with_preceding)
+    monkeypatch.setattr(journeys, "with_preceding", passes)
+    arrivals = pairs(journeys.earliest_arrivals(on_foot, "w0", 0), "stop_id", "arrival_seconds")
+    assert arrivals == {stop: 10 * number for number, stop in enumerate(chain)}
+    assert passes.call_count == 1
+
+
 def test_nothing_is_reached_from_an_unknown_stop(network):
     assert journeys.earliest_arrivals(network, "nowhere", 0).collect() == []
 
