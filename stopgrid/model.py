@@ -5,9 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stopgrid.concurrency import together
+from stopgrid.functions.text import stripped
 from stopgrid.operators import cleaning, rules, supply
-from stopgrid.operators.keyed import hot_keys
+from stopgrid.operators.keyed import HotKeys, hot_keys, lookup
 from stopgrid.settings import CLEANING_REGION, DateRange, Region
 from stopgrid.sources import schemas, weather
 from stopgrid.sources.feed import Feed
@@ -43,6 +46,13 @@ class FeedModel:
     def _share(self, rows: DataFrame) -> DataFrame:
         return materialize(rows) if self._shared else rows
 
+    def _screened(self, lines: DataFrame) -> DataFrame:
+        parts = together(lines.sparkSession, [lambda: self.trip_index, lambda: self.stop_ids, lambda: self.hot_ids])
+        return cleaning.screen_stop_times(lines, *parts)
+
+    def _calls(self, staged: DataFrame) -> DataFrame:
+        return supply.mark_hubs(rules.STOP_TIME.typed(staged, "loaded_trip.*"), self.hot_ids["stop_id"])
+
     @cached_property
     def clean_stops(self) -> DataFrame:
         return cleaning.clean_stops(self.feed[schemas.STOPS], self.region)
@@ -56,13 +66,12 @@ class FeedModel:
         return cleaning.trip_index(self.trip_lines)
 
     @cached_property
-    def hot_ids(self) -> dict[str, list[str | None]]:
+    def hot_ids(self) -> HotKeys:
         return hot_keys(self.feed[schemas.STOP_TIMES], "trip_id", "stop_id")
 
     @cached_property
     def screened_stop_times(self) -> DataFrame:
-        lines, hot = self.feed[schemas.STOP_TIMES], self.hot_ids["trip_id"]
-        return self._share(cleaning.screen_stop_times(lines, self.trip_index, self.stop_ids, hot))
+        return self._share(self._screened(self.feed[schemas.STOP_TIMES]))
 
     @cached_property
     def agency_lines(self) -> DataFrame:
@@ -108,6 +117,7 @@ class FeedModel:
     def trip_lines(self) -> DataFrame:
         return rules.TRIP.screen(
             self.feed[schemas.TRIPS],
+            hot_keys(self.feed[schemas.TRIPS], "route_id", "service_id", "shape_id"),
             route_id=rules.ROUTE.ids(self.route_lines),
             service_id=self.service,
             shape_id=cleaning.distinct_ids(self.feed[schemas.SHAPES], "shape_id"),
@@ -127,9 +137,7 @@ class FeedModel:
 
     @cached_property
     def stop_time_lines(self) -> DataFrame:
-        """Cleaning has already met each line's trip and stop, so loading needs no join of its own."""
-        accepted = self.screened_stop_times.where("reject_reason IS NULL")
-        return rules.STOP_TIME.screen(accepted.selectExpr("*", "loaded_trip IS NOT NULL AS trip_id_known"))
+        return _staged(self.screened_stop_times)
 
     @cached_property
     def stop_time(self) -> DataFrame:
@@ -138,7 +146,12 @@ class FeedModel:
     @cached_property
     def calls(self) -> DataFrame:
         """``stop_time`` as the supply operators take it."""
-        return supply.mark_hubs(rules.STOP_TIME.typed(self.stop_time_lines, "loaded_trip.*"), self.hot_ids["stop_id"])
+        return self._calls(self.stop_time_lines)
+
+    def calls_of(self, trip_ids: DataFrame) -> DataFrame:
+        """The ``calls`` of some trips. A trip is cleaned on its own, so the lines of all others are left out first."""
+        lines = self.feed[schemas.STOP_TIMES].withColumn("trip", F.expr(stripped("trip_id")))
+        return self._calls(_staged(self._screened(lookup(lines, trip_ids.toDF("trip"), "trip", "left_semi"))))
 
     @cached_property
     def weather_lines(self) -> DataFrame:
@@ -172,3 +185,9 @@ class FeedModel:
         """The departures of ``stop_period_supply`` with the whole ``stop`` row, on all dates or on the given ones."""
         calendar = self.service_date.where(dates.holds("service_date")) if dates else self.service_date
         return supply.stop_period_departures(self.calls, calendar, self.stop)
+
+
+def _staged(screened: DataFrame) -> DataFrame:
+    """Cleaning has already met each line's trip and stop, so loading needs no join of its own."""
+    accepted = screened.where("reject_reason IS NULL")
+    return rules.STOP_TIME.screen(accepted.selectExpr("*", "loaded_trip IS NOT NULL AS trip_id_known"))

@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.operators.keyed import leading_rows, lookup
+from stopgrid.operators.keyed import hot_key_rows, leading_rows, lookup, with_position
 from stopgrid.operators.service_days import running_days
 from stopgrid.operators.supply import stop_day_supply
 
@@ -31,9 +31,11 @@ class Page:
             raise ValueError(f"offset must not be negative, as {self.offset} is")
 
     def of(self, rows: DataFrame, *order: str) -> DataFrame:
-        """The page's rows, each with its ``position`` from 1 among all rows."""
-        leading = leading_rows(rows, order, self.offset + self.limit)
-        return leading.where(F.col("position") > self.offset).withColumn("position", F.col("position").cast("bigint"))
+        """The page's rows, each with its ``position`` from 1 among all rows. A deep page is numbered by many tasks."""
+        last = self.offset + self.limit
+        numbered = with_position(rows, order) if self.offset > hot_key_rows(rows) else leading_rows(rows, order, last)
+        position = F.col("position").cast("bigint")
+        return numbered.where(position.between(self.offset + 1, last)).select(position, *rows.columns)
 
 
 FIRST_PAGE = Page()
@@ -89,12 +91,12 @@ def stop_days(
     if stop_id is not None:
         calls, stop = calls.where(F.col("stop_id") == stop_id), get_stop(stop, stop_id)
     if day is not None:
-        service_date = service_date.where(F.col("service_date") == _as_date(day))
+        service_date = service_date.where(F.col("service_date") == as_date(day))
         calls = lookup(calls, running_days(service_date), "service_id", "left_semi")
     return page.of(stop_day_supply(calls, service_date, stop), "service_date", "stop_id")
 
 
-def _as_date(day: date | str) -> date:
+def as_date(day: date | str) -> date:
     if isinstance(day, date):
         return day
     if not re.fullmatch("[0-9]{8}", day):

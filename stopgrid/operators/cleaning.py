@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import integer, number, only_if, seconds, strip_columns, stripped
 from stopgrid.functions.timetable import INVALID_COORDINATE, OUTSIDE_REGION, WITHIN_REGION
-from stopgrid.operators.keyed import KEY_HASH, earlier_rows, hot_key_rows, is_among, mark_known, with_key_hash
+from stopgrid.operators.keyed import KEY_HASH, HotKeys, earlier_rows, is_among, mark_known, range_number, with_key_hash
 from stopgrid.operators.supply import TRIP_COLUMNS
 from stopgrid.settings import CLEANING_REGION, Region
 
@@ -74,22 +72,22 @@ def trip_index(trip_lines: DataFrame) -> DataFrame:
     )
 
 
-def screen_stop_times(
-    stop_times: DataFrame, trips: DataFrame, stop_ids: DataFrame, hot_trips: Sequence[str | None]
-) -> DataFrame:
+def screen_stop_times(stop_times: DataFrame, trips: DataFrame, stop_ids: DataFrame, hot: HotKeys) -> DataFrame:
     """Give every stop time its parsed values and, if it is refused, a ``reject_reason`` and its ``raw`` values.
 
     ``trips`` is the ``trip_index``, whose columns are carried along. A trip's lines continue from its
-    ``last_sequence``, if that is not null. ``hot_trips`` are the trip ids that ``hot_keys`` finds in the lines.
+    ``last_sequence``, if that is not null. ``hot`` has the lines' hot trip ids and stop ids.
 
     A line must pass its trip's last accepted sequence. That needs no line-by-line state: a line that is
     refused for its sequence never raises the maximum, so the last accepted sequence is simply the highest
     one among the earlier lines that pass the other checks.
     """
-    lines = with_key_hash(mark_known(_parsed(stop_times), "stop_id", stop_ids), "trip_id")
+    lines = with_key_hash(mark_known(_parsed(stop_times), "stop_id", stop_ids, hot["stop_id"]), "trip_id")
     lines = lines.withColumn("fault", _fault_of_line())
-    if hot_trips:
-        lines, trips = _cut_into_pieces(lines, trips, hot_trips)
+    if hot["trip_id"]:
+        is_hot = is_among("trip_id", hot["trip_id"])
+        piece = range_number(strip_columns(stop_times, "trip_id").where(is_hot), "line_no")
+        lines, trips = _cut_into_pieces(lines, trips, is_hot, piece)
 
     # The window, the join and the index all share one shuffle and one sort.
     trip = [KEY_HASH, "trip_id"]
@@ -152,10 +150,9 @@ def _parsed(stop_times: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_pieces(lines: DataFrame, trips: DataFrame, hot: Sequence[str | None]) -> tuple[DataFrame, DataFrame]:
-    """Make each range of a hot trip's line numbers a trip of its own, which continues from the earlier ones."""
-    is_hot = is_among("trip_id", hot)
-    salt = F.when(is_hot, F.expr(f"line_no div {hot_key_rows(lines)}")).otherwise(0)
+def _cut_into_pieces(lines: DataFrame, trips: DataFrame, is_hot: Column, piece: Column) -> tuple[DataFrame, DataFrame]:
+    """Make each ``piece`` of a hot trip's lines a trip of its own, which continues from the earlier ones."""
+    salt = F.when(is_hot, piece).otherwise(0)
     ranges = lines.where(is_hot).groupBy("trip_id", salt.alias("salt"))
     highest = ranges.agg(F.expr(f"{_HIGHEST_SOUND_SEQUENCE} AS own"))
     pieces = highest.select("trip_id", "salt", F.max("own").over(earlier_rows(["trip_id"], ["salt"])).alias("before"))

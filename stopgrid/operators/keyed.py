@@ -18,6 +18,8 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 100
 
 KEY_HASH = "_key_hash"
 
+HotKeys = dict[str, list[str | None]]
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
@@ -46,13 +48,34 @@ def with_key_hash(rows: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({key}) AS {KEY_HASH}")
 
 
-def mark_known(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+def mark_known(rows: DataFrame, key: str, ids: DataFrame, hot: Sequence[str | None] | None = None) -> DataFrame:
     """Add ``<key>_known``, which is null unless the key is among the distinct ``ids``.
 
-    For those it is true, or the value of the flag that ``ids`` may have as a second column.
+    For those it is true, or the value of the flag that ``ids`` may have as a second column. If the ``hot`` keys
+    are known, their rows are dealt over all tasks by ``line_no``. If there are none, the join can reuse the
+    shuffle that made the ids distinct.
     """
-    flagged = ids if len(ids.columns) == 2 else ids.selectExpr("*", "true")
-    return lookup(rows, flagged.toDF(key, f"{key}_known"), key, "left")
+    flagged = (ids if len(ids.columns) == 2 else ids.selectExpr("*", "true")).toDF(key, f"{key}_known")
+    if hot is None:
+        return lookup(rows, flagged, key, "left")
+    if not hot:
+        return rows.join(flagged, key, "left")
+    lanes = F.when(is_among(key, hot), _shuffle_partitions(rows)).otherwise(1)
+    copies = flagged.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return rows.withColumn("_lane", F.pmod(F.hash("line_no"), lanes)).join(copies, [key, "_lane"], "left").drop("_lane")
+
+
+def range_number(rows: DataFrame, column: str) -> Column:
+    """The number of the range that a value falls in, of as many equally filled ones as a shuffle has partitions."""
+    ranges = _shuffle_partitions(rows)
+    shares = [each / ranges for each in range(1, ranges + 1)]
+    ends = F.lit(rows.agg(F.percentile_approx(column, shares, 10 * ranges)).first()[0] or [0])
+    halving = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(ends, passed + step - 1) < F.col(column), step).otherwise(0)
+
+    return F.aggregate(halving, F.lit(0), bisect)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -64,7 +87,7 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str | None]]:
+def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """For each text column, the stripped values with more rows than a task should hold.
 
     The estimate comes from a thin sample and only ever chooses between exact plans. A hot value has more
@@ -78,7 +101,7 @@ def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str | None]]:
     sizes = sample.groupBy("place", "value").count()
     largest = sizes.orderBy(F.desc("count"), "place").limit(partitions * len(columns) + 1).collect()
 
-    hot: dict[str, list[str | None]] = {name: [] for name in columns}
+    hot: HotKeys = {name: [] for name in columns}
     for place, value, count in largest[1:]:
         if count > max(hot_rows * fraction, largest[0]["count"] / partitions):
             hot[columns[place - 1]].append(value)

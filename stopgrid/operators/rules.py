@@ -19,7 +19,7 @@ from stopgrid.functions.text import (
     seconds,
     stripped,
 )
-from stopgrid.operators.keyed import first_per_key, mark_known
+from stopgrid.operators.keyed import HotKeys, first_per_key, mark_known
 
 # From the SQL of a raw column to the SQL of its typed value, which is null where the text is not allowed.
 Domain = Callable[[str], str]
@@ -68,11 +68,11 @@ class Rules:
     def names(self) -> list[str]:
         return [each.name for each in self.fields]
 
-    def screen(self, lines: DataFrame, **parent_ids: DataFrame) -> DataFrame:
+    def screen(self, lines: DataFrame, hot: HotKeys | None = None, **parent_ids: DataFrame) -> DataFrame:
         """Type the fields of lines and add ``reject_reason``: the first broken rule as ``rule:column``, or null.
 
         The struct ``as_given`` keeps the original values. ``parent_ids`` has the ids in which to look up each
-        reference that ``mark_known`` has not been applied to yet.
+        reference that ``mark_known`` has not been applied to yet, and ``hot`` their hot values, if known.
         """
         others = [name for name in lines.columns if name not in (*self.names, "reject_reason")]
         reasons = {f"{rule}:{name}": broken for (name, rule), broken in self._violations().items()}
@@ -83,7 +83,7 @@ class Rules:
             f"{_first_that_holds(reasons)} AS reject_reason",
         )
         for name, ids in parent_ids.items():
-            lines = mark_known(lines, name, ids)
+            lines = mark_known(lines, name, ids, hot and hot[name])
         if unknown := {f"foreign_key:{name}": f"{name}_known IS NOT TRUE" for name in self.foreign_keys}:
             lines = lines.withColumn("reject_reason", F.expr(f"coalesce(reject_reason, {_first_that_holds(unknown)})"))
         return lines

@@ -61,18 +61,23 @@ def per_date(
     ``measures`` maps a column to ``sum``, ``min`` or ``max``. ``distinct`` maps the name of a result to
     the column whose different non-null values it counts, exactly.
 
-    Where the result is larger than the input, ``hot`` names a flag on the rows whose first key is hot. The
-    dates are then expanded in the partition of that key, and the result is never shuffled. Hot keys are
-    broken into single days beforehand, which merge in every task, so they arrive as one row per date.
+    Where the result is larger than the input, ``hot`` names the flag of the rows whose first key is hot; rows
+    without hot keys need not have it. All other rows are shuffled once, by that key, and aggregated and
+    expanded in its partition, so the result is never shuffled. Hot rows merge in every task at each step.
     """
-    parts = with_day_patterns(rows, running)
-    if distinct:
-        parts = _with_presences(parts, [*keys, "block", *([hot] if hot else [])], measures, distinct)
     totals = {**measures, **dict.fromkeys(distinct or (), "sum")}
-    if hot:
-        parts = _single_days_where(hot, parts)
-    merged = parts.groupBy(*keys, "block", "pattern").agg(*_aggregates(totals))
-    return _by_date(spread(merged, keys[0]) if hot else merged, keys, totals)
+
+    def aggregated(parts: DataFrame) -> DataFrame:
+        if distinct:
+            parts = _with_presences(parts, [*keys, "block"], measures, distinct)
+        return _by_date(parts.groupBy(*keys, "block", "pattern").agg(*_aggregates(totals)), keys, totals)
+
+    dated = with_day_patterns(rows, running)
+    if hot is None:
+        return aggregated(dated)
+    if hot not in rows.columns:
+        return aggregated(spread(dated, keys[0]))
+    return aggregated(spread(dated.where(~F.col(hot)), keys[0])).union(aggregated(dated.where(hot)))
 
 
 def daily_total(rows: DataFrame, running: DataFrame, column: str) -> DataFrame:
@@ -102,22 +107,17 @@ def _with_presences(
     dated: DataFrame, group: Sequence[str], measures: Mapping[str, str], distinct: Mapping[str, str]
 ) -> DataFrame:
     """Turn distinct counts into sums: a value adds 1 under the union of the patterns of its rows."""
-    kinds = ("own_pattern", *distinct.values())
-    dated = dated.selectExpr("*", "pattern AS own_pattern")
-    parts = dated.groupingSets([[*group, each] for each in kinds], *group, *kinds)
+    kinds = {"own_pattern": "pattern", **{f"{name}_value": column for name, column in distinct.items()}}
+    # Unlike grouping sets, a generator keeps the partitioning of its rows.
+    one_each = ", ".join(column if kind == own else "NULL" for own in kinds for kind, column in kinds.items())
+    parts = dated.selectExpr("*", f"stack({len(kinds)}, {one_each}) AS ({', '.join(kinds)})").groupBy(*group, *kinds)
     return parts.agg(*_aggregates({"pattern": "bit_or", **measures})).selectExpr(
         *group,
         "pattern",
         *(f"if(own_pattern IS NULL, NULL, {name}) AS {name}" for name in measures),
-        *(f"if({column} IS NULL, 0, 1) AS {name}" for name, column in distinct.items()),
+        *(f"if({name}_value IS NULL, 0, 1) AS {name}" for name in distinct),
     )
 
 
-def _single_days_where(flag: str, rows: DataFrame) -> DataFrame:
-    each_day = ", ".join(f"{1 << day}L" for day in range(BLOCK_DAYS))
-    masked = rows.selectExpr("*", f"explode(if({flag}, array({each_day}), array(-1L))) AS mask")
-    return masked.withColumn("pattern", F.expr("pattern & mask")).where("pattern != 0")
-
-
 def _aggregates(functions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{function}({name}) AS {name}") for name, function in functions.items()]

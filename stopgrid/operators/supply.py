@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgrid.functions.measures import zero_if_null
@@ -28,8 +28,8 @@ STRETCH_SECONDS = 48 * 3600
 
 
 def mark_hubs(calls: DataFrame, hubs: Sequence[str | None]) -> DataFrame:
-    """Add ``at_hub``: whether the call is at one of the stops whose work has to be shared among tasks."""
-    return calls.withColumn("at_hub", is_among("stop_id", hubs))
+    """If any stops' work has to be shared among tasks, add ``at_hub``: whether the call is at one of them."""
+    return calls.withColumn("at_hub", is_among("stop_id", hubs)) if hubs else calls
 
 
 def boardable(calls: DataFrame) -> DataFrame:
@@ -37,37 +37,52 @@ def boardable(calls: DataFrame) -> DataFrame:
 
 
 def stop_day_supply(calls: DataFrame, service_date: DataFrame, stop: DataFrame) -> DataFrame:
-    """Departures, routes, and the first and last departure time of each stop and date."""
-    return _stop_supply(calls, service_date, ["stop_id"], stop.select("stop_id", "stop_name"))
+    return with_stop_names(stop_day_figures(calls, service_date), stop)
 
 
 def stop_period_supply(calls: DataFrame, service_date: DataFrame, stop: DataFrame) -> DataFrame:
-    """``stop_day_supply`` for each period of the day."""
-    calls = calls.withColumn("time_period", period_of_seconds(F.col("departure_seconds")))
-    labels = stop.select("stop_id", "stop_name", "coordinate_status")
-    return _stop_supply(calls, service_date, ["stop_id", "time_period"], labels)
+    return with_stop_names_and_statuses(stop_period_figures(calls, service_date), stop)
+
+
+def route_day_supply(calls: DataFrame, service_date: DataFrame, route: DataFrame) -> DataFrame:
+    return with_route_names(route_day_figures(calls, service_date), route)
+
+
+def stop_day_figures(calls: DataFrame, service_date: DataFrame) -> DataFrame:
+    """Departures, routes, and the first and last departure time of each stop and date."""
+    return _stop_figures(calls, service_date, ["stop_id"])
+
+
+def stop_period_figures(calls: DataFrame, service_date: DataFrame) -> DataFrame:
+    """``stop_day_figures`` for each period of the day."""
+    return _stop_figures(_with_period(calls), service_date, ["stop_id", "time_period"])
+
+
+def route_day_figures(calls: DataFrame, service_date: DataFrame) -> DataFrame:
+    """Departures, trips and served stops of each route and date."""
+    measures, distinct = {"planned_departures": "sum", "trip_count": "sum"}, {"served_stop_count": "stop_id"}
+    return per_date(_route_work(calls), running_days(service_date), ["route_id"], measures, distinct)
+
+
+def with_stop_names(figures: DataFrame, stop: DataFrame) -> DataFrame:
+    return _labelled(figures, stop.select("stop_id", "stop_name"))
+
+
+def with_stop_names_and_statuses(figures: DataFrame, stop: DataFrame) -> DataFrame:
+    return _labelled(figures, stop.select("stop_id", "stop_name", "coordinate_status"))
+
+
+def with_route_names(figures: DataFrame, route: DataFrame) -> DataFrame:
+    return _labelled(figures, route.selectExpr("route_id", "coalesce(route_short_name, route_long_name) AS route_name"))
 
 
 def stop_period_departures(calls: DataFrame, service_date: DataFrame, stop: DataFrame) -> DataFrame:
     """The departures of ``stop_period_supply`` with the columns of ``stop``. Leaving routes out halves the work."""
-    period = period_of_seconds(F.col("departure_seconds")).alias("time_period")
-    slots = boardable(calls).groupBy("service_id", "at_hub", "stop_id", period)
-    by_service = slots.agg(F.count("*").alias("planned_departures"))
     keys, measures = ["stop_id", "time_period"], {"planned_departures": "sum"}
+    by_service = _departures_by(_with_period(calls), ["service_id", *keys])
     return per_date(by_service, running_days(service_date), keys, measures, hot="at_hub").join(stop, "stop_id", "left")
 
 
-def route_day_supply(calls: DataFrame, service_date: DataFrame, route: DataFrame) -> DataFrame:
-    """Departures, trips and served stops of each route and date."""
-    measures = {"planned_departures": "sum", "trip_count": "sum"}
-    supply = per_date(
-        _route_work(calls), running_days(service_date), ["route_id"], measures, {"served_stop_count": "stop_id"}
-    )
-    names = route.select("route_id", F.coalesce("route_short_name", "route_long_name").alias("route_name"))
-    named = supply.join(names, "route_id", "left")
-    return named.select("service_date", "route_id", "route_name", *measures, "served_stop_count")
-
-
 def supply_by_mode(calls: DataFrame, service_date: DataFrame, route: DataFrame, stop: DataFrame) -> DataFrame:
     """Daily supply by operator and mode. A departure is accessible if both its trip and its stop say so."""
     work = lookup(_route_work(calls), route.select("route_id", "agency_id", "route_type"), "route_id")
@@ -175,22 +190,30 @@ def supply_with_weather(observations: DataFrame, calls: DataFrame, service_date:
     return days.fillna({"planned_departures": 0})
 
 
-def _stop_supply(calls: DataFrame, service_date: DataFrame, keys: list[str], labels: DataFrame) -> DataFrame:
-    by_service = (
-        boardable(calls)
-        .groupBy("service_id", "route_id", "at_hub", *keys)
-        .agg(
-            F.count("*").alias("planned_departures"),
-            F.min("departure_seconds").alias("first_departure_seconds"),
-            F.max("departure_seconds").alias("last_departure_seconds"),
-        )
-    )
+def _with_period(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("time_period", period_of_seconds(F.col("departure_seconds")))
+
+
+def _departures_by(calls: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """``at_hub`` is aggregated rather than grouped by, so that hubs and other stops part after this shuffle."""
+    hub = [F.bool_or("at_hub").alias("at_hub")] if "at_hub" in calls.columns else []
+    return boardable(calls).groupBy(*keys).agg(F.count("*").alias("planned_departures"), *more, *hub)
+
+
+def _stop_figures(calls: DataFrame, service_date: DataFrame, keys: list[str]) -> DataFrame:
     span = {"first_departure_seconds": "min", "last_departure_seconds": "max"}
+    ends = (F.expr(f"{function}(departure_seconds) AS {name}") for name, function in span.items())
+    by_service = _departures_by(calls, ["service_id", "route_id", *keys], *ends)
     measures = {"planned_departures": "sum", **span}
     supply = per_date(by_service, running_days(service_date), keys, measures, {"route_count": "route_id"}, hot="at_hub")
-    return supply.join(labels, "stop_id", "left").select(
-        "service_date", *keys, *labels.columns[1:], "planned_departures", "route_count", *span
-    )
+    return supply.select("service_date", *keys, "planned_departures", "route_count", *span)
+
+
+def _labelled(figures: DataFrame, labels: DataFrame) -> DataFrame:
+    """Put the labels, whose first column is their key, between the figures' key and their measures."""
+    key, *names = labels.columns
+    measures = figures.columns.index("planned_departures")
+    return figures.join(labels, key, "left").select(*figures.columns[:measures], *names, *figures.columns[measures:])
 
 
 def _longest_gaps(stretches: DataFrame) -> DataFrame:

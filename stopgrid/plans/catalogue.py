@@ -8,13 +8,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopgrid.functions.text import strip_columns
 from stopgrid.model import FeedModel
 from stopgrid.operators import catalogue, stop_edits
 from stopgrid.operators.catalogue import Page
-from stopgrid.operators.keyed import union_all
+from stopgrid.operators.keyed import lookup, mark_known, union_all
+from stopgrid.operators.service_days import running_days
 from stopgrid.settings import MAIN_INTERCHANGE, TYPICAL_WORKING_DAY
 from stopgrid.sources.feed import Feed
-from stopgrid.sources.scratch import materialize, materialize_all
+from stopgrid.sources.schemas import STOP_TIMES, TRIPS
+from stopgrid.sources.scratch import materialize
 
 # A batch of requests: for each name, the keyword arguments of the operator that answers it.
 Requests = Mapping[str, Mapping[str, Any]]
@@ -33,10 +36,22 @@ STOP_SEARCHES: Requests = {
 
 
 def stop_day_lookup(spark: SparkSession, source: str, requests: Requests = STOP_DAY_REQUESTS) -> DataFrame:
-    """Pages of daily stop supply by date, by stop or by both, named in ``request``."""
+    """Pages of daily stop supply by date, by stop or by both, named in ``request``.
+
+    Only the trips that call at a requested stop, or run on a date that is asked for without a stop, are cleaned.
+    Only their calls that some request needs are stored.
+    """
     model = FeedModel.open(spark, source)
-    calls = model.calls.select("service_id", "route_id", "stop_id", "at_hub", "departure_seconds", "pickup_type")
-    tables = materialize_all(calls, model.service_date, model.stop)
+    stop_ids = [each["stop_id"] for each in requests.values() if each.get("stop_id") is not None]
+    days = [each["day"] for each in requests.values() if each.get("stop_id") is None and each.get("day") is not None]
+    on_days = running_days(model.service_date).where(F.col("service_date").isin(list(map(catalogue.as_date, days))))
+    services = materialize(on_days.select("service_id").distinct())
+
+    running = lookup(strip_columns(model.feed[TRIPS], "trip_id", "service_id"), services, "service_id", "left_semi")
+    calling = strip_columns(model.feed[STOP_TIMES], "trip_id", "stop_id").where(F.col("stop_id").isin(stop_ids))
+    calls = mark_known(model.calls_of(union_all([running, calling]).select("trip_id").distinct()), "service_id", services)
+    calls = materialize(calls.where(F.col("service_id_known") | F.col("stop_id").isin(stop_ids)))
+    tables = calls, model.service_date, model.stop
     return _answers({name: catalogue.stop_days(*tables, **each) for name, each in requests.items()})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +60,10 @@ class BatchTables:
         """The stored batches in order."""
         return [marker.parent for marker in self.folder.glob(f"batch-*/v*/{PUBLISHED}")]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows from all stored batches."""
-        return self.folder.spark.read.parquet(*((batch / name).path for batch in self._some_batches()))
+    def read(self, name: str, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """A table's rows from the given batches, or from all stored ones."""
+        batches = self._some_batches() if batch_ids is None else [self._batch(each).latest() for each in batch_ids]
+        return self.folder.spark.read.parquet(*((batch / name).path for batch in batches))
 
     def read_latest(self, name: str) -> DataFrame:
         """A table that every batch stores anew."""

@@ -15,6 +15,9 @@ from stopgrid.streaming.batches import start
 FOLDER = "calendar_stream"
 TOTALS = "daily_departures"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def track_daily_departures(
     lines: DataFrame, by_service: DataFrame, output: Location, interval: str | None = None
@@ -22,7 +25,8 @@ def track_daily_departures(
     """Publish the active services and their departures for each date after every batch of raw calendar lines.
 
     ``by_service`` has the ``departures`` of each ``service_id``. A service and date counts once, however
-    far apart its lines arrive; there is no watermark, because a timetable has no late data.
+    far apart its lines arrive; there is no watermark, because a timetable has no late data. The pairs seen
+    so far are therefore kept in RocksDB, off the executors' heaps.
     """
     per_service = materialize(by_service.groupBy("service_id").agg(F.sum("departures").alias("departures")))
     totals = (
@@ -36,7 +40,14 @@ def track_daily_departures(
         with (output / FOLDER).publish() as version:
             (version / TOTALS).write_table(all_dates)
 
-    return start(totals, output / FOLDER, publish, interval, output_mode="complete")
+    # A query copies the session's settings as it starts.
+    settings = lines.sparkSession.conf
+    usual = settings.get(_STATE_STORE)
+    settings.set(_STATE_STORE, _ON_DISK)
+    try:
+        return start(totals, output / FOLDER, publish, interval, output_mode="complete")
+    finally:
+        settings.set(_STATE_STORE, usual)
 
 
 def current_totals(output: Location) -> DataFrame:

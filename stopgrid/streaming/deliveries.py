@@ -27,8 +27,8 @@ def ingest_deliveries(files: DataFrame, output: Location, interval: str | None =
         if tables.has(batch_id):
             return
         counts = _counts_per_file(batch)
-        if tables.batches():
-            counts = counts.unionByName(tables.read_latest(TOTALS))
+        if batch_id:
+            counts = counts.unionByName(tables.read(TOTALS, [batch_id - 1]))
         totals = counts.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in _KEY))
         staged = {file.name: deliveries.staged_records(batch, file) for file in deliveries.DELIVERABLE}
         tables.append(batch_id, {**staged, QUARANTINE: deliveries.refusals(batch), TOTALS: totals})

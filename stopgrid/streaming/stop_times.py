@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopgrid.model import FeedModel
 from stopgrid.operators import cleaning
-from stopgrid.operators.keyed import hot_keys
+from stopgrid.operators.keyed import hot_keys, union_all
+from stopgrid.sources import history
 from stopgrid.sources.scratch import materialize, materialize_all
 from stopgrid.sources.storage import Location
 from stopgrid.streaming.batches import BatchTables, start
@@ -36,14 +37,14 @@ def clean_arriving_stop_times(
         trip_ids, stop_ids = materialize_all(*(cleaning.distinct_ids(batch, name) for name in ("trip_id", "stop_id")))
         trips = all_trips.join(trip_ids, "trip_id", "left_semi")
         stops = all_stops.join(stop_ids, "stop_id", "left_semi")
-        if tables.batches():
-            history = tables.read(LAST_SEQUENCES).join(trip_ids, "trip_id", "left_semi")
-            reached = history.groupBy("trip_id").agg(F.max("last_sequence").alias("last_sequence"))
+        earlier = [tables.read(LAST_SEQUENCES, history.entries_before(batch_id))] if batch_id else []
+        if earlier:
+            reached = _highest(earlier[0].join(trip_ids, "trip_id", "left_semi"))
             trips = trips.drop("last_sequence").join(reached, "trip_id", "left")
-        hot_trips = hot_keys(batch, "trip_id")["trip_id"]
-        screened = materialize(cleaning.screen_stop_times(batch, trips, stops, hot_trips))
+        screened = materialize(cleaning.screen_stop_times(batch, trips, stops, hot_keys(batch, "trip_id", "stop_id")))
         accepted, rejected = cleaning.accepted_stop_times(screened), cleaning.rejected_stop_times(screened)
-        last_sequences = accepted.groupBy("trip_id").agg(F.max("stop_sequence").alias("last_sequence"))
+        own = accepted.selectExpr("trip_id", "stop_sequence AS last_sequence")
+        last_sequences = _highest(union_all([own, *earlier]) if history.is_complete(batch_id) else own)
         tables.append(batch_id, {ACCEPTED: accepted, QUARANTINE: rejected, LAST_SEQUENCES: last_sequences})
 
     return start(lines, tables.folder, handle, interval)
@@ -52,3 +53,7 @@ def clean_arriving_stop_times(
 def stop_time_tables(output: Location) -> BatchTables:
     """Holds ``clean_stop_times`` and ``quarantine``."""
     return BatchTables(output / FOLDER)
+
+
+def _highest(sequences: DataFrame) -> DataFrame:
+    return sequences.groupBy("trip_id").agg(F.max("last_sequence").alias("last_sequence"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import date
 from functools import cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgrid.concurrency import together
 from stopgrid.model import FeedModel
 from stopgrid.operators import supply
-from stopgrid.operators.keyed import hot_keys, lookup, union_all
+from stopgrid.operators.keyed import hot_keys, lookup
 from stopgrid.sources.storage import Location
 
 TABLES = (
@@ -27,20 +29,34 @@ TABLES = (
     "weather_observation",
 )
 
-# Each supply view, with the operator that computes it and the table that labels its rows.
+
+class View(NamedTuple):
+    """How a supply view's ``figures`` are computed, and how they get their ``labels`` from a ``table``."""
+
+    figures: Callable[[DataFrame, DataFrame], DataFrame]
+    labels: Callable[[DataFrame, DataFrame], DataFrame]
+    table: str
+
+
 VIEWS = {
-    "stop_day_supply": (supply.stop_day_supply, "stop"),
-    "route_day_supply": (supply.route_day_supply, "route"),
-    "stop_period_supply": (supply.stop_period_supply, "stop"),
+    "stop_day_supply": View(supply.stop_day_figures, supply.with_stop_names, "stop"),
+    "route_day_supply": View(supply.route_day_figures, supply.with_route_names, "route"),
+    "stop_period_supply": View(supply.stop_period_figures, supply.with_stop_names_and_statuses, "stop"),
 }
 
 FOLDER = "warehouse"
 ROWS = "rows"
-REFRESHED_DATES = "refreshed_dates"
+
+# Stored with the load: its hub stops. With a view: its columns, and the version that holds each refreshed date.
+_HUBS, _SCHEMA, _REFRESHED = "hubs.json", "schema.json", "refreshed_dates.json"
 
 
 class Warehouse:
-    """One load of the model. ``warehouse["stop"]`` reads a table or view as it stands now."""
+    """One load of the model. ``warehouse["stop"]`` reads a table or view as it stands now.
+
+    A view is stored by month and without names, which it takes from the current stops or routes when it is
+    read. Stop times are stored in the order of their stops, so that a lookup of one stop skips most of them.
+    """
 
     def __init__(self, load: Location) -> None:
         self.load = load
@@ -53,14 +69,19 @@ class Warehouse:
 
     def fill(self, model: FeedModel, names: Sequence[str]) -> dict[str, DataFrame]:
         """Store the named tables and views of a model, and return the stored rows of each."""
-        writes = [partial(self.store, name, getattr(model, name)) for name in names]
-        return dict(zip(names, together(self.spark, writes)))
+        if "stop_time" in names:
+            (self.load / _HUBS).write_json(model.hot_ids["stop_id"])
+
+        def rows(name: str) -> DataFrame:
+            return VIEWS[name].figures(model.calls, model.service_date) if name in VIEWS else getattr(model, name)
+
+        return dict(zip(names, together(self.spark, [partial(self.store, name, rows(name)) for name in names])))
 
     def __contains__(self, name: str) -> bool:
         return bool(self.versions(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._view(name) if name in VIEWS else (self.folder(name).latest() / ROWS).read_table()
+        return self.view(name) if name in VIEWS else (self.folder(name).latest() / ROWS).read_table()
 
     def folder(self, name: str) -> Location:
         return self.load / name
@@ -73,37 +94,62 @@ class Warehouse:
         return (self.folder(name).earliest() / ROWS).read_table()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return its stored rows."""
+        """Replace a table, or store the figures of a view for the first time, and return the stored rows."""
         with self.folder(name).publish() as version:
-            return (version / ROWS).write_table(rows)
+            if name in VIEWS:
+                return self._write_figures(version, rows, {})
+            return (version / ROWS).write_table(rows.sortWithinPartitions("stop_id") if name == "stop_time" else rows)
+
+    def replace_dates(self, name: str, version: Location, dates: Collection[date], figures: DataFrame) -> DataFrame:
+        """Fill a new version of a view with its figures on ``dates``. All other dates stay in the files they are in."""
+        refreshed = self._refreshed(name) | {str(day): version.name for day in dates}
+        return self._write_figures(version, figures, refreshed)
+
+    def view(self, name: str, dates: Collection[date] | None = None) -> DataFrame:
+        """A view on all dates, or on the given ones, for which only their months are read."""
+        return VIEWS[name].labels(self.figures(name, dates), self[VIEWS[name].table])
+
+    def figures(self, name: str, dates: Collection[date] | None = None) -> DataFrame:
+        """``view`` without its labels. It takes two scans at most, however often the view has been refreshed."""
+        refreshed = self._refreshed(name)
+        rows = self._read_figures([self.folder(name).earliest()])
+        if dates is not None:
+            refreshed = {str(day): refreshed[str(day)] for day in dates if str(day) in refreshed}
+            rows = rows.where(F.col("month").isin([day.replace(day=1) for day in dates]) & _on(dates))
+        if refreshed:
+            newer = self._read_figures([self.folder(name) / each for each in sorted(set(refreshed.values()))])
+            is_current = F.concat_ws(" ", "service_date", "version").isin(list(map(" ".join, refreshed.items())))
+            rows = rows.where(~_on(refreshed)).unionByName(newer.where(is_current))
+        return rows.drop("month", "version")
 
     @cached_property
     def calls(self) -> DataFrame:
         """``stop_time`` as the supply operators take it."""
-        stop_time = self["stop_time"]
+        stop_time, noted = self["stop_time"], self.load / _HUBS
         trips = self["trip"].select("trip_id", *supply.TRIP_COLUMNS)
-        hubs = hot_keys(stop_time, "stop_id")["stop_id"]
+        hubs = noted.read_json() if noted.exists() else hot_keys(stop_time, "stop_id")["stop_id"]
         return supply.mark_hubs(lookup(stop_time, trips.hint("merge"), "trip_id"), hubs)
 
-    def compute_view(self, name: str, calls: DataFrame, service_date: DataFrame) -> DataFrame:
-        operator, labels = VIEWS[name]
-        return operator(calls, service_date, self[labels])
-
     def register(self, names: Iterable[str] = (*TABLES, *VIEWS)) -> None:
-        """Make tables and views available to ``spark.sql`` under their names."""
+        """Make tables and views, as they stand now, available to ``spark.sql`` under their names."""
         for name in names:
             self[name].createOrReplaceTempView(name)
 
-    def _view(self, name: str) -> DataFrame:
-        """A refresh stores only the dates that it recomputed, so each date is read from its newest version."""
-        loaded, refreshes = self.as_loaded(name), self.versions(name)[1:]
-        if not refreshes:
-            return loaded
+    def _refreshed(self, name: str) -> dict[str, str]:
+        return (self.folder(name).latest() / _REFRESHED).read_json()
+
+    def _write_figures(self, version: Location, figures: DataFrame, refreshed: dict[str, str]) -> DataFrame:
+        rows = figures.withColumns({"version": F.lit(version.name), "month": F.trunc("service_date", "month")})
+        rows.sortWithinPartitions("month", "service_date").write.partitionBy("month").parquet((version / ROWS).path)
+        (version / _SCHEMA).write_json(rows.schema.toNullable().toDDL())
+        (version / _REFRESHED).write_json(refreshed)
+        return self._read_figures([version]).drop("month", "version")
+
+    def _read_figures(self, versions: Sequence[Location]) -> DataFrame:
+        """Several versions are read as plain files in one scan, and then have no ``month``."""
+        reader = self.spark.read.schema((versions[0] / _SCHEMA).read_json())
+        return reader.option("recursiveFileLookup", len(versions) > 1).parquet(*((each / ROWS).path for each in versions))
 
-        def stacked(part: str) -> DataFrame:
-            return union_all((each / part).read_table().withColumn("version", F.lit(each.name)) for each in refreshes)
 
-        # One row per date.
-        newest = F.broadcast(stacked(REFRESHED_DATES).groupBy("service_date").agg(F.max("version").alias("version")))
-        refreshed = stacked(ROWS).join(newest, ["service_date", "version"]).drop("version")
-        return loaded.join(newest, "service_date", "left_anti").unionByName(refreshed)
+def _on(dates: Iterable[date | str]) -> Column:
+    return F.col("service_date").isin([date.fromisoformat(str(day)) for day in dates])

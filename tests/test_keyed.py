@@ -65,3 +65,18 @@ def test_mark_known_passes_on_a_flag_and_never_matches_null(spark):
 def test_with_position_counts_from_one_without_gaps(spark, either_plan):
     ranked = keyed.with_position(spark.range(100), [F.desc("id")])
     assert pairs(ranked, "id", "position") == {value: 100 - value for value in range(100)}
+
+
+def test_ranges_fill_evenly_however_sparse_their_values_are(spark):
+    rows = spark.range(800).selectExpr("id * id * id * 1000 AS line_no")
+    numbers = [number for _, number in tuples(rows.select("*", keyed.range_number(rows, "line_no")))]
+    assert numbers == sorted(numbers)
+    assert [numbers.count(each) for each in range(8)] == pytest.approx([100] * 8, abs=25)
+
+
+def test_the_rows_of_a_known_hot_key_are_dealt_over_many_tasks(spark):
+    rows = spark.range(800).selectExpr("id AS line_no", "if(id < 700, 'hub', string(id)) AS stop_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        marked = keyed.mark_known(rows, "stop_id", frame(spark, "stop_id string", [("hub",), ("700",)]), ["hub"])
+        tasks = [task for (task,) in marked.where("stop_id_known").select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 701 and len(set(tasks)) >= 4

@@ -11,7 +11,7 @@ import pytest
 
 from stopgrid.operators import catalogue, exploration, supply
 from stopgrid.operators.catalogue import Page
-from tests.support import frame, in_order, tuples
+from tests.support import executed_plan, frame, in_order, tuples
 
 Call = namedtuple("Call", "trip_id route_id service_id wheelchair_accessible stop_id departure_seconds pickup_type")
 CALL_SCHEMA = (
@@ -127,3 +127,9 @@ def test_average_offer_takes_an_exact_half_upwards(spark):
 def test_correlation_is_null_without_variation(spark, counts):
     rows = frame(spark, "route_count bigint, planned_departures bigint, observation_count bigint", counts)
     assert tuples(exploration.route_departure_correlation(rows)) == [(None, None, sum(row[2] for row in counts))]
+
+
+def test_a_deep_page_is_numbered_without_a_single_task(spark, small_keys_are_hot):
+    page = Page(limit=2, offset=900).of(spark.range(1000).selectExpr("999 - id AS id"), "id")
+    assert tuples(page) == [(901, 900), (902, 901)]
+    assert "TakeOrdered" not in executed_plan(page)
