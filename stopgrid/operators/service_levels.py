@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +10,17 @@ from stopgrid.functions.measures import share
 from stopgrid.functions.timetable import MORNING_PEAK, network_of
 from stopgrid.operators.grid import regional
 from stopgrid.operators.keyed import lookup, mark_known, with_position
+from stopgrid.operators.surroundings import surroundings
 from stopgrid.settings import Day, Study
 
 # Departures per day at which service classes 2, 3 and 4 begin. Class 1 is under-served.
 CLASS_THRESHOLDS = (5, 20, 50)
+SERVICE_CLASSES = (1, 2, 3, 4)
 UNDER_SERVED = 1
 
 SECTORS_PER_DEGREE = 8
 
-# The side of a square of streets, and the length of a degree of latitude.
 WALK_METRES = 400
-METRES_PER_DEGREE = 111_195
 
 
 def measured_days(study: Study) -> list[Day]:
@@ -136,27 +134,13 @@ def territory_coverage(levels: DataFrame, study: Study, sectors_per_degree: int
 def walkable_supply(levels: DataFrame, study: Study, walk_metres: int = WALK_METRES) -> DataFrame:
     """The stops within a walk of each stop, and the supply at the best of them.
 
-    A poorly served stop only matters if it is ``isolated``: no stop nearby is better than class 1. Nearby are
-    the stops in the same square of the map or in one of the eight around it. Squares are summed up first, so
-    no pairs of stops are formed.
+    A poorly served stop only matters if it is ``isolated``: no stop within ``walk_metres`` in a straight line,
+    itself included, is better than class 1.
     """
-    squares_per_degree = METRES_PER_DEGREE / walk_metres
-    narrowing = math.cos(math.radians((study.region.south + study.region.north) / 2))
-    placed = levels.selectExpr(
-        "*",
-        f"struct(floor(stop_lat * {squares_per_degree}D) AS y, "
-        f"floor(stop_lon * {squares_per_degree * narrowing}D) AS x) AS square",
-    )
-    steps = (-1, 0, 1)
-    around = ", ".join(f"struct(square.y + {north} AS y, square.x + {east} AS x)" for north in steps for east in steps)
-    nearby = (
-        placed.groupBy("square")
-        .agg(F.count("*").alias("stops"), F.max("departures_per_day").alias("best"))
-        .withColumn("square", F.expr(f"explode(array({around}))"))
-        .groupBy("square")
-        .agg(F.sum("stops").alias("nearby_stop_count"), F.max("best").alias("best_nearby_per_day"))
-    )
-    return lookup(placed, nearby, "square").select(
+    placed = levels.selectExpr("*", "struct(radians(stop_lat) AS lat, radians(stop_lon) AS lon) AS place")
+    places = placed.groupBy("place").agg(F.count("*").alias("stops"), F.max("departures_per_day").alias("best"))
+    nearby = surroundings(places, walk_metres / 1000, max(-study.region.south, study.region.north))
+    return lookup(placed, nearby.toDF("place", "nearby_stop_count", "best_nearby_per_day"), "place").select(
         "stop_id",
         "departures_per_day",
         "nearby_stop_count",

@@ -11,17 +11,18 @@ from stopgrid.operators.service_days import per_date, running_days
 
 
 def trip_spans(calls: DataFrame) -> DataFrame:
-    """Each trip's earliest departure, ``start_seconds``, and latest arrival, ``end_seconds``, if that is later."""
+    """Each trip's earliest departure, ``start_seconds``, and latest arrival, ``end_seconds``: null unless later."""
     spans = calls.groupBy("trip_id", "route_id", "service_id", "direction_id").agg(
         F.min("departure_seconds").alias("start_seconds"), F.max("arrival_seconds").alias("end_seconds")
     )
-    return spans.where("end_seconds > start_seconds")
+    return spans.withColumn("end_seconds", F.expr("if(end_seconds > start_seconds, end_seconds, NULL)"))
 
 
 def route_headways(spans: DataFrame, service_date: DataFrame) -> DataFrame:
     """The trips that start in each period of a date, by route and direction, with their mean interval and length.
 
     Two routes with equal daily totals differ a lot to a passenger if one of them runs in the peaks only.
+    ``untimed_trips`` end no later than they start. They count as trips, but have no part in the mean length.
     """
     keys = ["route_id", "direction_id", "time_period"]
     by_service = (
@@ -29,38 +30,47 @@ def route_headways(spans: DataFrame, service_date: DataFrame) -> DataFrame:
         .groupBy("service_id", *keys)
         .agg(
             F.count("*").alias("trip_count"),
+            F.count_if(F.col("end_seconds").isNull()).alias("untimed_trips"),
             F.min("start_seconds").alias("first_start"),
             F.max("start_seconds").alias("last_start"),
             F.sum(F.col("end_seconds") - F.col("start_seconds")).alias("running_seconds"),
         )
     )
-    measures = {"trip_count": "sum", "first_start": "min", "last_start": "max", "running_seconds": "sum"}
+    sums = dict.fromkeys(("trip_count", "untimed_trips", "running_seconds"), "sum")
+    measures = {**sums, "first_start": "min", "last_start": "max"}
     return per_date(by_service, running_days(service_date), keys, measures).selectExpr(
         "service_date",
         *keys,
         "trip_count",
         "try_divide(last_start - first_start, trip_count - 1) AS mean_headway_seconds",
-        "running_seconds / trip_count AS mean_trip_seconds",
+        "try_divide(running_seconds, trip_count - untimed_trips) AS mean_trip_seconds",
+        "untimed_trips",
     )
 
 
 def peak_vehicles(spans: DataFrame, service_date: DataFrame, route: DataFrame) -> DataFrame:
-    """For each date, operator and mode, the most trips under way in one minute, and the first such minute.
+    """For each date, operator and mode, the most trips under way at once, and the first second with that many.
 
-    This is the least fleet that the timetable needs. A trip adds a vehicle in the minute of its start and takes
-    it away after that of its end. These changes are summed per minute before they are accumulated.
+    This is the least fleet that the timetable needs. A vehicle is free again in the second in which its trip
+    ends. ``untimed_trips``, which end no later than they start, need none. Starts and ends are summed per second
+    before they are accumulated.
     """
     fleet = ["agency_id", "route_type"]
+    events = "stack(2, start_seconds, 1, coalesce(end_seconds, start_seconds), -1) AS (second, change)"
     changes = (
         lookup(spans, route.select("route_id", *fleet), "route_id")
-        .selectExpr("*", "stack(2, start_seconds div 60, 1, end_seconds div 60 + 1, -1) AS (minute, change)")
-        .groupBy("service_id", *fleet, "minute")
-        .agg(F.sum("change").alias("change"))
+        .selectExpr("*", events)
+        .groupBy("service_id", *fleet, "second")
+        .agg(F.sum("change").alias("change"), F.expr("count_if(change = 1 AND end_seconds IS NULL) AS untimed"))
     )
-    under_way = F.sum("change").over(Window.partitionBy("service_date", *fleet).orderBy("minute"))
+    under_way = F.sum("change").over(Window.partitionBy("service_date", *fleet).orderBy("second"))
     return (
-        per_date(changes, running_days(service_date), [*fleet, "minute"], {"change": "sum"})
+        per_date(changes, running_days(service_date), [*fleet, "second"], {"change": "sum", "untimed": "sum"})
         .withColumn("vehicles", under_way)
         .groupBy("service_date", *fleet)
-        .agg(F.max("vehicles").alias("vehicles"), F.expr("max_by(minute, struct(vehicles, -minute)) AS peak_minute"))
+        .agg(
+            F.max("vehicles").alias("vehicles"),
+            F.expr("max_by(second, struct(vehicles, -second)) AS peak_seconds"),
+            F.sum("untimed").alias("untimed_trips"),
+        )
     )

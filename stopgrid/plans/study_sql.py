@@ -95,13 +95,11 @@ TERRITORY_COVERAGE = statement(
 
 WALKABLE_SUPPLY = statement(
     STUDY,
-    """
-    placed AS (
-        SELECT *, floor(stop_lat * 111195 / 400) AS y, floor(stop_lon * 111195 / 400 * cos(radians(47.425))) AS x
-        FROM levels)""",
     select="""
     SELECT a.stop_id, a.departures_per_day, count(*) AS nearby_stop_count,
            max(b.departures_per_day) AS best_nearby_per_day, max(b.service_class) = 1 AS isolated
-    FROM placed a JOIN placed b ON b.y BETWEEN a.y - 1 AND a.y + 1 AND b.x BETWEEN a.x - 1 AND a.x + 1
+    FROM levels a JOIN levels b ON b.stop_lat BETWEEN a.stop_lat - 0.01 AND a.stop_lat + 0.01
+    WHERE 2 * 6371000 * asin(sqrt(pow(sin(radians(b.stop_lat - a.stop_lat) / 2), 2) + cos(radians(a.stop_lat))
+        * cos(radians(b.stop_lat)) * pow(sin(radians(b.stop_lon - a.stop_lon) / 2), 2))) <= 400
     GROUP BY ALL""",
 )

@@ -126,14 +126,15 @@ runs AS (
     SELECT * FROM (SELECT trip_id, min(departure_seconds) AS leaves, max(arrival_seconds) AS arrives
                    FROM model_stop_time GROUP BY trip_id)
     JOIN model_trip USING (trip_id) JOIN model_route USING (route_id) JOIN model_service_date USING (service_id)
-    WHERE arrives > leaves AND exception_type = 1)"""
+    WHERE exception_type = 1)"""
 
 ROUTE_HEADWAYS = statement(
     MODEL,
     _RUNS,
     select=f"""
     SELECT service_date, route_id, direction_id, time_period, count(*) AS trip_count,
-           avg(wait) AS mean_headway_seconds, avg(arrives - leaves) AS mean_trip_seconds
+           avg(wait) AS mean_headway_seconds, avg(arrives - leaves) FILTER (arrives > leaves) AS mean_trip_seconds,
+           count(*) FILTER (arrives <= leaves) AS untimed_trips
     FROM (SELECT *, leaves - lag(leaves) OVER (PARTITION BY service_date, route_id, direction_id, time_period
                                                ORDER BY leaves) AS wait
           FROM (SELECT *, {period("leaves / 3600")} AS time_period FROM runs))
@@ -144,9 +145,13 @@ PEAK_VEHICLES = statement(
     MODEL,
     _RUNS,
     select="""
-    SELECT service_date, agency_id, route_type, count(*) AS vehicles, peak_minute
-    FROM (SELECT *, unnest(generate_series(leaves // 60, arrives // 60)) AS peak_minute FROM runs)
-    GROUP BY service_date, agency_id, route_type, peak_minute
-    QUALIFY row_number() OVER (PARTITION BY service_date, agency_id, route_type
-                               ORDER BY vehicles DESC, peak_minute) = 1""",
+    SELECT a.service_date, a.agency_id, a.route_type, count(b.trip_id) AS vehicles, a.leaves AS peak_seconds,
+           untimed_trips
+    FROM (SELECT DISTINCT service_date, agency_id, route_type, leaves, count(*) FILTER (arrives <= leaves)
+              OVER (PARTITION BY service_date, agency_id, route_type) AS untimed_trips FROM runs) a
+    LEFT JOIN runs b ON a.service_date = b.service_date AND a.agency_id = b.agency_id AND a.route_type = b.route_type
+        AND b.leaves <= a.leaves AND a.leaves < b.arrives
+    GROUP BY 1, 2, 3, a.leaves, untimed_trips
+    QUALIFY row_number() OVER (PARTITION BY a.service_date, a.agency_id, a.route_type
+                               ORDER BY vehicles DESC, peak_seconds) = 1""",
 )
