@@ -21,18 +21,21 @@ from stopgrid.jobs import (
     cleaning,
     dashboard,
     diagnostic,
+    editions,
     ingest,
     loading,
     model_selection,
     rebuild,
     staging,
     stop_maintenance,
+    update,
     validation,
 )
 from stopgrid.jobs.study import valid_window_study_job
 from stopgrid.model import FeedModel
 from stopgrid.operators import catalogue as lookups
 from stopgrid.plans import catalogue, forecast, holdout, model, network, quality, study, supply
+from stopgrid.plans import editions as edition_plans
 from stopgrid.session import build_session
 from stopgrid.settings import Study
 from stopgrid.sources import schemas
@@ -64,8 +67,11 @@ JOBS = {
     "merge-calendars": calendar_maintenance.calendar_upsert_job,
     "refresh-supply": calendar_maintenance.supply_refresh_job,
     "edit-stops": stop_maintenance.stop_maintenance_job,
+    "update": update.warehouse_update_job,
+    "take-in": editions.edition_intake_job,
+    "recalibrate": editions.forecast_recalibration_job,
 }
-PLAN_MODULES = (quality, model, supply, study, forecast, holdout, catalogue, network)
+PLAN_MODULES = (quality, model, supply, study, forecast, holdout, catalogue, network, edition_plans)
 
 SHOWN_ROWS = 100
 
@@ -116,12 +122,12 @@ def parser() -> ArgumentParser:
 
 def _run_job(spark: SparkSession, options: Namespace) -> None:
     """Run a batch job from a feed folder into an output folder."""
-    options.action(spark, options.source, options.output, **_study(options)).show(SHOWN_ROWS, truncate=False)
+    options.action(spark, options.source, options.output, **_settings(options)).show(SHOWN_ROWS, truncate=False)
 
 
 def _run_query(spark: SparkSession, options: Namespace) -> None:
     """Compute one table straight from a feed folder."""
-    rows = options.action(spark, options.source, **_study(options))
+    rows = options.action(spark, options.source, **_settings(options))
     if options.to:
         Location(spark, options.to).write_table(rows)
     else:
@@ -213,11 +219,13 @@ def _add_lookups(group: Any) -> None:
 
 def _add_action(group: Any, name: str, action: Callable[..., Any], *arguments: str) -> ArgumentParser:
     action_parser = group.add_parser(name, help=_summary(action), description=inspect.getdoc(action))
-    action_parser.set_defaults(action=action, study=None)
+    action_parser.set_defaults(action=action, study=None, later=None)
     for argument in arguments:
         action_parser.add_argument(argument)
     if "study" in inspect.signature(action).parameters:
         action_parser.add_argument("--study", type=Path, metavar="FILE", help="JSON with region, dates and calendar")
+    if "later" in inspect.signature(action).parameters:
+        action_parser.add_argument("--later", metavar="FEED", help="the new edition, unless the source holds both")
     return action_parser
 
 
@@ -225,5 +233,6 @@ def _summary(function: Callable[..., Any]) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
-def _study(options: Namespace) -> dict[str, Study]:
-    return {"study": Study.from_mapping(json.loads(options.study.read_text("utf-8")))} if options.study else {}
+def _settings(options: Namespace) -> dict[str, Any]:
+    study_settings = options.study and Study.from_mapping(json.loads(options.study.read_text("utf-8")))
+    return {name: value for name, value in (("study", study_settings), ("later", options.later)) if value}

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from stopgrid.forecasting import poisson
 from stopgrid.forecasting.calendar_baselines import BASELINES, OVERALL, RECENT_WITH_BRIDGES
 from stopgrid.functions.measures import mean_absolute, root_mean_square
+from stopgrid.functions.timetable import network_of
+from stopgrid.operators.grid import GRID_KEY
 
 # From the simplest to the most elaborate.
 METHODS = (*BASELINES, poisson.METHOD)
@@ -81,3 +83,25 @@ def error_by_segment(baselines: DataFrame, levels: DataFrame, method: str = RECE
             F.try_divide(F.sum("error"), F.sum("actual")).alias("relative_error"),
         )
     )
+
+
+def staleness(old: DataFrame, new: DataFrame) -> DataFrame:
+    """By network, the errors of two editions' ``prediction`` against the new one's ``departures``.
+
+    Every slot of either edition counts, and what an edition lacks is 0 there.
+    """
+    slots = old.selectExpr(*GRID_KEY, "prediction AS old").join(new.withColumnRenamed("prediction", "new"), list(GRID_KEY), "full")
+    misses = {side: f"coalesce({side}, 0) - coalesce(departures, 0)" for side in ("old", "new")}
+    stops = slots.groupBy("stop_id").agg(
+        F.count("*").alias("slots"),
+        *(F.count(side).alias(f"{side}_slots") for side in misses),
+        *(F.expr(f"sum(abs({miss})) AS {side}_absolute") for side, miss in misses.items()),
+        *(F.expr(f"sum(pow({miss}, 2)) AS {side}_squared") for side, miss in misses.items()),
+    )
+    return stops.groupBy(network_of("stop_id").alias("network")).agg(
+        F.expr("count(*) AS stop_count"),
+        F.expr("count_if(old_slots = 0) AS new_stops"),
+        F.expr("count_if(new_slots = 0) AS lost_stops"),
+        *(F.expr(f"sum({side}_absolute) / sum(slots) AS {side}_mae") for side in misses),
+        *(F.expr(f"sqrt(sum({side}_squared) / sum(slots)) AS {side}_rmse") for side in misses),
+    )

@@ -3,7 +3,19 @@
 from stopgrid.model_sql import MODEL
 from stopgrid.plans.catalogue_sql import STOP_EDITS
 from stopgrid.plans.supply_sql import CORRELATION
-from stopgrid.sources.feed_sql import DELIVERIES, WEATHER, cell, day, integer, number, seconds, statement
+from stopgrid.sources.feed_sql import (
+    DELIVERIES,
+    WEATHER,
+    cell,
+    day,
+    integer,
+    number,
+    on_next_edition,
+    period,
+    seconds,
+    statement,
+    strip,
+)
 from stopgrid.sources.schemas import FEED_FILES, FeedFile
 from stopgrid.study_sql import INDICATORS, STUDY
 
@@ -257,3 +269,56 @@ DEPARTURE_CHANGES = statement(
                WHERE exception_type = 1 GROUP BY ALL) USING (service_date, stop_id)
     WHERE delta != 0""",
 )
+
+UPDATED_VIEW_CONTENTS = statement(
+    MODEL,
+    DELIVERIES,
+    _MERGED_CALENDAR,
+    STOP_EDITS,
+    f"""
+    updated AS (
+        SELECT *, {period("departure_seconds / 3600")} AS time_period
+        FROM boardings JOIN merged_calendar USING (service_id) JOIN maintained_stops USING (stop_id)
+        JOIN model_route USING (route_id) WHERE exception_type = 1),
+    viewed(view_name, entity_id, entity_name, coordinate_status, service_date, part) AS (
+        SELECT 'stop_day_supply', stop_id, stop_name, NULL, service_date, '' FROM updated
+        UNION ALL SELECT 'stop_period_supply', stop_id, stop_name, coordinate_status, service_date, time_period FROM updated
+        UNION ALL SELECT 'route_day_supply', route_id, coalesce(route_short_name, route_long_name), NULL, service_date, ''
+        FROM updated)""",
+    select="""
+    SELECT view_name, entity_id, entity_name, coordinate_status, count(DISTINCT (service_date, part)) AS row_count,
+           count(*) AS planned_departures, min(service_date) AS first_date, max(service_date) AS last_date
+    FROM viewed GROUP BY ALL""",
+)
+
+_LEVEL_COUNTS = {f"class_{each}": f"levels WHERE service_class = {each}" for each in (1, 2, 3, 4)}
+_LEVEL_COUNTS["no_morning_peak"] = "levels WHERE no_morning_peak"
+_CLASSES = " UNION ALL ".join(f"SELECT 'service_levels', '{name}', {_count(rows)}" for name, rows in _LEVEL_COUNTS.items())
+_CLEANED_AND_STUDIED = f"FROM ({FEED_QUALITY_COUNTS}) UNION ALL FROM ({statement(STUDY, select=_CLASSES)})"
+
+
+def _file_counts(prefix: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT 'rows', '{name}', count(*) FROM {prefix}_{name}
+        UNION ALL SELECT 'blanks', '{name}.' || name, count(*) - count({strip("value")})
+        FROM {prefix}_{name} UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (line_no)))) GROUP BY name"""
+        for name in ("stops", "calendar_dates", "trips", "stop_times")
+    )
+
+
+EDITION_COUNTS = f"""
+SELECT section, metric, a.value AS first_value, b.value AS next_value
+FROM ({_CLEANED_AND_STUDIED} UNION ALL {_file_counts("gtfs")}) a
+FULL JOIN ({on_next_edition(_CLEANED_AND_STUDIED)} UNION ALL {_file_counts("next")}) b USING (section, metric)"""
+
+_FORECASTS = statement(STUDY, select="SELECT * FROM calendar_forecasts")
+FORECAST_STALENESS = f"""
+SELECT split_part(stop_id, ':', 1) AS network, count(DISTINCT stop_id) AS stop_count,
+       count(DISTINCT stop_id) FILTER (is_new) AS new_stops, count(DISTINCT stop_id) FILTER (is_lost) AS lost_stops,
+       avg(abs(stale - actual)) AS old_mae, avg(abs(fresh - actual)) AS new_mae,
+       sqrt(avg((stale - actual) ^ 2)) AS old_rmse, sqrt(avg((fresh - actual) ^ 2)) AS new_rmse
+FROM (SELECT stop_id, a.departures IS NULL AS is_new, b.departures IS NULL AS is_lost,
+             coalesce(b.departures, 0) AS actual, coalesce(a.b_cal_recent_ponts, 0) AS stale,
+             coalesce(b.b_cal_recent_ponts, 0) AS fresh
+      FROM ({_FORECASTS}) a FULL JOIN ({on_next_edition(_FORECASTS)}) b USING (stop_id, service_date, time_period))
+GROUP BY network"""

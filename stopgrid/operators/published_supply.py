@@ -38,6 +38,12 @@ def service_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFram
     return slots.agg(F.count("*").alias("departures"))
 
 
+def route_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """``boardings`` added up by service, stop and the route of their trip's first line, which may be null."""
+    lines = lookup(_boardable_lines(stop_times), _trip_services(trips, "route_id").hint("merge"), "trip_id")
+    return lines.groupBy("service_id", "route_id", "stop_id").agg(F.count("*").alias("departures"))
+
+
 def trip_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """``boardings`` added up by trip, before any shuffle, for totals that need neither stop nor period."""
     counts = _boardable_lines(stop_times).groupBy("trip_id").agg(F.count("*").alias("departures"))
@@ -119,5 +125,6 @@ def _boardable_lines(stop_times: DataFrame) -> DataFrame:
     ).where("hour >= 0")
 
 
-def _trip_services(trips: DataFrame) -> DataFrame:
-    return first_per_key(strip_columns(trips, "trip_id", "service_id"), ["trip_id"]).where("service_id IS NOT NULL")
+def _trip_services(trips: DataFrame, *more: str) -> DataFrame:
+    lines = strip_columns(trips, "trip_id", "service_id", *more)
+    return first_per_key(lines, ["trip_id"]).where("service_id IS NOT NULL")

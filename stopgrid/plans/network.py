@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stopgrid.model import FeedModel
-from stopgrid.operators import interchanges, journeys
+from stopgrid.operators import connections, interchanges, journeys
 from stopgrid.settings import MAIN_INTERCHANGE, TYPICAL_WORKING_DAY
 
 SEVEN_IN_THE_MORNING = 7 * 3600
@@ -19,6 +19,12 @@ def transfer_clusters(spark: SparkSession, source: str) -> DataFrame:
     return interchanges.transfer_clusters(model.stop, model.transfer)
 
 
+def transfer_waits(spark: SparkSession, source: str) -> DataFrame:
+    """For each transfer and date, the waits from arrivals to their connections, and the arrivals that have none."""
+    model = FeedModel.open(spark, source)
+    return connections.transfer_waits(model.calls, model.service_date, model.transfer)
+
+
 def rides_from_hub(
     spark: SparkSession, source: str, origin: str = MAIN_INTERCHANGE, day: date = TYPICAL_WORKING_DAY
 ) -> DataFrame:

@@ -58,3 +58,23 @@ EARLIEST_ARRIVAL_FROM_HUB = statement(
     ),
     select="SELECT stop_id, cost AS arrival_seconds, cost - 25200 AS travel_seconds FROM best",
 )
+
+TRANSFER_WAITS = statement(
+    MODEL,
+    """
+    arrivals AS (
+        SELECT service_date, t.*, trip_id, stop_sequence, arrival_seconds
+        FROM model_stop_time JOIN model_transfer t ON from_stop_id = stop_id JOIN model_trip USING (trip_id)
+        JOIN model_service_date USING (service_id)
+        WHERE transfer_type < 3 AND drop_off_type IS DISTINCT FROM 1 AND exception_type = 1),
+    waits AS (
+        SELECT a.*, min(d.departure_seconds - a.arrival_seconds) AS wait
+        FROM arrivals a LEFT JOIN departures d ON d.stop_id = to_stop_id AND d.service_date = a.service_date
+            AND d.trip_id != a.trip_id AND d.departure_seconds >= a.arrival_seconds + coalesce(min_transfer_time, 0)
+        GROUP BY ALL)""",
+    select="""
+    SELECT service_date, from_stop_id, to_stop_id, transfer_type, count(*) AS arrival_count,
+           count(*) - count(wait) AS broken_count, min(arrival_seconds) FILTER (wait IS NULL) AS first_broken_seconds,
+           min(wait) AS min_wait_seconds, avg(wait) AS mean_wait_seconds, max(wait) AS max_wait_seconds
+    FROM waits GROUP BY ALL""",
+)

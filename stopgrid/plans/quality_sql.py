@@ -147,7 +147,42 @@ def _dropped(name: str, file: str, key: str, columns: str, references: dict[str,
     QUALIFY fault IS NOT NULL OR row_number() OVER (PARTITION BY fault, {key} ORDER BY line_no) > 1"""
 
 
-DROPPED_LINES = statement(MODEL, select=" UNION ALL ".join(_dropped(name, *load) for name, load in _LOADS.items()))
+_REJECTED = "SELECT 'stop_time', line_no, reject_reason FROM screened_stop_times WHERE reject_reason IS NOT NULL"
+DROPPED_LINES = statement(
+    MODEL, select=" UNION ALL ".join([*(_dropped(name, *load) for name, load in _LOADS.items()), _REJECTED])
+)
+
+
+def _unused(table: str, key: str, name: str, user: str, wanted: str = "true") -> str:
+    return f"""
+    SELECT 'gtfs_{table}' AS table_name, {key} AS entry_id, {name} AS entry_name,
+           count(*) OVER (PARTITION BY {key}) AS line_count, line_no AS first_line_no
+    FROM {table} ANTI JOIN {user} USING ({key}) WHERE {key} IS NOT NULL
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY {key}) AND ({wanted})"""
+
+
+_UNUSED = (
+    _unused("agency", "agency_id", "agency_name", "routes"),
+    _unused("routes", "route_id", "route_long_name", "trips"),
+    _unused("calendar_dates", "service_id", "NULL", "trips"),
+    _unused("shapes", "shape_id", "NULL", "trips"),
+    _unused("stops", "stop_id", "stop_name", "stop_times", f"location_type IS NULL OR {integer('location_type')} = 0"),
+)
+UNUSED_FEED_ENTRIES = statement(MODEL, select=" UNION ALL ".join(_UNUSED))
+
+FEED_HEADER_PROFILE = statement(
+    DELIVERIES,
+    select="""
+    SELECT file_id, column_no::INTEGER AS column_no, column_name,
+           list_contains(required || optional, column_name) IS TRUE AS is_known, count(record_no) AS record_count,
+           count(*) FILTER (len(cells) > width) AS surplus_count,
+           count(record_no) - count(cells[column_no]) AS blank_count, count(DISTINCT cells[column_no]) AS distinct_count,
+           min(cells[column_no]) AS min_value, max(cells[column_no]) AS max_value
+    FROM (SELECT file_id, base_name, len(header) AS width, unnest(header) AS column_name,
+                 generate_subscripts(header, 1) AS column_no FROM checked_files)
+    JOIN file_kinds USING (base_name) LEFT JOIN (SELECT * FROM file_cells WHERE record_no > 0) USING (file_id)
+    GROUP BY 1, 2, 3, 4""",
+)
 
 IMPLAUSIBLE_HOPS = statement(
     MODEL,

@@ -52,6 +52,22 @@ STRIPPED_LINES = ",\n".join(
     f"{name} AS (SELECT line_no, {strip('COLUMNS(* EXCLUDE (line_no))')} FROM gtfs_{name})" for name in FILES
 )
 
+# The tables that a next edition replaces, and the columns of the first edition that each then lacks.
+_NEXT_EDITION = {
+    "stops": "",
+    "calendar_dates": "",
+    "trips": "NULL::VARCHAR AS block_id, NULL::VARCHAR AS bikes_allowed",
+    "stop_times": "",
+}
+
+
+def on_next_edition(sql: str) -> str:
+    """The same statement over the next edition's tables."""
+    for name, absent in _NEXT_EDITION.items():
+        sql = sql.replace(f"FROM gtfs_{name})", f"FROM (SELECT *, {absent} FROM next_{name}))")
+    return sql
+
+
 PERIODS = """
 periods(time_period, period_order, hours) AS (
     VALUES ('night', 1, 6), ('morning_peak', 2, 3), ('morning', 3, 3), ('midday', 4, 2), ('afternoon', 5, 3),

@@ -7,9 +7,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from stopgrid.model import FILE_TABLES, FeedModel
 from stopgrid.plans import (
     catalogue,
     catalogue_sql,
+    editions,
+    editions_sql,
     forecast,
     forecast_sql,
     holdout,
@@ -25,6 +28,8 @@ from stopgrid.plans import (
     supply,
     supply_sql,
 )
+from stopgrid.settings import MAIN_INTERCHANGE
+from stopgrid.sources.schemas import STOP_TIMES
 from tests.support import assert_matches_sql, executed_plan, run_sql, settings
 
 STATEMENTS = {
@@ -95,6 +100,11 @@ STATEMENTS = {
     network.transfer_clusters: network_sql.TRANSFER_CLUSTERS,
     network.rides_from_hub: network_sql.RIDES_FROM_HUB,
     network.earliest_arrival_from_hub: network_sql.EARLIEST_ARRIVAL_FROM_HUB,
+    network.transfer_waits: network_sql.TRANSFER_WAITS,
+    quality.feed_header_profile: quality_sql.FEED_HEADER_PROFILE,
+    quality.unused_feed_entries: quality_sql.UNUSED_FEED_ENTRIES,
+    editions.feed_version_changes: editions_sql.FEED_VERSION_CHANGES,
+    editions.duplicated_trips: editions_sql.DUPLICATED_TRIPS,
 }
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -134,6 +144,30 @@ def test_core_plans_force_no_broadcast_and_use_no_single_task_or_python(spark, s
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [(quality.clean_stop_times, 12), (supply.stop_day_supply, 20), (supply.route_day_supply, 25)],
+    ids=["cleaning", "stop_days", "route_days"],
+)
+def test_core_plans_keep_their_number_of_shuffles(spark, small_feed, query, most):
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        plan = query(spark, small_feed)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("- Exchange ", plan)) <= most
+
+
+def test_every_raw_line_is_either_loaded_or_listed_as_dropped(spark, small_feed):
+    tables = FeedModel.open(spark, small_feed)
+    dropped = dict(quality.dropped_lines(spark, small_feed).groupBy("table_name").count().collect())
+    for name, file in {"stop_time": STOP_TIMES, **{name: file for name, (file, _) in FILE_TABLES.items()}}.items():
+        assert tables.feed[file].count() == getattr(tables, name).count() + dropped.get(name, 0)
+
+
+def test_a_lookup_of_one_stop_stores_only_its_calls(spark, small_feed):
+    page = catalogue.stop_day_lookup(spark, small_feed, {"only": {"stop_id": MAIN_INTERCHANGE}})
+    stored = spark.read.parquet(*(file for file in page.inputFiles() if "gtfs_" not in file))
+    assert stored.select("stop_id").distinct().collect() == [(MAIN_INTERCHANGE,)]
+
+
 def test_study_reads_only_four_columns_of_the_stop_times(spark, small_feed):
     plan = executed_plan(study.daily_departures(spark, small_feed))
     scans = {re.sub(r"#\d+L?", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)}
