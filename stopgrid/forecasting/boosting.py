@@ -76,7 +76,8 @@ class BoostedTrees:
         return Tuned.of(self.name, size, fold_errors, predicted, bins=bins, pilot_fold_mae_by_bins=errors_by_bins)
 
     def _fit(self, cells: DataFrame, bins: int, size: int) -> GBTRegressionModel:
-        return GBTRegressor(weightCol="weight", maxIter=size, maxDepth=self.max_depth, maxBins=bins, seed=SEED).fit(cells)
+        booster = GBTRegressor(weightCol="weight", maxIter=size, maxDepth=self.max_depth, maxBins=bins, seed=SEED)
+        return booster.fit(cells)
 
 
 def laid_out(cells: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -90,7 +90,8 @@ def staleness(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Every slot of either edition counts, and what an edition lacks is 0 there.
     """
-    slots = old.selectExpr(*GRID_KEY, "prediction AS old").join(new.withColumnRenamed("prediction", "new"), list(GRID_KEY), "full")
+    old, new = old.selectExpr(*GRID_KEY, "prediction AS old"), new.withColumnRenamed("prediction", "new")
+    slots = old.join(new, list(GRID_KEY), "full")
     misses = {side: f"coalesce({side}, 0) - coalesce(departures, 0)" for side in ("old", "new")}
     stops = slots.groupBy("stop_id").agg(
         F.count("*").alias("slots"),

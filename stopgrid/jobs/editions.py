@@ -47,7 +47,8 @@ def edition_intake_job(
     )
     model, tables = editions[1]
     with (output_folder(spark, output) / INTAKE_FOLDER).publish() as folder:
-        stored = folder.write_tables({**cleaning.cleaned_tables(model), STOP_SERVICE_LEVELS: tables.levels, SUMMARY: both})
+        published = {**cleaning.cleaned_tables(model), STOP_SERVICE_LEVELS: tables.levels, SUMMARY: both}
+        stored = folder.write_tables(published)
         counts = records(stored[SUMMARY].orderBy("section", "metric"))
         added, removed = ([row["metric"] for row in counts if row[side] is None] for side in both.columns[2:])
         (folder / REPORT).write_json({"added_columns": added, "removed_columns": removed, "counts": counts})

@@ -282,8 +282,10 @@ UPDATED_VIEW_CONTENTS = statement(
         JOIN model_route USING (route_id) WHERE exception_type = 1),
     viewed(view_name, entity_id, entity_name, coordinate_status, service_date, part) AS (
         SELECT 'stop_day_supply', stop_id, stop_name, NULL, service_date, '' FROM updated
-        UNION ALL SELECT 'stop_period_supply', stop_id, stop_name, coordinate_status, service_date, time_period FROM updated
-        UNION ALL SELECT 'route_day_supply', route_id, coalesce(route_short_name, route_long_name), NULL, service_date, ''
+        UNION ALL
+        SELECT 'stop_period_supply', stop_id, stop_name, coordinate_status, service_date, time_period FROM updated
+        UNION ALL
+        SELECT 'route_day_supply', route_id, coalesce(route_short_name, route_long_name), NULL, service_date, ''
         FROM updated)""",
     select="""
     SELECT view_name, entity_id, entity_name, coordinate_status, count(DISTINCT (service_date, part)) AS row_count,
@@ -293,7 +295,9 @@ UPDATED_VIEW_CONTENTS = statement(
 
 _LEVEL_COUNTS = {f"class_{each}": f"levels WHERE service_class = {each}" for each in (1, 2, 3, 4)}
 _LEVEL_COUNTS["no_morning_peak"] = "levels WHERE no_morning_peak"
-_CLASSES = " UNION ALL ".join(f"SELECT 'service_levels', '{name}', {_count(rows)}" for name, rows in _LEVEL_COUNTS.items())
+_CLASSES = " UNION ALL ".join(
+    f"SELECT 'service_levels', '{name}', {_count(rows)}" for name, rows in _LEVEL_COUNTS.items()
+)
 _CLEANED_AND_STUDIED = f"FROM ({FEED_QUALITY_COUNTS}) UNION ALL FROM ({statement(STUDY, select=_CLASSES)})"
 
 

@@ -25,15 +25,16 @@ def transfer_waits(calls: DataFrame, service_date: DataFrame, transfer: DataFram
     """
     links = transfer.where(F.col("transfer_type") != TRANSFER_IMPOSSIBLE).fillna({"min_transfer_time": 0})
     links, running = materialize_all(links, running_days(service_date))
-    ends = links.selectExpr("stack(2, from_stop_id, true, to_stop_id, false) AS (stop_id, leads_away)")
-    roles = ends.groupBy("stop_id").agg(F.expr("bool_or(leads_away) AS is_from"), F.expr("bool_or(NOT leads_away) AS is_to"))
+    ends = links.selectExpr("stack(2, from_stop_id, true, to_stop_id, false) AS (stop_id, begins)")
+    roles = ends.groupBy("stop_id").agg(F.expr("bool_or(begins) AS is_from"), F.expr("bool_or(NOT begins) AS is_to"))
     calls = materialize(lookup(calls, roles, "stop_id"))
     alighting = calls.where(F.col("is_from") & allowed(F.col("drop_off_type")))
     alighting = alighting.selectExpr("service_id", "trip_id", "stop_id AS from_stop_id", "arrival_seconds")
 
     arrivals = _on_each_date(alighting, running, "from_stop_id", "arrival_seconds")
     arrivals = arrivals.groupBy("service_date", "from_stop_id", "arrival_seconds").agg(F.count("*").alias("arrivals"))
-    ready = lookup(arrivals, links, "from_stop_id").selectExpr("*", "bigint(arrival_seconds) + min_transfer_time AS time")
+    ready = lookup(arrivals, links, "from_stop_id")
+    ready = ready.selectExpr("*", "bigint(arrival_seconds) + min_transfer_time AS time")
     met = _with_next(ready, _departure_times(boardable(calls).where("is_to"), running))
 
     # Arrivals of the very trip that alone leaves next wait for the first departure of any other.

@@ -58,16 +58,21 @@ def mark_known(rows: DataFrame, key: str, ids: DataFrame, hot: Sequence[str | No
     flagged = (ids if len(ids.columns) == 2 else ids.selectExpr("*", "true")).toDF(key, f"{key}_known")
     if hot is None:
         return lookup(rows, flagged, key, "left")
+    return salted_lookup(rows, flagged, key, hot, "line_no", "left")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence, salt: str, how: str) -> DataFrame:
+    """A join that deals the rows of the ``hot`` keys over all tasks by their ``salt``, and copies their table rows."""
     if not hot:
-        return rows.join(flagged, key, "left")
-    lanes = F.when(is_among(key, hot), _shuffle_partitions(rows)).otherwise(1)
-    copies = flagged.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return rows.withColumn("_lane", F.pmod(F.hash("line_no"), lanes)).join(copies, [key, "_lane"], "left").drop("_lane")
+        return rows.join(table, key, how)
+    lanes = F.when(is_among(key, hot), shuffle_partitions(rows)).otherwise(1)
+    copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return rows.withColumn("_lane", F.pmod(F.hash(salt), lanes)).join(copies, [key, "_lane"], how).drop("_lane")
 
 
 def range_number(rows: DataFrame, column: str) -> Column:
     """The number of the range that a value falls in, of as many equally filled ones as a shuffle has partitions."""
-    ranges = _shuffle_partitions(rows)
+    ranges = shuffle_partitions(rows)
     shares = [each / ranges for each in range(1, ranges + 1)]
     ends = F.lit(rows.agg(F.percentile_approx(column, shares, 10 * ranges)).first()[0] or [0])
     halving = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
@@ -80,7 +85,7 @@ def range_number(rows: DataFrame, column: str) -> Column:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Adaptive execution would merge partitions by their present size."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -93,7 +98,7 @@ def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     The estimate comes from a thin sample and only ever chooses between exact plans. A hot value has more
     than an even share of a shuffle, so a column has fewer of them than a shuffle has partitions.
     """
-    hot_rows, partitions = hot_key_rows(rows), _shuffle_partitions(rows)
+    hot_rows, partitions = hot_key_rows(rows), shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / hot_rows)
     # The constant in place 0 counts the whole sample.
     values = ", ".join(["''", *map(stripped, columns)])
@@ -112,7 +117,7 @@ def has_hot_key(rows: DataFrame, column: str) -> bool:
     return bool(hot_keys(rows, column)[column])
 
 
-def is_among(column: str, values: Sequence[str | None]) -> Column:
+def is_among(column: str, values: Sequence) -> Column:
     """Like ``isin``, but never null: null is a value like any other."""
     value = F.col(column)
     return F.when(value.isNull(), None in values).otherwise(value.isin([each for each in values if each is not None]))
@@ -169,7 +174,7 @@ def leading_rows(rows: DataFrame, order: Sequence[Column | str], count: int) ->
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     before_merging = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(before_merging or settings.get("spark.sql.shuffle.partitions"))

@@ -69,4 +69,5 @@ def _summed_up(places: DataFrame) -> DataFrame:
         F.expr("struct(max(lat) AS lat, min(lon) AS lon) AS north_west"),
     )
     reach = F.greatest(*(great_circle_km(F.col("centre"), F.col(corner)) for corner in ("south_west", "north_west")))
-    return squares.select("square", "stops", "best", "centre", F.when(reach < _POINT_KM, 0).otherwise(reach).alias("reach"))
+    reach = F.when(reach < _POINT_KM, 0).otherwise(reach)
+    return squares.select("square", "stops", "best", "centre", reach.alias("reach"))

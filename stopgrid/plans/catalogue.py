@@ -49,7 +49,8 @@ def stop_day_lookup(spark: SparkSession, source: str, requests: Requests = STOP_
 
     running = lookup(strip_columns(model.feed[TRIPS], "trip_id", "service_id"), services, "service_id", "left_semi")
     calling = strip_columns(model.feed[STOP_TIMES], "trip_id", "stop_id").where(F.col("stop_id").isin(stop_ids))
-    calls = mark_known(model.calls_of(union_all([running, calling]).select("trip_id").distinct()), "service_id", services)
+    trip_ids = union_all([running, calling]).select("trip_id").distinct()
+    calls = mark_known(model.calls_of(trip_ids), "service_id", services)
     calls = materialize(calls.where(F.col("service_id_known") | F.col("stop_id").isin(stop_ids)))
     tables = calls, model.service_date, model.stop
     return _answers({name: catalogue.stop_days(*tables, **each) for name, each in requests.items()})

@@ -21,7 +21,8 @@ WITH horizons AS (FROM ({_HORIZON}) UNION ALL FROM ({on_next_edition(_HORIZON)})
 days AS (
     SELECT entity_kind, entity_id, coalesce(a.departures, 0) AS was, coalesce(b.departures, 0) AS now
     FROM ({_DAILY}) a FULL JOIN ({on_next_edition(_DAILY)}) b USING (entity_kind, entity_id, service_date)
-    WHERE service_date BETWEEN (SELECT max(first_full_date) FROM horizons) AND (SELECT min(last_full_date) FROM horizons))
+    WHERE service_date >= (SELECT max(first_full_date) FROM horizons)
+      AND service_date <= (SELECT min(last_full_date) FROM horizons))
 SELECT entity_kind, entity_id, sum(was)::BIGINT AS departures_before, sum(now)::BIGINT AS departures_after,
        departures_after - departures_before AS delta, count(*) FILTER (now > was) AS days_gained,
        count(*) FILTER (now < was) AS days_lost,

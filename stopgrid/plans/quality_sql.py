@@ -176,7 +176,8 @@ FEED_HEADER_PROFILE = statement(
     SELECT file_id, column_no::INTEGER AS column_no, column_name,
            list_contains(required || optional, column_name) IS TRUE AS is_known, count(record_no) AS record_count,
            count(*) FILTER (len(cells) > width) AS surplus_count,
-           count(record_no) - count(cells[column_no]) AS blank_count, count(DISTINCT cells[column_no]) AS distinct_count,
+           count(record_no) - count(cells[column_no]) AS blank_count,
+           count(DISTINCT cells[column_no]) AS distinct_count,
            min(cells[column_no]) AS min_value, max(cells[column_no]) AS max_value
     FROM (SELECT file_id, base_name, len(header) AS width, unnest(header) AS column_name,
                  generate_subscripts(header, 1) AS column_no FROM checked_files)

@@ -65,8 +65,9 @@ class FeedText:
 
 def _lines(spark: SparkSession, paths: list[str], wanted: str) -> DataFrame:
     """Lines with their file, their split of it, and a number that rises by one along the split."""
-    place = "_metadata.file_path AS path", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS tick"
-    return spark.read.text(paths, lineSep="\n").where(wanted).selectExpr("value", *place)
+    place = "_metadata.file_path AS path", "_metadata.file_block_start AS split"
+    tick = "monotonically_increasing_id() AS tick"
+    return spark.read.text(paths, lineSep="\n").where(wanted).selectExpr("value", *place, tick)
 
 
 def _paths_by_layout(location: Location) -> dict[Layout, list[str]]:

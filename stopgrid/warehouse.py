@@ -148,7 +148,8 @@ class Warehouse:
     def _read_figures(self, versions: Sequence[Location]) -> DataFrame:
         """Several versions are read as plain files in one scan, and then have no ``month``."""
         reader = self.spark.read.schema((versions[0] / _SCHEMA).read_json())
-        return reader.option("recursiveFileLookup", len(versions) > 1).parquet(*((each / ROWS).path for each in versions))
+        folders = ((each / ROWS).path for each in versions)
+        return reader.option("recursiveFileLookup", len(versions) > 1).parquet(*folders)
 
 
 def _on(dates: Iterable[date | str]) -> Column:

@@ -52,7 +52,8 @@ def spans(spark, *times: tuple[int, int]):
 
 @pytest.fixture
 def calendar(spark):
-    days = [("monday", MONDAY, 1), ("monday", TUESDAY, 2), ("tuesday", TUESDAY, 1), ("both", MONDAY, 1), ("both", TUESDAY, 1)]
+    days = [("monday", MONDAY, 1), ("monday", TUESDAY, 2), ("tuesday", TUESDAY, 1)]
+    days += [("both", MONDAY, 1), ("both", TUESDAY, 1)]
     return frame(spark, "service_id string, service_date date, exception_type int", days)
 
 
@@ -85,7 +86,8 @@ def test_headways_count_every_trip_but_time_only_those_that_take_time(spark, cal
 def test_a_bus_cannot_go_ten_kilometres_in_under_four_minutes(spark, bus):
     places = [("a", 47.0, 0.0), ("b", 47 + 9999 * DEGREES_PER_METRE, 0.0)]
     trip = calls(spark, {"t": [("a", 1000), ("b", 1180), ("a", 1359), ("a", 1358)]})
-    hops = geometry.implausible_hops(trip, frame(spark, "stop_id string, stop_lat double, stop_lon double", places), bus, False)
+    stop = frame(spark, "stop_id string, stop_lat double, stop_lon double", places)
+    hops = geometry.implausible_hops(trip, stop, bus, hot=False)
     assert tuples(hops, "stop_sequence", "hop_seconds", "problem") == [(3, 179, "too_fast"), (4, -1, "time_travel")]
 
 
@@ -93,7 +95,8 @@ def levels(spark, *stops: tuple[float, float, float]):
     """Stops by metres north and east of one point, and departures per day."""
     east = DEGREES_PER_METRE / math.cos(math.radians(47))
     rows = [(str(n), "N", 47 + y * DEGREES_PER_METRE, x * east, float(each)) for n, (y, x, each) in enumerate(stops)]
-    rows = frame(spark, "stop_id string, network string, stop_lat double, stop_lon double, departures_per_day double", rows)
+    schema = "stop_id string, network string, stop_lat double, stop_lon double, departures_per_day double"
+    rows = frame(spark, schema, rows)
     return rows.withColumn("service_class", service_levels.service_class(rows.departures_per_day))
 
 
@@ -119,7 +122,8 @@ def test_walks_in_a_crowded_town_match_the_distances_of_all_pairs(spark):
 
     rows = stops.collect()
     near = {one.stop_id: [each.departures_per_day for each in rows if metres(one, each) <= 400] for one in rows}
-    found = tuples(service_levels.walkable_supply(stops, DEFAULT_STUDY), "stop_id", "nearby_stop_count", "best_nearby_per_day")
+    walks = service_levels.walkable_supply(stops, DEFAULT_STUDY)
+    found = tuples(walks, "stop_id", "nearby_stop_count", "best_nearby_per_day")
     assert found == sorted((stop_id, len(each), max(each)) for stop_id, each in near.items())
 
 
@@ -148,12 +152,14 @@ def test_reconciliation_keeps_the_dates_of_either_side(spark):
 def test_weather_days_get_their_departures_or_none(spark, calendar):
     hours = [("2025-05-12T00:00", 47.0, 10.0), ("2025-05-12T23:00", 48.0, 15.0), ("2025-05-14T08:00", 47.0, 9.0)]
     weather = frame(spark, "observed_at string, latitude double, temperature_c double", hours)
-    found = supply.supply_with_weather(weather.selectExpr("*", "0 AS longitude"), calls(spark, {"t": [("a", 1)] * 3}), calendar)
+    trip = calls(spark, {"t": [("a", 1)] * 3})
+    found = supply.supply_with_weather(weather.selectExpr("*", "0 AS longitude"), trip, calendar)
     assert tuples(found) == [(MONDAY, 2, 2, 10, 12.5, 15, True, 3), (date(2025, 5, 14), 1, 1, 9, 9, 9, False, 0)]
 
 
 def test_a_break_is_a_change_of_more_than_a_tenth(spark):
-    series = [100 if day.service_date < MONDAY else 110 if day.service_date.month == 5 else 98 for day in DEFAULT_STUDY.days()]
+    dates = [day.service_date for day in DEFAULT_STUDY.days()]
+    series = [100 if day < MONDAY else 110 if day.month == 5 else 98 for day in dates]
     network = frame(spark, "network string, time_period string, series array<bigint>", [("N", "midday", series)])
     weeks = supply_patterns.network_supply_breaks(network, DEFAULT_STUDY)
     assert tuples(weeks.where("ratio != 1"), "week_start", "previous_per_day", "departures_per_day", "is_break") == [
@@ -171,7 +177,8 @@ def test_segment_errors_do_not_let_misses_cancel_out(spark):
 
 def test_a_blank_breaks_only_the_rule_against_blanks(spark):
     raw = [("a", " ", "4", "-1"), (None, None, "", None), ("a", "b", "03", "1.5"), ("a", "b", " 2 ", "0")]
-    counts = integrity.constraint_violations("t", lines(spark, TRANSFERS, " ".join(TRANSFERS.columns), raw), rules.TRANSFER)
+    transfers = lines(spark, TRANSFERS, " ".join(TRANSFERS.columns), raw)
+    counts = integrity.constraint_violations("transfers", transfers, rules.TRANSFER)
     assert tuples(counts.drop("table_name")) == [
         ("from_stop_id", "not_null", 1),
         ("min_transfer_time", "domain", 2),
@@ -196,7 +203,8 @@ def test_an_arrival_waits_for_another_trip_however_long(spark, calendar):
 @pytest.mark.parametrize("hot", [False, True])
 def test_a_trip_is_a_copy_only_on_dates_that_it_shares_with_an_equal_one(spark, calendar, hot):
     there = [("a", 1), ("b", 2)]
-    timetables = {"t": there, "u": there, "copy": [("a", 1), ("b", 2, 1, 0)], "back": there[::-1], "x": there[:1], "y": there[:1]}
+    timetables = {"t": there, "u": there, "copy": [("a", 1), ("b", 2, 1, 0)], "back": there[::-1]}
+    timetables |= {"x": there[:1], "y": there[:1]}
     found = editions.duplicated_trips(calls(spark, timetables, u="tuesday"), calendar, hot)
     assert tuples(found) == [(MONDAY, "t", "r", "copy", 2, 2)]
 
@@ -206,8 +214,12 @@ def test_editions_are_compared_date_by_date_whatever_their_services_are_called(s
         schema = "service_id string, route_id string, stop_id string, departures bigint"
         return frame(spark, schema, work), frame(spark, "service_id string, service_date date", days)
 
-    before = edition([("1", "r", "same", 2), ("1", None, "moved", 3), ("2", "r", "gone", 1)], [("1", MONDAY), ("2", TUESDAY)])
-    after = edition([("2", "r", "same", 2), ("1", None, "moved", 3), ("2", "r", "added", 4)], [("2", MONDAY), ("1", TUESDAY)])
+    before = edition(
+        [("1", "r", "same", 2), ("1", None, "moved", 3), ("2", "r", "gone", 1)], [("1", MONDAY), ("2", TUESDAY)]
+    )
+    after = edition(
+        [("2", "r", "same", 2), ("1", None, "moved", 3), ("2", "r", "added", 4)], [("2", MONDAY), ("1", TUESDAY)]
+    )
     assert tuples(editions.supply_changes(before, after)) == [
         ("route", "r", 3, 6, 3, 1, 1, "gain"),
         ("stop", "added", 0, 4, 4, 1, 0, "new"),
@@ -237,6 +249,7 @@ def test_a_delivery_is_profiled_by_its_own_header(spark):
 def test_an_unused_stop_is_listed_unless_its_first_line_makes_it_a_station(spark):
     declared = [("used", "U", None), ("idle", " I ", "00"), ("idle", "J", "1"), ("hall", "H", "1"), ("hall", "H", "0")]
     stops = lines(spark, STOPS, "stop_id stop_name location_type", declared)
-    unused = integrity.unused_entries(integrity.USES[-1], stops, lines(spark, STOP_TIMES, "stop_id", [(" used",), ("IDLE",)]))
+    stop_times = lines(spark, STOP_TIMES, "stop_id", [(" used",), ("IDLE",)])
+    unused = integrity.unused_entries(integrity.USES[-1], stops, stop_times)
     assert pairs(unused, "entry_id", "entry_name") == {"idle": "I"}
     assert tuples(unused, "line_count", "first_line_no") == [(2, 2)]

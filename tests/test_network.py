@@ -94,7 +94,8 @@ def test_earliest_arrivals(network, either_plan):
 
 def test_a_long_chain_of_transfers_takes_one_pass_over_the_calls(spark, network, monkeypatch):
     chain = [f"w{number}" for number in range(31)]
-    walks = frame(spark, "stop_id string, to_stop_id string, walk_seconds int", [(*pair, 10) for pair in pairwise(chain)])
+    steps = [(*pair, 10) for pair in pairwise(chain)]
+    walks = frame(spark, "stop_id string, to_stop_id string, walk_seconds int", steps)
     on_foot = journeys.DayNetwork(frame(spark, "stop_id string", zip(chain)), network.calls, walks)
     passes = Mock(wraps=journeys.with_preceding)
     monkeypatch.setattr(journeys, "with_preceding", passes)

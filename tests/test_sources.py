@@ -87,13 +87,15 @@ def test_a_feed_file_that_does_not_fit_its_schema_is_refused(spark, tmp_path, co
     ],
 )
 def test_a_malformed_record_fails_with_its_file_and_number(spark, tmp_path, fourth, later, message):
-    (tmp_path / "calendar_dates.txt").write_text("\n".join([HEADER, "s,d,1", "", "s,d,1", "s,d,1", fourth, *[later] * 99]))
+    content = [HEADER, "s,d,1", "", "s,d,1", "s,d,1", fourth, *[later] * 99]
+    (tmp_path / "calendar_dates.txt").write_text("\n".join(content))
     with pytest.raises(FeedError, match=f"calendar_dates.txt, {message}"):
         Feed(spark, str(tmp_path)).require(CALENDAR_DATES)
 
 
 def test_a_quote_inside_a_cell_is_text_and_its_file_is_still_split_among_tasks(spark, tmp_path):
-    (tmp_path / "calendar_dates.txt").write_text("\n".join([HEADER, *(f'{each},Quai 5" nord,1' for each in range(999))]))
+    content = [HEADER, *(f'{each},Quai 5" nord,1' for each in range(999))]
+    (tmp_path / "calendar_dates.txt").write_text("\n".join(content))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         read = Feed(spark, str(tmp_path))[CALENDAR_DATES]
     assert len(read.inputFiles()) >= 5
