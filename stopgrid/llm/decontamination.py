@@ -90,7 +90,8 @@ class ContainmentSearch:
         shared = F.size(F.array_intersect(held, "shingles")).cast("long")
         size = F.size("shingles").cast("long").alias("item_shingles")
         # Behind a generator, the filter below cannot make the intersection run twice.
-        counted = pairs.select("doc_id", "text_hash", "item_id", size, F.explode(F.array(shared)).alias("shared_shingles"))
+        shared = F.explode(F.array(shared)).alias("shared_shingles")
+        counted = pairs.select("doc_id", "text_hash", "item_id", size, shared)
         enough = f"shared_shingles * {self._share.denominator} >= item_shingles * {self._share.numerator}"
         return counted.where(enough).selectExpr("*", "shared_shingles / item_shingles AS containment")
 

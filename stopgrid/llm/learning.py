@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +15,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def descend(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float):
+def descend(parameters: list[np.ndarray], gradients: Callable[[], list[np.ndarray]], steps: int, rate: float) -> None:
     """Improve the parameters in place by Adam, with a rate that falls to 0."""
     means, squares = ([np.zeros_like(each) for each in parameters] for _ in range(2))
     for step in range(1, steps + 1):
@@ -77,7 +77,8 @@ class TwoLayerNetwork:
             ]
 
         descend(weights, gradients, steps, rate=0.01)
-        return replace(network, temperature=best_temperature(network._forward(inputs[calibrating])[2], labels[calibrating]))
+        *_, held_back = network._forward(inputs[calibrating])
+        return replace(network, temperature=best_temperature(held_back, labels[calibrating]))
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         return sigmoid(self._forward(inputs)[2] / self.temperature)

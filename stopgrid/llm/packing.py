@@ -64,7 +64,7 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame, break_even: int = BREAK_EVEN_TOKENS) -> DataFrame:
-    """Each sequence's ``ids`` without padding, the ``lengths`` of its pieces for the attention mask, and its ``cost``."""
+    """Each sequence's unpadded ``ids``, the ``lengths`` of its pieces for the attention mask, and its ``cost``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     length = F.col("length")
     return pieces.groupBy("sequence_id").agg(
@@ -115,7 +115,8 @@ def _cut(definition: Broadcast[str], capacity: int, end_id: int, docs: pa.Record
 def _pack_pool(pool: pa.Table, pools: int, capacity: int, break_even: int) -> pa.Table:
     pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
     ids, bounds = unpack(pool["ids"], TOKEN_ID)
-    piece, before, length, sequence, offset = np.array(sorted(balance(np.diff(bounds).tolist(), capacity, break_even))).T
+    parts = sorted(balance(np.diff(bounds).tolist(), capacity, break_even))
+    piece, before, length, sequence, offset = np.array(parts).T
     placed = {
         "doc_id": pool["doc_id"].take(piece),
         "start": pool["start"].to_numpy()[piece] + before,

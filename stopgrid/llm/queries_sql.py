@@ -20,7 +20,8 @@ WITH lines AS (
     FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
           FROM (SELECT doc_id, string_split({_TEXT}, chr(10)) AS parts FROM documents))),
 repeated AS (
-    SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5)
+    SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper != doc_id) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (coalesce(keeper, doc_id) = doc_id), ''))
            AS kept_sha256

@@ -100,7 +100,8 @@ def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for stripe, sums in zip(batch["stripe"].to_pylist(), unpack(batch["sums"], np.int64)[0].reshape(len(batch), -1)):
+        partial_sums = unpack(batch["sums"], np.int64)[0].reshape(len(batch), -1)
+        for stripe, sums in zip(batch["stripe"].to_pylist(), partial_sums):
             totals[stripe] = totals.get(stripe, 0) + sums
     for stripe, sums in totals.items():
         yield pa.record_batch({"stripe": [stripe], "sums": [sums.tobytes()]})

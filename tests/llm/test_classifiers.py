@@ -29,7 +29,9 @@ def labels(spark, rows):
     [(queries.toxicity_scores, "toxic", 5, 0, 0.5), (queries.quality_scores, "quality", 4, 2, 0.7)],
     ids=["toxicity", "quality"],
 )
-def test_held_out_labels_are_predicted_and_never_read(spark, medium_feed, tmp_path, query, column, folds, fold, threshold):
+def test_held_out_labels_are_predicted_and_never_read(
+    spark, medium_feed, tmp_path, query, column, folds, fold, threshold
+):
     truth = dict(sample_rows(medium_feed, "labels", "doc_id", column))
     scored = tuples(query(spark, medium_feed))
     assert [row[:2] for row in scored] == [(each, zlib.crc32(b"%d" % each) % folds == fold) for each in range(1000)]
@@ -49,7 +51,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_feed, tmp_pa
 def test_an_insult_is_recognised_in_a_new_form_at_the_end_of_a_long_text(spark):
     # The insult is an invented word.
     rows = [(number, prose(80, number) + " zwirgl" * (number % 4 == 0)) for number in range(120)]
-    model = ToxicityClassifier.train(documents(spark, rows), labels(spark, [(each, min(each % 4, 1)) for each in range(120)]))
+    known = labels(spark, [(number, min(number % 4, 1)) for number in range(120)])
+    model = ToxicityClassifier.train(documents(spark, rows), known)
     texts = [prose(30_000, 1), prose(30_000, 1) + " Oberzwirgls!", "", None]
     clean, toxic, empty, null = model.probabilities(pa.array(texts))
     assert clean < 0.5 < toxic and empty == null < 0.5
@@ -58,7 +61,8 @@ def test_an_insult_is_recognised_in_a_new_form_at_the_end_of_a_long_text(spark):
 @pytest.mark.parametrize("classifier", [ToxicityClassifier, QualityClassifier])
 def test_odd_rows_and_odd_labels_give_a_probability_for_every_row(spark, classifier):
     docs = documents(spark, ODD_ROWS)
-    model = classifier.train(docs, labels(spark, [(901, 0), (902, None), (None, 1), (905, 1), (905, 1), (907, 1), (1, 0)]))
+    known = labels(spark, [(901, 0), (902, None), (None, 1), (905, 1), (905, 1), (907, 1), (1, 0)])
+    model = classifier.train(docs, known)
     scores = [score for (score,) in docs.select(model.score(spark)).collect()]
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for score in scores)
     assert (scores[0], scores[4]) == pytest.approx((scores[1], scores[5]))
@@ -72,7 +76,8 @@ def test_a_model_of_empty_tables_is_undecided(spark, classifier):
 
 
 def test_the_labelled_sample_is_bounded_and_independent_of_the_partitioning(spark):
-    docs, known = documents(spark, [(each, str(each)) for each in range(50)]), labels(spark, [(n, 1) for n in range(500)])
+    docs = documents(spark, [(number, str(number)) for number in range(50)])
+    known = labels(spark, [(number, 1) for number in range(500)])
     sample = pairs(labelled_sample(docs, known, "quality", 20), "doc_id", "text")
     assert len(sample) == 20
     assert pairs(labelled_sample(docs.repartition(3), known.repartition(4), "quality", 20), "doc_id", "text") == sample
@@ -97,4 +102,5 @@ def test_the_network_learns_what_no_straight_line_separates():
 def test_calibration_finds_by_how_much_logits_exaggerate():
     dice = np.random.default_rng(0)
     logits = dice.normal(0, 2, 20_000)
-    assert best_temperature(3 * logits, (dice.random(20_000) < sigmoid(logits)).astype(int)) == pytest.approx(3, rel=0.06)
+    outcomes = (dice.random(20_000) < sigmoid(logits)).astype(int)
+    assert best_temperature(3 * logits, outcomes) == pytest.approx(3, rel=0.06)

@@ -43,7 +43,8 @@ def by_brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
 
 
 def test_signatures_agree_as_often_as_sets_overlap_and_their_symbols_are_independent():
-    texts = [" ".join(f"{pair}_{word}" for word in range(start, start + 90)) for pair in range(500) for start in (0, 10)]
+    overlapping = range(90), range(10, 100)
+    texts = [" ".join(f"{pair}_{word}" for word in some) for pair in range(500) for some in overlapping]
     signatures = ShingleSets.of(pa.array(texts), 1).signatures(120)
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(120 * 0.2, rel=0.03)

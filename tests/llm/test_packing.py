@@ -73,7 +73,8 @@ def test_balancing_evens_out_cost_better_than_filling_in_order():
 def test_every_row_can_be_read_back_from_its_sequences(spark, tokenizer, small_keys_are_hot):
     rows = [*((number, prose(number, number)) for number in range(150)), *ODD_ROWS, *[(500, "one of many")] * 80]
     packed = pack_documents(documents(spark, rows), capacity=64, pool_bytes=100_000)
-    pieces, content = packed.collect(), {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
+    pieces = packed.collect()
+    content = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
     found = Counter(
         (piece.doc_id, piece.start + step, content[piece.sequence_id][piece.offset + step])
         for piece in pieces

@@ -55,5 +55,6 @@ def test_a_corpus_is_counted_exactly_and_judged_as_its_labels_say(spark, medium_
     judged = queries.quality_rules(spark, medium_feed)
     assert tuples(judged, *COUNTS) == in_order(by_brute_force(*row) for row in sample_rows(medium_feed))
     assert judged.where("base_failed AND kept").isEmpty()
-    kept, labels = pairs(judged.where("NOT base_failed"), "doc_id", "kept"), ("labels", "doc_id", "quality")
-    assert np.mean([kept[doc_id] == good for doc_id, good in sample_rows(medium_feed, *labels) if doc_id in kept]) > 0.98
+    kept = pairs(judged.where("NOT base_failed"), "doc_id", "kept")
+    labels = sample_rows(medium_feed, "labels", "doc_id", "quality")
+    assert np.mean([kept[doc_id] == good for doc_id, good in labels if doc_id in kept]) > 0.98
