@@ -7,6 +7,8 @@ stage turns an empty table into an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from stopgrid.llm.near_duplicates import NearDuplicates
 from stopgrid.llm.packing import pack_documents
 from stopgrid.llm.quality_classifier import MIN_QUALITY, QualityClassifier
 from stopgrid.llm.queries import read_table
-from stopgrid.sources.scratch import materialize
+from stopgrid.session import build_session
+from stopgrid.sources.scratch import intermediates_removed, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +44,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold at least half of a benchmark item. Null and empty texts hold none."""
-    return ContainmentSearch().without_matches(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the rows that hold a quarter of a benchmark item, whose other lines may have gone as boilerplate.
+
+    Null and empty texts hold none.
+    """
+    return ContainmentSearch(threshold=0.25).without_matches(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    with intermediates_removed():
+        run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
