@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopgrid.llm.batches import map_batches, map_slices, owners, pack, run_bounds, run_sums, sliced, text_score, unpack
+from stopgrid.llm.batches import map_batches, map_slices, pack, run_bounds, run_sums, sliced, text_score, unpack
 from stopgrid.llm.labelled import labelled_sample
 from stopgrid.llm.learning import descend, sigmoid
 
