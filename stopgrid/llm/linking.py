@@ -34,8 +34,8 @@ Compare = Callable[[pa.Array], Linked]
 def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Compare, block_weight: int) -> DataFrame:
     """``id`` and ``root`` of each member that links lead to a lower one from; the root is the lowest of those.
 
-    ``members`` has distinct pairs of ``group`` and ``id`` with a ``weight`` of at least 1, and ``payloads`` one
-    ``payload`` per id. A block holds about ``block_weight``, and a tile two blocks at most.
+    ``members`` is a stored table of distinct ``group`` and ``id`` with a ``weight`` of at least 1. ``payloads`` has
+    one ``payload`` per id. A block holds about ``block_weight``, and a tile two blocks at most.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -43,17 +43,20 @@ def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Comp
         gathered = filled.agg(F.collect_list(F.struct("id", "payload")).alias("tile")).select("tile")
         return map_batches(gathered, partial(_tile_links, compare), _LINKS)
 
-    groups = materialize(_distinct_groups(members, block_weight))
+    blocks = F.least(F.count("*"), F.ceil(F.sum("weight") / block_weight))
+    groups = materialize(members.groupBy("group").agg(F.sum("weight").alias("total"), blocks.alias("blocks")))
     members = members.join(broadcast_if_small(groups), "group")
-    members = materialize(members.selectExpr("*", "pmod(xxhash64(id, group), blocks) AS block"))
+    members = members.selectExpr("*", "pmod(xxhash64(id, group), blocks) AS block")
     is_anchor = f"pmod(xxhash64(group, id), total) < {max(1, block_weight // 16)}"
-    blocks = f"explode(if({is_anchor}, sequence(0L, blocks - 1), array(block)))"
-    stars = _components(links_in(members.selectExpr("group", "id", f"{blocks} AS row", "0L AS column")))
+    rows = f"explode(if({is_anchor}, sequence(0L, blocks - 1), array(block))) AS row"
+    stars = _components(links_in(members.selectExpr("group", "id", rows, "0L AS column")))
 
     if not groups.where("blocks > 1").isEmpty():
         unsettled = materialize(_with_strays(members.where("blocks > 1"), stars, block_weight))
         if not unsettled.isEmpty():
-            everyone = unsettled.selectExpr("group", "id", "block AS row", "explode(sequence(0L, columns - 1)) AS column")
+            everyone = unsettled.selectExpr(
+                "group", "id", "block AS row", "explode(sequence(0L, columns - 1)) AS column"
+            )
             strays = unsettled.where("stray").selectExpr(
                 "group", "id", "explode(sequence(0L, blocks - 1)) AS row", "pmod(xxhash64(id), columns) AS column"
             )
@@ -61,15 +64,6 @@ def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Comp
     return stars.toDF("id", "root")
 
 
-def _distinct_groups(members: DataFrame, block_weight: int) -> DataFrame:
-    """The groups of several members, with ``total`` weight and number of ``blocks``. Of equal groups one remains."""
-    summed = members.groupBy("group").agg(
-        F.count("*").alias("size"), F.sum("weight").alias("total"), F.bit_xor(F.xxhash64("id")).alias("roster")
-    )
-    distinct = summed.where("size > 1").groupBy("size", "total", "roster").agg(F.min("group").alias("group"))
-    return distinct.selectExpr("group", "total", f"least(size, ceil(total / {block_weight})) AS blocks")
-
-
 def _with_strays(members: DataFrame, stars: DataFrame, block_weight: int) -> DataFrame:
     """The members of groups that hold several classes. Those outside the largest are strays and fill ``columns``."""
     classed = members.join(stars.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))

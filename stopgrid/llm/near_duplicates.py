@@ -74,14 +74,14 @@ class NearDuplicates:
         return staying.select("document.*")
 
     def buckets(self, signatures: DataFrame) -> DataFrame:
-        """For each ``id`` and symbol of its ``signature``, the ``group`` of that symbol's chunk without it."""
+        """For each ``id`` and symbol of its ``signature``, the ``bucket`` of that symbol's chunk without it."""
         length, chunks, size = self.signature_length, self.radius // 2 + 1, SYMBOL.itemsize
         chunk = f"(symbol * {chunks} div {length})"
-        start, stop = (f"int(({number} * {length} + {chunks - 1}) div {chunks})" for number in (chunk, f"({chunk} + 1)"))
+        start, stop = (f"int((({chunk} + {later}) * {length} + {chunks - 1}) div {chunks})" for later in (0, 1))
         before = f"substring(signature, {start} * {size} + 1, (symbol - {start}) * {size})"
         after = f"substring(signature, (symbol + 1) * {size} + 1, ({stop} - symbol - 1) * {size})"
         symbols = signatures.selectExpr("id", "signature", f"explode(sequence(0, {length - 1})) AS symbol")
-        return symbols.selectExpr("id", f"xxhash64(symbol, {before}, {after}) AS group")
+        return symbols.selectExpr("id", f"xxhash64(symbol, {before}, {after}) AS bucket")
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
@@ -103,9 +103,14 @@ class NearDuplicates:
 
     def _roots(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``root`` of each set that is linked to a lower one. Only the texts of sets with a neighbour move."""
-        buckets = self.buckets(sets).withColumn("weight", F.lit(1))
+        # Near copies share most of their buckets. Merging those with the same lowest member loses no pair.
+        buckets = self.buckets(sets)
+        shared = buckets.groupBy("bucket").agg(F.min("id").alias("group"), F.max("id").alias("highest"))
+        shared = materialize(shared.where("group < highest").drop("highest"))
+        merged = materialize(buckets.join(broadcast_if_small(shared), "bucket").select("group", "id").distinct())
         signatures = sets.selectExpr("id", "signature AS payload")
-        near = connect_within_groups(buckets, signatures, self._within_radius, self.block_size)
+        merged = merged.withColumn("weight", F.lit(1))
+        near = connect_within_groups(merged, signatures, self._within_radius, self.block_size)
 
         members = near.selectExpr("root AS group", "explode(array(id, root)) AS id").distinct().join(sets, "id")
         weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)
