@@ -8,7 +8,7 @@ from stopgrid.operators import integrity, published_supply
 from stopgrid.sources import deliveries, weather
 from stopgrid.sources.feed import Feed
 from stopgrid.sources.schemas import STOP_TIMES, TRIPS
-from stopgrid.sources.scratch import output_folder
+from stopgrid.sources.scratch import materialize, output_folder
 from stopgrid.sources.storage import Location
 
 
@@ -18,8 +18,9 @@ def delivered_stop_times_job(spark: SparkSession, source: str, output: str | Non
     Refused files and ragged records go to a quarantine. Returns the stored rows.
     """
     files = deliveries.meant_for(Feed(spark, source).deliveries, STOP_TIMES)
+    screened = materialize(deliveries.screen(files))
     folder = output_folder(spark, output) / "delivered_stop_times"
-    return _publish(folder, deliveries.typed_stop_times(files), quarantine=deliveries.refusals(files))
+    return _publish(folder, deliveries.typed_stop_times(screened), quarantine=deliveries.refusals(screened))
 
 
 def weather_observations_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopgrid.sources import deliveries
+from stopgrid.sources.scratch import materialize
 from stopgrid.sources.storage import Location
 from stopgrid.streaming.batches import BatchTables, start
 
@@ -26,12 +27,13 @@ def ingest_deliveries(files: DataFrame, output: Location, interval: str | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         if tables.has(batch_id):
             return
-        counts = _counts_per_file(batch)
+        screened = materialize(deliveries.screen(batch))
+        counts = _counts(screened)
         if batch_id:
             counts = counts.unionByName(tables.read(TOTALS, [batch_id - 1]))
         totals = counts.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in _KEY))
-        staged = {file.name: deliveries.staged_records(batch, file) for file in deliveries.DELIVERABLE}
-        tables.append(batch_id, {**staged, QUARANTINE: deliveries.refusals(batch), TOTALS: totals})
+        staged = {file.name: deliveries.staged_records(screened, file) for file in deliveries.DELIVERABLE}
+        tables.append(batch_id, {**staged, QUARANTINE: deliveries.refusals(screened), TOTALS: totals})
 
     return start(files, tables.folder, handle, interval)
 
@@ -46,12 +48,12 @@ def delivery_totals(output: Location) -> DataFrame:
     return delivery_tables(output).read_latest(TOTALS)
 
 
-def _counts_per_file(files: DataFrame) -> DataFrame:
-    return deliveries.count_records(files).selectExpr(
+def _counts(screened: DataFrame) -> DataFrame:
+    return screened.selectExpr(
         "substring_index(file_name, '/', 1) AS sender",
         "date_from_unix_date(int(floor(unix_seconds(received_at) / 86400))) AS received_date",
-        f"bigint(status = '{deliveries.OK}') AS accepted_files",
-        f"bigint(status != '{deliveries.OK}') AS refused_files",
-        "coalesce(record_count - ragged_count, 0) AS staged_records",
-        "coalesce(ragged_count, 0) AS ragged_records",
+        "if(record_no = 0, 1L, 0L) AS accepted_files",
+        "if(record_no IS NULL, 1L, 0L) AS refused_files",
+        "if(record_no > 0 AND reject_reason IS NULL, 1L, 0L) AS staged_records",
+        f"if(reject_reason = '{deliveries.RAGGED_RECORD}', 1L, 0L) AS ragged_records",
     )

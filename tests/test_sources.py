@@ -130,8 +130,8 @@ def test_delivered_values_do_not_depend_on_column_order_quoting_or_line_ends(spa
         "\n" + calendar_csv(records, lineterminator="\r\n\n"),
     ]
     files = received(spark, *(("op/may/calendar_dates.txt", content) for content in contents))
-    staged = tuples(deliveries.staged_records(files, CALENDAR_DATES), "file_id", "record_no", *CALENDAR_DATES.columns)
-    assert staged == [
+    staged = deliveries.staged_records(deliveries.screen(files), CALENDAR_DATES)
+    assert tuples(staged, "file_id", "record_no", *CALENDAR_DATES.columns) == [
         (file_id, number, *(cell.strip(PADDING) or None for cell in record))
         for file_id in (1, 2, 3)
         for number, record in enumerate(records, start=1)
@@ -153,7 +153,7 @@ def test_bad_deliveries_are_refused_one_by_one(spark):
         (7, "ok", True, 3, 2),
         (8, "unknown_file", False, None, None),
     ]
-    refused = tuples(deliveries.refusals(files), "file_id", "record_no")
+    refused = tuples(deliveries.refusals(deliveries.screen(files)), "file_id", "record_no")
     assert refused == [(1, 1), (1, 3), (2, None), (3, None), (4, None), (5, None), (7, 1), (7, 3), (8, None)]
 
 
