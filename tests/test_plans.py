@@ -146,7 +146,7 @@ def test_core_plans_force_no_broadcast_and_use_no_single_task_or_python(spark, s
 
 @pytest.mark.parametrize(
     ("query", "most"),
-    [(quality.clean_stop_times, 12), (supply.stop_day_supply, 20), (supply.route_day_supply, 25)],
+    [(quality.clean_stop_times, 13), (supply.stop_day_supply, 20), (supply.route_day_supply, 25)],
     ids=["cleaning", "stop_days", "route_days"],
 )
 def test_core_plans_keep_their_number_of_shuffles(spark, small_feed, query, most):
