@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopgrid.operators.keyed import hot_key_rows, shuffle_partitions
+
 # A table of a few numbers per row takes some tens of megabytes at this size.
 BROADCAST_ROWS_SETTING = "spark.stopgrid.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -65,3 +67,9 @@ def broadcast_if_small(stored: DataFrame, rows: int | None = None) -> DataFrame:
     """Broadcast a stored table of narrow rows if its count allows it. Otherwise its joins shuffle both sides."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     return F.broadcast(stored) if (stored.count() if rows is None else rows) <= limit else stored
+
+
+def largest_keys(stored: DataFrame, key: str, size: str) -> list:
+    """The keys whose ``size`` makes them hot. Any beyond one per shuffle partition have less than an even share."""
+    hot = stored.where(F.col(size) > hot_key_rows(stored)).orderBy(F.desc(size)).limit(shuffle_partitions(stored))
+    return [value for (value,) in hot.select(key).collect()]

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopgrid.llm.batches import bounds_of, map_batches
-from stopgrid.llm.columns import broadcast_if_small
+from stopgrid.llm.columns import largest_keys
 from stopgrid.operators.interchanges import contract_to_stars
-from stopgrid.operators.keyed import lookup, spread
+from stopgrid.operators.keyed import salted_lookup, spread
 from stopgrid.sources.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -45,14 +45,15 @@ def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Comp
 
     blocks = F.least(F.count("*"), F.ceil(F.sum("weight") / block_weight))
     groups = materialize(members.groupBy("group").agg(F.sum("weight").alias("total"), blocks.alias("blocks")))
-    members = members.join(broadcast_if_small(groups), "group")
+    hot = largest_keys(groups, "group", "total")
+    members = salted_lookup(members, groups, "group", hot, "id", "inner")
     members = members.selectExpr("*", "pmod(xxhash64(id, group), blocks) AS block")
     is_anchor = f"pmod(xxhash64(group, id), total) < {max(1, block_weight // 16)}"
     rows = f"explode(if({is_anchor}, sequence(0L, blocks - 1), array(block))) AS row"
     stars = _components(links_in(members.selectExpr("group", "id", rows, "0L AS column")))
 
     if not groups.where("blocks > 1").isEmpty():
-        unsettled = materialize(_with_strays(members.where("blocks > 1"), stars, block_weight))
+        unsettled = materialize(_with_strays(members.where("blocks > 1"), stars, hot, block_weight))
         if not unsettled.isEmpty():
             everyone = unsettled.selectExpr(
                 "group", "id", "block AS row", "explode(sequence(0L, columns - 1)) AS column"
@@ -64,7 +65,7 @@ def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Comp
     return stars.toDF("id", "root")
 
 
-def _with_strays(members: DataFrame, stars: DataFrame, block_weight: int) -> DataFrame:
+def _with_strays(members: DataFrame, stars: DataFrame, hot: list[int], block_weight: int) -> DataFrame:
     """The members of groups that hold several classes. Those outside the largest are strays and fill ``columns``."""
     classed = members.join(stars.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     classes = classed.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
@@ -72,7 +73,7 @@ def _with_strays(members: DataFrame, stars: DataFrame, block_weight: int) -> Dat
         F.max(F.struct("weight", "root"))["root"].alias("main"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("columns"),
     )
-    unsettled = lookup(classed, groups.where("columns > 0"), "group")
+    unsettled = salted_lookup(classed, groups.where("columns > 0"), "group", hot, "id", "inner")
     return unsettled.selectExpr("group", "id", "block", "blocks", "columns", "root != main AS stray")
 
 

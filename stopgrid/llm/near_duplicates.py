@@ -14,18 +14,21 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgrid.llm.batches import map_slices, pack
 from stopgrid.llm.binomial import chance_of_at_most
-from stopgrid.llm.columns import broadcast_if_small, ids_and_texts
+from stopgrid.llm.columns import broadcast_if_small, ids_and_texts, largest_keys
 from stopgrid.llm.linking import Linked, connect_within_groups
 from stopgrid.llm.minhash import SYMBOL, ShingleSets
-from stopgrid.operators.keyed import lookup
+from stopgrid.operators.keyed import hot_key_rows, salted_lookup
 from stopgrid.sources.scratch import materialize
 
 _SHINGLES_PER_WEIGHT = 1024
+_SAMPLED_OF_A_HOT_BUCKET = 100
+# Any bucket beyond this many largest has too small a share of all rows to hold up a shuffle.
+_HOT_BUCKETS = 100_000
 _SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, signature binary"
 
 
@@ -89,27 +92,25 @@ class NearDuplicates:
         nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
         by_id = sketches.withColumn("nameless", nameless).groupBy("doc_id", "nameless")
         by_id = by_id.agg(F.max(F.struct(*sketches.columns[1:])).alias("sketch"), F.count("*").alias("n_rows"))
-        sketches = materialize(by_id.select("doc_id", "n_rows", "sketch.*"))
+        sketches = materialize(by_id.selectExpr("doc_id", "coalesce(doc_id, nameless) AS salt", "n_rows", "sketch.*"))
 
         # The lowest id stands for all documents with its set, so exact copies never reach the join.
         linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
         first = F.min(F.struct(F.col("doc_id").alias("id"), "text_hash", "n_shingles", "signature"))
-        sets = materialize(sketches.where(linkable).groupBy("digest").agg(first.alias("set")).select("digest", "set.*"))
+        sets = sketches.where(linkable).groupBy("digest").agg(first.alias("set"), F.count("*").alias("copies"))
+        sets = materialize(sets.select("digest", "copies", "set.*"))
         roots = sets.join(self._roots(sets, texts), "id", "left").selectExpr("digest", "coalesce(root, id) AS root")
 
-        found = lookup(sketches.withColumn("digest", F.when(linkable, F.col("digest"))), roots, "digest", "left")
+        sketches = sketches.withColumn("digest", F.when(linkable, F.col("digest")))
+        hot = [None, *largest_keys(sets, "digest", "copies")]
+        found = salted_lookup(sketches, roots, "digest", hot, "salt", "left")
         component = F.coalesce("root", "doc_id")
         return found.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))})
 
     def _roots(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``root`` of each set that is linked to a lower one. Only the texts of sets with a neighbour move."""
-        # Near copies share most of their buckets. Merging those with the same lowest member loses no pair.
-        buckets = self.buckets(sets)
-        shared = buckets.groupBy("bucket").agg(F.min("id").alias("group"), F.max("id").alias("highest"))
-        shared = materialize(shared.where("group < highest").drop("highest"))
-        merged = materialize(buckets.join(broadcast_if_small(shared), "bucket").select("group", "id").distinct())
+        merged = materialize(self._merged_buckets(sets)).withColumn("weight", F.lit(1))
         signatures = sets.selectExpr("id", "signature AS payload")
-        merged = merged.withColumn("weight", F.lit(1))
         near = connect_within_groups(merged, signatures, self._within_radius, self.block_size)
 
         members = near.selectExpr("root AS group", "explode(array(id, root)) AS id").distinct().join(sets, "id")
@@ -119,6 +120,24 @@ class NearDuplicates:
         payloads = payloads.join(broadcast_if_small(members), ["id", "text_hash"], "left_semi").dropDuplicates(["id"])
         return connect_within_groups(members.drop("text_hash"), payloads, self._similar, self.block_size)
 
+    def _merged_buckets(self, sets: DataFrame) -> DataFrame:
+        """``group`` and ``id`` of the members of shared buckets.
+
+        Near copies share most of their buckets, so those with the same lowest member form one group, which loses
+        no pair. A bucket that a sample shows to be hot takes its lowest sampled member, and is never gathered.
+        """
+        hot_rows = hot_key_rows(sets)
+        fraction = min(1.0, _SAMPLED_OF_A_HOT_BUCKET / hot_rows)
+        sampled = self.buckets(sets.sample(fraction, seed=0)).groupBy("bucket")
+        sampled = sampled.agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
+        hot = sampled.where(F.col("size") > hot_rows * fraction).orderBy(F.desc("size"), "bucket").limit(_HOT_BUCKETS)
+        buckets = self.buckets(sets).join(F.broadcast(hot.drop("size")), "bucket", "left")
+        buckets = buckets.selectExpr("id", "pivot", "if(pivot IS NULL, bucket, xxhash64(bucket, id)) AS bucket")
+
+        lowest, highest = (end("id").over(Window.partitionBy("bucket")) for end in (F.min, F.max))
+        group = F.coalesce("pivot", F.when(lowest < highest, lowest))
+        return buckets.select(group.alias("group"), "id").where("group IS NOT NULL").distinct()
+
     def _sketch(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         sets, rows = ShingleSets.of(docs["text"], self.width), np.arange(len(docs) + 1)
         sketch = {

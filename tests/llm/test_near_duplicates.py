@@ -68,7 +68,7 @@ def test_a_link_needs_the_threshold_exactly(spark):
     assert tuples(found) == [(72, 72, 72, True), (85, 85, 85, True), (100, 100, 85, False)]
 
 
-def test_groups_far_larger_than_a_block_lose_no_link(spark, no_broadcasts, monkeypatch):
+def test_groups_far_larger_than_a_block_lose_no_link(spark, no_broadcasts, small_keys_are_hot, monkeypatch):
     monkeypatch.setattr(linking, "LINKS_PER_TASK", 200)
     rows = crowd_and_chain() + ODD_ROWS
     found = NearDuplicates(block_size=16).components(documents(spark, rows))
