@@ -67,6 +67,9 @@ class Feed:
 
     def __getitem__(self, file: FeedFile) -> DataFrame:
         if file not in self._opened:
+            # A text file's header is at hand, whereas a table's would take a job to read.
+            if isinstance(self._source(file), FeedText):
+                self._check(file, strict=False)
             self._opened[file] = self._source(file).read({name: name for name in self._only.get(file, file.columns)})
         return self._opened[file]
 
@@ -120,12 +123,15 @@ class Feed:
             found = self._find(file)
             if found is None:
                 raise FeedError(f"{self.folder.path} has neither {file.table_name}.parquet nor {file.file_name}")
-            self._sources[file] = _checked_text(found, file) if found.name == file.file_name else FeedTable(found)
+            self._sources[file] = FeedText(found) if found.name == file.file_name else FeedTable(found)
         return self._sources[file]
 
-    def _require(self, file: FeedFile, strict: bool) -> DataFrame:
+    def _check(self, file: FeedFile, strict: bool) -> None:
         for header in self._source(file).headers:
             file.check_header(header, strict)
+
+    def _require(self, file: FeedFile, strict: bool) -> DataFrame:
+        self._check(file, strict)
         return self[file]
 
     def _received_files(self, table_name: str, folder_name: str) -> DataFrame:
@@ -145,10 +151,3 @@ class Feed:
             F.col("modificationTime").alias("received_at"),
             F.col("content").cast("string"),
         )
-
-
-def _checked_text(location: Location, file: FeedFile) -> FeedText:
-    text = FeedText(location)
-    for header in text.headers:
-        file.check_header(header, strict=False)
-    return text

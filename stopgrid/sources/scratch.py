@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -33,7 +34,8 @@ _removable: ContextVar[list[Location]] = ContextVar("removable")
 def shared_folder(spark: SparkSession) -> Location:
     """This application's own folder below ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder, which
+    is removed when the process ends.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -41,10 +43,16 @@ def shared_folder(spark: SparkSession) -> Location:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
             if not configured and not is_single_machine(context):
                 raise StopgridError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stopgrid-"))
+            context.setCheckpointDir(configured or _temporary_folder())
     return Location(spark, context.getCheckpointDir())
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="stopgrid-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
