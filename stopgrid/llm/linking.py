@@ -32,7 +32,7 @@ Compare = Callable[[pa.Array], Linked]
 
 
 def connect_within_groups(members: DataFrame, payloads: DataFrame, compare: Compare, block_weight: int) -> DataFrame:
-    """``id`` and ``root`` of each member that links lead to a lower one from; the root is the lowest of those.
+    """Each member's ``id`` with the lowest id that links lead to, its ``root``. Roots themselves have no row.
 
     ``members`` is a stored table of distinct ``group`` and ``id`` with a ``weight`` of at least 1. ``payloads`` has
     one ``payload`` per id. A block holds about ``block_weight``, and a tile two blocks at most.

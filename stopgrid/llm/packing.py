@@ -78,6 +78,7 @@ def balance(lengths: list[int], capacity: int, break_even: int) -> list[tuple[in
     """Place pieces into the fewest sequences: (piece, tokens of it before, length, sequence, offset) for each part.
 
     A piece is cut only when it fits nowhere. It then fills the roomiest sequence, and its rest queues again.
+    A piece of ``n`` tokens costs ``n + n * n / break_even``, kept here as a whole multiple.
     """
     waiting = [(-length, piece, 0) for piece, length in enumerate(lengths)]
     heapq.heapify(waiting)
