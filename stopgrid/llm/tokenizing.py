@@ -7,14 +7,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from stopgrid.llm.batches import bounds_of, pack, unpack
 from stopgrid.llm.words import is_blank
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 32
+MAX_REMEMBERED_BYTES = 24 << 20
 
 _WORDS_AT_ONCE = 20_000
 # Bytes that begin a character which is surely no white space: all of that begins with C2 or E1 to E3 beyond ASCII.
@@ -39,7 +39,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._by_words = _splits_between_words(tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each text's bounds among them. A null text has none."""
@@ -49,27 +49,27 @@ class Encoder:
         data, text_bounds = unpack(texts)
         cuts = _word_bounds(data, text_bounds)
         words = pack(data, cuts).dictionary_encode()
-        known = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = unpack(pa.array(known, pa.large_binary()).take(words.indices), TOKEN_ID)
+        ids, word_bounds = unpack(self._ids_of(words.dictionary).take(words.indices), TOKEN_ID)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._remembered) + len(missing) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            some = missing[first : first + _WORDS_AT_ONCE]
-            for place, ids in zip(some, self._tokenize([words[place].decode() for place in some])):
-                found[place] = ids
-                if len(words[place]) <= MAX_REMEMBERED_LENGTH:
-                    self._remembered[words[place]] = ids
-        return found
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pack(np.array(encoding.ids, TOKEN_ID), bounds).to_numpy(zero_copy_only=False).tolist()
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # Common words were met early, so a full memory forgets its later half.
+        while self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._words, self._ids = (each[: len(each) // 2] for each in (self._words, self._ids))
+        met = pc.index_in(self._words, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = (self._tokenize(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(places)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        texts = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return pack(np.array(encoding.ids, TOKEN_ID), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
 
 
 def _splits_between_words(tokenizer: Tokenizer) -> bool:
