@@ -38,7 +38,7 @@ LARGEST_FACTOR = 20.0
 class PoissonBooster:
     """Takes the number of trees that does best on the last ``validation_days`` of the training dates.
 
-    The search ends once ``patience`` further trees have brought no improvement there.
+    The search ends once ``patience`` further trees have not removed ``tolerance`` of the deviance there.
     """
 
     max_trees: int = 300
@@ -46,6 +46,7 @@ class PoissonBooster:
     learning_rate: float = 0.8
     validation_days: int = 7
     patience: int = 2
+    tolerance: float = 0.01
 
     def fit(self, rows: DataFrame) -> list[DecisionTreeRegressionModel]:
         """Learn ``departures`` from ``FEATURES``.
@@ -67,7 +68,7 @@ class PoissonBooster:
             rounds = partial(self._boost, trial, ~F.col("validates")), partial(self._boost, final, F.lit(True))
             (_, trial), (tree, final) = together(rows.sparkSession, rounds)
             trees.append(tree)
-            if (deviance := _deviance(trial.where("validates"))) < best_deviance:
+            if (deviance := _deviance(trial.where("validates"))) < best_deviance * (1 - self.tolerance):
                 best_count, best_deviance = len(trees), deviance
         return trees[:best_count]
 
