@@ -28,7 +28,7 @@ UNSEEN_COUNT = 0.1
 _END = GOLDEN
 # The lowest bit of a key tells single tokens from longer n-grams.
 _SINGLE = np.uint64(1)
-_KEYS_PER_FLUSH = 4_000_000
+_KEYS_PER_FLUSH = 2_000_000
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -119,7 +119,7 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partial_counts(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a few million n-grams at a time, so that even the commonest is shuffled once for all of them."""
+    """Count millions of n-grams at a time, so that even the commonest is shuffled once for all of them."""
     waiting: list[np.ndarray] = []
 
     def flush() -> pa.RecordBatch:

@@ -86,7 +86,7 @@ class ShardedTable:
         shards = {row.shard: context.broadcast(pickle.loads(row.content)) for row in self.stored.toLocalIterator()}
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, finish in map(ask, sliced(batches, BLOCK_BYTES)):
+            for keys, finish in map(ask, sliced(batches)):
                 answers = np.zeros(len(keys), answer_type)
                 numbers, bounds = split_by_shard(keys["hash"], count)
                 for number, (start, stop) in zip(numbers.tolist(), pairwise(bounds)):
