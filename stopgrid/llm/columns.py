@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopgrid.operators.keyed import hot_key_rows, shuffle_partitions
+from stopgrid.operators.keyed import hot_key_rows, salted_lookup, shuffle_partitions
 
 # A table of a few numbers per row takes some tens of megabytes at this size.
 BROADCAST_ROWS_SETTING = "spark.stopgrid.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
+_SAMPLED_OF_A_HOT_KEY = 100
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -65,11 +66,29 @@ def spaced(words: Column) -> Column:
 
 def broadcast_if_small(stored: DataFrame, rows: int | None = None) -> DataFrame:
     """Broadcast a stored table of narrow rows if its count allows it. Otherwise its joins shuffle both sides."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(stored) if (stored.count() if rows is None else rows) <= limit else stored
+    return F.broadcast(stored) if _is_small(stored, rows) else stored
+
+
+def join_stored(
+    rows: DataFrame, stored: DataFrame, key: str, salt: str, size: int | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join rows whose ``key`` may be hot to a stored table, which is broadcast if its ``size`` or count allows it.
+
+    Otherwise the rows of each key that a thin sample shows to be hot are dealt over all tasks by their ``salt``.
+    """
+    if _is_small(stored, size):
+        return rows.join(F.broadcast(stored), key, how)
+    fraction = min(1.0, _SAMPLED_OF_A_HOT_KEY / hot_key_rows(rows))
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("size"))
+    return salted_lookup(rows, stored, key, largest_keys(sizes, key, "size"), salt, how)
 
 
 def largest_keys(stored: DataFrame, key: str, size: str) -> list:
     """The keys whose ``size`` makes them hot. Any beyond one per shuffle partition have less than an even share."""
     hot = stored.where(F.col(size) > hot_key_rows(stored)).orderBy(F.desc(size)).limit(shuffle_partitions(stored))
     return [value for (value,) in hot.select(key).collect()]
+
+
+def _is_small(stored: DataFrame, size: int | None) -> bool:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return (stored.count() if size is None else size) <= limit

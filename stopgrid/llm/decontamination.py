@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopgrid.llm.binomial import chance_of_at_most
-from stopgrid.llm.columns import broadcast_if_small, ids_and_texts, let, spaced, text_or_empty, windows
+from stopgrid.llm.columns import broadcast_if_small, ids_and_texts, join_stored, let, spaced, text_or_empty, windows
 from stopgrid.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -80,11 +80,12 @@ class ContainmentSearch:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def _verified(self, docs: DataFrame, items: DataFrame) -> DataFrame:
+        """Candidates are pairs of numbers, and get their item's shingles only once they have met their text."""
         docs = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
         index = materialize(self._index(items))
-        candidates = materialize(self._candidates(docs, index).join(index.drop("sketch"), "item"))
-        shingle_count = candidates.agg(F.sum(F.size("shingles"))).first()[0] or 0
-        pairs = docs.join(broadcast_if_small(candidates, rows=shingle_count), "text_hash")
+        suspects = join_stored(docs, materialize(self._candidates(docs, index)), "text_hash", "doc_id")
+        shingle_count = index.agg(F.sum(F.size("shingles"))).first()[0] or 0
+        pairs = join_stored(suspects, index.select("item", "item_id", "shingles"), "item", "doc_id", shingle_count)
 
         held = let(_words(), lambda words: windows(words, self.width, spaced))
         shared = F.size(F.array_intersect(held, "shingles")).cast("long")
@@ -112,10 +113,10 @@ class ContainmentSearch:
         sketches = index.select("item", "partition.*", F.explode("sketch").alias("hash"))
         entries, highest = sketches.agg(F.count("*"), F.max("hash")).first()
         hashes = let(_words(), lambda words: windows(words, self.width, F.xxhash64))
-        hashed = docs.select("text_hash", F.explode(F.array(hashes)).alias("hashes"))
-        probes = hashed.select("text_hash", F.size("hashes").alias("length"), F.explode("hashes").alias("hash"))
+        hashed = docs.select("doc_id", "text_hash", F.explode(F.array(hashes)).alias("hashes"))
+        probes = hashed.selectExpr("doc_id", "text_hash", "size(hashes) AS length", "explode(hashes) AS hash")
         probes = probes.where(F.col("hash") <= F.lit(highest))
-        hits = probes.join(broadcast_if_small(sketches, entries), "hash").where("length >= shortest_document")
+        hits = join_stored(probes, sketches, "hash", "doc_id", entries).where("length >= shortest_document")
         counted = hits.groupBy("text_hash", "item", "hits_needed").agg(F.count_distinct("hash").alias("hits"))
         return counted.where("hits >= hits_needed").select("text_hash", "item")
 

@@ -7,7 +7,7 @@ import pytest
 from stopgrid.llm import queries, queries_sql
 from stopgrid.llm.decontamination import ContainmentSearch
 from tests.llm.support import ODD_ROWS, documents, prose, runs
-from tests.support import assert_matches_sql, frame, in_order, tuples
+from tests.support import assert_matches_sql, executed_plan, frame, in_order, tuples
 
 SIZES = (4, 5, 6, 8, 13, 24, 59, 400)
 ITEMS = [*((size, prose(size, size)) for size in SIZES), (24, prose(24, 24)), (None, prose(13, 13)), (1, None), (2, "")]
@@ -57,6 +57,15 @@ def test_only_matching_rows_are_removed(spark, either_size):
     assert tuples(clean, "doc_id", "text") == in_order([ODD_ROWS[3], *(row for row in ROWS if row[0] not in leaking)])
 
 
+def test_a_hot_text_and_a_hot_item_are_dealt_over_tasks(spark, no_broadcasts, small_keys_are_hot):
+    leak = prose(24, 24)
+    rows = [(number, leak if number % 2 else f"{prose(30, 100 + number)} {leak}") for number in range(60)]
+    found = ContainmentSearch().matches(documents(spark, [*rows, (60, prose(50, 1))]), items(spark, [(7, leak)]))
+    assert tuples(found) == [(number, 7, 20, 20, 1.0) for number in range(60)]
+    salted = re.findall(r"hashpartitioning\((\w+)#\w+, _lane#", executed_plan(found))
+    assert set(salted) == {"text_hash", "item"}
+
+
 def test_sketches_stop_growing_with_their_items():
     lengths = [ContainmentSearch().partition(bits).sketch_length for bits in (1, 3, 4, 5, 6, 20)]
     assert lengths == [2, 5, 9, 17, 25, 25]
