@@ -28,7 +28,7 @@ def weather_observations_job(spark: SparkSession, source: str, output: str | Non
 
     Unusable files and lines go to a quarantine. Returns the stored observations.
     """
-    lines = weather.screen_lines(Feed(spark, source).weather_files)
+    lines = materialize(weather.screen_lines(Feed(spark, source).weather_files))
     folder = output_folder(spark, output) / "weather_observations"
     return _publish(folder, weather.latest_observations(lines), quarantine=weather.rejected_lines(lines))
 
