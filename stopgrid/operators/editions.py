@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopgrid.functions.text import latitude, longitude, stripped
 from stopgrid.functions.timetable import allowed
-from stopgrid.operators.keyed import lookup, union_all, with_preceding
+from stopgrid.operators.geometry import great_circle_km
+from stopgrid.operators.keyed import first_per_key, lookup, union_all, with_preceding
 from stopgrid.operators.service_days import per_date, running_days
 from stopgrid.sources.scratch import materialize
 
+# Shorter moves are within what rounding coordinates to four decimals, or measuring them anew, can cause.
+MOVED_METRES = 20
+
 _SIDES = ("departures_before", "departures_after")
 
 
@@ -45,6 +50,45 @@ def supply_changes(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame,
     return changed.withColumn("change_kind", F.expr(kind))
 
 
+def stop_changes(before: DataFrame, after: DataFrame, moved_metres: float = MOVED_METRES) -> DataFrame:
+    """One row per stop and ``change_kind`` between the raw stop lines of two editions, with names and distance.
+
+    A stop is ``added``, ``removed``, ``renamed`` or ``moved`` by more than ``moved_metres``. One whose coordinates
+    are usable in one edition only is ``position_lost`` or ``position_gained``. The first line of an id counts.
+    """
+
+    def declared(lines: DataFrame, side: str) -> DataFrame:
+        stops = lines.selectExpr(
+            "line_no",
+            f"{stripped('stop_id')} AS stop_id",
+            f"{stripped('stop_name')} AS name",
+            f"radians({latitude('stop_lat')}) AS lat",
+            f"radians({longitude('stop_lon')}) AS lon",
+        )
+        first = first_per_key(stops.where("stop_id IS NOT NULL"), ["stop_id"])
+        return first.selectExpr("stop_id", f"struct(name, lat, lon, lat + lon IS NOT NULL AS placed) AS {side}")
+
+    old, new = F.col("old"), F.col("new")
+    distance = 1000 * great_circle_km(old, new)
+    kinds = {
+        "added": old.isNull(),
+        "removed": new.isNull(),
+        "renamed": old.isNotNull() & new.isNotNull() & ~old["name"].eqNullSafe(new["name"]),
+        "moved": distance > moved_metres,
+        "position_lost": old["placed"] & ~new["placed"],
+        "position_gained": ~old["placed"] & new["placed"],
+    }
+    changes = F.array_compact(F.array(*(F.when(holds, kind) for kind, holds in kinds.items())))
+    both = declared(before, "old").join(declared(after, "new"), "stop_id", "full")
+    return both.select(
+        "stop_id",
+        F.explode(changes).alias("change_kind"),
+        old["name"].alias("name_before"),
+        new["name"].alias("name_after"),
+        distance.alias("distance_metres"),
+    )
+
+
 def duplicated_trips(calls: DataFrame, service_date: DataFrame, hot: bool) -> DataFrame:
     """On each date, the trips that repeat the route and timetable of a running trip with a lower id.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopgrid.functions.timetable import period_of_seconds
-from stopgrid.operators.keyed import lookup
+from stopgrid.operators.keyed import has_hot_key, lookup, with_preceding
 from stopgrid.operators.service_days import per_date, running_days
 
 
@@ -74,3 +74,31 @@ def peak_vehicles(spans: DataFrame, service_date: DataFrame, route: DataFrame) -
             F.sum("untimed").alias("untimed_trips"),
         )
     )
+
+
+def block_conflicts(spans: DataFrame, service_date: DataFrame, trip: DataFrame) -> DataFrame:
+    """The trips that start while their block's vehicle is still on another trip of the same service date.
+
+    Each is listed once, against the ``earlier_trip_id`` that ends last, so no pairs are formed. Trips that start
+    or end together go in the order of their ids. A vehicle is free again in the second in which its trip ends.
+    Trips without a block, and those that end no later than they start, conflict with nothing.
+    """
+    blocks = trip.where("block_id IS NOT NULL").select("trip_id", "block_id")
+    timed = spans.where("end_seconds IS NOT NULL").join(blocks, "trip_id")
+    runs = with_preceding(
+        lookup(timed, running_days(service_date), "service_id"),
+        "earlier",
+        F.max,
+        F.struct("end_seconds", "trip_id"),
+        keys=["block_id", "service_date"],
+        order=["start_seconds", "trip_id"],
+        hot=has_hot_key(blocks, "block_id"),
+    )
+    return runs.where("start_seconds < earlier.end_seconds").selectExpr(
+        "service_date",
+        "block_id",
+        "trip_id",
+        "start_seconds",
+        "earlier.trip_id AS earlier_trip_id",
+        "least(end_seconds, earlier.end_seconds) - start_seconds AS overlap_seconds",
+    )

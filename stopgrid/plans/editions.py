@@ -15,7 +15,7 @@ from stopgrid.model import FeedModel
 from stopgrid.operators import editions, published_supply
 from stopgrid.settings import DEFAULT_STUDY
 from stopgrid.sources.feed import Feed
-from stopgrid.sources.schemas import CALENDAR_DATES, STOP_TIMES, TRIPS
+from stopgrid.sources.schemas import CALENDAR_DATES, STOP_TIMES, STOPS, TRIPS
 from stopgrid.sources.scratch import materialize_all
 from stopgrid.study import STUDY_COLUMNS
 
@@ -36,6 +36,11 @@ def feed_version_changes(spark: SparkSession, source: str, later: str | None = N
     return editions.supply_changes(*((departures, active.where(first & second)) for departures, active, _ in measured))
 
 
+def stop_changes(spark: SparkSession, source: str, later: str | None = None) -> DataFrame:
+    """The stops that the new edition adds, removes, renames or moves, which signs and maps have to follow."""
+    return editions.stop_changes(*(feed[STOPS] for feed in Feed.editions(spark, source, later)))
+
+
 def duplicated_trips(spark: SparkSession, source: str, later: str | None = None) -> DataFrame:
     """The trips that the new edition publishes a second time for the same day, which inflates its supply."""
     model = FeedModel(Feed.editions(spark, source, later)[1])

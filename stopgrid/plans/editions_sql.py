@@ -1,7 +1,7 @@
 """The comparisons of two editions in DuckDB SQL."""
 
 from stopgrid.model_sql import MODEL
-from stopgrid.sources.feed_sql import integer, on_next_edition, statement
+from stopgrid.sources.feed_sql import STRIPPED_LINES, first_line_per, integer, number, on_next_edition, statement
 from stopgrid.study_sql import STUDY
 
 _DAILY = statement(
@@ -30,6 +30,29 @@ SELECT entity_kind, entity_id, sum(was)::BIGINT AS departures_before, sum(now)::
             ELSE ['loss', 'shifted', 'gain'][sign(delta) + 2] END AS change_kind
 FROM days GROUP BY 1, 2 HAVING bool_or(was != now)"""
 
+_DECLARED_STOPS = statement(
+    STRIPPED_LINES,
+    select=f"""
+    SELECT stop_id, stop_name, {number("stop_lat")} AS lat, {number("stop_lon")} AS lon,
+           (lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) IS TRUE AS placed
+    FROM stops WHERE stop_id IS NOT NULL {first_line_per("stop_id")}""",
+)
+
+STOP_CHANGES = f"""
+WITH a AS ({_DECLARED_STOPS}), b AS ({on_next_edition(_DECLARED_STOPS)}),
+kept AS (
+    SELECT stop_id, a.stop_name AS was, b.stop_name AS now, a.placed AS was_placed, b.placed,
+           if(a.placed AND b.placed, 2 * 6371000 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+              + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))), NULL) AS metres
+    FROM a JOIN b USING (stop_id))
+SELECT stop_id, 'moved' AS change_kind, was AS name_before, now AS name_after, metres AS distance_metres
+FROM kept WHERE metres > 20
+UNION ALL SELECT stop_id, 'renamed', was, now, metres FROM kept WHERE was IS DISTINCT FROM now
+UNION ALL SELECT stop_id, 'position_lost', was, now, NULL FROM kept WHERE was_placed AND NOT placed
+UNION ALL SELECT stop_id, 'position_gained', was, now, NULL FROM kept WHERE placed AND NOT was_placed
+UNION ALL SELECT stop_id, 'removed', stop_name, NULL, NULL FROM a ANTI JOIN b USING (stop_id)
+UNION ALL SELECT stop_id, 'added', NULL, stop_name, NULL FROM b ANTI JOIN a USING (stop_id)"""
+
 _DUPLICATED_TRIPS = statement(
     MODEL,
     """

@@ -97,3 +97,9 @@ def peak_vehicles(spark: SparkSession, source: str) -> DataFrame:
     """The most vehicles that each operator and mode has under way at once on each date."""
     model = FeedModel.open(spark, source)
     return trips.peak_vehicles(trips.trip_spans(model.calls), model.service_date, model.route)
+
+
+def block_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """The trips that overlap an earlier one of their vehicle block on a date, so that no one vehicle can run both."""
+    model = FeedModel.open(spark, source)
+    return trips.block_conflicts(trips.trip_spans(model.calls), model.service_date, model.trip)

@@ -155,3 +155,14 @@ PEAK_VEHICLES = statement(
     QUALIFY row_number() OVER (PARTITION BY a.service_date, a.agency_id, a.route_type
                                ORDER BY vehicles DESC, peak_seconds) = 1""",
 )
+
+BLOCK_CONFLICTS = statement(
+    MODEL,
+    _RUNS,
+    select="""
+    SELECT service_date, block_id, a.trip_id, a.leaves AS start_seconds, b.trip_id AS earlier_trip_id,
+           least(a.arrives, b.arrives) - a.leaves AS overlap_seconds
+    FROM runs a JOIN runs b USING (service_date, block_id)
+    WHERE (b.leaves, b.trip_id) < (a.leaves, a.trip_id) AND overlap_seconds > 0
+    QUALIFY row_number() OVER (PARTITION BY service_date, a.trip_id ORDER BY b.arrives DESC, b.trip_id DESC) = 1""",
+)

@@ -253,3 +253,44 @@ def test_an_unused_stop_is_listed_unless_its_first_line_makes_it_a_station(spark
     unused = integrity.unused_entries(integrity.USES[-1], stops, stop_times)
     assert pairs(unused, "entry_id", "entry_name") == {"idle": "I"}
     assert tuples(unused, "line_count", "first_line_no") == [(2, 2)]
+
+
+def test_a_trip_conflicts_with_the_longest_running_one_of_its_block_and_date(spark, calendar, either_plan):
+    planned = {
+        "long": ("x", 0, 1000),
+        "inside": ("x", 100, 200),
+        "beyond": ("x", 900, 1500),
+        "just_after": ("x", 1500, 1600),
+        "untimed": ("x", 500, 500),
+        "next_day": ("x", 0, 2000),
+        "other_block": ("y", 0, 2000),
+        "other_twin": ("y", 0, 60),
+        "free": (None, 0, 2000),
+        "free_too": (None, 10, 2000),
+    }
+    timetables = {trip: [("a", start), ("b", end)] for trip, (_, start, end) in planned.items()}
+    blocks = frame(spark, "trip_id string, block_id string", [(trip, block) for trip, (block, *_) in planned.items()])
+    found = trips.block_conflicts(trips.trip_spans(calls(spark, timetables, next_day="tuesday")), calendar, blocks)
+    assert tuples(found) == [
+        (MONDAY, "x", "beyond", 900, "long", 100),
+        (MONDAY, "x", "inside", 100, "long", 100),
+        (MONDAY, "y", "other_twin", 0, "other_block", 60),
+    ]
+
+
+def test_each_kind_of_stop_change_is_told_apart(spark):
+    def stops(*rows: tuple):
+        placed = [(stop, name, north and str(north * DEGREES_PER_METRE), "1") for stop, name, north in rows]
+        return lines(spark, STOPS, "stop_id stop_name stop_lat stop_lon", placed)
+
+    before = stops(("a", "A", 100), ("a", "Z", 900), ("b", "B", 100), ("c", "C", 100), ("d", "D", None), ("e", "E", 1))
+    after = stops((" a", "A ", 119), ("b", "b", 121), ("c", "C", None), ("d", None, 100), ("f", "F", 1), ("", "G", 1))
+    assert tuples(editions.stop_changes(before, after)) == [
+        ("b", "moved", "B", "b", pytest.approx(21)),
+        ("b", "renamed", "B", "b", pytest.approx(21)),
+        ("c", "position_lost", "C", "C", None),
+        ("d", "position_gained", "D", None, None),
+        ("d", "renamed", "D", None, None),
+        ("e", "removed", "E", None, None),
+        ("f", "added", None, "F", None),
+    ]

@@ -65,6 +65,7 @@ STATEMENTS = {
     supply.route_vehicle_km: supply_sql.ROUTE_VEHICLE_KM,
     supply.route_headways: supply_sql.ROUTE_HEADWAYS,
     supply.peak_vehicles: supply_sql.PEAK_VEHICLES,
+    supply.block_conflicts: supply_sql.BLOCK_CONFLICTS,
     catalogue.stop_day_lookup: catalogue_sql.STOP_DAY_LOOKUP,
     catalogue.search_stops: catalogue_sql.SEARCH_STOPS,
     catalogue.route_catalogue_page: catalogue_sql.ROUTE_CATALOGUE_PAGE,
@@ -104,6 +105,7 @@ STATEMENTS = {
     quality.feed_header_profile: quality_sql.FEED_HEADER_PROFILE,
     quality.unused_feed_entries: quality_sql.UNUSED_FEED_ENTRIES,
     editions.feed_version_changes: editions_sql.FEED_VERSION_CHANGES,
+    editions.stop_changes: editions_sql.STOP_CHANGES,
     editions.duplicated_trips: editions_sql.DUPLICATED_TRIPS,
 }
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
