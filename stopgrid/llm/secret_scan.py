@@ -31,9 +31,9 @@ class Format:
     pattern: str
     min_length: int
 
-    def find(self, text: str) -> Iterator[Span]:
-        spans = (match.span(1) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((self.kind, start, end) for start, end in spans if end - start >= self.min_length)
+    def find(self, text: str, whole_matches: bool = False) -> Iterator[Span]:
+        matches = (match for match in re.finditer(self.pattern, text, re.ASCII) if len(match[1]) >= self.min_length)
+        return ((self.kind, *match.span(0 if whole_matches else 1)) for match in matches)
 
 
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
@@ -69,13 +69,18 @@ _NAME_PART = r"[A-Z]?[a-z]{3,23}|[A-Z]{4,24}"
 _SEPARATORS = b"_.-/"
 
 
-def scan_for_secrets(docs: DataFrame, min_novelty: float = MIN_NOVELTY, dictionary_words: int = 4096) -> DataFrame:
+def scan_for_secrets(
+    docs: DataFrame, min_novelty: float = MIN_NOVELTY, dictionary_words: int = 4096, whole_matches: bool = False
+) -> DataFrame:
     """Each row's ``doc_id``, ``text`` and ``spans``: the ``kind``, ``start`` and ``end`` of its secrets.
 
     Positions count code points from 0, the end excluded. Spans are ordered by start, then by kind as in
     ``KNOWN_FORMATS``; those of different kinds may overlap. A candidate that no known format covers is of the
     kind ``novel`` if its novelty reaches ``min_novelty``. Texts of any length are scanned whole, null and empty
     ones have no spans, and null or repeated ids pass through.
+
+    A span holds the secret alone. With ``whole_matches`` it holds all that a known format matches, so that of an
+    assignment starts at its keyword.
     """
     texts = ids_and_texts(docs)
     identifiers = [*corpus_identifiers(texts, dictionary_words), *COMMON_IDENTIFIERS]
@@ -83,7 +88,8 @@ def scan_for_secrets(docs: DataFrame, min_novelty: float = MIN_NOVELTY, dictiona
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meter = NoveltyMeter(identifiers)
         for batch in sliced(batches):
-            yield batch.append_column("spans", pa.array(_spans(batch["text"], meter, min_novelty), _SPANS))
+            spans = _spans(batch["text"], meter, min_novelty, whole_matches)
+            yield batch.append_column("spans", pa.array(spans, _SPANS))
 
     return map_batches(texts, scan, "doc_id long, text string, spans array<struct<kind string, start long, end long>>")
 
@@ -162,14 +168,15 @@ def _parts_around_candidates(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"part": pa.array(parts, pa.string())})
 
 
-def _spans(texts: pa.Array, meter: NoveltyMeter, min_novelty: float) -> list[list[Span]]:
+def _spans(texts: pa.Array, meter: NoveltyMeter, min_novelty: float, whole_matches: bool) -> list[list[Span]]:
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
+    covered: set[tuple[int, int, int]] = set()
     for known in KNOWN_FORMATS:
-        for row, _, found in _matching(texts, known):
-            spans[row] += found
+        for row, text, found in _matching(texts, known):
+            covered.update((row, start, end) for _, start, end in found)
+            spans[row] += known.find(text, whole_matches) if whole_matches else found
     for row, text, candidates in _matching(texts, CANDIDATE):
-        covered = {(start, end) for _, start, end in spans[row]}
         for (kind, start, end), context in zip(candidates, _contexts(text, candidates)):
-            if (start, end) not in covered and meter.novelty(text[start:end], context) >= min_novelty:
+            if (row, start, end) not in covered and meter.novelty(text[start:end], context) >= min_novelty:
                 spans[row].append((kind, start, end))
     return [sorted(found, key=lambda span: span[1]) for found in spans]

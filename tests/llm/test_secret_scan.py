@@ -22,9 +22,9 @@ KINDS = {
 }
 
 
-def by_brute_force(text: str | None) -> list[tuple]:
+def by_brute_force(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -83,10 +83,18 @@ def test_an_empty_table_has_no_secrets(spark):
     assert scan_for_secrets(documents(spark, [])).count() == 0
 
 
+def test_a_listed_assignment_starts_at_its_keyword_and_its_value_is_not_listed_again(spark, tmp_path):
+    texts = ["é token = 'abcdef'", f"secret={'a1' * 12}", f"api_key: {noise(28, 7)}", "password = 12345"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:17", "assign:0:31,hex:7:31", "assign:0:37", ""]
+    expected = [(doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(listed)]
+    assert tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
+
+
 def test_digests_of_a_corpus_match_brute_force(spark, medium_feed):
     expected = []
     for doc_id, text in sample_rows(medium_feed):
-        spans = by_brute_force(text)
+        spans = by_brute_force(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
