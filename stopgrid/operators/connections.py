@@ -1,87 +1,176 @@
-"""How long passengers wait for their connection over each transfer."""
+"""How long passengers wait for their connection over each transfer.
+
+There is a wait for every arrival, transfer and date, which is far too much to shuffle. So the transfers are dealt
+into parts, each part is sent the calls of its stops with their day patterns, and dates are expanded in its task.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopgrid.functions.timetable import TRANSFER_IMPOSSIBLE, allowed
-from stopgrid.operators.keyed import lookup, spread, union_all
-from stopgrid.operators.service_days import expand_days, running_days, with_day_patterns
-from stopgrid.operators.supply import boardable
+from stopgrid.operators.keyed import earlier_rows, lookup, shuffle_partitions, spread, union_all
+from stopgrid.operators.service_days import BLOCK_DAYS, expand_days, running_days, with_day_patterns
+from stopgrid.shipping import ship_library
 from stopgrid.sources.scratch import materialize, materialize_all
 
-_TRANSFER = ("from_stop_id", "to_stop_id", "transfer_type")
-# A stop's day is searched in stretches of three hours. All times from the third day on form the last one.
-_STRETCH = "least(({}) div 10800, 16)"
-
-
-def transfer_waits(calls: DataFrame, service_date: DataFrame, transfer: DataFrame) -> DataFrame:
+BUSY_STOP_CALLS = 5_000
+CALLS_PER_PART = 100_000
+
+_TRANSFER = ["from_stop_id", "to_stop_id", "transfer_type"]
+_WAITS = pa.schema(
+    {
+        "service_date": pa.date32(),
+        "from_stop_id": pa.string(),
+        "to_stop_id": pa.string(),
+        "transfer_type": pa.int32(),
+        "arrival_count": pa.int64(),
+        "broken_count": pa.int64(),
+        "first_broken_seconds": pa.int32(),
+        "min_wait_seconds": pa.int32(),
+        "mean_wait_seconds": pa.float64(),
+        "max_wait_seconds": pa.int32(),
+    }
+)
+# Later than any arrival plus any transfer time.
+_NEVER = 1 << 34
+
+
+def transfer_waits(
+    calls: DataFrame, service_date: DataFrame, transfer: DataFrame, busy_stop_calls: int = BUSY_STOP_CALLS
+) -> DataFrame:
     """For each transfer and date: its arrivals, those without a connection, and the waits of the others.
 
     An arrival connects to the first departure of another trip from the transfer's other stop, on the same
-    service date, once the transfer's minimum time has passed. Arrivals and departures are merged by the
-    second and then sorted together, so no pairs are formed and the clock bounds even a hub's rows.
+    service date, once the transfer's minimum time has passed. At a stop with more than ``busy_stop_calls``,
+    calls are first merged by the second, which changes no result and lets the clock bound even a hub's rows.
     """
     links = transfer.where(F.col("transfer_type") != TRANSFER_IMPOSSIBLE).fillna({"min_transfer_time": 0})
-    links, running = materialize_all(links, running_days(service_date))
-    ends = links.selectExpr("stack(2, from_stop_id, true, to_stop_id, false) AS (stop_id, begins)")
-    roles = ends.groupBy("stop_id").agg(F.expr("bool_or(begins) AS is_from"), F.expr("bool_or(NOT begins) AS is_to"))
-    calls = materialize(lookup(calls, roles, "stop_id"))
-    alighting = calls.where(F.col("is_from") & allowed(F.col("drop_off_type")))
-    alighting = alighting.selectExpr("service_id", "trip_id", "stop_id AS from_stop_id", "arrival_seconds")
-
-    arrivals = _on_each_date(alighting, running, "from_stop_id", "arrival_seconds")
-    arrivals = arrivals.groupBy("service_date", "from_stop_id", "arrival_seconds").agg(F.count("*").alias("arrivals"))
-    ready = lookup(arrivals, links, "from_stop_id")
-    ready = ready.selectExpr("*", "bigint(arrival_seconds) + min_transfer_time AS time")
-    met = _with_next(ready, _departure_times(boardable(calls).where("is_to"), running))
-
-    # Arrivals of the very trip that alone leaves next wait for the first departure of any other.
-    own = alighting.groupBy(F.col("trip_id").alias("sole_trip"), "from_stop_id", "arrival_seconds").count()
-    met = met.join(own, ["sole_trip", "from_stop_id", "arrival_seconds"], "left").fillna({"count": 0})
-    waits = met.selectExpr("*", "stack(2, arrivals - count, leaves, count, other_leaves) AS (passengers, connection)")
-    waits = waits.where("passengers > 0").selectExpr("*", "connection - arrival_seconds AS wait")
-    return waits.groupBy("service_date", *_TRANSFER).agg(
-        F.expr("sum(passengers) AS arrival_count"),
-        F.expr("sum(if(wait IS NULL, passengers, 0)) AS broken_count"),
-        F.expr("min(if(wait IS NULL, arrival_seconds, NULL)) AS first_broken_seconds"),
-        F.expr("min(wait) AS min_wait_seconds"),
-        F.expr("sum(wait * passengers) / sum(if(wait IS NULL, NULL, passengers)) AS mean_wait_seconds"),
-        F.expr("max(wait) AS max_wait_seconds"),
-    )
-
-
-def _on_each_date(rows: DataFrame, running: DataFrame, *keys: str) -> DataFrame:
-    """Expand the dates after a shuffle by ``keys``, so that grouping by these and the date needs no other."""
-    return expand_days(spread(with_day_patterns(rows, running), *keys))
-
-
-def _departure_times(boarding: DataFrame, running: DataFrame) -> DataFrame:
-    """Each second in which something ``leaves`` a stop, once for every stretch in which it can be the next one.
-
-    If only a ``sole_trip`` leaves then, ``other_leaves`` is the next second in which another one does.
-    """
-    boarding = boarding.selectExpr("service_id", "trip_id", "stop_id AS to_stop_id", "departure_seconds AS leaves")
-    seconds = _on_each_date(boarding, running, "to_stop_id", "leaves").groupBy("to_stop_id", "service_date", "leaves")
-    seconds = seconds.agg(F.expr("if(min(trip_id) = max(trip_id), min(trip_id), NULL) AS sole_trip"))
-    backwards = Window.partitionBy("to_stop_id", "service_date").orderBy(F.desc("leaves"))
-    follows_itself = F.coalesce(F.col("sole_trip") == F.lead("sole_trip").over(backwards), F.lit(False))
-    seconds = seconds.withColumns({"previous": F.lead("leaves", default=-1).over(backwards), "again": follows_itself})
-    other = F.min(F.when(~F.col("again"), F.col("leaves"))).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    return seconds.withColumn("other_leaves", other).selectExpr(
-        "to_stop_id",
-        "service_date",
-        "bigint(leaves) AS time",
-        "struct(leaves, sole_trip, other_leaves) AS next",
-        f"explode(sequence({_STRETCH.format('previous + 1')}, {_STRETCH.format('leaves')})) AS stretch",
+    calls = calls.select(
+        "stop_id",
+        "service_id",
+        "trip_id",
+        F.when(allowed(F.col("drop_off_type")), F.col("arrival_seconds")).alias("arrives"),
+        F.when(allowed(F.col("pickup_type")), F.col("departure_seconds")).alias("leaves"),
     )
-
-
-def _with_next(ready: DataFrame, departures: DataFrame) -> DataFrame:
-    """Add to each row the first of the departures at or after its ``time``, or nulls."""
-    both = union_all([ready.withColumn("stretch", F.expr(_STRETCH.format("time"))), departures])
-    stretch = Window.partitionBy("to_stop_id", "service_date", "stretch")
-    not_earlier = stretch.orderBy(F.desc("time"), F.col("next").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    found = both.withColumn("next", F.last("next", ignorenulls=True).over(not_earlier))
-    return found.where("arrivals IS NOT NULL").select(*ready.columns, "next.*")
+    links, running, calls = materialize_all(links, running_days(service_date), calls)
+    parts = max(calls.count() // CALLS_PER_PART, calls.sparkSession.sparkContext.defaultParallelism)
+    busy = calls.groupBy("stop_id").count().where(F.col("count") > busy_stop_calls).select("stop_id")
+    links, busy = materialize_all(_dealt(links, parts), busy)
+
+    quiet, crowded = (with_day_patterns(calls.join(busy, "stop_id", how), running) for how in ("anti", "semi"))
+    arrivals, departures = materialize_all(_arrivals_by_second(crowded), _two_departures_a_second(crowded))
+    timetables = union_all([quiet.drop("service_id").withColumn("arrivals", F.lit(1)), arrivals, departures])
+    needed = links.selectExpr("part", "explode(array(from_stop_id, to_stop_id)) AS stop_id").distinct()
+    from_busy = links.selectExpr("part", "from_stop_id AS stop_id", "to_stop_id").join(busy, "stop_id")
+    needed, from_busy = materialize_all(needed, from_busy)
+    sent = union_all([lookup(timetables, needed, "stop_id"), _through_trips(crowded, timetables, from_busy)])
+
+    ship_library(calls.sparkSession)
+    tasks = max(parts, shuffle_partitions(calls))
+    left, right = (rows.toDF(*rows.columns).repartition(tasks, "part").groupBy("part") for rows in (links, sent))
+    return left.cogroup(right).applyInArrow(_waits_of_part, from_arrow_schema(_WAITS))
+
+
+def _dealt(links: DataFrame, parts: int) -> DataFrame:
+    """Add each transfer's ``part``. It goes by the end with fewer transfers, so those of a hub are scattered."""
+    ends = links.selectExpr("explode(array(from_stop_id, to_stop_id)) AS stop_id").groupBy("stop_id").count()
+    for end in ("from", "to"):
+        links = lookup(links, ends.toDF(f"{end}_stop_id", f"{end}_links"), f"{end}_stop_id")
+    anchor = F.expr("least(struct(from_links AS n, from_stop_id AS id), struct(to_links AS n, to_stop_id AS id)).id")
+    return links.select(*_TRANSFER, "min_transfer_time", F.pmod(F.xxhash64(anchor), F.lit(parts)).alias("part"))
+
+
+def _arrivals_by_second(calls: DataFrame) -> DataFrame:
+    """The number of ``arrivals`` in each second, of whatever trips, with the ``pattern`` of days that have so many."""
+    second = ["stop_id", "block", "arrives"]
+    alike = calls.where("arrives IS NOT NULL").groupBy(*second, "pattern").count()
+    days = expand_days(spread(alike, *second)).groupBy(*second, "day").agg(F.sum("count").alias("arrivals"))
+    return days.groupBy(*second, "arrivals").agg(F.expr("bit_or(shiftleft(1L, day)) AS pattern"))
+
+
+def _two_departures_a_second(calls: DataFrame) -> DataFrame:
+    """Of the trips that leave together, two for each date. Whichever trip arrives, one of them is another one."""
+    second = ["stop_id", "block", "leaves"]
+    trips = calls.where("leaves IS NOT NULL").groupBy(*second, "trip_id").agg(F.bit_or("pattern").alias("pattern"))
+    earlier = earlier_rows(second, ["trip_id"])
+    trips = trips.withColumn("once", F.bit_or("pattern").over(earlier))
+    trips = trips.withColumn("twice", F.expr("bit_or(pattern & once)").over(earlier))
+    return trips.where("pattern & ~coalesce(twice, 0L) != 0").drop("once", "twice")
+
+
+def _through_trips(crowded: DataFrame, timetables: DataFrame, from_busy: DataFrame) -> DataFrame:
+    """Give merged arrivals back their trip if it also leaves from a transfer's other stop: it cannot await itself."""
+    leaving = timetables.where("leaves IS NOT NULL").selectExpr("stop_id AS to_stop_id", "trip_id")
+    trips = lookup(leaving, from_busy, "to_stop_id").select("part", "stop_id", "trip_id").distinct()
+    through = crowded.where("arrives IS NOT NULL").join(trips.hint("merge"), ["stop_id", "trip_id"])
+    moved = "stack(2, trip_id, 1, NULL, -1) AS (trip_id, arrivals)"
+    return through.selectExpr("part", "stop_id", "block", "pattern", "arrives", moved)
+
+
+def _waits_of_part(links: pa.Table, calls: pa.Table) -> pa.Table:
+    def numbers(column: pa.ChunkedArray) -> np.ndarray:
+        return column.fill_null(-1).to_numpy().astype(np.int64)
+
+    def in_order(time: str) -> np.ndarray:
+        """Stop, second, trip, arrivals, pattern and block of the calls with this time, sorted by the first three."""
+        rows = calls.filter(calls[time].is_valid())
+        stop, trip = pc.index_in(rows["stop_id"], stops), pc.index_in(rows["trip_id"], trips)
+        columns = stop, rows[time], trip, rows["arrivals"], rows["pattern"], rows["block"].cast(pa.int32())
+        found = np.array([numbers(column) for column in columns])
+        return found[:, np.lexsort(found[2::-1])]
+
+    days = [_WAITS.empty_table()]
+    if not calls.num_rows:
+        return days[0]
+    stops, trips = pc.unique(calls["stop_id"]), pc.unique(calls["trip_id"])
+    ends = (pc.index_in(links[name], stops) for name in ("from_stop_id", "to_stop_id"))
+    walks = np.array([numbers(column) for column in (*ends, links["min_transfer_time"])])
+    both = in_order("arrives"), in_order("leaves")
+    for block in np.unique(both[0][5]).tolist():
+        in_block = [each[:, each[5] == block] for each in both]
+        for day in range(BLOCK_DAYS):
+            arrivals, departures = (each[:4, each[4] & (1 << day) != 0] for each in in_block)
+            served = np.flatnonzero(np.isin(walks[0], arrivals[0]))
+            if len(served):
+                dates = np.full(len(served), block + day, "datetime64[D]")
+                figures = _waits_of_day(walks[:, served], arrivals, departures)
+                days.append(pa.table([dates, *links.select(_TRANSFER).take(served).columns, *figures], schema=_WAITS))
+    return pa.concat_tables(days).combine_chunks()
+
+
+def _waits_of_day(walks: np.ndarray, arrivals: np.ndarray, departures: np.ndarray) -> list[pa.Array]:
+    """The figures of transfers that each have an arrival, from one date's sorted calls."""
+    firsts = np.flatnonzero(np.diff(arrivals[:3], prepend=-1).any(axis=0))
+    count = np.add.reduceat(arrivals[3], firsts)
+    (stop, second, trip), count = arrivals[:3, firsts[count > 0]], count[count > 0]
+
+    origin, target, walk = walks
+    begins = np.searchsorted(stop, origin)
+    sizes = np.searchsorted(stop, origin, "right") - begins
+    starts = sizes.cumsum() - sizes
+    row = np.arange(sizes.sum()) + np.repeat(begins - starts, sizes)
+    second, trip, count, target = second[row], trip[row], count[row], np.repeat(target, sizes)
+
+    # A last departure, beyond every stop and of no trip, ends all searches.
+    beyond = max(target.max(), departures[0].max(initial=0)) + 1
+    place, leaves, leaving_trip = np.append(departures[:3], [[beyond], [0], [-1]], axis=1)
+    taken = np.searchsorted(place * _NEVER + leaves, target * _NEVER + second + np.repeat(walk, sizes))
+    own, trip_changes = leaving_trip[taken] == trip, np.flatnonzero(np.diff(leaving_trip)) + 1
+    taken[own] = trip_changes[np.searchsorted(trip_changes, taken[own], "right")]
+
+    connects, wait = place[taken] == target, leaves[taken] - second
+    total, connected = np.add.reduceat(count, starts), np.add.reduceat(count * connects, starts)
+    return [
+        pa.array(total),
+        pa.array(total - connected),
+        pa.array(np.minimum.reduceat(np.where(connects, _NEVER, second), starts), mask=connected == total),
+        pa.array(np.minimum.reduceat(np.where(connects, wait, _NEVER), starts), mask=connected == 0),
+        pa.array(np.add.reduceat(wait * count * connects, starts) / np.maximum(connected, 1), mask=connected == 0),
+        pa.array(np.maximum.reduceat(wait * connects, starts), mask=connected == 0),
+    ]
