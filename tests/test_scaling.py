@@ -102,3 +102,10 @@ def test_waits_match_brute_force_and_no_shuffle_has_a_row_per_date(spark, busy_s
     found = connections.transfer_waits(*tables, busy_stop_calls)
     assert not re.search(r"Exchange .*service_date", plan_of(found))
     assert tuples(found) == in_order(expected)
+
+
+def test_a_subtree_sums_only_the_rows_that_teach(monkeypatch):
+    searches = spy(monkeypatch, subtree, "_best_splits")
+    codes, labels, weights = np.array([[0, 0, 1, 2, 2]]), np.array([50, 1, 50, 7, 50]), np.array([0, 2, 0, 1, 0])
+    assert subtree.grow_and_predict(codes, [False], labels, weights, 3).tolist() == [1, 1, 7, 7, 7]
+    assert {len(search.args[-1]) for search in searches.call_args_list} == {2}
