@@ -109,3 +109,10 @@ def test_a_subtree_sums_only_the_rows_that_teach(monkeypatch):
     codes, labels, weights = np.array([[0, 0, 1, 2, 2]]), np.array([50, 1, 50, 7, 50]), np.array([0, 2, 0, 1, 0])
     assert subtree.grow_and_predict(codes, [False], labels, weights, 3).tolist() == [1, 1, 7, 7, 7]
     assert {len(search.args[-1]) for search in searches.call_args_list} == {2}
+
+
+def test_the_forest_sends_each_cell_to_one_task_for_all_splits_and_groves(spark, monkeypatch):
+    stored = spy(monkeypatch, forest, "materialize")
+    forest.RandomForest(sizes=(2, 3), district_places=8).tune(town(spark))
+    (growing,) = (plan for call in stored.call_args_list if "InArrow" in (plan := plan_of(call.args[0])))
+    assert not re.search(r"Generate|Union|Exchange .*(split|grove)", growing)
