@@ -116,3 +116,13 @@ def test_the_forest_sends_each_cell_to_one_task_for_all_splits_and_groves(spark,
     forest.RandomForest(sizes=(2, 3), district_places=8).tune(town(spark))
     (growing,) = (plan for call in stored.call_args_list if "InArrow" in (plan := plan_of(call.args[0])))
     assert not re.search(r"Generate|Union|Exchange .*(split|grove)", growing)
+
+
+def test_orphans_are_found_without_sorting_or_joining_child_rows(spark):
+    tables = {
+        "stop_time": frame(spark, "stop_id string", zip(["a", "a", "b", "b", "b", None])),
+        "stop": frame(spark, "stop_id string", zip(["a", "a", "c", None])),
+    }
+    found = integrity.orphans(integrity.Link("check", "stop_time", "stop_id", "stop"), tables)
+    assert tuples(found) == [("check", "b", 3)]
+    assert not re.search("Sort|Join", executed_plan(found))
