@@ -105,9 +105,12 @@ def _search(network: DayNetwork, origin: str, start: int, *, board: Column, alig
 
 
 def _improved(reached: DataFrame, offers: DataFrame, best: DataFrame) -> DataFrame:
-    """The stops ``reached`` in this pass, with the offers that beat both them and ``best``; those are ``fresh``."""
-    lowest = union_all([reached, offers]).groupBy("stop_id")
-    lowest = lowest.agg(F.min("cost").alias("known"), F.min("offer").alias("offer"))
-    better = lowest.join(best, "stop_id", "left").where("cost IS NULL OR least(known, offer) < cost")
+    """The stops ``reached`` in this pass, with the offers that beat both them and ``best``; those are ``fresh``.
+
+    All three meet in one aggregation, since a join would broadcast the whole of ``best`` again at every step.
+    """
+    lowest = union_all([reached.selectExpr("stop_id", "cost AS known"), offers, best]).groupBy("stop_id")
+    lowest = lowest.agg(*(F.min(name).alias(name) for name in ("known", "offer", "cost")))
+    better = lowest.where("cost IS NULL OR least(known, offer) < cost")
     fresh = "known IS NULL OR offer < known AS fresh"
     return materialize(better.selectExpr("stop_id", "least(known, offer) AS cost", fresh))

@@ -126,3 +126,13 @@ def test_orphans_are_found_without_sorting_or_joining_child_rows(spark):
     found = integrity.orphans(integrity.Link("check", "stop_time", "stop_id", "stop"), tables)
     assert tuples(found) == [("check", "b", 3)]
     assert not re.search("Sort|Join", executed_plan(found))
+
+
+def test_a_search_step_does_not_broadcast_the_best_costs(spark, monkeypatch):
+    stored = spy(monkeypatch, journeys, "materialize")
+    reached = frame(spark, "stop_id string, cost bigint", [("kept", 3), ("lowered", 3)])
+    best = frame(spark, "stop_id string, cost bigint", [("kept", 9), ("settled", 1), ("untouched", 1)])
+    offers = frame(spark, "stop_id string, offer bigint", [("kept", 3), ("lowered", 2), ("settled", 1), ("new", 5)])
+    improved = journeys._improved(reached, offers, best)
+    assert tuples(improved) == [("kept", 3, False), ("lowered", 2, True), ("new", 5, True)]
+    assert "Broadcast" not in plan_of(stored.call_args.args[0])
