@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import calendar_date, integer, leading_hour, number, readable, strip_columns, stripped
 from stopgrid.functions.timetable import CALL_FORBIDDEN, SERVICE_RUNS, period_of_hour
-from stopgrid.operators.keyed import first_per_key, lookup
+from stopgrid.operators.keyed import first_per_key, sized_lookup
 from stopgrid.operators.service_days import daily_total
 from stopgrid.settings import DateRange
 
@@ -26,8 +26,7 @@ def boardings(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     A trip has the service of its first line.
     """
     lines = _boardable_lines(stop_times)
-    # Stop times compress so well that, left to its estimates, Spark may broadcast them rather than the trips.
-    return lookup(lines, _trip_services(trips).hint("merge"), "trip_id").select(
+    return sized_lookup(lines, _trip_services(trips), "trip_id", stop_times).select(
         "service_id", "stop_id", period_of_hour(F.col("hour")).alias("time_period"), F.lit(1).alias("departures")
     )
 
@@ -40,7 +39,7 @@ def service_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFram
 
 def route_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """``boardings`` added up by service, stop and the route of their trip's first line, which may be null."""
-    lines = lookup(_boardable_lines(stop_times), _trip_services(trips, "route_id").hint("merge"), "trip_id")
+    lines = sized_lookup(_boardable_lines(stop_times), _trip_services(trips, "route_id"), "trip_id", stop_times)
     return lines.groupBy("service_id", "route_id", "stop_id").agg(F.count("*").alias("departures"))
 
 

@@ -118,6 +118,18 @@ def test_the_forest_sends_each_cell_to_one_task_for_all_splits_and_groves(spark,
     assert not re.search(r"Generate|Union|Exchange .*(split|grove)", growing)
 
 
+def test_large_files_are_joined_by_more_tasks_and_a_hot_trip_is_dealt_over_them(spark, small_keys_are_hot):
+    rows = [(" hot " if turn % 2 else f"t{turn % 9}", f"s{turn % 50}", f"{turn % 24}:00:00") for turn in range(400)]
+    stop_times = materialize(lines(spark, STOP_TIMES, "trip_id stop_id departure_time", rows).coalesce(1))
+    trips = lines(spark, TRIPS, "trip_id service_id", [("hot", "a"), ("hot", "b"), ("t1", "b"), ("t2", None)])
+    expected = tuples(published_supply.service_stop_departures(stop_times, trips))
+    with settings(spark, SMALL_TASKS):
+        boardings = published_supply.boardings(stop_times, trips)
+        assert tuples(published_supply.service_stop_departures(stop_times, trips)) == expected
+    assert most_tasks(boardings, "trip_id") > keyed.shuffle_partitions(boardings)
+    assert max(count for _, count in boardings.groupBy(F.spark_partition_id()).count().collect()) < 50
+
+
 def test_orphans_are_found_without_sorting_or_joining_child_rows(spark):
     tables = {
         "stop_time": frame(spark, "stop_id string", zip(["a", "a", "b", "b", "b", None])),
