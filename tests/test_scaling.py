@@ -148,3 +148,15 @@ def test_a_search_step_does_not_broadcast_the_best_costs(spark, monkeypatch):
     improved = journeys._improved(reached, offers, best)
     assert tuples(improved) == [("kept", 3, False), ("lowered", 2, True), ("new", 5, True)]
     assert "Broadcast" not in plan_of(stored.call_args.args[0])
+
+
+def test_an_update_finds_its_backlog_once_and_labels_only_totals(warehouse, monkeypatch):
+    warehouse.store("service_date", warehouse["service_date"].where(F.col("service_date") != DAY))
+    comparisons = spy(monkeypatch, calendar_maintenance.calendar_changes, "changed_dates")
+    calendar_maintenance.refresh_views(warehouse)
+    assert comparisons.call_count == 1
+
+    labelled = spy(monkeypatch, warehouse, "labelled")
+    contents = tuples(update.view_contents(warehouse), "entity_name", "row_count", "planned_departures")
+    assert contents == [("1", 29, 58), *[("A", 29, 29)] * 2, *[("B", 29, 29)] * 2]
+    assert [call.args[1].count() for call in labelled.call_args_list] == [2, 1, 2]
