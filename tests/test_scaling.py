@@ -160,3 +160,13 @@ def test_an_update_finds_its_backlog_once_and_labels_only_totals(warehouse, monk
     contents = tuples(update.view_contents(warehouse), "entity_name", "row_count", "planned_departures")
     assert contents == [("1", 29, 58), *[("A", 29, 29)] * 2, *[("B", 29, 29)] * 2]
     assert [call.args[1].count() for call in labelled.call_args_list] == [2, 1, 2]
+
+
+def test_validation_labels_only_the_rows_that_it_lists(warehouse, output, monkeypatch):
+    labelled = spy(monkeypatch, warehouse, "labelled")
+    summary = validation.validate(warehouse, output)
+    assert tuples(summary.where("section = 'views'"), "value") == [(30,), (60,), (60,)]
+    assert [call.args[1].count() for call in labelled.call_args_list] == [supply.REPORT_LENGTH] * 2
+    expected = supply.least_served_stop_days(warehouse["stop_day_supply"])
+    listed = ((output / validation.FOLDER).latest() / "least_served_stop_days").read_csv(expected.columns)
+    assert tuples(listed) == in_order(map(str, row) for row in expected.collect())
