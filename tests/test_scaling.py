@@ -150,6 +150,19 @@ def test_a_search_step_does_not_broadcast_the_best_costs(spark, monkeypatch):
     assert "Broadcast" not in plan_of(stored.call_args.args[0])
 
 
+def test_a_shared_model_screens_its_trips_once(spark, small_feed):
+    model = FeedModel.open(spark, small_feed, shared=True)
+    assert not [file for rows in (model.trip, model.trip_index) for file in rows.inputFiles() if "gtfs_" in file]
+
+
+def test_dates_are_expanded_by_more_tasks_for_larger_files(spark):
+    calls = materialize(frame(spark, f"route_id string, {CALL_SCHEMA}", [("r", "t", "s", 1, "a", 5, 5, 0, 0)]))
+    with settings(spark, SMALL_TASKS):
+        figures = supply.stop_day_figures(calls, frame(spark, CALENDAR_SCHEMA, [("s", DAY, 1)]))
+    assert most_tasks(figures, "stop_id") > keyed.shuffle_partitions(figures)
+    assert tuples(figures) == [(DAY, "a", 1, 1, 5, 5)]
+
+
 def test_an_update_finds_its_backlog_once_and_labels_only_totals(warehouse, monkeypatch):
     warehouse.store("service_date", warehouse["service_date"].where(F.col("service_date") != DAY))
     comparisons = spy(monkeypatch, calendar_maintenance.calendar_changes, "changed_dates")
