@@ -150,6 +150,23 @@ def test_a_search_step_does_not_broadcast_the_best_costs(spark, monkeypatch):
     assert "Broadcast" not in plan_of(stored.call_args.args[0])
 
 
+def test_cleaning_carries_text_only_for_oddly_written_lines_and_quarantines_all_as_written(spark):
+    plain = [("t", "a", "1", "07:05:09", "25:00:00"), ("t", "unknown", "-3", "00:00:00", "99:59:59")]
+    times = ["7:05:09", " 7:05:09", "07:05:9 ", "007:5:09", "100:00:00", "07:65:00", None]
+    odd = [("t", "a", "1", *pair) for time in times for pair in ((time, "08:00:00"), ("06:00:00", time))]
+    odd += [(*ids, "08:00:00", "08:00:00") for ids in ((" t", "a", "1"), ("t", "", "1"), ("t", "unloaded", "+01"))]
+    columns = "trip_id stop_id stop_sequence arrival_time departure_time"
+    stop_times = lines(spark, STOP_TIMES, columns, plain + odd)
+    assert cleaning._parsed(stop_times).where("raw IS NULL").count() == len(plain)
+
+    no_trips = keyed.with_key_hash(frame(spark, "trip_id string, usable_trip string, last_sequence int", []), "trip_id")
+    stop_ids = frame(spark, "stop_id string, loaded boolean", [("a", True), ("unloaded", False), (None, False)])
+    screened = cleaning.screen_stop_times(stop_times, no_trips, stop_ids, {"trip_id": [], "stop_id": []})
+    assert tuples(cleaning.rejected_stop_times(screened), *columns.split()) == in_order(plain + odd)
+    known = {("a", True), ("unloaded", False), ("unknown", None), (None, None)}
+    assert set(tuples(screened, "stop_id", "stop_id_known")) == known
+
+
 def test_a_shared_model_screens_its_trips_once(spark, small_feed):
     model = FeedModel.open(spark, small_feed, shared=True)
     assert not [file for rows in (model.trip, model.trip_index) for file in rows.inputFiles() if "gtfs_" in file]
