@@ -200,3 +200,11 @@ def test_validation_labels_only_the_rows_that_it_lists(warehouse, output, monkey
     expected = supply.least_served_stop_days(warehouse["stop_day_supply"])
     listed = ((output / validation.FOLDER).latest() / "least_served_stop_days").read_csv(expected.columns)
     assert tuples(listed) == in_order(map(str, row) for row in expected.collect())
+
+
+def test_the_supply_analysis_labels_only_totals(warehouse, output, monkeypatch):
+    labelled = spy(monkeypatch, warehouse, "labelled")
+    analysis.analyse_supply(warehouse, output)
+    assert [call.args[1].count() for call in labelled.call_args_list] == [2]
+    weakest = ((output / analysis.SUPPLY_FOLDER).latest() / analysis.REPORT).read_json()["lowest_average_offer"]
+    assert [(row["stop_name"], row["average_departures"]) for row in weakest] == [("A", 1.0), ("B", 1.0)]
