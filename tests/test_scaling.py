@@ -118,6 +118,15 @@ def test_the_forest_sends_each_cell_to_one_task_for_all_splits_and_groves(spark,
     assert not re.search(r"Generate|Union|Exchange .*(split|grove)", growing)
 
 
+def test_boosting_merges_the_dates_that_no_fold_tells_apart(spark):
+    table = town(spark)
+    folds, train = table.timeline.folds, table.rows.where(table.timeline.holdout.learns)
+    cells = materialize(boosting._cells(boosting._encode(train, train, 32), folds))
+    assert cells.select("service_date").distinct().count() == len(folds) + 1
+    for side in (side for fold in folds for side in (fold.learns, fold.scores)):
+        assert cells.where(side).agg(F.sum("weight")).first()[0] == train.where(side).count()
+
+
 def test_large_files_are_joined_by_more_tasks_and_a_hot_trip_is_dealt_over_them(spark, small_keys_are_hot):
     rows = [(" hot " if turn % 2 else f"t{turn % 9}", f"s{turn % 50}", f"{turn % 24}:00:00") for turn in range(400)]
     stop_times = materialize(lines(spark, STOP_TIMES, "trip_id stop_id departure_time", rows).coalesce(1))
