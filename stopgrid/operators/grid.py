@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stopgrid.errors import NotEnoughData
 from stopgrid.functions.timetable import PERIOD_NAMES, network_of
-from stopgrid.operators.keyed import lookup
+from stopgrid.operators.keyed import divided, lookup, tasks_for
 from stopgrid.operators.published_supply import forbids_boarding
 from stopgrid.operators.reshape import side_by_side
 from stopgrid.operators.service_days import with_day_patterns
@@ -109,13 +109,11 @@ def _blocks(by_service: DataFrame, active: DataFrame, study: Study, key: str) ->
     """
     running = active.where(study.window.holds("service_date"))
     days = ", ".join(f"sum(departures * getbit(pattern, {day}))" for day in range(_BLOCK_DAYS))
-    return (
-        with_day_patterns(by_service, running, _BLOCK_DAYS, study.window.first)
-        .groupBy(key, "time_period", "block")
-        .agg(F.expr(f"array({days}) AS days"))
-        .groupBy(key)
-        .agg(F.expr("map_from_entries(collect_list(struct(time_period || block, days))) AS blocks"))
-    )
+    dated = with_day_patterns(by_service, running, _BLOCK_DAYS, study.window.first)
+    tasks, slot = tasks_for(by_service, growth=2), (key, "time_period", "block")
+    sums = divided(dated, tasks, *slot).groupBy(*slot).agg(F.expr(f"array({days}) AS days"))
+    blocks = F.expr("map_from_entries(collect_list(struct(time_period || block, days))) AS blocks")
+    return divided(sums, tasks, key).groupBy(key).agg(blocks)
 
 
 def _series(blocks: DataFrame, study: Study) -> DataFrame:

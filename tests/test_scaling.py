@@ -139,6 +139,19 @@ def test_large_files_are_joined_by_more_tasks_and_a_hot_trip_is_dealt_over_them(
     assert max(count for _, count in boardings.groupBy(F.spark_partition_id()).count().collect()) < 50
 
 
+def test_series_and_their_quantiles_take_more_tasks_for_larger_files(spark):
+    schema = "service_id string, stop_id string, time_period string, departures bigint"
+    rows = [("s", f"N:{stop}", "midday", stop) for stop in range(9)]
+    by_service = materialize(frame(spark, schema, rows).coalesce(1))
+    stops = by_service.selectExpr("stop_id", "47.4D AS stop_lat", "-0.5D AS stop_lon")
+    active = frame(spark, "service_id string, service_date date", [("s", DAY)])
+    plain = grid.supply_series(by_service, active, stops, DEFAULT_STUDY)
+    with settings(spark, SMALL_TASKS):
+        series = grid.supply_series(by_service, active, stops, DEFAULT_STUDY)
+    assert tuples(series) == tuples(plain) != []
+    assert most_tasks(approx_supply_quantiles(series, DEFAULT_STUDY), "stop_id") > keyed.shuffle_partitions(series)
+
+
 def test_orphans_are_found_without_sorting_or_joining_child_rows(spark):
     tables = {
         "stop_time": frame(spark, "stop_id string", zip(["a", "a", "b", "b", "b", None])),
