@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timedelta
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stopgrid.errors import NotEnoughData
-from stopgrid.forecasting import comparison, historical, timeline
+from stopgrid.forecasting import comparison, historical, subtree, timeline
 from stopgrid.forecasting.calendar_baselines import BASELINES
 from stopgrid.forecasting.modelling_table import FEATURES, KEY, TARGET, ModellingTable, sample_by_date
 from stopgrid.forecasting.poisson import poisson_forecast
@@ -171,3 +172,14 @@ def test_comparison_of_a_feed_scores_the_same_forecasts_as_the_single_queries(sp
     error = fmean(abs(actual - guess) for actual, guess in rows)
     assert pairs(compared, "method", "mae")["poisson_boosting"] == pytest.approx(error)
     assert error < fmean(abs(actual - mean) for actual, _ in rows) / 2
+
+
+def test_a_subtree_searches_places_and_times_rather_than_rows_and_stays_the_same(monkeypatch):
+    dice = np.random.default_rng(5)
+    place, period, weekday = np.indices((30, 4, 7)).reshape(3, -1)
+    codes = np.array([place, dice.permutation(30)[place], period, weekday])
+    rows = codes, [False, False, True, False], dice.integers(9, size=len(place)), dice.poisson(1, len(place))
+    expected = grow_and_predict(*rows, 8)
+    monkeypatch.setattr(subtree, "_best_splits", searches := Mock(wraps=subtree._best_splits))
+    assert grow_and_predict(*rows, 8, subtree.root_parts(codes, np.array([0, 0, 1, 1]))).tolist() == expected.tolist()
+    assert [len(search.args[2]) for search in searches.call_args_list[:4]] == [30, 30, 28, 28]
