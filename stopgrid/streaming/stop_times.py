@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopgrid.model import FeedModel
 from stopgrid.operators import cleaning
-from stopgrid.operators.keyed import hot_keys, union_all
+from stopgrid.operators.keyed import hot_keys, shuffle_partitions, union_all
 from stopgrid.sources import history
 from stopgrid.sources.scratch import materialize, materialize_all
 from stopgrid.sources.storage import Location
@@ -17,6 +17,9 @@ from stopgrid.streaming.batches import BatchTables, start
 FOLDER = "stop_time_stream"
 ACCEPTED, QUARANTINE, LAST_SEQUENCES = "clean_stop_times", "quarantine", "last_sequences"
 
+# Few enough for a task to sort them in memory.
+LINES_PER_TASK = 500_000
+
 
 def clean_arriving_stop_times(
     lines: DataFrame, model: FeedModel, output: Location, interval: str | None = None
@@ -41,7 +44,8 @@ def clean_arriving_stop_times(
         if earlier:
             reached = _highest(earlier[0].join(trip_ids, "trip_id", "left_semi"))
             trips = trips.drop("last_sequence").join(reached, "trip_id", "left")
-        screened = materialize(cleaning.screen_stop_times(batch, trips, stops, hot_keys(batch, "trip_id", "stop_id")))
+        hot = hot_keys(batch, "trip_id", "stop_id")
+        screened = materialize(cleaning.screen_stop_times(batch, trips, stops, hot, _sorting_tasks(batch)))
         accepted, rejected = cleaning.accepted_stop_times(screened), cleaning.rejected_stop_times(screened)
         own = accepted.selectExpr("trip_id", "stop_sequence AS last_sequence")
         last_sequences = _highest(union_all([own, *earlier]) if history.is_complete(batch_id) else own)
@@ -55,5 +59,11 @@ def stop_time_tables(output: Location) -> BatchTables:
     return BatchTables(output / FOLDER)
 
 
+def _sorting_tasks(batch: DataFrame) -> int | None:
+    """A batch does not tell which files it came from, so its lines are counted. A small one needs no set number."""
+    tasks = batch.count() // LINES_PER_TASK + 1
+    return max(tasks, shuffle_partitions(batch)) if tasks > 1 else None
+
+
 def _highest(sequences: DataFrame) -> DataFrame:
     return sequences.groupBy("trip_id").agg(F.max("last_sequence").alias("last_sequence"))
