@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopgrid import model as feed_model
 from stopgrid.forecasting import boosting, forest, subtree
-from stopgrid.jobs import analysis, calendar_maintenance, update, validation
+from stopgrid.jobs import analysis, calendar_maintenance, loading, update, validation
 from stopgrid.model import FeedModel
 from stopgrid.operators import cleaning, connections, grid, integrity, journeys, keyed, published_supply, supply
 from stopgrid.operators.supply_patterns import approx_supply_quantiles
@@ -230,3 +231,22 @@ def test_the_supply_analysis_labels_only_totals(warehouse, output, monkeypatch):
     assert [call.args[1].count() for call in labelled.call_args_list] == [2]
     weakest = ((output / analysis.SUPPLY_FOLDER).latest() / analysis.REPORT).read_json()["lowest_average_offer"]
     assert [(row["stop_name"], row["average_departures"]) for row in weakest] == [("A", 1.0), ("B", 1.0)]
+
+
+def test_changed_departures_are_found_by_the_week_without_a_sort(spark):
+    dice, keys = random.Random(2), list(product([DAY + timedelta(day) for day in range(25)], "abc"))
+    old, new = ({key: dice.randint(1, 2) for key in dice.sample(keys, 50)} for _ in range(2))
+    schema = "service_date date, stop_id string, planned_departures bigint"
+    views = (frame(spark, schema, [(*key, count) for key, count in each.items()]) for each in (old, new))
+    changes = calendar_maintenance.calendar_changes.departure_changes(*views)
+    counts = [(key, old.get(key, 0), new.get(key, 0)) for key in keys]
+    assert tuples(changes) == [(*key, was, now, now - was) for key, was, now in counts if was != now]
+    assert not re.search("Sort|Join|Exchange .*service_date", plan_of(changes))
+
+
+def test_a_load_without_quarantine_stores_no_raw_stop_times(spark, small_feed, monkeypatch):
+    monkeypatch.setattr(feed_model, "materialize", stored := Mock(side_effect=lambda rows: rows))
+    monkeypatch.setattr(Warehouse, "store", Mock())
+    loading.warehouse_for(spark, small_feed, None, ["stop_time", "stop_day_supply"])
+    (columns,) = (call.args[0].columns for call in stored.call_args_list if "stop_sequence" in call.args[0].columns)
+    assert not {"raw", "line_no", "usable_trip", "reject_reason"}.intersection(columns)
