@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stopgrid.functions.timetable import allowed
 from stopgrid.operators.interchanges import possible_transfers
-from stopgrid.operators.keyed import has_hot_key, lookup, union_all, with_preceding
+from stopgrid.operators.keyed import has_hot_key, lookup, repeated_lookup, union_all, with_preceding
 from stopgrid.operators.service_days import running_days
 from stopgrid.sources.scratch import materialize, materialize_all
 
@@ -79,9 +79,9 @@ def _search(network: DayNetwork, origin: str, start: int, *, board: Column, alig
     hot = has_hot_key(network.calls, "trip_id")
 
     def ride_from(frontier: DataFrame) -> DataFrame:
-        boarded = lookup(network.calls.where("can_board"), frontier, "stop_id").withColumn("boards", board)
+        boarded = departures_at(frontier).withColumn("boards", board)
         boarded = boarded.where("boards IS NOT NULL").select("trip_id", "stop_sequence", "boards")
-        later = lookup(network.calls.where("can_alight"), boarded.select("trip_id").distinct(), "trip_id", "left_semi")
+        later = arrivals_of(boarded.select("trip_id").distinct())
         # At one call, alighting comes before boarding.
         order = ["stop_sequence", F.col("boards").isNotNull()]
         calls = union_all([later, boarded])
@@ -89,19 +89,23 @@ def _search(network: DayNetwork, origin: str, start: int, *, board: Column, alig
         return calls.where("can_alight").select("stop_id", alight.alias("offer")).where("offer IS NOT NULL")
 
     def walk_from(frontier: DataFrame) -> DataFrame:
-        moves = lookup(network.walks, frontier, "stop_id")
-        return moves.select(F.col("to_stop_id").alias("stop_id"), walk.alias("offer"))
+        return walks_at(frontier).select(F.col("to_stop_id").alias("stop_id"), walk.alias("offer"))
 
     offers = network.stop.where(F.col("stop_id") == origin).withColumn("offer", F.lit(start).cast("bigint"))
     best = offers.toDF("stop_id", "cost").limit(0)
-    while True:
-        reached = _improved(best.limit(0), offers, best)
-        if reached.isEmpty():
-            return best
-        while not (fresh := reached.where("fresh")).isEmpty():
-            reached = _improved(reached, walk_from(fresh), best)
-        best = materialize(union_all([best, reached]).groupBy("stop_id").agg(F.min("cost").alias("cost")))
-        offers = ride_from(reached)
+    with (
+        repeated_lookup(network.calls.where("can_board").drop("arrival_seconds"), "stop_id") as departures_at,
+        repeated_lookup(network.calls.where("can_alight").drop("departure_seconds"), "trip_id") as arrivals_of,
+        repeated_lookup(network.walks, "stop_id") as walks_at,
+    ):
+        while True:
+            reached = _improved(best.limit(0), offers, best)
+            if reached.isEmpty():
+                return best
+            while not (fresh := reached.where("fresh")).isEmpty():
+                reached = _improved(reached, walk_from(fresh), best)
+            best = materialize(union_all([best, reached]).groupBy("stop_id").agg(F.min("cost").alias("cost")))
+            offers = ride_from(reached)
 
 
 def _improved(reached: DataFrame, offers: DataFrame, best: DataFrame) -> DataFrame:

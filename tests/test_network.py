@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import date
 from itertools import combinations, pairwise
 from unittest.mock import Mock
+from unittest.mock import Mock
 
 import pytest
 
@@ -136,3 +137,14 @@ def test_shape_length_does_not_depend_on_how_the_shape_is_cut(spark, stretch_poi
     shapes = lines(spark, SHAPES, "shape_id shape_pt_lat shape_pt_lon shape_pt_sequence", points)
     lengths = pairs(geometry.shape_lengths(shapes, stretch_points), "shape_id", "length_km")
     assert lengths == {"meridian": pytest.approx(6371 * math.pi / 180)}
+
+
+def test_no_step_of_a_search_broadcasts_anything(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "materialize", stored := Mock(wraps=journeys.materialize))
+    calls = frame(spark, CALL_SCHEMA, [("t", "s", 1, "a", 5, 5, 0, 0), ("t", "s", 2, "b", 9, 9, 0, 0)])
+    calendar = frame(spark, "service_id string, service_date date, exception_type int", [("s", DAY, 1)])
+    stop, transfer = frame(spark, "stop_id string", zip("abcd")), frame(spark, TRANSFER_SCHEMA, [("b", "c", 2, 60)])
+    arrivals = journeys.earliest_arrivals(journeys.DayNetwork.on(DAY, calls, calendar, stop, transfer), "a", 1)
+    assert tuples(arrivals) == [("a", 1, 0), ("b", 9, 8), ("c", 69, 68)]
+    for step in stored.call_args_list:
+        assert "Broadcast" not in step.args[0]._jdf.queryExecution().executedPlan().toString()
