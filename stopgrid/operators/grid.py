@@ -109,8 +109,8 @@ def _blocks(by_service: DataFrame, active: DataFrame, study: Study, key: str) ->
     """
     running = active.where(study.window.holds("service_date"))
     days = ", ".join(f"sum(departures * getbit(pattern, {day}))" for day in range(_BLOCK_DAYS))
-    dated = with_day_patterns(by_service, running, _BLOCK_DAYS, study.window.first)
     tasks, slot = tasks_for(by_service, growth=2), (key, "time_period", "block")
+    dated = with_day_patterns(by_service, running, _BLOCK_DAYS, study.window.first, many=bool(tasks))
     sums = divided(dated, tasks, *slot).groupBy(*slot).agg(F.expr(f"array({days}) AS days"))
     blocks = F.expr("map_from_entries(collect_list(struct(time_period || block, days))) AS blocks")
     return divided(sums, tasks, key).groupBy(key).agg(blocks)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import calendar_date, integer, leading_hour, number, readable, strip_columns, stripped
 from stopgrid.functions.timetable import CALL_FORBIDDEN, SERVICE_RUNS, period_of_hour
-from stopgrid.operators.keyed import first_per_key, sized_lookup
+from stopgrid.operators.keyed import divided, first_per_key, sized_lookup, tasks_for
 from stopgrid.operators.service_days import daily_total
 from stopgrid.settings import DateRange
 
@@ -32,8 +32,9 @@ def boardings(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def service_stop_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
-    """``boardings`` added up."""
-    slots = boardings(stop_times, trips).groupBy("service_id", "stop_id", "time_period")
+    """``boardings`` added up, by tasks whose number of slots does not grow with the feed."""
+    slot = ("service_id", "stop_id", "time_period")
+    slots = divided(boardings(stop_times, trips), tasks_for(stop_times), *slot).groupBy(*slot)
     return slots.agg(F.count("*").alias("departures"))
 
 
