@@ -17,6 +17,7 @@ from tests.test_scaling import SMALL_TASKS, most_tasks, plan_of
 LARGE_FEED = {**SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
 QUERIES = [
     forecast.bridge_day_ratios,
+    forecast.calendar_forecast_scores,
 ]
 
 
