@@ -18,6 +18,7 @@ LARGE_FEED = {**SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
 QUERIES = [
     forecast.bridge_day_ratios,
     forecast.calendar_forecast_scores,
+    forecast.calendar_forecasts,
 ]
 
 
