@@ -9,7 +9,7 @@ from stopgrid.errors import NotEnoughData
 from stopgrid.functions.measures import share
 from stopgrid.functions.timetable import MORNING_PEAK, network_of
 from stopgrid.operators.grid import regional
-from stopgrid.operators.keyed import lookup, mark_known, with_position
+from stopgrid.operators.keyed import lookup, mark_known, tasks_for, with_position
 from stopgrid.operators.surroundings import surroundings
 from stopgrid.settings import Day, Study
 
@@ -42,6 +42,9 @@ def stop_service_levels(by_service: DataFrame, active: DataFrame, stops: DataFra
     days = [day.service_date for day in measured_days(study)]
     in_window = active.where(study.window.holds("service_date"))
     weights = in_window.groupBy("service_id").agg(F.count_if(F.col("service_date").isin(days)).alias("days"))
+    if tasks_for(by_service, growth=2):
+        # A task then holds only its share of the services, and their departures pass by unsorted.
+        weights = weights.hint("shuffle_hash")
     departures = F.col("departures") * F.col("days")
     in_peak = F.when(F.col("time_period") == MORNING_PEAK, departures).otherwise(0)
     per_day = (

@@ -11,7 +11,7 @@ from stopgrid.operators.keyed import shuffle_partitions
 from stopgrid.plans import forecast
 from stopgrid.sources.schemas import CALENDAR_DATES, STOP_TIMES, STOPS, TRIPS
 from stopgrid.study import StudyTables
-from tests.support import lines, settings
+from tests.support import lines, settings, tuples
 from tests.test_scaling import SMALL_TASKS, most_tasks, plan_of
 
 LARGE_FEED = {**SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -48,3 +48,13 @@ def test_departures_are_counted_by_more_tasks_and_never_sorted(spark, feed, monk
         rows = query(spark, feed)
         assert most_tasks(rows, "service_id") > shuffle_partitions(rows)
         assert not sorts_by_service(rows)
+
+
+def test_service_levels_are_the_same_without_sorting_the_stored_departures(spark, feed, monkeypatch):
+    expected = tuples(StudyTables.open(spark, feed).levels)
+    tables = StudyTables.open(spark, feed, shared=True)
+    assert tables.by_service.inputFiles()
+    monkeypatch.setattr(StudyTables, "_share", lambda _, rows: rows)
+    with settings(spark, LARGE_FEED):
+        assert not sorts_by_service(tables.levels)
+        assert tuples(tables.levels) == expected != []
