@@ -19,6 +19,7 @@ QUERIES = [
     forecast.bridge_day_ratios,
     forecast.calendar_forecast_scores,
     forecast.calendar_forecasts,
+    forecast.forecast_by_day,
 ]
 
 
