@@ -20,6 +20,7 @@ QUERIES = [
     forecast.calendar_forecast_scores,
     forecast.calendar_forecasts,
     forecast.forecast_by_day,
+    forecast.forecast_error_by_segment,
 ]
 
 
