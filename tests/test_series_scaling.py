@@ -21,6 +21,7 @@ QUERIES = [
     forecast.calendar_forecasts,
     forecast.forecast_by_day,
     forecast.forecast_error_by_segment,
+    forecast.recent_profiles,
 ]
 
 
