@@ -8,7 +8,7 @@ forecasts need no further join or shuffle, and rows per date are made only where
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, fields
 from datetime import date
 
@@ -30,9 +30,11 @@ CALENDAR_COLUMNS = ("day_of_week", "is_holiday", "is_bridge", "is_vacation", "da
 _BLOCK_DAYS = 28
 
 
-def supply_series(by_service: DataFrame, active: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
+def supply_series(
+    by_service: DataFrame, active: DataFrame, stops: DataFrame, study: Study, hot_services: Sequence | None = None
+) -> DataFrame:
     """Seven series, one per period, for each regional stop with a departure in the window."""
-    served = _blocks(by_service, active, study, "stop_id")
+    served = _blocks(by_service, active, study, "stop_id", hot_services)
     return _series(served.join(regional(stops, study).select("stop_id"), "stop_id"), study)
 
 
@@ -102,7 +104,9 @@ def perimeter(
     return side_by_side(calls, served, empty_slots(series, study.days()))
 
 
-def _blocks(by_service: DataFrame, active: DataFrame, study: Study, key: str) -> DataFrame:
+def _blocks(
+    by_service: DataFrame, active: DataFrame, study: Study, key: str, hot_services: Sequence | None = None
+) -> DataFrame:
     """For each key, ``blocks``: a map from period and block of days to the departures on each of those days.
 
     Services are summed up first, so that only one entry per period and block is collected for a key.
@@ -110,7 +114,7 @@ def _blocks(by_service: DataFrame, active: DataFrame, study: Study, key: str) ->
     running = active.where(study.window.holds("service_date"))
     days = ", ".join(f"sum(departures * getbit(pattern, {day}))" for day in range(_BLOCK_DAYS))
     tasks, slot = tasks_for(by_service, growth=2), (key, "time_period", "block")
-    dated = with_day_patterns(by_service, running, _BLOCK_DAYS, study.window.first, many=bool(tasks))
+    dated = with_day_patterns(by_service, running, _BLOCK_DAYS, study.window.first, tasks, hot_services)
     sums = divided(dated, tasks, *slot).groupBy(*slot).agg(F.expr(f"array({days}) AS days"))
     blocks = F.expr("map_from_entries(collect_list(struct(time_period || block, days))) AS blocks")
     return divided(sums, tasks, key).groupBy(key).agg(blocks)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import calendar_date, integer, leading_hour, number, readable, strip_columns, stripped
 from stopgrid.functions.timetable import CALL_FORBIDDEN, SERVICE_RUNS, period_of_hour
-from stopgrid.operators.keyed import divided, first_per_key, sized_lookup, tasks_for
+from stopgrid.operators.keyed import divided, first_per_key, hot_keys, is_among, sized_lookup, tasks_for
 from stopgrid.operators.service_days import daily_total
 from stopgrid.settings import DateRange
 
@@ -50,6 +50,19 @@ def trip_departures(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     return counts.join(_trip_services(trips).hint("merge"), "trip_id")
 
 
+def hot_services(stop_times: DataFrame, trips: DataFrame) -> list[str | None] | None:
+    """The services with more trips than a task should hold, or with a trip that has so many lines.
+
+    A small feed is not searched for them.
+    """
+    if not tasks_for(stop_times, trips, growth=2):
+        return None
+    services = hot_keys(trips, "service_id")["service_id"]
+    if hot_trips := hot_keys(stop_times, "trip_id")["trip_id"]:
+        services += [trip.service_id for trip in _trip_services(trips).where(is_among("trip_id", hot_trips)).collect()]
+    return services
+
+
 def forbids_boarding() -> Column:
     """Whether a raw stop time's pickup code says so. A blank or unreadable code does not."""
     return F.expr(f"(pickup_type != '0' AND {integer('pickup_type')} = {CALL_FORBIDDEN}) IS TRUE")

@@ -55,6 +55,10 @@ class StudyTables:
     def by_service(self) -> DataFrame:
         return self._share(published_supply.service_stop_departures(self.feed[STOP_TIMES], self.feed[TRIPS]))
 
+    @cached_property
+    def hot_services(self) -> list[str | None] | None:
+        return published_supply.hot_services(self.feed[STOP_TIMES], self.feed[TRIPS])
+
     @cached_property
     def boardings(self) -> DataFrame:
         """The same departures as ``by_service``. Unless that is stored, a coarser sum does better without it."""
@@ -77,7 +81,8 @@ class StudyTables:
 
     @cached_property
     def series(self) -> DataFrame:
-        return self._share(grid.supply_series(self.by_service, self.active_days, self.stops, self.study))
+        series = grid.supply_series(self.by_service, self.active_days, self.stops, self.study, self.hot_services)
+        return self._share(series)
 
     @cached_property
     def network_series(self) -> DataFrame:
