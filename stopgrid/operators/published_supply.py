@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import calendar_date, integer, leading_hour, number, readable, strip_columns, stripped
 from stopgrid.functions.timetable import CALL_FORBIDDEN, SERVICE_RUNS, period_of_hour
-from stopgrid.operators.keyed import divided, first_per_key, hot_keys, is_among, sized_lookup, tasks_for
+from stopgrid.operators.keyed import (
+    divided,
+    first_per_key,
+    hot_keys,
+    is_among,
+    sized_first_per_key,
+    sized_lookup,
+    tasks_for,
+)
 from stopgrid.operators.service_days import daily_total
 from stopgrid.settings import DateRange
 
@@ -140,4 +148,4 @@ def _boardable_lines(stop_times: DataFrame) -> DataFrame:
 
 def _trip_services(trips: DataFrame, *more: str) -> DataFrame:
     lines = strip_columns(trips, "trip_id", "service_id", *more)
-    return first_per_key(lines, ["trip_id"]).where("service_id IS NOT NULL")
+    return sized_first_per_key(lines, "trip_id").where("service_id IS NOT NULL")

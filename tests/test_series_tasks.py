@@ -59,3 +59,18 @@ def test_a_service_is_hot_by_its_trips_or_by_the_calls_of_one_trip(spark, feed,
     assert StudyTables.open(spark, feed).hot_services is None
     with settings(spark, LARGE_FEED):
         assert StudyTables.open(spark, feed).hot_services == ["a", "b"]
+
+
+def test_trips_are_sorted_by_tasks_that_follow_the_feed(spark, feed):
+    with settings(spark, LARGE_FEED):
+        forecasts = forecast.calendar_forecasts(spark, feed)
+        assert fewest_tasks(forecasts, "trip_id") > shuffle_partitions(forecasts)
+        assert_matches_sql(forecasts, feed, forecast_sql.CALENDAR_FORECASTS)
+
+
+def test_copies_of_a_hot_trip_collapse_in_many_tasks(spark, feed, small_keys_are_hot):
+    expected = tuples(StudyTables.open(spark, feed).by_service)
+    with settings(spark, LARGE_FEED):
+        by_service = StudyTables.open(spark, feed).by_service
+        assert fewest_tasks(by_service, "line_no") > shuffle_partitions(by_service)
+        assert tuples(by_service) == expected != []
