@@ -12,15 +12,7 @@ from pyspark.sql import functions as F
 from stopgrid.functions.measures import zero_if_null
 from stopgrid.functions.text import calendar_date, integer, leading_hour, number, readable, strip_columns, stripped
 from stopgrid.functions.timetable import CALL_FORBIDDEN, SERVICE_RUNS, period_of_hour
-from stopgrid.operators.keyed import (
-    divided,
-    first_per_key,
-    hot_keys,
-    is_among,
-    sized_first_per_key,
-    sized_lookup,
-    tasks_for,
-)
+from stopgrid.operators.keyed import divided, hot_keys, is_among, sized_first_per_key, sized_lookup, tasks_for
 from stopgrid.operators.service_days import daily_total
 from stopgrid.settings import DateRange
 
@@ -94,7 +86,7 @@ def published_stops(stops: DataFrame) -> DataFrame:
         *(f"{stripped(name)} AS {name}" for name in ("stop_id", "stop_name", "parent_station")),
         *(f"{number(name)} AS {name}" for name in ("stop_lat", "stop_lon")),
     )
-    return first_per_key(lines.where("stop_id IS NOT NULL"), ["stop_id"])
+    return sized_first_per_key(lines.where("stop_id IS NOT NULL"), "stop_id")
 
 
 def daily_departures(by_service: DataFrame, active: DataFrame, window: DateRange) -> DataFrame:

@@ -74,3 +74,12 @@ def test_copies_of_a_hot_trip_collapse_in_many_tasks(spark, feed, small_keys_are
         by_service = StudyTables.open(spark, feed).by_service
         assert fewest_tasks(by_service, "line_no") > shuffle_partitions(by_service)
         assert tuples(by_service) == expected != []
+
+
+def test_first_stop_lines_are_found_by_tasks_that_follow_the_feed(spark, feed):
+    expected = tuples(StudyTables.open(spark, feed).stops)
+    with settings(spark, LARGE_FEED):
+        stops = StudyTables.open(spark, feed).stops
+        assert fewest_tasks(stops, "stop_id") > shuffle_partitions(stops)
+        assert tuples(stops) == expected != []
+        assert_matches_sql(forecast.forecast_by_day(spark, feed), feed, forecast_sql.FORECAST_BY_DAY)
