@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from stopgrid.errors import NotEnoughData
 from stopgrid.functions.measures import share
 from stopgrid.functions.timetable import MORNING_PEAK, network_of
 from stopgrid.operators.grid import regional
-from stopgrid.operators.keyed import lookup, mark_known, tasks_for, with_position
+from stopgrid.operators.keyed import dealt_lookup, lookup, mark_known, tasks_for, with_position
 from stopgrid.operators.surroundings import surroundings
 from stopgrid.settings import Day, Study
 
@@ -33,7 +35,9 @@ def service_class(departures_per_day: Column) -> Column:
     return sum(((departures_per_day >= each).cast("int") for each in CLASS_THRESHOLDS), F.lit(UNDER_SERVED))
 
 
-def stop_service_levels(by_service: DataFrame, active: DataFrame, stops: DataFrame, study: Study) -> DataFrame:
+def stop_service_levels(
+    by_service: DataFrame, active: DataFrame, stops: DataFrame, study: Study, hot_services: Sequence | None = None
+) -> DataFrame:
     """Departures per day and in the morning peak, and the service class, of each stop that the grid holds.
 
     A service's departures are weighted by the number of measured days on which it runs, so no row per
@@ -42,13 +46,10 @@ def stop_service_levels(by_service: DataFrame, active: DataFrame, stops: DataFra
     days = [day.service_date for day in measured_days(study)]
     in_window = active.where(study.window.holds("service_date"))
     weights = in_window.groupBy("service_id").agg(F.count_if(F.col("service_date").isin(days)).alias("days"))
-    if tasks_for(by_service, growth=2):
-        # A task then holds only its share of the services, and their departures pass by unsorted.
-        weights = weights.hint("shuffle_hash")
     departures = F.col("departures") * F.col("days")
     in_peak = F.when(F.col("time_period") == MORNING_PEAK, departures).otherwise(0)
     per_day = (
-        lookup(by_service, weights, "service_id")
+        dealt_lookup(by_service, weights, "service_id", tasks_for(by_service, growth=2), hot_services)
         .groupBy("stop_id")
         .agg((F.sum(departures) / len(days)).alias("departures_per_day"), (F.sum(in_peak) / len(days)).alias("peak"))
     )

@@ -98,7 +98,9 @@ class StudyTables:
 
     @cached_property
     def levels(self) -> DataFrame:
-        levels = service_levels.stop_service_levels(self.boardings, self.active_days, self.stops, self.study)
+        levels = service_levels.stop_service_levels(
+            self.boardings, self.active_days, self.stops, self.study, self.hot_services
+        )
         return self._share(levels)
 
     @cached_property

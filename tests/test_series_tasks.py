@@ -83,3 +83,13 @@ def test_first_stop_lines_are_found_by_tasks_that_follow_the_feed(spark, feed):
         assert fewest_tasks(stops, "stop_id") > shuffle_partitions(stops)
         assert tuples(stops) == expected != []
         assert_matches_sql(forecast.forecast_by_day(spark, feed), feed, forecast_sql.FORECAST_BY_DAY)
+
+
+def test_departures_are_weighted_by_tasks_that_follow_the_feed(spark, feed, either_plan):
+    expected = tuples(StudyTables.open(spark, feed).levels)
+    with settings(spark, LARGE_FEED):
+        levels = StudyTables.open(spark, feed).levels
+        assert service_join_tasks(levels) > shuffle_partitions(levels)
+        assert tuples(levels) == expected != []
+        errors = forecast.forecast_error_by_segment(spark, feed)
+        assert_matches_sql(errors, feed, forecast_sql.FORECAST_ERROR_BY_SEGMENT)
