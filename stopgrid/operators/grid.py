@@ -35,7 +35,11 @@ def supply_series(
 ) -> DataFrame:
     """Seven series, one per period, for each regional stop with a departure in the window."""
     served = _blocks(by_service, active, study, "stop_id", hot_services)
-    return _series(served.join(regional(stops, study).select("stop_id"), "stop_id"), study)
+    in_region = regional(stops, study).select("stop_id")
+    if tasks := tasks_for(by_service, growth=2):
+        # Stop ids compress so well that Spark would broadcast them, and every task would hold them all.
+        in_region = divided(in_region, tasks, "stop_id").hint("shuffle_hash")
+    return _series(served.join(in_region, "stop_id"), study)
 
 
 def network_series(by_service: DataFrame, active: DataFrame, stops: DataFrame, study: Study) -> DataFrame:

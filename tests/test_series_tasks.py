@@ -93,3 +93,10 @@ def test_departures_are_weighted_by_tasks_that_follow_the_feed(spark, feed, eith
         assert tuples(levels) == expected != []
         errors = forecast.forecast_error_by_segment(spark, feed)
         assert_matches_sql(errors, feed, forecast_sql.FORECAST_ERROR_BY_SEGMENT)
+
+
+def test_no_task_of_the_series_holds_all_stops(spark, feed, either_plan):
+    with settings(spark, LARGE_FEED):
+        profiles = forecast.recent_profiles(spark, feed)
+        assert not re.search("Broadcast|SortMergeJoin", plan_of(profiles))
+        assert_matches_sql(profiles, feed, forecast_sql.RECENT_PROFILES)
